@@ -19,13 +19,14 @@ def extract_relations(spark: SparkSession, sf_dir: str) -> Relations:
 def extract_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
     """A scratch warehouse whose raw table holds a dataset's extract."""
     warehouse = Warehouse.scratch(spark)
-    load_extract(warehouse, read_order_extract(spark, sf_dir), EXTRACT_LOADED_AT)
+    warehouse.table("raw", RAW).replace(extract_relations(spark, sf_dir)[RAW])
     return warehouse
 
 
 def orders_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The audited raw table: values as sent, the kind of each row's items, a hash and an instant."""
-    return raw.describe_items(extract_warehouse(spark, sf_dir).read("raw", RAW))
+    extract = read_order_extract(spark, sf_dir)
+    return raw.describe_items(load_extract(Warehouse.scratch(spark), extract, EXTRACT_LOADED_AT))
 
 
 def stg_orders(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -52,5 +52,5 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
     for side in "ab":
         counts = popularity.toDF(f"product_{side}", f"orders_{side}")
         pairs = splittable_join(pairs, counts, [f"product_{side}"])
-    expected = F.expr("double(orders_a) * orders_b") / baskets.agg(F.sum("weight")).scalar()
-    return pairs.withColumn("lift", F.col("orders_both") / expected)
+    orders = baskets.agg(F.sum("weight").cast("double")).scalar()
+    return pairs.withColumn("lift", orders * F.col("orders_both") / F.expr("1D * orders_a * orders_b"))
