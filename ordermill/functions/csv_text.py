@@ -5,16 +5,16 @@ starts with a double quote may hold commas, line breaks and doubled quotes. Spar
 repairs broken quoting silently and assumes one header for all files, whereas a load has to refuse
 the former and honour each file's own header.
 
-Every repetition is possessive, so matching needs neither backtracking nor stack on a large file.
+No pattern gives back what a field has matched, so a large file needs neither stack nor a second
+try. A quoted field is matched as adjacent quoted runs, which is what doubled quotes make of it.
 """
 
 from ordermill.functions.sql import literal, matches
 
-_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_SOUND_FIELD = rf'(?>{_QUOTED_TEXT}"|(?!"){_BARE_TEXT})'
+_BARE_TEXT = r"(?>[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*+)"
+_SOUND_FIELD = rf'(?>(?:"[^"]*")++|(?!"){_BARE_TEXT})'
 # Also takes text after a closing quote, and lets an unclosed quote run to the end of the file.
-_ANY_FIELD = rf'(?:{_QUOTED_TEXT}"?+)?+{_BARE_TEXT}'
+_ANY_FIELD = rf'(?:"[^"]*"?)*+{_BARE_TEXT}'
 _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_ANY_FIELD}(?:,{_ANY_FIELD})*+)"
 _LONGEST_ARRAY = 2**31 - 16
 

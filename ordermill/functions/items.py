@@ -1,6 +1,7 @@
 """Reading the JSON array of order lines, which is stored as a variant."""
 
 from ordermill.functions.casts import to_money, to_quantity
+from ordermill.functions.sql import matches
 
 # The keys of a line that the models read.
 ITEM_KEYS = ("product_id", "product_name", "quantity", "price")
@@ -13,12 +14,12 @@ def parse_json(text: str) -> str:
     array whose only closing bracket is its last character, which is the usual case. Other text is
     one value if it can stand alone both in an array and in an object.
     """
-    plain_array = f"startswith({text}, '[') AND instr({text}, ']') = length({text})"
+    plain_array = matches(text, r"\[(?>[^\]]*)\]")
     stands_alone = (
         f"json_array_length(concat('[', {text}, ']')) = 1"
         f""" AND try_parse_json(concat('{{"value":', {text}, '}}')) IS NOT NULL"""
     )
-    return f"try_parse_json(CASE WHEN ({plain_array}) OR ({stands_alone}) THEN {text} END)"
+    return f"try_parse_json(CASE WHEN {plain_array} OR ({stands_alone}) THEN {text} END)"
 
 
 def is_malformed(text: str) -> str:

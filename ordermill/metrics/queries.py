@@ -9,7 +9,7 @@ from ordermill.metrics import questions, requests
 from ordermill.metrics.layer import Filter, MetricLayer
 from ordermill.metrics.model import MetricModel
 from ordermill.metrics.order_sales import ORDER_SALES
-from ordermill.models.queries import extract_relations, extract_warehouse
+from ordermill.plans.dataset import extract_relations, extract_warehouse
 from ordermill.plans.build import build_models
 from ordermill.session import map_concurrently, union_all
 from ordermill.sources.dataset import EXTRACT_LOADED_AT, read_table

@@ -3,26 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.models import raw
-from ordermill.models.catalog import MODELS, RAW, Relations
+from ordermill.models.catalog import MODELS
 from ordermill.operators.orders import count_items
 from ordermill.plans.build import build_models, materialize
+from ordermill.plans.dataset import extract_relations, extract_warehouse
 from ordermill.plans.load import load_extract
 from ordermill.sources.dataset import EXTRACT_LOADED_AT, read_order_extract
 from ordermill.storage.warehouse import Warehouse
 
 
-def extract_relations(spark: SparkSession, sf_dir: str) -> Relations:
-    """The raw layer and the models of a dataset's extract, none of them stored."""
-    return Relations({RAW: raw.orders_raw(read_order_extract(spark, sf_dir), EXTRACT_LOADED_AT)})
-
-
-def extract_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
-    """A scratch warehouse whose raw table holds a dataset's extract."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.table("raw", RAW).replace(extract_relations(spark, sf_dir)[RAW])
-    return warehouse
-
-
 def orders_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The audited raw table: values as sent, the kind of each row's items, a hash and an instant."""
     extract = read_order_extract(spark, sf_dir)

@@ -29,7 +29,10 @@ from ordermill.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Aggregates over the output of ``extract_records`` for one run.
+# The records of each load run, in the form that ``extract_records`` gives them.
+type Runs = Mapping[datetime, DataFrame]
+
+# Aggregates over the records of one run.
 RUN_VERDICT = {
     "outcome": f"""
         CASE {" ".join(f"WHEN any(defect = '{name}') THEN '{name}'" for name in FILE_DEFECTS)}
@@ -71,26 +74,20 @@ def load_extract(
     return warehouse.table("raw", RAW).replace(require_rows(orders_raw(extract, loaded_at)))
 
 
-def load_downloads(
-    warehouse: Warehouse, downloads: DataFrame, on_loaded: Callable[[], object] | None = None
-) -> list[RunOutcome]:
-    """Load downloaded CSV files; those with the same ``run_at`` are one full extract."""
+def downloaded_runs(downloads: DataFrame) -> Runs:
+    """The records of downloaded CSV files. Those with the same ``run_at`` are one full extract."""
     records = extract_records(downloads)
     instants = map(from_micros, run_instants(downloads, "run_at"))
-    runs = {run_at: records.where(F.col("run_at") == run_at) for run_at in instants}
-    return load_runs(warehouse, runs, on_loaded)
+    return {run_at: records.where(F.col("run_at") == run_at) for run_at in instants}
 
 
-def load_csv_extract(warehouse: Warehouse, extract: DataFrame, run_at: datetime) -> list[RunOutcome]:
-    """Load, as one run, what ``read_extract`` returns. That reader raises on unfit files itself."""
-    records = extract.selectExpr("*", "cast(NULL AS string) AS defect", "true AS is_record")
-    return load_runs(warehouse, {run_at: records})
+def single_run(extract: DataFrame, run_at: datetime) -> Runs:
+    """What ``read_extract`` returns, as one run. That reader raises on unfit files itself."""
+    return {run_at: extract.selectExpr("*", "string(NULL) AS defect", "true AS is_record")}
 
 
 def load_runs(
-    warehouse: Warehouse,
-    runs: Mapping[datetime, DataFrame],
-    on_loaded: Callable[[], object] | None = None,
+    warehouse: Warehouse, runs: Runs, on_loaded: Callable[[], object] | None = None
 ) -> list[RunOutcome]:
     """Load each run's records, oldest first, and log the outcomes in ``load_runs``.
 

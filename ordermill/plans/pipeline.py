@@ -10,7 +10,7 @@ from ordermill.models.catalog import LAYERS, MART_TABLES, RAW, Relations
 from ordermill.models.raw import orders_raw
 from ordermill.operators.audit import require_columns, require_rows
 from ordermill.plans.build import BUILD_STEPS, build_models, open_models, store_report
-from ordermill.plans.load import RunOutcome, load_downloads
+from ordermill.plans.load import RunOutcome, Runs, load_runs
 from ordermill.quality.checks import Suite
 from ordermill.quality.defects import add_quarantine_reason
 from ordermill.quality.report import has_errors, quality_report
@@ -27,15 +27,13 @@ class PipelineRun(NamedTuple):
     report: DataFrame
 
 
-def run_pipeline(
-    warehouse: Warehouse, downloads: DataFrame, suite: Suite = ALL_CHECKS
-) -> PipelineRun:
-    """Load downloaded extracts, build all models on the last fit one, and check them.
+def run_pipeline(warehouse: Warehouse, runs: Runs, suite: Suite = ALL_CHECKS) -> PipelineRun:
+    """Load full extracts, build all models on the last fit one, and check them.
 
     Failed checks are reported and stop nothing. Every step replaces its output all at once, so
     after a stop at any point the job is simply run again.
     """
-    outcomes = load_downloads(warehouse, downloads)
+    outcomes = load_runs(warehouse, runs)
     relations = build_models(warehouse)
     report = store_report(warehouse, quality_report(relations, suite))
     return PipelineRun(outcomes, relations, report)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.models.catalog import RAW, Relations
-from ordermill.models.queries import extract_warehouse
+from ordermill.plans.dataset import extract_warehouse
 from ordermill.operators.orders import count_items
 from ordermill.plans import build, pipeline
-from ordermill.plans.load import load_downloads
+from ordermill.plans.load import Runs, downloaded_runs, load_runs
 from ordermill.quality import reconcile
 from ordermill.sources.dataset import EXTRACT_LOADED_AT, read_order_extract, read_table
 from ordermill.storage.warehouse import Warehouse
@@ -36,8 +36,7 @@ def checked_build(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def extract_to_weekly_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole job: from downloaded CSV files, through models and checks, to the weekly report."""
-    downloads = read_table(spark, sf_dir, "extract_downloads")
-    run = pipeline.run_pipeline(Warehouse.scratch(spark), downloads)
+    run = pipeline.run_pipeline(Warehouse.scratch(spark), _runs(spark, sf_dir))
     return run.relations["agg_weekly_product_sales"]
 
 
@@ -73,14 +72,18 @@ def check_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
         lineage = reconcile.check_lineage(raw.read(), order_fact.read())
         return lineage.selectExpr(f"'{phase}' AS phase", "*")
 
-    load_downloads(warehouse, read_table(spark, sf_dir, "extract_downloads"), build_once)
+    load_runs(warehouse, _runs(spark, sf_dir), build_once)
     build_once()
     before = trace("before_rebuild")
     rebuild()
     return before.unionByName(trace("after_rebuild"))
 
 
+def _runs(spark: SparkSession, sf_dir: str) -> Runs:
+    return downloaded_runs(read_table(spark, sf_dir, "extract_downloads"))
+
+
 def _load_all(spark: SparkSession, sf_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    load_downloads(warehouse, read_table(spark, sf_dir, "extract_downloads"))
+    load_runs(warehouse, _runs(spark, sf_dir))
     return warehouse

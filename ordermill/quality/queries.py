@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import amount
 from ordermill.models.catalog import RAW
-from ordermill.models.queries import extract_relations, extract_warehouse
+from ordermill.plans.dataset import extract_relations, extract_warehouse
 from ordermill.operators import audit
 from ordermill.operators.orders import TYPED_HEADER, type_orders
 from ordermill.plans.build import build_models, store_report

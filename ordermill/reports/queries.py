@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.models.catalog import RAW
-from ordermill.models.queries import extract_relations
+from ordermill.plans.dataset import extract_relations
 from ordermill.operators.orders import type_orders
 from ordermill.reports import customers, forecast, products, sales, segments, weekly
 from ordermill.sources.dataset import read_table

@@ -29,6 +29,7 @@ def read_extract(
         **_DIALECT,
         multiLine=multiline,
         enforceSchema=False,
+        columnPruning=False,
         mode="FAILFAST",
         unescapedQuoteHandling="RAISE_ERROR",
     ).csv([paths] if isinstance(paths, str) else list(paths))

@@ -17,6 +17,11 @@ type Response = tuple[int | None, bytes | None]
 TIMEOUTS = (10, 60)
 
 
+def is_url(location: str) -> bool:
+    """Whether a location is for :func:`fetch_urls`, and not a path for Spark's own readers."""
+    return location.startswith(("http://", "https://", "file://"))
+
+
 def fetch_urls(
     spark: SparkSession,
     urls: Sequence[str],

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.models.catalog import RAW
 from ordermill.models.marts import DIM_CUSTOMER_COLUMNS
-from ordermill.models.queries import extract_relations
+from ordermill.plans.dataset import extract_relations
 from ordermill.operators.orders import count_items
 from ordermill.sources.dataset import stream_table
 from ordermill.storage.warehouse import Warehouse

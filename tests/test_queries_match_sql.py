@@ -1,33 +1,21 @@
 """Every query that plain SQL can state returns exactly the rows of that SQL."""
 
-import importlib
-import inspect
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
-import ordermill
 from ordermill import plain_sql
 from ordermill.errors import UnfitExtractError
+from ordermill.registry import QUERIES
 from tests.support import bag, run_sql
 
-MODULES = [
-    importlib.import_module(f"ordermill.{path.parent.name}.queries")
-    for path in sorted(Path(ordermill.__file__).parent.glob("*/queries.py"))
-]
-QUERIES = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and name in plain_sql.names()
-}
+STATED = [name for name in QUERIES if name in plain_sql.names()]
 # These replace stored tables by the extract, which an empty one must never do.
 REFUSE_EMPTY = {"orders_raw", "trusted_weekly_sales"}
 CASES = [
     (dataset, name)
     for dataset in ("awkward", "sf0.01", "empty")
-    for name in QUERIES
+    for name in STATED
     if dataset != "empty" or name not in REFUSE_EMPTY
 ]
 
