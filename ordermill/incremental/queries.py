@@ -10,8 +10,9 @@ from ordermill.incremental.refresh import LineFact, WeeklyReport, restatement
 from ordermill.models.marts import agg_weekly_product_sales, line_fact_of_unique_orders
 from ordermill.models.staging import STG_ORDERS_COLUMNS
 from ordermill.operators.orders import TYPED_HEADER, count_items
+from ordermill.operators.partitions import spread
 from ordermill.schemas import AUDIT_COLUMNS
-from ordermill.sources.dataset import EXTRACT_LOADED_AT, read_order_extract, read_table, spread
+from ordermill.sources.dataset import EXTRACT_LOADED_AT, read_order_extract, read_table
 from ordermill.storage.warehouse import Warehouse
 
 # The past instant at which the weekly report is reproduced.
@@ -20,14 +21,14 @@ REPORT_AS_OF = datetime(2026, 6, 9, 12, tzinfo=UTC)
 
 def append_changed_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The append-only history of the feed, which takes only content that it has not seen."""
-    table = history.append_changed(Warehouse.scratch(spark), _feed(spark, sf_dir))
+    table = history.append_changed(Warehouse.scratch(spark), spread(_feed(spark, sf_dir)))
     return table.read().select(*TYPED_HEADER, *AUDIT_COLUMNS)
 
 
 def latest_order_version(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The staging view of each order's newest row in the append-only history."""
     warehouse = Warehouse.scratch(spark)
-    table = history.append_changed(warehouse, _feed(spark, sf_dir))
+    table = history.append_changed(warehouse, spread(_feed(spark, sf_dir)))
     return count_items(history.publish_latest_versions(warehouse, table))
 
 

@@ -9,9 +9,10 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.money import amount
 from ordermill.functions.sql import Constant, named
 from ordermill.metrics.model import Attribute, Entity, Metric, MetricModel
 from ordermill.metrics.order_sales import ORDER_SALES
@@ -65,12 +66,22 @@ class MetricLayer:
         result = side_by_side(parts, groups).select(*groups, *(metric.name for metric in wanted))
         return result.fillna(counts) if counts else result
 
-    def top_by_metric(self, metric: str, by: str, n: int = 1) -> DataFrame:
-        """The ``n`` groups with the highest value. Ties go to the least group, null last."""
-        groups = self.query_metrics([metric], [by])
-        group, value = groups.columns
-        candidates = groups.where(F.col(value).isNotNull())
-        return candidates.orderBy(F.desc(value), F.asc_nulls_last(group)).limit(n)
+    def top_by_metric(self, metrics: Sequence[str], by: str, n: int = 1) -> DataFrame:
+        """Per metric, the ``n`` groups with the highest value. Ties go to the least, null last."""
+        figures = self.query_metrics(metrics, [by])
+        group, *names = figures.columns
+        amounts = figures.select(group, *named({name: amount(name) for name in names}))
+        # A limit on the row number is applied in every task before the shuffle.
+        best_first = Window.partitionBy("metric").orderBy(
+            F.desc("metric_value"), F.asc_nulls_last(group)
+        )
+        return (
+            amounts.unpivot(group, names, "metric", "metric_value")
+            .where("metric_value IS NOT NULL")
+            .withColumn("place", F.row_number().over(best_first))
+            .where(F.col("place") <= n)
+            .select("metric", group, "metric_value")
+        )
 
     def select_facts(
         self, facts: Sequence[str], dimensions: Sequence[str], identifiers: Sequence[str] = ()

@@ -4,22 +4,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.functions.money import amount
 from ordermill.metrics import questions, requests
 from ordermill.metrics.layer import Filter, MetricLayer
 from ordermill.metrics.model import MetricModel
 from ordermill.metrics.order_sales import ORDER_SALES
-from ordermill.plans.dataset import extract_relations, extract_warehouse
-from ordermill.plans.build import build_models
-from ordermill.session import map_concurrently, union_all
+from ordermill.plans.build import build_mart_tables
+from ordermill.plans.dataset import extract_relations
+from ordermill.session import map_concurrently
 from ordermill.sources.dataset import EXTRACT_LOADED_AT, read_table
 from ordermill.storage.folders import checkpoint
+from ordermill.storage.warehouse import Warehouse
 
 
 def semantic_layer_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the metric model over the stored marts, and return the grand total of each metric."""
-    warehouse = extract_warehouse(spark, sf_dir)
-    relations = build_models(warehouse)
+    warehouse = Warehouse.scratch(spark)
+    relations = build_mart_tables(warehouse, extract_relations(spark, sf_dir))
     ORDER_SALES.publish(warehouse)
     return MetricLayer(relations, MetricModel.published_in(warehouse)).query_metrics()
 
@@ -44,12 +44,7 @@ def query_metrics(spark: SparkSession, sf_dir: str, year: int = 2025) -> DataFra
 def top_by_metric(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product name with the highest revenue, and the one with the most units."""
     layer = _layer(spark, sf_dir, "product_name")
-    return union_all(
-        layer.top_by_metric(metric, "product_name").selectExpr(
-            f"'{metric}' AS metric", "product_name", f"{amount(metric)} AS metric_value"
-        )
-        for metric in ("total_revenue", "total_quantity")
-    )
+    return layer.top_by_metric(["revenue", "units"], by="product name")
 
 
 def select_facts(spark: SparkSession, sf_dir: str) -> DataFrame:

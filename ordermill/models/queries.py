@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.models import raw
-from ordermill.models.catalog import MODELS
+from ordermill.models.catalog import MODELS, Relations
 from ordermill.operators.orders import count_items
-from ordermill.plans.build import build_models, materialize
-from ordermill.plans.dataset import extract_relations, extract_warehouse
-from ordermill.plans.load import load_extract
-from ordermill.sources.dataset import EXTRACT_LOADED_AT, read_order_extract
+from ordermill.plans.build import materialize
+from ordermill.plans.dataset import extract_relations
+from ordermill.plans.load import attach_extract, load_extract
+from ordermill.sources.dataset import EXTRACT_LOADED_AT, read_order_extract, table_path
 from ordermill.storage.warehouse import Warehouse
 
 
@@ -57,4 +57,9 @@ def agg_weekly_product_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _staging_view(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return build_models(extract_warehouse(spark, sf_dir), only={name, *MODELS[name].inputs})[name]
+    warehouse = Warehouse.scratch(spark)
+    attach_extract(warehouse, table_path(sf_dir, "order_extract"), EXTRACT_LOADED_AT)
+    for source in MODELS[name].inputs:
+        if source in MODELS:
+            materialize(warehouse, Relations(), source)
+    return materialize(warehouse, Relations(), name)

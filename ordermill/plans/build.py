@@ -1,7 +1,7 @@
 """Building the models on the stored raw table, with or without checks in between."""
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -65,16 +65,21 @@ def open_models(warehouse: Warehouse) -> Relations:
     return relations
 
 
-def build_models(
-    warehouse: Warehouse, only: Collection[str] = tuple(MODELS), strict: bool = False
-) -> Relations:
+def build_models(warehouse: Warehouse, strict: bool = False) -> Relations:
     """Build and store the models. After a stop, running it again completes the build.
 
     With ``strict``, an unreadable quantity or price stops the build at the line fact.
     """
     relations = Relations({RAW: warehouse.table("raw", RAW).read()})
     for step in BUILD_STEPS:
-        _build_step(warehouse, relations, [name for name in step if name in only], strict)
+        _build_step(warehouse, relations, step, strict)
+    return relations
+
+
+def build_mart_tables(warehouse: Warehouse, relations: Relations) -> Relations:
+    """Store just the three tables of the star schema, from relations that need not be stored."""
+    for step in BUILD_STEPS:
+        _build_step(warehouse, relations, [name for name in step if name in MART_TABLES])
     return relations
 
 
@@ -130,7 +135,7 @@ def checked_build(
 
 
 def _build_step(
-    warehouse: Warehouse, relations: Relations, names: Sequence[str], strict: bool
+    warehouse: Warehouse, relations: Relations, names: Sequence[str], strict: bool = False
 ) -> None:
     if strict and "fct_order_item" in names:
         relations["stg_order_items"] = stg_order_items(relations["stg_orders"], strict=True)

@@ -19,8 +19,15 @@ from ordermill.functions.items import is_malformed
 from ordermill.functions.sql import named
 from ordermill.incremental.runs import run_instants
 from ordermill.models.catalog import RAW
-from ordermill.models.raw import RAW_COLUMNS, orders_raw
-from ordermill.operators.audit import add_loaded_at, audit, parse_items, require_rows
+from ordermill.models.raw import RAW_COLUMNS, orders_raw, orders_raw_view
+from ordermill.operators.audit import (
+    add_loaded_at,
+    audit,
+    parse_items,
+    require_columns,
+    require_rows,
+)
+from ordermill.operators.partitions import partitions_wanted
 from ordermill.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 from ordermill.session import MAX_CONCURRENT_JOBS, local_frame, map_concurrently
 from ordermill.sources.downloads import FILE_DEFECTS, extract_records
@@ -74,6 +81,14 @@ def load_extract(
     return warehouse.table("raw", RAW).replace(require_rows(orders_raw(extract, loaded_at)))
 
 
+def attach_extract(warehouse: Warehouse, path: str, loaded_at: datetime) -> DataFrame:
+    """Make the raw layer a view over a Parquet extract: nothing is copied, every read parses."""
+    files = warehouse.external_table("raw", "order_extract", path)
+    partitions = partitions_wanted(require_columns(warehouse.spark.table(files)))
+    extract = f"(SELECT /*+ REPARTITION({partitions}) */ * FROM {files})" if partitions else files
+    return warehouse.create_view("raw", RAW, orders_raw_view(extract, loaded_at))
+
+
 def downloaded_runs(downloads: DataFrame) -> Runs:
     """The records of downloaded CSV files. Those with the same ``run_at`` are one full extract."""
     records = extract_records(downloads)

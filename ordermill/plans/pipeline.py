@@ -58,14 +58,18 @@ def build_trusted(
     """Quarantine bad orders, build the models on the rest, and publish them if no check errs.
 
     The tables are written as drafts and checked there, so readers never see a failing version.
+    Published models are never replaced by empty ones.
     """
-    accepted, _ = quarantine_orders(warehouse, require_rows(extract))
-    drafts = {RAW: warehouse.table("raw", RAW).write(orders_raw(accepted, loaded_at))}
-    relations = Relations({RAW: drafts[RAW].read()})
+    accepted, _ = quarantine_orders(warehouse, extract)
+    raw = warehouse.table("raw", RAW)
+    if raw.exists():
+        require_rows(accepted)
+    drafts = {RAW: raw.write(orders_raw(accepted, loaded_at))}
+    relations = Relations({RAW: drafts[RAW].rows})
 
     def write_draft(name: str) -> None:
         drafts[name] = warehouse.table(LAYERS[name], name).write(relations.derive(name))
-        relations[name] = drafts[name].read()
+        relations[name] = drafts[name].rows
 
     for step in BUILD_STEPS:
         map_concurrently(warehouse.spark, write_draft, [name for name in step if name in MART_TABLES])

@@ -6,6 +6,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from ordermill.functions.keys import key_text
 from ordermill.functions.sql import Constant
 from ordermill.quality.violations import outside_range, outside_values
 
@@ -43,14 +44,13 @@ class RowCheck(Check):
 
 @dataclass(frozen=True)
 class KeyCheck(Check):
-    """Groups the rows that meet ``where`` by ``columns``, and adds up ``failures`` per group.
+    """Groups the rows by the SQL text ``key``, leaving out nulls, and adds up their ``failures``.
 
     ``failures`` is SQL over ``n``, the group's rows, and ``parents``, the rows of the relation
-    ``parent`` that have the same values in the same columns.
+    ``parent`` that have the same key.
     """
 
-    columns: tuple[str, ...]
-    where: str
+    key: str
     failures: str
     parent: str | None = None
 
@@ -86,23 +86,22 @@ def accepted_range(
 
 def accepted_values(column: str, values: Sequence[Constant], severity: Severity = "error") -> Check:
     """Every non-null value is in the list. Each distinct other value is one failure."""
-    where = outside_values(column, values)
-    return KeyCheck("accepted_values", column, (column,), where, "1", severity=severity)
+    key = f"CASE WHEN {outside_values(column, values)} THEN string({column}) END"
+    return KeyCheck("accepted_values", column, key, "1", severity=severity)
 
 
 def unique(column: str, severity: Severity = "error") -> Check:
     """No non-null value repeats. Each repeated value is one failure."""
-    where = f"{column} IS NOT NULL"
-    return KeyCheck("unique", column, (column,), where, _REPEATED, severity=severity)
+    return KeyCheck("unique", column, f"string({column})", _REPEATED, severity=severity)
 
 
 def unique_combination(*columns: str, severity: Severity = "error") -> Check:
     """No combination repeats, nulls being equal. Each repeated combination is one failure."""
     label = ",".join(columns)
-    return KeyCheck("unique_combination", label, columns, "true", _REPEATED, severity=severity)
+    return KeyCheck("unique_combination", label, key_text(columns), _REPEATED, severity=severity)
 
 
 def relationship(column: str, parent: str, severity: Severity = "error") -> Check:
     """Every non-null value is in the parent's column of that name. Each orphan row is a failure."""
-    where, failures = f"{column} IS NOT NULL", "if(parents = 0, n, 0)"
-    return KeyCheck("relationships", column, (column,), where, failures, parent, severity=severity)
+    key, orphans = f"string({column})", "if(parents = 0, n, 0)"
+    return KeyCheck("relationships", column, key, orphans, parent, severity=severity)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import amount
 from ordermill.models.catalog import RAW
-from ordermill.plans.dataset import extract_relations, extract_warehouse
 from ordermill.operators import audit
 from ordermill.operators.orders import TYPED_HEADER, type_orders
-from ordermill.plans.build import build_models, store_report
+from ordermill.operators.partitions import spread
+from ordermill.plans.build import build_mart_tables, build_models, store_report
+from ordermill.plans.dataset import extract_relations, extract_warehouse
 from ordermill.quality import monitoring, profiles, reconcile, report, suites, violations
-from ordermill.session import union_all
-from ordermill.sources.dataset import read_order_extract, read_table, spread
+from ordermill.sources.dataset import read_order_extract, read_table
 from ordermill.storage.warehouse import Warehouse
 
 # The instant at which a dataset's sources are judged, and the column that dates each one's rows.
@@ -43,7 +43,8 @@ def staging_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mart_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The declared checks on the star schema and the weekly report."""
-    return report.quality_report(build_models(extract_warehouse(spark, sf_dir)), suites.MART_CHECKS)
+    marts = build_mart_tables(Warehouse.scratch(spark), extract_relations(spark, sf_dir))
+    return report.quality_report(marts, suites.MART_CHECKS)
 
 
 def check_week_has_top_seller(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,23 +109,19 @@ def check_accepted_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Negative header totals and prices, and quantities that are not positive."""
     relations = extract_relations(spark, sf_dir)
 
-    def breaches(relation: str, column: str, inclusive: bool = True) -> DataFrame:
-        rows = violations.check_accepted_range(relations[relation], column, 0, inclusive)
-        return rows.selectExpr(
+    def breaches(relation: str, line_number: str) -> DataFrame:
+        declared = suites.STAGING_CHECKS[relation]
+        bounds = {c.column_name: c.fails for c in declared if c.check_type == "accepted_range"}
+        values = ", ".join(f"'{column}', {amount(column)}" for column in bounds)
+        return violations.failing_values(relations[relation], bounds).selectExpr(
             f"'{relation}' AS relation",
-            f"'{column}' AS column_name",
+            "column_name",
             "order_id",
-            "line_number" if "line_number" in rows.columns else "bigint(NULL) AS line_number",
-            f"{amount(column)} AS bad_value",
+            f"bigint({line_number}) AS line_number",
+            f"map({values})[column_name] AS bad_value",
         )
 
-    return union_all(
-        [
-            breaches("stg_orders", "order_total"),
-            breaches("stg_order_items", "quantity", inclusive=False),
-            breaches("stg_order_items", "unit_price"),
-        ]
-    )
+    return breaches("stg_orders", "NULL").unionByName(breaches("stg_order_items", "line_number"))
 
 
 def check_relationship(spark: SparkSession, sf_dir: str) -> DataFrame:

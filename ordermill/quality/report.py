@@ -1,16 +1,17 @@
 """Running a suite of checks as one query.
 
-However many checks there are, a relation is scanned once for all its row checks and once for all
-its key checks, and the key checks of all relations share a single shuffle.
+However many row and key checks there are, each relation is scanned once for all of them, and all
+relations share a single shuffle. Keys are counted rather than joined, so a hot key shrinks to one
+row per task before that shuffle.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.keys import key_text
 from ordermill.quality.checks import Check, KeyCheck, QueryCheck, RowCheck, Suite
 from ordermill.quality.suites import ALL_CHECKS
 from ordermill.session import local_frame, union_all
@@ -18,7 +19,14 @@ from ordermill.session import local_frame, union_all
 CHECK_SCHEMA = "relation string, check_type string, column_name string, severity string"
 REPORT_SCHEMA = f"{CHECK_SCHEMA}, failures bigint, status string"
 
-type Numbered[T: Check] = list[tuple[int, str, T]]
+# Stands for the check number of a key that lists the numbers of the row checks that a row fails.
+_ROW_CHECKS = -1
+
+
+class _Entry(NamedTuple):
+    number: int
+    relation: str
+    check: Check
 
 
 def quality_report(relations: Mapping[str, DataFrame], suite: Suite = ALL_CHECKS) -> DataFrame:
@@ -26,27 +34,18 @@ def quality_report(relations: Mapping[str, DataFrame], suite: Suite = ALL_CHECKS
     declared = [(relation, check) for relation, checks in suite.items() for check in checks]
     if not declared:
         raise ValueError("the suite has no checks")
-    numbered = [(number, *pair) for number, pair in enumerate(declared)]
-
-    def of_kind[T: Check](kind: type[T]) -> Numbered[T]:
-        return [entry for entry in numbered if isinstance(entry[2], kind)]
-
-    counts = [
-        *_row_failures(relations, of_kind(RowCheck)),
-        *_key_failures(relations, of_kind(KeyCheck)),
-        *_query_failures(relations, of_kind(QueryCheck)),
+    entries = [_Entry(number, *pair) for number, pair in enumerate(declared)]
+    counts = [_run_query(relations, each) for each in entries if isinstance(each.check, QueryCheck)]
+    if len(counts) < len(entries):
+        counts.append(_count_failures(_keys(relations, entries), entries))
+    labels = [
+        (number, relation, check.check_type, check.column_name, check.severity)
+        for number, relation, check in entries
     ]
-    labels = local_frame(
-        counts[0].sparkSession,
-        [
-            (number, relation, check.check_type, check.column_name, check.severity)
-            for number, relation, check in numbered
-        ],
-        f"check_number int, {CHECK_SCHEMA}",
-    )
     # At most one row per declared check is broadcast.
     return (
-        labels.join(F.broadcast(union_all(counts)), "check_number", "left")
+        local_frame(counts[0].sparkSession, labels, f"check_number int, {CHECK_SCHEMA}")
+        .join(F.broadcast(union_all(counts)), "check_number", "left")
         .drop("check_number")
         .fillna(0, "failures")
         .withColumn("status", F.expr("if(failures = 0, 'pass', severity)"))
@@ -58,58 +57,44 @@ def has_errors(report: DataFrame) -> bool:
     return not report.where("status = 'error'").isEmpty()
 
 
-def _row_failures(
-    relations: Mapping[str, DataFrame], checks: Numbered[RowCheck]
-) -> list[DataFrame]:
-    counters = defaultdict(list)
-    for number, relation, check in checks:
-        counters[relation].append(f"{number}, count_if({check.fails})")
-    return [
-        relations[relation]
-        .selectExpr(f"map({', '.join(pairs)}) AS counts")
-        .selectExpr("explode(counts) AS (check_number, failures)")
-        for relation, pairs in counters.items()
-    ]
-
-
-def _key_failures(
-    relations: Mapping[str, DataFrame], checks: Numbered[KeyCheck]
-) -> list[DataFrame]:
-    """Count keys instead of joining on them, so that a hot key shrinks before the shuffle."""
-    if not checks:
-        return []
-    emitted = defaultdict(list)
-    for number, relation, check in checks:
-        emitted[relation].append(_key_of(number, check, check.where, is_parent=False))
-        if check.parent:
-            emitted[check.parent].append(_key_of(number, check, "true", is_parent=True))
-    keys = [
+def _keys(relations: Mapping[str, DataFrame], entries: Sequence[_Entry]) -> DataFrame:
+    """The key of every row for each key check, and one more for a row that fails row checks."""
+    emitted, verdicts = defaultdict(list), defaultdict(list)
+    for number, relation, check in entries:
+        if isinstance(check, RowCheck):
+            verdicts[relation].append(f"if({check.fails}, '{number}', NULL)")
+        elif isinstance(check, KeyCheck):
+            emitted[relation].append(f"{number}, {check.key}, false")
+            if check.parent:
+                emitted[check.parent].append(f"{number}, {check.key}, true")
+    for relation, failed in verdicts.items():
+        emitted[relation].append(f"{_ROW_CHECKS}, concat_ws(',', {', '.join(failed)}), false")
+    keys = union_all(
         relations[relation].selectExpr(
             f"stack({len(rows)}, {', '.join(rows)}) AS (check_number, key, is_parent)"
         )
         for relation, rows in emitted.items()
-    ]
-    rules = " ".join(f"WHEN {number} THEN {check.failures}" for number, _, check in checks)
-    return [
-        union_all(keys)
-        .where("key IS NOT NULL")
-        .groupBy("check_number", "key")
-        .agg(F.expr("count_if(NOT is_parent) AS n"), F.expr("count_if(is_parent) AS parents"))
-        .groupBy("check_number")
-        .agg(F.expr(f"sum(CASE check_number {rules} END) AS failures"))
-    ]
+    )
+    return keys.where(f"key IS NOT NULL AND (check_number != {_ROW_CHECKS} OR key != '')")
 
 
-def _key_of(number: int, check: KeyCheck, where: str, is_parent: bool) -> str:
-    return f"{number}, CASE WHEN {where} THEN {key_text(check.columns)} END, {is_parent}"
+def _count_failures(keys: DataFrame, entries: Sequence[_Entry]) -> DataFrame:
+    rules = {_ROW_CHECKS: "n"}
+    rules |= {number: check.failures for number, _, check in entries if isinstance(check, KeyCheck)}
+    failures = " ".join(f"WHEN {number} THEN {rule}" for number, rule in rules.items())
+    numbers = f"""
+        if(check_number = {_ROW_CHECKS}, cast(split(key, ',') AS array<int>), array(check_number))"""
+    return (
+        keys.groupBy("check_number", "key")
+        .agg(F.expr("count_if(NOT is_parent) AS n"), F.expr("count_if(is_parent) AS parents"))
+        .withColumn("failures", F.expr(f"CASE check_number {failures} END"))
+        .where("failures > 0")
+        .selectExpr(f"explode({numbers}) AS check_number", "failures")
+        .groupBy("check_number")
+        .agg(F.sum("failures").alias("failures"))
+    )
 
 
-def _query_failures(
-    relations: Mapping[str, DataFrame], checks: Numbered[QueryCheck]
-) -> list[DataFrame]:
-    return [
-        check.query(*(relations[name] for name in (relation, *check.others))).selectExpr(
-            f"{number} AS check_number", "count(*) AS failures"
-        )
-        for number, relation, check in checks
-    ]
+def _run_query(relations: Mapping[str, DataFrame], entry: _Entry) -> DataFrame:
+    violations = entry.check.query(*(relations[n] for n in (entry.relation, *entry.check.others)))
+    return violations.selectExpr(f"{entry.number} AS check_number", "count(*) AS failures")

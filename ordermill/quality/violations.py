@@ -1,6 +1,6 @@
 """The rows behind a failed check. Each function returns nothing when its rule holds."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +20,18 @@ def outside_range(column: str, min_value: Constant, inclusive: bool = True) -> s
     return f"{column} {'<' if inclusive else '<='} {literal(min_value)}"
 
 
-def check_not_null(rows: DataFrame, *columns: str) -> DataFrame:
-    """One row for each null among ``columns``, with ``column_name`` telling where it is."""
-    names = ", ".join(f"if({column} IS NULL, {literal(column)}, NULL)" for column in columns)
+def failing_values(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
+    """A row once for each column whose condition it meets, named in ``column_name``; one scan."""
+    names = ", ".join(f"if({fails}, {literal(name)}, NULL)" for name, fails in conditions.items())
     flagged = rows.selectExpr("*", f"explode(array({names})) AS column_name")
     return flagged.where("column_name IS NOT NULL")
 
 
+def check_not_null(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row for each null among ``columns``, with ``column_name`` telling where it is."""
+    return failing_values(rows, {column: f"{column} IS NULL" for column in columns})
+
+
 def check_unique_combination(rows: DataFrame, columns: Sequence[str], *details: Column) -> DataFrame:
     """Combinations on more than one row, nulls being equal, with ``n_records`` and ``details``."""
     counted = rows.groupBy(*columns).agg(F.count("*").alias("n_records"), *details)

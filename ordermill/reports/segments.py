@@ -61,8 +61,6 @@ def _fit_centres(
         .sortWithinPartitions("cell")
         .select(array_to_vector(F.col("cell")).alias("features"), "count")
     )
-    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=0.005).fit(
-        checkpoint(cells)
-    )
+    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=0.005).fit(cells)
     centres = (centre.round(6).tolist() for centre in model.clusterCenters())
     return sorted(centres, key=lambda centre: centre[::-1])

@@ -3,10 +3,10 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.operators.audit import require_columns
+from ordermill.operators.partitions import partitions_wanted, spread
 
 # When a dataset's full extract was loaded. Its delta feed starts from there.
 EXTRACT_LOADED_AT = datetime(2026, 6, 1, tzinfo=UTC)
@@ -19,34 +19,24 @@ DECLARED_SCHEMAS = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where an input lies: a Parquet file, or a folder of them."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_order_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The full extract. Its schema comes from the files, so that a lost column is noticed."""
-    return spread(require_columns(spark.read.parquet(f"{folder}/order_extract.parquet")))
+    return spread(require_columns(spark.read.parquet(table_path(folder, "order_extract"))))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the other inputs, under its declared schema."""
-    return spark.read.schema(DECLARED_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(DECLARED_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input as a stream of its Parquet files, under its declared schema."""
-    reader = spark.readStream.schema(DECLARED_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a glob that matches it.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that would leave most cores idle during parsing; large ones are left be.
-
-    A Parquet row group cannot be split, so in a small input some splits get no rows.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    busy = scan.rdd.getNumPartitions()
-    if cores // 2 < busy <= 2 * cores:
-        busy = scan.select(F.spark_partition_id()).distinct().count()
-    return scan if busy > cores // 2 else scan.repartition(cores)
+    files = spark.readStream.schema(DECLARED_SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
+    wanted = partitions_wanted(read_table(spark, folder, name))
+    return files.repartition(wanted) if wanted else files

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.operators.partitions import spread
 from ordermill.sources import downloads
-from ordermill.sources.dataset import read_table, spread
+from ordermill.sources.dataset import read_table
 from ordermill.storage.warehouse import Warehouse
 
 

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+COMPRESSION = "snappy"
+
 
 class Folder:
     """A local, HDFS or object-store folder, reached through the session's Hadoop client."""
@@ -65,13 +67,29 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ordermill-"))
     return Folder(spark, context.getCheckpointDir())
 
 
+def scratch_folder(spark: SparkSession) -> NewFolder:
+    """A new folder in the shared one, which is removed when the application ends."""
+    folder = NewFolder(shared_folder(spark))
+    folder.remove_on_exit()
+    return folder
+
+
+def write_parquet(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Write rows to a folder that does not exist yet, and return them as stored."""
+    rows.write.parquet(folder.path, compression=COMPRESSION)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Parquet serves better than ``DataFrame.checkpoint``: each later step reads only the columns it
+    needs, and Spark plans joins by the true size of the files.
+    """
+    return write_parquet(rows, scratch_folder(rows.sparkSession) / "rows")

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from ordermill.errors import MissingTableError
 from ordermill.functions.sql import literal
 from ordermill.operators.joins import splittable_join
-from ordermill.storage.folders import Folder, NewFolder
+from ordermill.storage.folders import Folder, NewFolder, write_parquet
 
 COMPACT_AFTER = 32
 
@@ -51,11 +51,7 @@ class Draft(NamedTuple):
     """Rows that are written but not committed, so that they can be checked first."""
 
     folder: NewFolder
-    schema: StructType
-
-    def read(self) -> DataFrame:
-        """The written rows."""
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+    rows: DataFrame
 
 
 class Table(ABC):
@@ -115,11 +111,10 @@ class Table(ABC):
         """Write rows that no reader sees yet."""
         folder = NewFolder(self.folder)
         try:
-            rows.write.parquet(folder.path)
+            return Draft(folder, write_parquet(rows, folder))
         except Exception:
             folder.remove()
             raise
-        return Draft(folder, rows.schema)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, for a retention job to remove once readers are done."""
@@ -135,7 +130,7 @@ class Table(ABC):
         earlier = self._commits()
         commit = Commit(earlier[-1].number + 1 if earlier else 1, full, position, draft.folder.name)
         (self.folder / "_commits").touch(commit.marker)
-        self._publish([commit] if full else [*earlier, commit], draft.schema)
+        self._publish([commit] if full else [*earlier, commit], draft.rows.schema)
         self._published = commit
 
     def _path(self, commit: Commit) -> str:
@@ -176,7 +171,7 @@ class SnapshotTable(Table):
         self._commit(draft, True, position)
 
     def _publish(self, commits: list[Commit], schema: StructType) -> None:
-        _point_table_at(self.name, self.folder / commits[-1].folder, schema)
+        point_table_at(self.name, self.folder / commits[-1].folder, schema)
 
 
 class LogTable(Table):
@@ -253,9 +248,9 @@ class StagingTable:
 
     def create(self, rows: DataFrame) -> DataFrame:
         """Write the rows and return them as stored."""
-        rows.write.parquet(self.folder.path)
-        _point_table_at(self.name, self.folder, rows.schema)
-        return self.folder.spark.table(self.name)
+        stored = write_parquet(rows, self.folder)
+        point_table_at(self.name, self.folder, stored.schema)
+        return stored
 
     def drop(self) -> None:
         """Remove the table and the folder that :meth:`create` made."""
@@ -263,7 +258,7 @@ class StagingTable:
         self.folder.remove()
 
 
-def _point_table_at(name: str, folder: Folder, schema: StructType) -> None:
+def point_table_at(name: str, folder: Folder, schema: StructType) -> None:
     """Make the external table ``name`` show a folder; in one step if its columns stay the same."""
     spark = folder.spark
     columns = schema.toNullable().toDDL()

@@ -7,8 +7,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.sql import literal
-from ordermill.storage.folders import Folder, NewFolder, shared_folder
-from ordermill.storage.tables import KeyedTable, LogTable, SnapshotTable, Table
+from ordermill.storage.folders import Folder, scratch_folder
+from ordermill.storage.tables import KeyedTable, LogTable, SnapshotTable, Table, point_table_at
 
 
 def target_name(text: str) -> str:
@@ -34,8 +34,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """An empty warehouse in the shared checkpoint folder, removed when the application ends."""
-        folder = NewFolder(shared_folder(spark))
-        folder.remove_on_exit()
+        folder = scratch_folder(spark)
         return cls(spark, folder.path, f"scratch_{folder.name}")
 
     def name(self, layer: str, name: str) -> str:
@@ -63,6 +62,12 @@ class Warehouse:
         """A table that is updated key by key."""
         return self._open(KeyedTable, layer, name, key)
 
+    def external_table(self, layer: str, name: str, path: str) -> str:
+        """Enter Parquet files that others maintain into the catalog, and return their name."""
+        qualified = self.name(layer, name)
+        point_table_at(qualified, Folder(self.spark, path), self.spark.read.parquet(path).schema)
+        return qualified
+
     def create_view(self, layer: str, name: str, select: str) -> DataFrame:
         """Create or replace a view and return its rows."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, name)} AS {select}")

@@ -12,7 +12,12 @@ from ordermill.models.marts import FCT_ORDER_COLUMNS
 from ordermill.operators.audit import add_row_hash, audit, parse_items
 from ordermill.operators.joins import splittable_join
 from ordermill.operators.lines import add_own_totals
-from ordermill.operators.orders import TYPED_HEADER, flag_total_mismatch, split_by_usable_id, type_orders
+from ordermill.operators.orders import (
+    TYPED_HEADER,
+    flag_total_mismatch,
+    split_by_usable_id,
+    type_orders,
+)
 from ordermill.operators.versions import latest_per_key, newer_than
 from ordermill.session import cached
 from ordermill.storage.warehouse import Warehouse
