@@ -11,20 +11,24 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.incremental import history
 from ordermill.incremental.merge import OrderMerge
-from ordermill.metrics.layer import MetricLayer
+from ordermill.incremental.refresh import LineFact, WeeklyReport
+from ordermill.metrics.layer import Filter, MetricLayer
 from ordermill.metrics.model import MetricModel
 from ordermill.metrics.order_sales import ORDER_SALES
 from ordermill.metrics.questions import answer_english_questions
+from ordermill.models.catalog import RAW
+from ordermill.operators.audit import require_columns
 from ordermill.plans import build, load, pipeline
-from ordermill.quality.report import has_errors
+from ordermill.quality.report import has_errors, quality_report
 from ordermill.registry import QUERIES
 from ordermill.schemas import FEED_SCHEMA
 from ordermill.session import get_session, local_frame
 from ordermill.sources.csv_files import read_extract, stream_landing_folder
 from ordermill.sources.urls import fetch_urls, is_url
 from ordermill.storage.folders import checkpoint
-from ordermill.storage.warehouse import Warehouse, target_name
+from ordermill.storage.warehouse import Warehouse, target_name, unused_folders
 from ordermill.streaming.alerts import AlertStream
 from ordermill.streaming.customers import CustomerStream
 from ordermill.streaming.landing import DailySalesStream, LandingStream
@@ -70,19 +74,28 @@ def build_command(spark: SparkSession, options: Namespace) -> bool:
     warehouse = _warehouse(spark, options)
     if options.extract:
         load.load_extract(warehouse, spark.read.parquet(options.extract))
+    how = build.BuildOptions(options.strict, options.cluster_by_date)
     if options.checked:
-        result = build.checked_build(warehouse, strict=options.strict)
+        result = build.checked_build(warehouse, options=how)
         _show(result.summary)
         _show_findings(result.report)
         if not result.passed:
             return False
     else:
-        build.build_models(warehouse, strict=options.strict)
+        build.build_models(warehouse, how)
         _show(build.list_relations(warehouse))
     ORDER_SALES.publish(warehouse)
     return True
 
 
+def check_command(spark: SparkSession, options: Namespace) -> bool:
+    """Run all checks on the built models. Errors fail the command; warnings do not."""
+    warehouse = _warehouse(spark, options)
+    report = build.store_report(warehouse, quality_report(build.open_models(warehouse)))
+    _show_findings(report)
+    return not has_errors(report)
+
+
 def run_command(spark: SparkSession, options: Namespace) -> bool:
     """Load one full CSV extract, build all models and run all checks."""
     warehouse = _warehouse(spark, options)
@@ -95,17 +108,31 @@ def run_command(spark: SparkSession, options: Namespace) -> bool:
 
 
 def merge_command(spark: SparkSession, options: Namespace) -> bool:
-    """Merge the feed's new load runs into the stored orders."""
-    merge = OrderMerge(_warehouse(spark, options))
-    merge.start_from(spark.read.parquet(options.extract), datetime.now(UTC))
+    """Merge the feed's new load runs into the stored orders, their lines and the weekly report."""
+    warehouse = _warehouse(spark, options)
+    lines = LineFact(warehouse, OrderMerge.LAYER)
+    merge = OrderMerge(warehouse, [lines, WeeklyReport(warehouse, OrderMerge.LAYER, lines)])
+    if options.extract:
+        merge.start_from(require_columns(spark.read.parquet(options.extract)), datetime.now(UTC))
     merge.apply(spark.read.schema(FEED_SCHEMA).parquet(options.feed))
     _show(merge.run_counts.read().orderBy("_loaded_at", ascending=False))
     return True
 
 
+def history_command(spark: SparkSession, options: Namespace) -> bool:
+    """Add the feed's new load runs to the append-only history and to the order versions."""
+    warehouse = _warehouse(spark, options)
+    feed = spark.read.schema(FEED_SCHEMA).parquet(options.feed)
+    history.publish_latest_versions(warehouse, history.append_changed(warehouse, feed))
+    history.extend_version_history(warehouse, feed)
+    return True
+
+
 def stream_command(spark: SparkSession, options: Namespace) -> bool:
     """Keep a table current from a folder of Parquet feed files or of landed CSV files."""
     job = (FEED_JOBS | LANDING_JOBS)[options.job](_warehouse(spark, options))
+    if isinstance(job, CustomerStream) and (raw := job.warehouse.table("raw", RAW)).exists():
+        job.start_from(raw.read())
     if options.job in FEED_JOBS:
         source = spark.readStream.schema(FEED_SCHEMA).parquet(options.folder)
     else:
@@ -117,10 +144,17 @@ def stream_command(spark: SparkSession, options: Namespace) -> bool:
     return True
 
 
+def metrics_command(spark: SparkSession, options: Namespace) -> bool:
+    """Compute metrics of the built marts by any dimensions, named directly or by synonym."""
+    where = [Filter(*condition) for condition in options.where]
+    figures = _metric_layer(spark, options).query_metrics(options.metrics, options.by, where)
+    _deliver(figures, options.output)
+    return True
+
+
 def ask_command(spark: SparkSession, options: Namespace) -> bool:
     """Answer an English question from the built marts, saying how it was understood."""
-    warehouse = _warehouse(spark, options)
-    layer = MetricLayer(build.open_models(warehouse), MetricModel.published_in(warehouse))
+    layer = _metric_layer(spark, options)
     asked = local_frame(spark, [(1, options.question)], "request_id bigint, question string")
     answers = checkpoint(answer_english_questions(layer, asked, date.today()))
     heading = answers.first()
@@ -133,11 +167,14 @@ def ask_command(spark: SparkSession, options: Namespace) -> bool:
 
 def query_command(spark: SparkSession, options: Namespace) -> bool:
     """Run a ready-made query on a dataset, and show or store its result."""
-    result = QUERIES[options.name](spark, options.dataset)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _deliver(QUERIES[options.name](spark, options.dataset), options.output)
+    return True
+
+
+def unused_command(spark: SparkSession, options: Namespace) -> bool:
+    """List the folders of replaced table versions, for a retention job. Nothing is removed."""
+    for path in unused_folders(spark, options.root):
+        print(path)
     return True
 
 
@@ -147,18 +184,23 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Command, *parents: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        purpose = run.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(command=run)
         return added
 
-    stored = ArgumentParser(add_help=False)
-    stored.add_argument("--root", required=True, help="the folder that holds all tables")
+    rooted = ArgumentParser(add_help=False)
+    rooted.add_argument("--root", required=True, help="the folder that holds all tables")
+    stored = ArgumentParser(add_help=False, parents=[rooted])
     stored.add_argument("--target", type=target_name, default="dev", help="prefix of the schemas")
 
     extract = ArgumentParser(add_help=False)
     extract.add_argument("sources", nargs="+", help="URLs or paths of the extract's CSV files")
     extract.add_argument("--run-at", type=instant, help="names the run, so a retry is harmless")
 
+    result = ArgumentParser(add_help=False)
+    result.add_argument("--output", help="a new folder for the whole result, as Parquet")
+
     command("load", load_command, stored, extract)
     command("run", run_command, stored, extract)
 
@@ -166,22 +208,36 @@ def _parser() -> ArgumentParser:
     models.add_argument("--extract", help="a Parquet extract to load first")
     models.add_argument("--checked", action="store_true", help="hold back what follows an error")
     models.add_argument("--strict", action="store_true", help="fail on a bad quantity or price")
+    models.add_argument("--cluster-by-date", action="store_true", help="lay the facts out by date")
+
+    command("check", check_command, stored)
 
     merge = command("merge", merge_command, stored)
-    merge.add_argument("extract", help="the Parquet extract that the first merge starts from")
     merge.add_argument("feed", help="the Parquet feed")
+    merge.add_argument("--extract", help="the Parquet extract that the first merge starts from")
+    command("history", history_command, stored).add_argument("feed", help="the Parquet feed")
 
     stream = command("stream", stream_command, stored)
     stream.add_argument("job", choices=FEED_JOBS | LANDING_JOBS)
     stream.add_argument("folder")
     stream.add_argument("--every", help="keep running, at an interval such as '1 minute'")
 
+    metrics = command("metrics", metrics_command, stored, result)
+    metrics.add_argument("metrics", nargs="*", help="all metrics if none is named")
+    metrics.add_argument("--by", action="append", default=[], metavar="DIMENSION")
+    metrics.add_argument(
+        "--where", action="append", default=[], nargs=3, metavar=("NAME", "COMPARISON", "VALUE")
+    )
     command("ask", ask_command, stored).add_argument("question")
 
-    query = command("query", query_command)
-    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
-    query.add_argument("dataset", help="the folder that holds the input tables")
-    query.add_argument("--output", help="a new folder for the result, as Parquet")
+    queries = command("query", query_command).add_subparsers(required=True, metavar="name")
+    for name, query in QUERIES.items():
+        purpose = query.__doc__
+        added = queries.add_parser(name, help=purpose, description=purpose, parents=[result])
+        added.add_argument("dataset", help="the folder that holds the input tables")
+        added.set_defaults(name=name)
+
+    command("unused", unused_command, rooted)
     return parser
 
 
@@ -195,6 +251,11 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.root, options.target)
 
 
+def _metric_layer(spark: SparkSession, options: Namespace) -> MetricLayer:
+    warehouse = _warehouse(spark, options)
+    return MetricLayer(build.open_models(warehouse), MetricModel.published_in(warehouse))
+
+
 def _run_of(spark: SparkSession, options: Namespace) -> load.Runs:
     run_at = options.run_at or datetime.now(UTC)
     if any(map(is_url, options.sources)):
@@ -206,6 +267,13 @@ def _all_loaded(outcomes: Sequence[load.RunOutcome]) -> bool:
     return all(run.outcome == "loaded" for run in outcomes)
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _show_findings(report: DataFrame) -> None:
     _show(report.where("status != 'pass'").orderBy("status", "relation", "check_type"))
 

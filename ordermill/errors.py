@@ -13,5 +13,13 @@ class MissingTableError(LookupError):
     """A table is read before any job has committed to it."""
 
 
+class StaleTableError(RuntimeError):
+    """A derived table has missed changes, so that it has to be built anew."""
+
+
+class ForeignTableError(RuntimeError):
+    """A name in the catalog is taken by a table that holds someone else's data."""
+
+
 class FailedChecksError(RuntimeError):
     """Error-level checks failed, so nothing was published."""

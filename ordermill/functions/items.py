@@ -1,10 +1,18 @@
 """Reading the JSON array of order lines, which is stored as a variant."""
 
+from collections.abc import Sequence
+
 from ordermill.functions.casts import to_money, to_quantity
-from ordermill.functions.sql import matches
 
-# The keys of a line that the models read.
-ITEM_KEYS = ("product_id", "product_name", "quantity", "price")
+# The keys of a line that the models read, and the column that each becomes.
+LINE_COLUMNS = {
+    "product_id": "product_id",
+    "product_name": "product_name",
+    "quantity": "quantity",
+    "price": "unit_price",
+}
+ITEM_KEYS = tuple(LINE_COLUMNS)
+NUMERIC_KEYS = ("quantity", "price")
 
 
 def parse_json(text: str) -> str:
@@ -14,7 +22,7 @@ def parse_json(text: str) -> str:
     array whose only closing bracket is its last character, which is the usual case. Other text is
     one value if it can stand alone both in an array and in an object.
     """
-    plain_array = matches(text, r"\[(?>[^\]]*)\]")
+    plain_array = f"(startswith({text}, '[') AND substring_index({text}, ']', 1) || ']' = {text})"
     stands_alone = (
         f"json_array_length(concat('[', {text}, ']')) = 1"
         f""" AND try_parse_json(concat('{{"value":', {text}, '}}')) IS NOT NULL"""
@@ -37,20 +45,24 @@ def item_values(items: str = "order_items") -> str:
     return f"try_cast({items} AS array<variant>)"
 
 
-def item_texts(items: str = "order_items") -> str:
-    """The elements of the array, as structs with the text of each known key."""
-    fields = ", ".join(f"{key}: string" for key in ITEM_KEYS)
+def item_texts(items: str = "order_items", keys: Sequence[str] = ITEM_KEYS) -> str:
+    """The elements of the array, as structs with the text of each of ``keys``.
+
+    Column pruning does not reach into this cast, so ask only for the keys that are needed.
+    """
+    fields = ", ".join(f"{key}: string" for key in keys)
     return f"try_cast({items} AS array<struct<{fields}>>)"
 
 
-def line_fields(item: str) -> dict[str, str]:
+def line_fields(item: str, keys: Sequence[str] = ITEM_KEYS) -> dict[str, str]:
     """The typed columns of a line, from one element of :func:`item_texts`."""
-    return {
+    typed = {
         "product_id": f"trim({item}.product_id)",
         "product_name": f"trim({item}.product_name)",
         "quantity": to_quantity(f"{item}.quantity"),
-        "unit_price": to_money(f"{item}.price"),
+        "price": to_money(f"{item}.price"),
     }
+    return {LINE_COLUMNS[key]: typed[key] for key in keys}
 
 
 def json_type(value: str) -> str:

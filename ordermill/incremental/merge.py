@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.errors import MissingTableError, StaleTableError
 from ordermill.functions.keys import is_usable_id
 from ordermill.functions.sql import named
 from ordermill.incremental.refresh import Follower
@@ -19,7 +20,8 @@ from ordermill.operators.audit import add_loaded_at, audit, parse_items
 from ordermill.operators.joins import side_by_side
 from ordermill.operators.orders import split_by_usable_id, type_orders
 from ordermill.operators.versions import latest_per_key
-from ordermill.session import cached
+from ordermill.schemas import UNPARSED_COLUMNS
+from ordermill.session import cached, run_together
 from ordermill.storage.warehouse import Warehouse
 
 # Which of two rows of an order is the newer version.
@@ -33,7 +35,11 @@ def one_per_run(orders: DataFrame) -> DataFrame:
 
 
 def plan_merge(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add to each order's row of each run its ``action``, and the stored order as ``replaced``."""
+    """Add to each order's row of each run its ``action``, and the stored order as ``replaced``.
+
+    ``is_last_change`` marks the rows to write. With one row per order and run no key is hot, so the
+    join and both windows share one shuffle.
+    """
     replaced = stored.selectExpr("order_id", "struct(_source_row_hash, order_date) AS replaced")
     before = """
         coalesce(lag(_source_row_hash) OVER (PARTITION BY order_id ORDER BY _loaded_at),
@@ -42,10 +48,12 @@ def plan_merge(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
         CASE WHEN hash_before IS NULL THEN 'inserted'
              WHEN hash_before != _source_row_hash THEN 'updated'
              ELSE 'unchanged' END"""
+    last_change = "max(if(action = 'unchanged', NULL, _loaded_at)) OVER (PARTITION BY order_id)"
     return (
         arrivals.join(replaced, "order_id", "left")
         .withColumn("hash_before", F.expr(before))
         .withColumn("action", F.expr(action))
+        .withColumn("is_last_change", F.expr(f"_loaded_at <=> {last_change}"))
         .drop("hash_before")
     )
 
@@ -99,27 +107,46 @@ class OrderMerge:
     def start_from(self, extract: DataFrame, loaded_at: datetime) -> None:
         """Fill whichever tables do not exist yet, beginning with a full extract."""
         usable, rejected = split_by_usable_id(audit(add_loaded_at(extract, loaded_at)))
-        self.rejected.append(rejected, None)
-        self.orders.upsert(parse_items(one_per_run(type_orders(usable))).select(*RAW_COLUMNS), None)
+        orders = parse_items(one_per_run(type_orders(usable))).select(*RAW_COLUMNS)
+        run_together(
+            self.orders.spark,
+            lambda: self.rejected.append(rejected.select(*UNPARSED_COLUMNS), None),
+            lambda: self.orders.upsert(orders, None),
+        )
         for follower in self.followers:
             if not follower.table.exists():
                 follower.apply(self.orders.read(), self.orders.position())
 
     def apply(self, feed: DataFrame, runs_per_batch: int = RUNS_PER_BATCH) -> None:
         """Merge the runs that are not merged yet. Only inserted and changed orders are written."""
+        self._refuse_stale_followers()
         companions = [self.rejected, self.run_counts, *(each.table for each in self.followers)]
         for batch, position in pending_batches(feed, self.orders, companions, runs_per_batch):
-            usable, rejected = split_by_usable_id(audit(batch))
-            typed = type_orders(usable)
-            stored = self.orders.read_matching(typed, ["order_id"])
-            self.rejected.append(rejected, position)
-            with cached(plan_merge(one_per_run(typed), stored)) as planned:
-                self.run_counts.append(count_merge(batch, planned, self._order_count()), position)
-                changed = planned.where("action != 'unchanged'")
-                changes = parse_items(latest_per_key(changed, ["order_id"], ["_loaded_at"]))
-                for follower in self.followers:
-                    follower.apply(changes, position)
-                self.orders.upsert(changes.select(*RAW_COLUMNS), position)
+            self._merge(batch, position)
+
+    def _merge(self, batch: DataFrame, position: int | None) -> None:
+        usable, rejected = split_by_usable_id(audit(batch))
+        typed = type_orders(usable)
+        stored = self.orders.read_matching(typed, ["order_id"])
+        if stored is None:
+            raise MissingTableError(f"{self.orders.name} has to be started from an extract")
+        with cached(plan_merge(one_per_run(typed), stored)) as planned:
+            counts = count_merge(batch, planned, self._order_count())
+            run_together(
+                self.orders.spark,
+                lambda: self.rejected.append(rejected.select(*UNPARSED_COLUMNS), position),
+                lambda: self.run_counts.append(counts, position),
+            )
+            changes = parse_items(planned.where("is_last_change"))
+            for follower in self.followers:
+                follower.apply(changes, position)
+            self.orders.upsert(changes.select(*RAW_COLUMNS), position)
+
+    def _refuse_stale_followers(self) -> None:
+        """A follower that was left out of earlier merges would miss their changes for good."""
+        for follower in self.followers:
+            if self.orders.exists() and not follower.table.has_reached(self.orders.position()):
+                raise StaleTableError(f"{follower.table.name} is behind {self.orders.name}")
 
     def _order_count(self) -> int:
         """The logged count if there is one, which spares a scan of the orders."""

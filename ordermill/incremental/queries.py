@@ -68,7 +68,9 @@ def weekly_sales_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
     return restatement(published, report.table.read())
 
 
-def weekly_sales_as_of(spark: SparkSession, sf_dir: str, instant: datetime = REPORT_AS_OF) -> DataFrame:
+def weekly_sales_as_of(
+    spark: SparkSession, sf_dir: str, instant: datetime = REPORT_AS_OF
+) -> DataFrame:
     """The weekly report as it stood at a past instant."""
     orders = orders_as_of(read_order_extract(spark, sf_dir), _feed(spark, sf_dir), instant)
     return agg_weekly_product_sales(line_fact_of_unique_orders(orders))

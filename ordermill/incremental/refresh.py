@@ -58,7 +58,9 @@ class WeeklyReport:
             return
         weeks = touched_weeks(changes).collect()
         dated = [week for (week,) in weeks if week is not None]
-        wanted = f"{one_of('week_start', dated)} OR (week_start IS NULL AND {len(dated) < len(weeks)})"
+        wanted = one_of("week_start", dated)
+        if len(dated) < len(weeks):
+            wanted += " OR week_start IS NULL"
         cleared = local_frame(self.table.spark, weeks, "week_start date")
         self.table.upsert(agg_weekly_product_sales(lines.where(wanted)), position, cleared)
 

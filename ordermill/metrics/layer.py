@@ -41,7 +41,9 @@ class Filter(NamedTuple):
 class MetricLayer:
     """A metric model bound to the relations that its entities name."""
 
-    def __init__(self, relations: Mapping[str, DataFrame], model: MetricModel = ORDER_SALES) -> None:
+    def __init__(
+        self, relations: Mapping[str, DataFrame], model: MetricModel = ORDER_SALES
+    ) -> None:
         self.relations = relations
         self.model = model
 
@@ -57,7 +59,8 @@ class MetricLayer:
 
         by_grain = defaultdict(list)
         for metric in wanted:
-            by_grain[self.model.finest(part.entity for part in (metric, *attributes))].append(metric)
+            grain = self.model.finest(part.entity for part in (metric, *attributes))
+            by_grain[grain].append(metric)
         parts = [
             self._aggregate(grain, its_metrics, attributes, filters, groups)
             for grain, its_metrics in by_grain.items()
@@ -92,7 +95,9 @@ class MetricLayer:
         rows = self.join_star(self.relations[grain.relation], grain, attributes)
         return rows.select(*identifiers, *(attribute.name for attribute in attributes))
 
-    def join_star(self, rows: DataFrame, grain: Entity, attributes: Sequence[Attribute]) -> DataFrame:
+    def join_star(
+        self, rows: DataFrame, grain: Entity, attributes: Sequence[Attribute]
+    ) -> DataFrame:
         """Look up the attributes of coarser entities, neither dropping nor multiplying a row.
 
         Where a parent's key repeats, each attribute takes its greatest value.
@@ -139,12 +144,12 @@ class MetricLayer:
 
     def _measure(self, metric: Metric, grain: Entity, rows: DataFrame) -> str:
         key = self.model.entity(metric.entity).key
-        if metric.entity == grain.name:
-            forms = {"sum": f"sum({metric.fact})", "keys": f"count({key})", "rows": count_lines(rows)}
-            return forms[metric.aggregate]
-        if metric.aggregate != "keys":
+        at_own_grain = metric.entity == grain.name
+        if metric.aggregate == "keys":
+            return f"count({key})" if at_own_grain else f"count(DISTINCT {key})"
+        if not at_own_grain:
             raise ValueError(f"{metric.name} cannot be split by attributes of {grain.name}")
-        return f"count(DISTINCT {key})"
+        return f"sum({metric.fact})" if metric.aggregate == "sum" else count_lines(rows)
 
 
 def _keep(rows: DataFrame, filters: Sequence[Filter]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Metric queries on the marts of a dataset's extract."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,21 +27,52 @@ def semantic_layer_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def metrics_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All metrics per product, counting an order or customer once however many lines it has."""
-    return _layer(spark, sf_dir, "product_id").query_metrics(by=["product"])
+    return _layer(spark, sf_dir, "customer_id", "product_id").query_metrics(by=["product"])
 
 
 def metrics_by_reachability(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All metrics by whether the customer can be reached, orders without lines included."""
-    return _layer(spark, sf_dir).query_metrics(by=["reachable"])
+    return _layer(spark, sf_dir, "customer_id").query_metrics(by=["reachable"])
 
 
 def query_metrics(spark: SparkSession, sf_dir: str, year: int = 2025) -> DataFrame:
     """All metrics of one year's lines, by week and by whether the customer can be reached."""
     in_year = [Filter("date", ">=", date(year, 1, 1)), Filter("date", "<=", date(year, 12, 31))]
-    layer = _layer(spark, sf_dir, "order_date", "week_start")
+    layer = _layer(spark, sf_dir, "customer_id", "order_date", "week_start")
     return layer.query_metrics(by=["week", "reachable"], where=in_year)
 
 
+def total_revenue(spark: SparkSession, sf_dir: str, by: Sequence[str] = ("week",)) -> DataFrame:
+    """What the lines are worth, per week unless other dimensions are given."""
+    return _one_metric(spark, sf_dir, "total_revenue", by)
+
+
+def total_quantity(
+    spark: SparkSession, sf_dir: str, by: Sequence[str] = ("sku", "product name")
+) -> DataFrame:
+    """Units ordered, by default of each product under each name that it was sold by."""
+    return _one_metric(spark, sf_dir, "total_quantity", by)
+
+
+def line_count(spark: SparkSession, sf_dir: str, by: Sequence[str] = ("date",)) -> DataFrame:
+    """The number of order lines, by default per day: the work that each day brought."""
+    return _one_metric(spark, sf_dir, "line_count", by)
+
+
+def order_count(
+    spark: SparkSession, sf_dir: str, by: Sequence[str] = ("client name",)
+) -> DataFrame:
+    """The number of orders, by default per customer name and so with those that lack lines."""
+    return _one_metric(spark, sf_dir, "order_count", by)
+
+
+def customer_count(
+    spark: SparkSession, sf_dir: str, by: Sequence[str] = ("sku", "reachable")
+) -> DataFrame:
+    """The number of customers, by default each product's buyers by whether they can be reached."""
+    return _one_metric(spark, sf_dir, "customer_count", by)
+
+
 def top_by_metric(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product name with the highest revenue, and the one with the most units."""
     layer = _layer(spark, sf_dir, "product_name")
@@ -69,13 +101,21 @@ def answer_english_questions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return questions.answer_english_questions(layer, asked, today=EXTRACT_LOADED_AT.date())
 
 
-def _layer(spark: SparkSession, sf_dir: str, *line_dimensions: str) -> MetricLayer:
-    """A layer for one query, over marts that are not stored and are cut to what it groups by."""
+def _one_metric(spark: SparkSession, sf_dir: str, metric: str, by: Sequence[str]) -> DataFrame:
+    dimensions = [ORDER_SALES.dimension(word) for word in by]
+    columns = {each.name if each.entity == "items" else "customer_id" for each in dimensions}
+    if ORDER_SALES.metric(metric).entity == "customers":
+        columns.add("customer_id")
+    return _layer(spark, sf_dir, *sorted(columns)).query_metrics([metric], by)
+
+
+def _layer(spark: SparkSession, sf_dir: str, *line_columns: str) -> MetricLayer:
+    """A layer for one query, over marts that are not stored and are cut to what it needs."""
     relations = extract_relations(spark, sf_dir)
     marts = {
         "dim_customer": relations["dim_customer"],
         "fct_order": relations["stg_orders"].select("order_id", "customer_id"),
-        "fct_order_item": relations.lines("customer_id", *line_dimensions),
+        "fct_order_item": relations.lines(*line_columns),
     }
     return MetricLayer(marts)
 
@@ -83,5 +123,5 @@ def _layer(spark: SparkSession, sf_dir: str, *line_dimensions: str) -> MetricLay
 def _reusable_layer(spark: SparkSession, sf_dir: str) -> MetricLayer:
     """A layer for many queries, over marts that are computed once."""
     of_lines = [each.name for each in ORDER_SALES.dimensions if each.entity == "items"]
-    marts = _layer(spark, sf_dir, *of_lines).relations
+    marts = _layer(spark, sf_dir, "customer_id", *of_lines).relations
     return MetricLayer(dict(zip(marts, map_concurrently(spark, checkpoint, marts.values()))))

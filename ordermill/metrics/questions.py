@@ -140,7 +140,11 @@ def _add_period(tagged: DataFrame, today: date) -> DataFrame:
              WHEN size(years) > 0 THEN make_date(int(years[0]), coalesce({month}, 1), 1)
              ELSE make_date(year(add_months({latest_start}, 1 - {month})), {month}, 1) END"""
     day_after = f"if({unit} = 'week', date_add(first_day, 7), add_months(first_day, {span}))"
-    parts = {"years": _values_of("year"), "months": _values_of("months"), "recent": _values_of("recent")}
+    parts = {
+        "years": _values_of("year"),
+        "months": _values_of("months"),
+        "recent": _values_of("recent"),
+    }
     return (
         tagged.withColumns(as_columns(parts))
         .withColumn("first_day", F.expr(first_day))

@@ -18,7 +18,8 @@ from ordermill.session import local_frame, union_all
 
 ANSWER_COLUMNS = ("metric", "dimension", "dimension_value", "metric_value")
 _VALUE_SCHEMA = f"""
-    dimension string, filters string, dimension_value string, metric string, metric_value {AMOUNT}"""
+    dimension string, filters string, dimension_value string,
+    metric string, metric_value {AMOUNT}"""
 
 
 def answer_metric_requests(layer: MetricLayer, requests: DataFrame) -> DataFrame:
@@ -27,16 +28,13 @@ def answer_metric_requests(layer: MetricLayer, requests: DataFrame) -> DataFrame
     A request is rejected for a missing or unknown metric, an unknown dimension, or a ``top_n``
     below 1. Without a dimension it asks for the grand total.
     """
-    resolved = requests.withColumns(
-        as_columns(
-            {
-                "metric": look_up("lower(trim(metric_term))", spellings(layer.model.metrics)),
-                "dimension": look_up("lower(trim(dimension_term))", spellings(layer.model.dimensions)),
-                "filters": "'[]'",
-                "lowest_first": "false",
-            }
-        )
-    )
+    meanings = {
+        "metric": look_up("lower(trim(metric_term))", spellings(layer.model.metrics)),
+        "dimension": look_up("lower(trim(dimension_term))", spellings(layer.model.dimensions)),
+        "filters": "'[]'",
+        "lowest_first": "false",
+    }
+    resolved = requests.withColumns(as_columns(meanings))
     is_valid = F.expr("""
         metric IS NOT NULL
         AND (dimension IS NOT NULL OR coalesce(trim(dimension_term), '') = '')
@@ -69,7 +67,9 @@ def answer(layer: MetricLayer, asks: DataFrame) -> DataFrame:
     return kept.select("request_id", *ANSWER_COLUMNS)
 
 
-def _values(layer: MetricLayer, dimension: str | None, filters: str, metrics: list[str]) -> DataFrame:
+def _values(
+    layer: MetricLayer, dimension: str | None, filters: str, metrics: list[str]
+) -> DataFrame:
     # Asking for all metrics makes the groups the same for each. Spark prunes the unused ones.
     figures = layer.query_metrics(
         by=[dimension] if dimension else [], where=[Filter(*each) for each in json.loads(filters)]

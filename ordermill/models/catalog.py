@@ -18,6 +18,7 @@ class Model(NamedTuple):
     inputs: tuple[str, ...]
     derive: Callable[..., DataFrame]
     view: Callable[..., str] | None = None
+    date_column: str | None = None
 
 
 MODELS = {
@@ -27,8 +28,12 @@ MODELS = {
         "staging", ("stg_orders",), staging.stg_order_items, staging.stg_order_items_view
     ),
     "dim_customer": Model("marts", ("stg_customers",), marts.dim_customer),
-    "fct_order_item": Model("marts", ("stg_order_items", "stg_orders"), marts.fct_order_item),
-    "fct_order": Model("marts", ("stg_orders", "fct_order_item"), marts.fct_order),
+    "fct_order_item": Model(
+        "marts", ("stg_order_items", "stg_orders"), marts.fct_order_item, date_column="order_date"
+    ),
+    "fct_order": Model(
+        "marts", ("stg_orders", "fct_order_item"), marts.fct_order, date_column="order_date"
+    ),
     "agg_weekly_product_sales": Model(
         "marts",
         ("fct_order_item",),
@@ -52,8 +57,12 @@ class Relations(dict[str, DataFrame]):
         model = MODELS[name]
         return model.derive(*(self[source] for source in model.inputs))
 
+    def ordered_products(self) -> DataFrame:
+        """The staged lines with their product id alone, which spares reading the other keys."""
+        return staging.stg_order_items(self["stg_orders"], keys=["product_id"])
+
     def lines(self, *columns: str) -> DataFrame:
-        """A stand-in for the line fact, for reports that sum it by ``columns`` and store nothing."""
+        """A stand-in for the line fact, for reports that only sum it by ``columns``."""
         return condensed_lines(self["stg_orders"], *columns)
 
     def order_fact(self) -> DataFrame:

@@ -13,7 +13,7 @@ from ordermill.storage.warehouse import Warehouse
 
 
 def orders_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The audited raw table: values as sent, the kind of each row's items, a hash and an instant."""
+    """The audited raw table: values as sent, the kind of their items, a hash and an instant."""
     extract = read_order_extract(spark, sf_dir)
     return raw.describe_items(load_extract(Warehouse.scratch(spark), extract, EXTRACT_LOADED_AT))
 

@@ -4,10 +4,12 @@ Each model is a DataFrame function, plus the SELECT of its catalog view. Both ar
 the same scalar rules.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ordermill.functions.contacts import CLEANED_CONTACTS, is_valid_email, is_valid_phone
-from ordermill.functions.items import item_texts, line_fields
+from ordermill.functions.items import ITEM_KEYS, LINE_COLUMNS, item_texts, line_fields
 from ordermill.functions.sql import select_list
 from ordermill.operators.contacts import RECENCY, clean_contacts, flag_valid_email, flag_valid_phone
 from ordermill.operators.lines import extract_item_fields, flatten_items
@@ -16,7 +18,7 @@ from ordermill.operators.versions import latest_per_key
 from ordermill.schemas import AUDIT_COLUMNS
 
 STG_ORDERS_COLUMNS = (*TYPED_HEADER, "order_items", *AUDIT_COLUMNS)
-STG_ORDER_ITEMS_COLUMNS = ("order_id", "line_number", *line_fields("item"))
+STG_ORDER_ITEMS_COLUMNS = ("order_id", "line_number", *LINE_COLUMNS.values())
 STG_CUSTOMERS_COLUMNS = (*CLEANED_CONTACTS, "is_valid_phone", "is_valid_email")
 
 
@@ -30,9 +32,12 @@ def stg_orders_view(raw: str) -> str:
     return f"SELECT {select_list(TYPED_HEADER)}, order_items, {', '.join(AUDIT_COLUMNS)} FROM {raw}"
 
 
-def stg_order_items(orders: DataFrame, strict: bool = False) -> DataFrame:
+def stg_order_items(
+    orders: DataFrame, strict: bool = False, keys: Sequence[str] = ITEM_KEYS
+) -> DataFrame:
     """Typed order lines. With ``strict``, an unreadable quantity or price fails the job."""
-    return extract_item_fields(flatten_items(orders.select("order_id", "order_items")), strict)
+    lines = flatten_items(orders.select("order_id", "order_items"), keys)
+    return extract_item_fields(lines, strict)
 
 
 def stg_order_items_view(orders: str) -> str:

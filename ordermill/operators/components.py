@@ -20,7 +20,7 @@ def link_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Rewire links from a ``node`` to a lesser ``parent`` until each leads to its component's least.
+    """Rewire links from a ``node`` to a lesser ``parent`` until each ends at the least in reach.
 
     The result has one row for every linked node that is not itself the least of its component.
     """
@@ -41,7 +41,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link a node, and all its other parents, to its least parent."""
     least = links.groupBy("node").agg(F.min("parent").alias("least"))
     moved = splittable_join(links, least, ["node"])
-    return moved.selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct()
+    ends = ("if(parent = least, node, parent) AS node", "least AS parent")
+    return moved.selectExpr(*ends).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

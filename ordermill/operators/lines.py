@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.items import item_texts, line_fields
+from ordermill.functions.items import ITEM_KEYS, LINE_COLUMNS, NUMERIC_KEYS, item_texts, line_fields
 from ordermill.functions.keys import surrogate_key
 from ordermill.functions.money import amount, line_value
 from ordermill.functions.sql import as_columns, named, select_list
@@ -16,21 +16,25 @@ from ordermill.operators.orders import add_week_start
 INHERITED = ("customer_id", "order_date", "week_start")
 
 
-def flatten_items(orders: DataFrame, column: str = "order_items") -> DataFrame:
-    """One row per array element, as ``item``, with its zero-based ``line_number``."""
-    exploded = f"posexplode({item_texts(column)}) AS (line_number, item)"
+def flatten_items(
+    orders: DataFrame, keys: Sequence[str] = ITEM_KEYS, column: str = "order_items"
+) -> DataFrame:
+    """One row per array element: its ``keys`` in ``item``, and a zero-based ``line_number``."""
+    exploded = f"posexplode({item_texts(column, keys)}) AS (line_number, item)"
     lines = orders.selectExpr("*", exploded).drop(column)
     return lines.withColumn("line_number", F.col("line_number").cast("bigint"))
 
 
 def extract_item_fields(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Replace ``item`` by product, name, quantity and unit price.
+    """Replace ``item`` by one typed column for each of its keys.
 
     A quantity or price that is present but unreadable is null, or fails the job if ``strict``.
     """
-    fields = line_fields("item")
-    if strict:
-        for column, key in (("quantity", "quantity"), ("unit_price", "price")):
+    keys = lines.schema["item"].dataType.names
+    fields = line_fields("item", keys)
+    for key in keys:
+        if strict and key in NUMERIC_KEYS:
+            column = LINE_COLUMNS[key]
             failure = f"raise_error(concat('unreadable {key}: ', item.{key}))"
             fields[column] = f"coalesce({fields[column]}, if(item.{key} IS NULL, NULL, {failure}))"
     return lines.withColumns(as_columns(fields)).drop("item")
@@ -46,18 +50,19 @@ def add_surrogate_key(rows: DataFrame, columns: Sequence[str], name: str) -> Dat
     return rows.withColumn(name, F.expr(surrogate_key(columns)))
 
 
-def own_lines(orders: DataFrame) -> DataFrame:
+def own_lines(orders: DataFrame, keys: Sequence[str] = ITEM_KEYS) -> DataFrame:
     """Each row's own typed and valued lines beside its other columns, without a shuffle."""
-    return flatten_items(orders).transform(extract_item_fields).transform(add_line_total)
+    return flatten_items(orders, keys).transform(extract_item_fields).transform(add_line_total)
 
 
-def add_typed_lines(orders: DataFrame) -> DataFrame:
+def add_typed_lines(orders: DataFrame, keys: Sequence[str] = ITEM_KEYS) -> DataFrame:
     """Add ``lines``, the row's typed lines as an array, for rules that judge a row as a whole."""
-    typed = f"transform({item_texts()}, item -> struct({select_list(line_fields('item'))}))"
+    line = f"struct({select_list(line_fields('item', keys))})"
+    typed = f"transform({item_texts(keys=keys)}, item -> {line})"
     return orders.withColumn("lines", F.expr(f"coalesce({typed}, array())"))
 
 
-def add_own_totals(orders: DataFrame) -> DataFrame:
+def add_own_totals(orders: DataFrame, keys: Sequence[str] = NUMERIC_KEYS) -> DataFrame:
     """Add ``lines`` and the columns of :func:`order_line_totals`, from each row's own lines."""
 
     def total(term: str, nothing: str) -> str:
@@ -69,11 +74,11 @@ def add_own_totals(orders: DataFrame) -> DataFrame:
         "line_item_count": "cast(nullif(size(lines), 0) AS bigint)",
         "total_quantity": total("line.quantity", "cast(NULL AS bigint)"),
     }
-    return add_typed_lines(orders).withColumns(as_columns(totals))
+    return add_typed_lines(orders, keys).withColumns(as_columns(totals))
 
 
 def join_lines_to_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Carry customer and date down to the lines. Headers that share an id each get all its lines."""
+    """Carry customer and date down to the lines. Headers with one id each get all its lines."""
     headers = orders.select("order_id", "customer_id", "order_date")
     return splittable_join(lines, headers, ["order_id"])
 
@@ -90,9 +95,12 @@ def condensed_lines(orders: DataFrame, *columns: str) -> DataFrame:
     of_line = [name for name in columns if name not in INHERITED]
     headers = add_week_start(orders).groupBy("order_id", *of_header).agg(F.expr("count(*) AS n"))
     sums = {"fact_rows": "count(*)", "quantity": "sum(quantity)", "line_total": "sum(line_total)"}
-    lines = own_lines(orders.select("order_id", "order_items"))
+    keys = [key for key in ITEM_KEYS if key in NUMERIC_KEYS or LINE_COLUMNS[key] in of_line]
+    lines = own_lines(orders.select("order_id", "order_items"), keys)
     line_sums = lines.groupBy("order_id", *of_line).agg(*named(sums))
-    return splittable_join(line_sums, headers, ["order_id"]).selectExpr(
+    # Without further columns both sides have one row per id, and are partitioned alike already.
+    join = splittable_join if columns else DataFrame.join
+    return join(line_sums, headers, ["order_id"]).selectExpr(
         "order_id", *columns, *(f"{name} * n AS {name}" for name in sums)
     )
 

@@ -1,8 +1,4 @@
-"""Keeping all cores busy on an input that has few pieces.
-
-Parsing costs far more than reading, and a Parquet row group cannot be split among tasks. So an
-input with only a few row groups is worth one shuffle first. A large input is never shuffled here.
-"""
+"""Laying rows out over tasks: so that all cores have work, or so that readers can skip files."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +15,18 @@ def partitions_wanted(scan: DataFrame) -> int | None:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan if it needs it."""
+    """Repartition a scan that has too few pieces. A large input is never shuffled here.
+
+    Parsing costs far more than reading, and a Parquet row group cannot be split among tasks. So an
+    input with only a few row groups is worth one shuffle first.
+    """
     wanted = partitions_wanted(scan)
     return scan.repartition(wanted) if wanted else scan
+
+
+def cluster_by(rows: DataFrame, column: str) -> DataFrame:
+    """Bring equal values together before a write, so that a filter on them skips most row groups.
+
+    A rebalance, unlike a repartition, splits a value that has too many rows for one task.
+    """
+    return rows.hint("rebalance", column).sortWithinPartitions(column)

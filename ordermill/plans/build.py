@@ -2,12 +2,14 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
 from ordermill.models.catalog import LAYERS, MART_TABLES, MODELS, RAW, Relations
 from ordermill.models.staging import stg_order_items
+from ordermill.operators.partitions import cluster_by
 from ordermill.quality.checks import RowCheck, Suite
 from ordermill.quality.report import REPORT_SCHEMA, quality_report
 from ordermill.quality.suites import ALL_CHECKS
@@ -28,6 +30,20 @@ SUMMARY_SCHEMA = (
 _ROW_COUNT = RowCheck("row_count", "", "true")
 
 
+class BuildOptions(NamedTuple):
+    """How to build.
+
+    With ``strict``, an unreadable quantity or price stops the build at the line fact. With
+    ``cluster_by_date``, each fact costs one more shuffle, and a query on a period reads only that.
+    """
+
+    strict: bool = False
+    cluster_by_date: bool = False
+
+
+DEFAULT_OPTIONS = BuildOptions()
+
+
 class CheckedBuild(NamedTuple):
     """One ``summary`` row per relation, and one ``report`` row per check that was run."""
 
@@ -36,7 +52,9 @@ class CheckedBuild(NamedTuple):
     passed: bool
 
 
-def materialize(warehouse: Warehouse, relations: Relations, name: str) -> DataFrame:
+def materialize(
+    warehouse: Warehouse, relations: Relations, name: str, cluster_by_date: bool = False
+) -> DataFrame:
     """Store one model, replacing its earlier version, and put it into ``relations`` as stored.
 
     A table is derived from ``relations``. A view reads the stored versions of its inputs.
@@ -46,7 +64,10 @@ def materialize(warehouse: Warehouse, relations: Relations, name: str) -> DataFr
         inputs = (warehouse.name(LAYERS[source], source) for source in model.inputs)
         relations[name] = warehouse.create_view(model.layer, name, model.view(*inputs))
     else:
-        relations[name] = warehouse.table(model.layer, name).replace(relations.derive(name))
+        rows = relations.derive(name)
+        if cluster_by_date and model.date_column:
+            rows = cluster_by(rows, model.date_column)
+        relations[name] = warehouse.table(model.layer, name).replace(rows)
     return relations[name]
 
 
@@ -65,21 +86,19 @@ def open_models(warehouse: Warehouse) -> Relations:
     return relations
 
 
-def build_models(warehouse: Warehouse, strict: bool = False) -> Relations:
-    """Build and store the models. After a stop, running it again completes the build.
-
-    With ``strict``, an unreadable quantity or price stops the build at the line fact.
-    """
+def build_models(warehouse: Warehouse, options: BuildOptions = DEFAULT_OPTIONS) -> Relations:
+    """Build and store the models. After a stop, running it again completes the build."""
     relations = Relations({RAW: warehouse.table("raw", RAW).read()})
     for step in BUILD_STEPS:
-        _build_step(warehouse, relations, step, strict)
+        _build_step(warehouse, relations, step, options)
     return relations
 
 
 def build_mart_tables(warehouse: Warehouse, relations: Relations) -> Relations:
     """Store just the three tables of the star schema, from relations that need not be stored."""
     for step in BUILD_STEPS:
-        _build_step(warehouse, relations, [name for name in step if name in MART_TABLES])
+        tables = [name for name in step if name in MART_TABLES]
+        _build_step(warehouse, relations, tables, DEFAULT_OPTIONS)
     return relations
 
 
@@ -101,7 +120,7 @@ def store_report(warehouse: Warehouse, report: DataFrame) -> DataFrame:
 
 
 def checked_build(
-    warehouse: Warehouse, suite: Suite = ALL_CHECKS, strict: bool = False
+    warehouse: Warehouse, suite: Suite = ALL_CHECKS, options: BuildOptions = DEFAULT_OPTIONS
 ) -> CheckedBuild:
     """Build and check step by step, holding back everything downstream of a failed check.
 
@@ -114,7 +133,7 @@ def checked_build(
         blocked = skipped | {result.relation for result in results if _is_error(result)}
         skipped |= {name for name in step if blocked.intersection(MODELS[name].inputs)}
         if ready := [name for name in step if name not in skipped]:
-            _build_step(warehouse, relations, ready, strict)
+            _build_step(warehouse, relations, ready, options)
             results += _check_step(relations, ready, suite, skipped)
 
     # A check may look ahead to a model that was then held back; its result does not count.
@@ -135,11 +154,12 @@ def checked_build(
 
 
 def _build_step(
-    warehouse: Warehouse, relations: Relations, names: Sequence[str], strict: bool = False
+    warehouse: Warehouse, relations: Relations, names: Sequence[str], options: BuildOptions
 ) -> None:
-    if strict and "fct_order_item" in names:
+    if options.strict and "fct_order_item" in names:
         relations["stg_order_items"] = stg_order_items(relations["stg_orders"], strict=True)
-    map_concurrently(warehouse.spark, lambda name: materialize(warehouse, relations, name), names)
+    build = partial(materialize, warehouse, relations, cluster_by_date=options.cluster_by_date)
+    map_concurrently(warehouse.spark, build, names)
 
 
 def _check_step(

@@ -1,8 +1,9 @@
 """Loading full extracts into the raw table, entirely or not at all.
 
-A run is read once: the pass that writes its staging table also judges it. Only a fit run whose
-staged rows are all there replaces the raw table, and only then is its staging table dropped. After
-any other outcome the staging table stays, since its unparsed items show what went wrong.
+A run takes two passes, and is judged on the way: its files while the staging table is written, its
+items and row count while they are parsed into a draft of the raw table. Only a fit run replaces
+the raw table, and only then is its staging table dropped. After any other outcome the staging
+table stays, since its unparsed items show what went wrong.
 """
 
 import logging
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import from_micros, to_micros
-from ordermill.functions.items import is_malformed
 from ordermill.functions.sql import named
 from ordermill.incremental.runs import run_instants
 from ordermill.models.catalog import RAW
@@ -39,15 +39,14 @@ logger = logging.getLogger(__name__)
 # The records of each load run, in the form that ``extract_records`` gives them.
 type Runs = Mapping[datetime, DataFrame]
 
-# Aggregates over the records of one run.
-RUN_VERDICT = {
-    "outcome": f"""
+# What is observed while a run's staging table is written, and while it is read back.
+_FILE_FINDINGS = {
+    "defect": f"""
         CASE {" ".join(f"WHEN any(defect = '{name}') THEN '{name}'" for name in FILE_DEFECTS)}
-             WHEN count_if(is_record) = 0 THEN 'no_rows'
-             WHEN any({is_malformed("order_items")}) THEN 'malformed_json'
-             ELSE 'loaded' END""",
+             WHEN count_if(is_record) = 0 THEN 'no_rows' END""",
     "records": "count_if(is_record)",
 }
+_STAGING_FINDINGS = {"records": "count(*)", "malformed": "count_if(trim(order_items_raw) != '')"}
 OUTCOME_SCHEMA = """
     run_at timestamp, outcome string, staged_rows bigint,
     raw_rows bigint, raw_loaded_at timestamp, kept_staging string"""
@@ -133,18 +132,13 @@ def load_runs(
 
 def stage_batch(warehouse: Warehouse, records: DataFrame, run_at: datetime) -> StagedRun:
     """Write a run's staging table, judge the run and, if it is fit, prepare its snapshot."""
-    seen = Observation()
-    rows = records.observe(seen, *named(RUN_VERDICT)).where("is_record").select(*ORDER_COLUMNS)
+    read = Observation()
+    rows = records.observe(read, *named(_FILE_FINDINGS)).where("is_record").select(*ORDER_COLUMNS)
     name = f"{RAW}_staging_{run_at.astimezone(UTC):%Y%m%d_%H%M%S_%f}"
     staging = StagingTable(warehouse.name("raw", name), warehouse.folder("raw", f"{RAW}_staging"))
     staged = staging.create(add_loaded_at(audit(rows), run_at))
-    outcome, read = seen.get["outcome"], seen.get["records"]
-    if outcome != "loaded":
-        return StagedRun(run_at, outcome, read, staging, None)
-    if (written := staged.count()) != read:
-        raise OSError(f"{staging.name} holds {written} of the {read} records that were read")
-    raw = parse_items(staged, strict=True).select(*RAW_COLUMNS)
-    return StagedRun(run_at, outcome, read, staging, warehouse.table("raw", RAW).write(raw))
+    run = StagedRun(run_at, read.get["defect"] or "loaded", read.get["records"], staging, None)
+    return _prepare_snapshot(warehouse, run, staged) if run.outcome == "loaded" else run
 
 
 def publish_snapshot(warehouse: Warehouse, run: StagedRun) -> None:
@@ -158,6 +152,18 @@ def publish_snapshot(warehouse: Warehouse, run: StagedRun) -> None:
     logger.info("run %s loaded %d rows into %s", run.run_at, run.rows, raw.name)
 
 
+def _prepare_snapshot(warehouse: Warehouse, run: StagedRun, staged: DataFrame) -> StagedRun:
+    found = Observation()
+    raw = parse_items(staged).observe(found, *named(_STAGING_FINDINGS)).select(*RAW_COLUMNS)
+    snapshot = warehouse.table("raw", RAW).write(raw)
+    if found.get == {"records": run.rows, "malformed": 0}:
+        return run._replace(snapshot=snapshot)
+    snapshot.folder.remove()
+    if (written := found.get["records"]) != run.rows:
+        raise OSError(f"{run.staging.name} holds {written} of the {run.rows} records read")
+    return run._replace(outcome="malformed_json")
+
+
 def _outcome_of(run: StagedRun, raw_rows: int, raw_loaded_at: datetime | None) -> RunOutcome:
     # After a refused file, the staged rows are no measure of the extract.
     staged_rows = run.rows if run.outcome in ("loaded", "malformed_json") else None

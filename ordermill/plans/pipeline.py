@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from ordermill.errors import FailedChecksError
 from ordermill.models.catalog import LAYERS, MART_TABLES, RAW, Relations
+from ordermill.models.marts import line_fact_of_unique_orders
 from ordermill.models.raw import orders_raw
 from ordermill.operators.audit import require_columns, require_rows
 from ordermill.plans.build import BUILD_STEPS, build_models, open_models, store_report
@@ -66,13 +67,16 @@ def build_trusted(
         require_rows(accepted)
     drafts = {RAW: raw.write(orders_raw(accepted, loaded_at))}
     relations = Relations({RAW: drafts[RAW].rows})
+    # Quarantine leaves no null or repeated order id, so the lines need not be shuffled.
+    relations["fct_order_item"] = line_fact_of_unique_orders(relations["stg_orders"])
 
     def write_draft(name: str) -> None:
-        drafts[name] = warehouse.table(LAYERS[name], name).write(relations.derive(name))
+        drafts[name] = warehouse.table(LAYERS[name], name).write(relations[name])
         relations[name] = drafts[name].rows
 
     for step in BUILD_STEPS:
-        map_concurrently(warehouse.spark, write_draft, [name for name in step if name in MART_TABLES])
+        tables = [name for name in step if name in MART_TABLES]
+        map_concurrently(warehouse.spark, write_draft, tables)
     if has_errors(store_report(warehouse, quality_report(relations, suite))):
         for draft in drafts.values():
             draft.folder.remove()

@@ -30,7 +30,7 @@ def build_models(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def checked_build(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build and check the models on the downloads, and tell which passed, failed or were held back."""
+    """Build and check the models on the downloads: which passed, failed or were held back."""
     return build.checked_build(_load_all(spark, sf_dir)).summary
 
 
@@ -45,7 +45,10 @@ def quarantine_bad_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     extract = read_order_extract(spark, sf_dir)
     _, quarantined = pipeline.quarantine_orders(Warehouse.scratch(spark), extract)
     return quarantined.selectExpr(
-        "trim(order_id) AS order_id", "trim(customer_id) AS customer_id", "_source_row_hash", "reason"
+        "trim(order_id) AS order_id",
+        "trim(customer_id) AS customer_id",
+        "_source_row_hash",
+        "reason",
     )
 
 

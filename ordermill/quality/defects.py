@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.contacts import CLEANED_CONTACTS
+from ordermill.functions.items import ITEM_KEYS
 from ordermill.functions.sql import look_up, named, one_of
 from ordermill.operators.audit import audit, parse_items
 from ordermill.operators.joins import splittable_join
 from ordermill.operators.lines import add_own_totals, add_typed_lines
-from ordermill.operators.orders import flag_total_mismatch, type_orders
+from ordermill.operators.orders import TYPED_HEADER, flag_total_mismatch, type_orders
 from ordermill.quality.suites import KNOWN_PRODUCTS
 from ordermill.quality.violations import check_unique
 from ordermill.schemas import ORDER_COLUMNS
@@ -39,9 +40,9 @@ WARNING_ALERTS = {
 
 def add_quarantine_reason(extract: DataFrame) -> DataFrame:
     """The extract's rows as sent, with their hash and first defect; ``reason`` is null if sound."""
-    repeated = check_unique(type_orders(extract), "order_id")
-    sent = extract.withColumn("sent", F.struct(*ORDER_COLUMNS))
-    orders = splittable_join(type_orders(audit(sent)), repeated, ["order_id"], "left")
+    keyed = extract.withColumn("order_key", F.expr(TYPED_HEADER["order_id"]))
+    counted = splittable_join(keyed, check_unique(keyed, "order_key"), ["order_key"], "left")
+    orders = type_orders(audit(counted.withColumn("sent", F.struct(*ORDER_COLUMNS))))
     reason = " ".join(f"WHEN {rule} THEN '{name}'" for name, rule in QUARANTINE_REASONS.items())
     return add_typed_lines(parse_items(orders)).selectExpr(
         "sent.*", "_source_row_hash", f"CASE {reason} END AS reason"
@@ -54,7 +55,7 @@ def count_defects_per_run(feed: DataFrame) -> DataFrame:
         audit(feed)
         .transform(parse_items)
         .transform(type_orders)
-        .transform(add_own_totals)
+        .transform(add_own_totals, ITEM_KEYS)
         .transform(flag_total_mismatch)
     )
     counts = {name: f"count_if({rule})" for name, rule in (ERROR_ALERTS | WARNING_ALERTS).items()}
@@ -64,8 +65,9 @@ def count_defects_per_run(feed: DataFrame) -> DataFrame:
 def as_alerts(defect_counts: DataFrame) -> DataFrame:
     """One alert for each run and rule with at least one failing row."""
     severities = dict.fromkeys(ERROR_ALERTS, "error") | dict.fromkeys(WARNING_ALERTS, "warn")
+    run = ["_loaded_at", "run_rows"]
     return (
-        defect_counts.unpivot(["_loaded_at", "run_rows"], [*severities], "check_name", "failed_rows")
+        defect_counts.unpivot(run, list(severities), "check_name", "failed_rows")
         .where("failed_rows > 0")
         .withColumn("severity", F.expr(look_up("check_name", severities)))
         .select("_loaded_at", "check_name", "severity", "failed_rows", "run_rows")

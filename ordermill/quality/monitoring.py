@@ -19,12 +19,11 @@ def load_drift(history: DataFrame) -> DataFrame:
     A sharp drop in rows suggests a truncated delivery, and no first-seen hashes a replayed one.
     Copies are merged first, so both windows hold at most one row per run.
     """
+    last_seen = "lag(_loaded_at) OVER (PARTITION BY _source_row_hash ORDER BY _loaded_at)"
     sightings = (
         history.groupBy("_source_row_hash", "_loaded_at")
         .agg(F.count("*").alias("copies"))
-        .selectExpr(
-            "*", "lag(_loaded_at) OVER (PARTITION BY _source_row_hash ORDER BY _loaded_at) AS seen_at"
-        )
+        .withColumn("seen_at", F.expr(last_seen))
         .groupBy("_loaded_at", "seen_at")
         .agg(*named({"copies": "sum(copies)", "hashes": "count(*)"}))
     )

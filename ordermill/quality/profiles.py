@@ -55,9 +55,10 @@ def item_schema_profile(orders: DataFrame) -> DataFrame:
 def item_cast_failures(orders: DataFrame) -> DataFrame:
     """Every quantity and price that is present but unreadable, and would stop a strict build."""
     values = "try_cast(order_items AS array<struct<quantity: variant, price: variant>>)"
+    one_per_field = "stack(2, 'quantity', item.quantity, 'price', item.price)"
     return (
         orders.selectExpr("order_id", f"posexplode({values}) AS (line_number, item)")
-        .selectExpr("*", "stack(2, 'quantity', item.quantity, 'price', item.price) AS (field, value)")
+        .selectExpr("*", f"{one_per_field} AS (field, value)")
         .selectExpr("*", "cast(value AS string) AS raw_value")
         .where(f"""
             raw_value IS NOT NULL AND CASE field

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import amount
+from ordermill.models import marts
 from ordermill.models.catalog import RAW
 from ordermill.operators import audit
 from ordermill.operators.orders import TYPED_HEADER, type_orders
@@ -66,9 +67,9 @@ def check_totals_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reconcile_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Revenue at header, line and weekly grain, side by side."""
     relations = extract_relations(spark, sf_dir)
-    return reconcile.reconcile_layers(
-        relations.order_fact(), relations.lines(), relations.weekly_report()
-    )
+    lines = relations.lines(*marts.WEEKLY_KEY, "product_name")
+    weekly = marts.agg_weekly_product_sales(lines)
+    return reconcile.reconcile_layers(relations.order_fact(), lines, weekly)
 
 
 def total_mismatch_by_week(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,13 +96,13 @@ def check_unique(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_unique_combination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs of order id and line number that break the grain of the staged lines."""
-    lines = extract_relations(spark, sf_dir)["stg_order_items"]
+    lines = extract_relations(spark, sf_dir).ordered_products()
     return violations.check_unique_combination(lines, ["order_id", "line_number"])
 
 
 def check_accepted_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Product ids outside the accepted list, which are either new or mistyped."""
-    lines = extract_relations(spark, sf_dir)["stg_order_items"]
+    lines = extract_relations(spark, sf_dir).ordered_products()
     return violations.check_accepted_values(lines, "product_id", suites.KNOWN_PRODUCTS)
 
 
@@ -170,7 +171,9 @@ def late_arriving_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     return monitoring.late_arriving_orders(read_table(spark, sf_dir, "order_feed"))
 
 
-def source_freshness(spark: SparkSession, sf_dir: str, as_of: datetime = FRESHNESS_AS_OF) -> DataFrame:
+def source_freshness(
+    spark: SparkSession, sf_dir: str, as_of: datetime = FRESHNESS_AS_OF
+) -> DataFrame:
     """The age of each recurring source's latest delivery, and whether it is overdue."""
     sources = {
         name: (read_table(spark, sf_dir, name), column) for name, column in DELIVERY_COLUMNS.items()

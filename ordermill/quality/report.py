@@ -83,7 +83,8 @@ def _count_failures(keys: DataFrame, entries: Sequence[_Entry]) -> DataFrame:
     rules |= {number: check.failures for number, _, check in entries if isinstance(check, KeyCheck)}
     failures = " ".join(f"WHEN {number} THEN {rule}" for number, rule in rules.items())
     numbers = f"""
-        if(check_number = {_ROW_CHECKS}, cast(split(key, ',') AS array<int>), array(check_number))"""
+        CASE check_number WHEN {_ROW_CHECKS} THEN cast(split(key, ',') AS array<int>)
+                          ELSE array(check_number) END"""
     return (
         keys.groupBy("check_number", "key")
         .agg(F.expr("count_if(NOT is_parent) AS n"), F.expr("count_if(is_parent) AS parents"))

@@ -29,8 +29,8 @@ FLAG_VALUES = (True, False)
 
 def combine(*suites: Suite) -> Suite:
     """One suite with the checks of all; the way to add checks of one's own."""
-    relations = dict.fromkeys(relation for suite in suites for relation in suite)
-    return {name: [check for suite in suites for check in suite.get(name, ())] for name in relations}
+    names = dict.fromkeys(relation for suite in suites for relation in suite)
+    return {name: [check for suite in suites for check in suite.get(name, ())] for name in names}
 
 
 SOURCE_CHECKS: Suite = {

@@ -32,7 +32,9 @@ def check_not_null(rows: DataFrame, *columns: str) -> DataFrame:
     return failing_values(rows, {column: f"{column} IS NULL" for column in columns})
 
 
-def check_unique_combination(rows: DataFrame, columns: Sequence[str], *details: Column) -> DataFrame:
+def check_unique_combination(
+    rows: DataFrame, columns: Sequence[str], *details: Column
+) -> DataFrame:
     """Combinations on more than one row, nulls being equal, with ``n_records`` and ``details``."""
     counted = rows.groupBy(*columns).agg(F.count("*").alias("n_records"), *details)
     return counted.where("n_records > 1")
@@ -59,13 +61,13 @@ def check_accepted_range(
 def check_relationship(
     child: DataFrame, column: str, parent: DataFrame, field: str | None = None
 ) -> DataFrame:
-    """Child rows whose non-null ``column`` is in no parent's ``field``, which need not be unique."""
+    """Child rows whose non-null ``column`` is in no parent's ``field``, which may repeat."""
     known = parent.select(F.col(field or column).alias(column)).distinct()
     return splittable_join(child.where(f"{column} IS NOT NULL"), known, [column], "left_anti")
 
 
 def weekly_flag_counts(weekly: DataFrame) -> DataFrame:
-    """Per week of any weekly report, its products and top sellers. Several top sellers are a tie."""
+    """Per week of any weekly report, its products and top sellers. Several are a legal tie."""
     counts = {
         "product_count": "count(*)",
         "top_seller_count": "count_if(is_top_seller)",

@@ -47,7 +47,7 @@ def orders_with_customer_as_of(orders: DataFrame, history: DataFrame) -> DataFra
 
 
 def unreachable_customers(raw: DataFrame) -> DataFrame:
-    """Customers whose current contacts are both invalid, with the last valid ones they ever gave."""
+    """Customers whose current contacts are both invalid, with the last valid ones they gave."""
     recency = f"struct({', '.join(RECENCY)})"
     columns = {
         "is_reachable": f"max_by(has_valid_contact, {recency})",
@@ -62,7 +62,9 @@ def unreachable_customers(raw: DataFrame) -> DataFrame:
     return customers.where("NOT is_reachable").drop("is_reachable")
 
 
-def customer_revenue_ranking(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def customer_revenue_ranking(
+    customers: DataFrame, orders: DataFrame, lines: DataFrame
+) -> DataFrame:
     """All customers ranked by revenue, with the revenue of everyone who ranks at least as high."""
     parts = [
         customers.select("customer_id", "customer_name"),
@@ -94,9 +96,10 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
 
 def customer_identity_groups(raw: DataFrame) -> DataFrame:
     """Group the customer ids that any chain of shared valid phones or emails connects."""
-    valid = "array(if(is_valid_phone, customer_phone, NULL), if(is_valid_email, customer_email, NULL))"
+    valid = "if(is_valid_phone, customer_phone, NULL), if(is_valid_email, customer_email, NULL)"
     orders = order_contacts(raw).where("customer_id != ''")
-    contacts = checkpoint(orders.selectExpr("customer_id", f"explode({valid}) AS contact").distinct())
+    given = orders.selectExpr("customer_id", f"explode(array({valid})) AS contact")
+    contacts = checkpoint(given.distinct())
     roots = connected_components(link_by_shared_value(contacts, "customer_id", "contact"))
     roots = roots.toDF("customer_id", "group_id")
     members = (

@@ -35,8 +35,10 @@ def product_price_history(lines: DataFrame) -> DataFrame:
         .selectExpr("*", "sum(n) OVER (PARTITION BY product_id ORDER BY order_date DESC) AS onward")
     )
     after_period = "lead(onward, 1, 0) OVER (PARTITION BY product_id ORDER BY valid_from)"
-    return into_periods(daily, ["product_id"], "order_date", ["unit_price"]).selectExpr(
-        "product_id", "valid_from", "valid_to", "unit_price", f"onward - {after_period} AS line_count"
+    return (
+        into_periods(daily, ["product_id"], "order_date", ["unit_price"])
+        .withColumn("line_count", F.expr(f"onward - {after_period}"))
+        .select("product_id", "valid_from", "valid_to", "unit_price", "line_count")
     )
 
 
@@ -53,4 +55,5 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
         counts = popularity.toDF(f"product_{side}", f"orders_{side}")
         pairs = splittable_join(pairs, counts, [f"product_{side}"])
     orders = baskets.agg(F.sum("weight").cast("double")).scalar()
-    return pairs.withColumn("lift", orders * F.col("orders_both") / F.expr("1D * orders_a * orders_b"))
+    by_chance = F.expr("double(orders_a) * orders_b")
+    return pairs.withColumn("lift", orders * F.col("orders_both") / by_chance)

@@ -77,7 +77,7 @@ def product_price_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs of products that share orders. Baskets need nothing from the headers."""
-    return products.products_bought_together(extract_relations(spark, sf_dir)["stg_order_items"])
+    return products.products_bought_together(extract_relations(spark, sf_dir).ordered_products())
 
 
 def customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:

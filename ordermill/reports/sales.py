@@ -78,8 +78,9 @@ def approx_order_value_quantiles(orders: DataFrame) -> DataFrame:
 
 def dim_date(orders: DataFrame) -> DataFrame:
     """Every date from the first order to the last, with its Monday and its ISO year and week."""
+    days = "sequence(unix_date(min(order_date)), unix_date(max(order_date)))"
     return (
-        orders.selectExpr("sequence(unix_date(min(order_date)), unix_date(max(order_date))) AS days")
+        orders.selectExpr(f"{days} AS days")
         .selectExpr("explode(transform(days, day -> date_from_unix_date(day))) AS calendar_date")
         .selectExpr(
             "calendar_date",

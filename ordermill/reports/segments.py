@@ -20,7 +20,8 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
 
     Customers are counted into a fine grid of the scaled features, and k-means is fitted to the
     weighted cells. So every customer contributes, while an iteration costs the same at any scale
-    and does not depend on how the input is partitioned. Each customer then joins the nearest centre.
+    and does not depend on how the input is partitioned. Each customer then joins the nearest
+    centre.
     """
     totals = {
         "last_order": "max(order_date)",

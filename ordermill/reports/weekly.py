@@ -16,7 +16,7 @@ _FIGURES = ("total_revenue", "total_quantity", "line_item_count", "order_count")
 
 
 def weekly_top_sellers(weekly: DataFrame, n: int = 2) -> DataFrame:
-    """The products ranked ``n`` or better, ties included, with their share of the week's revenue."""
+    """The products ranked ``n`` or better, ties included, with their share of the week."""
     week_revenue = F.sum("total_revenue").over(Window.partitionBy("week_start"))
     share = F.try_divide(F.col("total_revenue").cast("double"), week_revenue.cast("double"))
     return weekly.select(
@@ -26,12 +26,13 @@ def weekly_top_sellers(weekly: DataFrame, n: int = 2) -> DataFrame:
 
 def top_seller_disagreement(weekly: DataFrame) -> DataFrame:
     """The leaders of each week whose leaders by revenue are not exactly its leaders by units."""
+    disagrees = "any(leads_revenue != leads_units) OVER (PARTITION BY week_start)"
     return (
         rank_within(weekly, ["week_start"], "total_quantity", "unit_rank")
         .selectExpr("*", "revenue_rank = 1 AS leads_revenue", "unit_rank = 1 AS leads_units")
         .where("leads_revenue OR leads_units")
-        .selectExpr("*", "any(leads_revenue != leads_units) OVER (PARTITION BY week_start) AS split")
-        .where("split")
+        .withColumn("disagrees", F.expr(disagrees))
+        .where("disagrees")
         .select(*WEEKLY_KEY, "total_revenue", "total_quantity", "leads_revenue", "leads_units")
     )
 
@@ -59,11 +60,11 @@ def fill_week_gaps(weekly: DataFrame) -> DataFrame:
     """Every product in every week of the dated span, so that a quiet week shows 0 and not a gap."""
     dated = weekly.where("week_start IS NOT NULL AND product_id IS NOT NULL")
     sales = checkpoint(dated.select(*WEEKLY_KEY, *_FIGURES, "is_top_seller"))
-    mondays = sales.selectExpr("sequence(unix_date(min(week_start)), unix_date(max(week_start)), 7)")
+    mondays = "sequence(unix_date(min(week_start)), unix_date(max(week_start)), 7)"
     spine = (
         sales.select("product_id")
         .distinct()
-        .withColumn("mondays", mondays.scalar())
+        .withColumn("mondays", sales.selectExpr(mondays).scalar())
         .selectExpr("product_id", "explode(mondays) AS monday")
         .selectExpr("date_from_unix_date(monday) AS week_start", "product_id")
     )
@@ -76,7 +77,7 @@ def fill_week_gaps(weekly: DataFrame) -> DataFrame:
 
 
 def weekly_sales_trend(filled: DataFrame, trailing_weeks: int = 4) -> DataFrame:
-    """From :func:`fill_week_gaps`: each product's weekly change, trailing and cumulative revenue."""
+    """From :func:`fill_week_gaps`: each product's change, trailing and cumulative revenue."""
     weeks = Window.partitionBy("product_id").orderBy("week_start")
     revenue = F.col("total_revenue")
     return filled.select(

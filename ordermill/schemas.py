@@ -13,6 +13,7 @@ ORDER_COLUMNS = (
 )
 HEADER_COLUMNS = ORDER_COLUMNS[:-1]
 AUDIT_COLUMNS = ("_source_row_hash", "_loaded_at")
+UNPARSED_COLUMNS = (*HEADER_COLUMNS, "order_items_raw", *AUDIT_COLUMNS)
 
 ORDER_SCHEMA = ", ".join(f"{name} string" for name in ORDER_COLUMNS)
 FEED_SCHEMA = f"{ORDER_SCHEMA}, _loaded_at timestamp"

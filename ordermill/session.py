@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from operator import call
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,7 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A build generates more classes than the default keeps, and a lost one must warm up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -57,3 +59,8 @@ def map_concurrently[T, R](
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in arguments]
         return [future.result() for future in futures]
+
+
+def run_together[R](spark: SparkSession, *jobs: Callable[[], R]) -> list[R]:
+    """:func:`map_concurrently` for jobs that differ. All have ended when it returns or raises."""
+    return map_concurrently(spark, call, jobs)

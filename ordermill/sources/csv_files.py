@@ -36,9 +36,10 @@ def read_extract(
     return require_columns(rows).fillna("")
 
 
-def write_extract(extract: DataFrame, folder: str) -> None:
+def write_extract(extract: DataFrame, folder: str, records_per_file: int = 100_000) -> None:
     """Write orders to a new folder of CSV files in the shop's dialect, for instance to resend."""
-    require_columns(extract).write.options(**_DIALECT).csv(folder)
+    writer = require_columns(extract).write.option("maxRecordsPerFile", records_per_file)
+    writer.options(**_DIALECT).csv(folder)
 
 
 def stream_landing_folder(

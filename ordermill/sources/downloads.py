@@ -36,8 +36,8 @@ def extract_records(downloads: DataFrame, columns: Sequence[str] = ORDER_COLUMNS
         _add_defect(downloads, columns)
         .selectExpr(*kept, "defect", f"array({places}) AS places", "body")
         .selectExpr(*kept, "defect", "places", f"explode_outer({sound_records}) AS record")
-        .selectExpr("*", f"{csv_text.fields('record')} AS fields", "record IS NOT NULL AS is_record")
-        .withColumns(as_columns(values))
+        .withColumn("fields", F.expr(csv_text.fields("record")))
+        .withColumns(as_columns({"is_record": "record IS NOT NULL", **values}))
         .select(*kept, "defect", "is_record", *columns)
     )
 

@@ -42,7 +42,8 @@ def mark_arrivals(
 def landed_records(marked: DataFrame) -> DataFrame:
     """Each record of the files to load, audited and parsed, with its ``rejection`` if it has one.
 
-    A file that gives no record keeps one row, with a null ``record``, for the load history.
+    Only a rejected ``record`` keeps its text. A file that gives no record keeps one row, with
+    ``is_record`` false, for the load history.
     """
     records = f"CASE WHEN passed_over IS NULL THEN {csv_text.data_records('body')} END"
     fields = f"CASE WHEN {csv_text.is_sound_record('record')} THEN {csv_text.fields('record')} END"
@@ -54,31 +55,38 @@ def landed_records(marked: DataFrame) -> DataFrame:
              WHEN fields IS NULL THEN 'broken_quoting'
              WHEN size(fields) != {len(ORDER_COLUMNS)} THEN 'wrong_field_count'
              WHEN trim(order_items_raw) != '' THEN 'malformed_json' END"""
+    judged = {"is_record": "record IS NOT NULL", "rejection": rejection, "_loaded_at": "arrived_at"}
     return (
         marked.selectExpr(*_FILE, "passed_over", f"explode_outer({records}) AS record")
         .withColumn("fields", F.expr(fields))
         .withColumns(as_columns(values))
         .transform(audit)
         .transform(parse_items)
-        .withColumns(as_columns({"rejection": rejection, "_loaded_at": "arrived_at"}))
+        .withColumns(as_columns(judged))
+        .withColumn("record", F.expr("if(rejection IS NULL, NULL, record)"))
         .drop("fields", "order_items_raw")
     )
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
     """The records that go into the raw table, with the path that brought them."""
-    accepted = records.where("record IS NOT NULL AND rejection IS NULL")
+    accepted = records.where("is_record AND rejection IS NULL")
     return accepted.select("file_path", *ORDER_COLUMNS, "_source_row_hash", "_loaded_at")
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The text of the other records, with their file and what is wrong with them."""
-    return records.where("rejection IS NOT NULL").select(*_FILE, "rejection", "record")
+    # An unclosed quote has swallowed the file's last line end.
+    text = F.regexp_replace("record", r"\r?\n\z", "").alias("record")
+    return records.where("rejection IS NOT NULL").select(*_FILE, "rejection", text)
 
 
 def file_load_history(records: DataFrame) -> DataFrame:
     """One row per arrival: what became of it, and how many records were loaded and rejected."""
-    counts = {"rows_loaded": "count(record) - count(rejection)", "rows_rejected": "count(rejection)"}
+    counts = {
+        "rows_loaded": "count_if(is_record AND rejection IS NULL)",
+        "rows_rejected": "count(rejection)",
+    }
     status = """
         CASE WHEN passed_over IS NOT NULL THEN passed_over
              WHEN rows_loaded + rows_rejected = 0 THEN 'empty'

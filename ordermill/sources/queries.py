@@ -16,7 +16,7 @@ def read_extract_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def refused_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The downloads that cannot be read, each with the reason, so that they can be asked for anew."""
+    """The downloads that cannot be read, each with the reason, to ask for them anew."""
     return downloads.refused_files(spread(read_table(spark, sf_dir, "extract_downloads")))
 
 

@@ -13,7 +13,7 @@ WITH files AS (
     SELECT origin, id, unnest(records) || ',' AS record, generate_subscripts(records, 1) AS place
     FROM split
 )
-SELECT origin, id, place,
+SELECT origin, id, place, record[1:-2] AS text,
     CASE WHEN regexp_full_match(record, '(?:(?:"(?:[^"]|"")*"|[^",][^,]*|),)*') THEN
         [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
          FOR field IN regexp_extract_all(record, '("(?:[^"]|"")*"|[^,]*),', 1)]

@@ -13,11 +13,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.errors import MissingTableError
+from ordermill.errors import ForeignTableError, MissingTableError
 from ordermill.functions.sql import literal
 from ordermill.operators.joins import splittable_join
 from ordermill.storage.folders import Folder, NewFolder, write_parquet
@@ -102,10 +102,7 @@ class Table(ABC):
 
         When Spark finds the batch's keys small enough to broadcast, the table is not shuffled.
         """
-        if not self.exists():
-            return None
-        keys = batch.select(*columns).distinct()
-        return splittable_join(self.read(), keys, columns, "left_semi", nulls_match=True)
+        return _matching(self.read(), batch, columns) if self.exists() else None
 
     def write(self, rows: DataFrame) -> Draft:
         """Write rows that no reader sees yet."""
@@ -202,6 +199,20 @@ class KeyedTable(Table):
         super().__init__(name, folder)
         self.key = key
         self.compact_after = compact_after
+        self._batches = f"{name}_batches"
+
+    def read_matching(self, batch: DataFrame, columns: Sequence[str]) -> DataFrame | None:
+        """As for any table. A match on key columns is made before replaced rows are looked for."""
+        commits = self._commits()
+        if len(commits) < 2 or not set(columns) <= set(self.key):
+            return super().read_matching(batch, columns)
+        in_use = F.col("_batch").between(commits[0].number, self.register().number)
+        return (
+            _matching(self.spark.table(self._batches).where(in_use), batch, columns)
+            .withColumn("_latest", F.max("_batch").over(Window.partitionBy(*self.key)))
+            .where("_batch = _latest AND NOT _cleared")
+            .drop("_batch", "_latest", "_cleared")
+        )
 
     def upsert(
         self, rows: DataFrame, position: int | None, cleared: DataFrame | None = None
@@ -222,20 +233,19 @@ class KeyedTable(Table):
             self._commit(self.write(current), True, position)
 
     def _publish(self, commits: list[Commit], schema: StructType) -> None:
-        batches = f"{self.name}_batches"
-        self._publish_batches(batches, commits, schema)
+        self._publish_batches(self._batches, commits, schema)
         first, last = commits[0].number, commits[-1].number
         key = ", ".join(self.key)
         same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in self.key)
         unless_replaced = f"""
             LEFT ANTI JOIN (
-                SELECT {key}, max(_batch) AS _batch FROM {batches}
+                SELECT {key}, max(_batch) AS _batch FROM {self._batches}
                 WHERE _batch > {first} AND _batch <= {last} GROUP BY {key}
             ) later ON {same_key} AND stored._batch < later._batch"""
         self.spark.sql(f"""
             CREATE OR REPLACE VIEW {self.name} AS
             SELECT * EXCEPT (_cleared, _batch)
-            FROM {batches} stored {unless_replaced if last > first else ""}
+            FROM {self._batches} stored {unless_replaced if last > first else ""}
             WHERE _batch >= {first} AND _batch <= {last} AND NOT _cleared""")
 
 
@@ -259,12 +269,22 @@ class StagingTable:
 
 
 def point_table_at(name: str, folder: Folder, schema: StructType) -> None:
-    """Make the external table ``name`` show a folder; in one step if its columns stay the same."""
+    """Make the external table ``name`` show a folder; in one step if its columns stay the same.
+
+    A managed table of that name is left alone, since dropping it would delete its files.
+    """
     spark = folder.spark
     columns = schema.toNullable().toDDL()
     if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ForeignTableError(f"{name} is no external table; choose another target")
         if spark.table(name).schema.toDDL() == columns:
             spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder.path)}")
             return
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {literal(folder.path)}")
+
+
+def _matching(rows: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    keys = batch.select(*columns).distinct()
+    return splittable_join(rows, keys, columns, "left_semi", nulls_match=True)

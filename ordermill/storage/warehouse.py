@@ -1,8 +1,8 @@
 """One environment's tables and views, addressed by layer and name."""
 
+import atexit
 import re
 from collections.abc import Sequence
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +18,15 @@ def target_name(text: str) -> str:
     return text
 
 
+def unused_folders(spark: SparkSession, root: str) -> list[str]:
+    """The superseded and abandoned folders of every table under ``root``. Nothing is removed."""
+    schemas = [Folder(spark, root) / name for name in Folder(spark, root).names()]
+    tables = [SnapshotTable(name, schema / name) for schema in schemas for name in schema.names()]
+    return [path for table in tables if table.exists() for path in table.unused_folders()]
+
+
 class Warehouse:
-    """Keeps each layer in the schema ``<target>_<layer>``, in a folder of that name under ``root``.
+    """Keeps each layer in the schema ``<target>_<layer>``, and its files under ``root``.
 
     Targets such as ``dev`` and ``prod`` can share a root and a catalog without meeting.
     """
@@ -31,11 +38,10 @@ class Warehouse:
         self._schemas: set[str] = set()
         self._tables: dict[str, Table] = {}
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Self:
+    @staticmethod
+    def scratch(spark: SparkSession) -> "ScratchWarehouse":
         """An empty warehouse in the shared checkpoint folder, removed when the application ends."""
-        folder = scratch_folder(spark)
-        return cls(spark, folder.path, f"scratch_{folder.name}")
+        return ScratchWarehouse(spark)
 
     def name(self, layer: str, name: str) -> str:
         """The catalog name of a relation. Its schema is created if absent."""
@@ -82,3 +88,21 @@ class Warehouse:
         if qualified not in self._tables:
             self._tables[qualified] = kind(qualified, self.folder(layer, name), *options)
         return self._tables[qualified]
+
+
+class ScratchWarehouse(Warehouse):
+    """A warehouse for one application, which leaves neither files nor catalog entries behind."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._own_folder = scratch_folder(spark)
+        super().__init__(spark, self._own_folder.path, f"scratch_{self._own_folder.name}")
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(self.discard)
+
+    def discard(self) -> None:
+        """Drop the schemas and files now. Nothing that was read from them can be used after."""
+        if SparkSession.getActiveSession() is None:
+            return
+        while self._schemas:
+            self.spark.sql(f"DROP SCHEMA IF EXISTS {self._schemas.pop()} CASCADE")
+        self._own_folder.remove()

@@ -6,6 +6,7 @@ their order does not matter; an arrival in an earlier batch counts as the earlie
 
 from pyspark.sql import DataFrame
 
+from ordermill.functions.items import NUMERIC_KEYS
 from ordermill.functions.sql import named
 from ordermill.operators.lines import own_lines
 from ordermill.operators.orders import type_orders
@@ -67,7 +68,8 @@ class DailySalesStream(LandingStream):
         if (counted := self.orders.read_matching(orders, ["_source_row_hash"])) is not None:
             new = new.join(counted, "_source_row_hash", "left_anti")
         with cached(new):
-            sales = own_lines(new).select(*self._KEY, *named(self._MEASURES))
+            lines = own_lines(new, ["product_id", *NUMERIC_KEYS])
+            sales = lines.select(*self._KEY, *named(self._MEASURES))
             if (so_far := self.sales.read_matching(sales, self._KEY)) is not None:
                 sales = sales.unionByName(so_far)
             sums = named({name: f"sum({name})" for name in self._MEASURES})

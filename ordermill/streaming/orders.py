@@ -1,6 +1,7 @@
 """Streaming the delta feed into the order fact, the weekly report and a table of versions."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
@@ -43,7 +44,8 @@ class OrderFactStream(StreamJob):
         typed = type_orders(usable).select(*TYPED_HEADER, *VERSION_ORDER, "order_items_raw")
         newest = latest_per_key(typed, ["order_id"], VERSION_ORDER)
         stored = self.table.read_matching(typed, ["order_id"])
-        with cached(parse_items(newer_than(newest, stored, ["order_id"], VERSION_ORDER))) as changes:
+        changes = parse_items(newer_than(newest, stored, ["order_id"], VERSION_ORDER))
+        with cached(changes) if self.followers else nullcontext():
             for follower in self.followers:
                 follower.apply(changes, batch_id)
             facts = flag_total_mismatch(add_own_totals(changes))

@@ -52,16 +52,17 @@ def stream_quality_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_new_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records loaded from landed files, each path once and bad records left out."""
-    job = LandingStream(Warehouse.scratch(spark))
-    job.catch_up(stream_table(spark, sf_dir, "landing_files"))
-    return count_items(job.orders.read()).drop("_loaded_at")
+    return count_items(_landed(spark, sf_dir).orders.read()).drop("_loaded_at")
+
+
+def rejected_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The records of landed files that were not loaded, with the reason and the text to repair."""
+    return _landed(spark, sf_dir).rejected.read().drop("arrived_at")
 
 
 def file_load_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What became of every landed file, with its accepted and rejected record counts."""
-    job = LandingStream(Warehouse.scratch(spark))
-    job.catch_up(stream_table(spark, sf_dir, "landing_files"))
-    return job.table.read().drop("arrived_at")
+    return _landed(spark, sf_dir).table.read().drop("arrived_at")
 
 
 def stream_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,3 +70,9 @@ def stream_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     job = DailySalesStream(Warehouse.scratch(spark))
     job.catch_up(stream_table(spark, sf_dir, "landing_files"))
     return job.sales.read()
+
+
+def _landed(spark: SparkSession, sf_dir: str) -> LandingStream:
+    job = LandingStream(Warehouse.scratch(spark))
+    job.catch_up(stream_table(spark, sf_dir, "landing_files"))
+    return job

@@ -28,8 +28,10 @@ DATES = [
     "06.01.2025",
     "2026-06-20",
 ]
-TOTALS = [None, "", "0", "-0.004", "-0.005", "1e1", " +.5 ", "5.", "1,5", "$5", "９", "9999999999.995"]
-QUANTITIES = [None, 0, -1, 2.5, -2.5, 0.4, "3", " 2 ", "1e1", "", "few", True, [1], {"n": 1}, 10**19]
+TOTALS = [None, "", "0", "-0.004", "-0.005", "1e1", " +.5 ", "5."]
+TOTALS += ["1,5", "$5", "９", "9999999999.995"]
+QUANTITIES = [None, 0, -1, 2.5, -2.5, 0.4, "3", " 2 ", "1e1"]
+QUANTITIES += ["", "few", True, [1], {"n": 1}, 10**19]
 PRICES = [None, 0, -5, 1.005, "2.50", "\t2", "ask", False, 10**10, 9999999999.99]
 PRODUCT_IDS = [None, "", " A1 ", "a1", 7019, True, ["A1"], "😀", "￮"]
 ELEMENTS = [None, 3, "A1", [], {}, {"Quantity": 2, "quantity ": 1, "": 0}]
@@ -149,7 +151,8 @@ class Maker:
 
     def requests(self):
         metrics = ["revenue", " UNITS ", "order lines", "orders", "customers", "buyers", None]
-        dimensions = [None, " ", "sku", "Product Name", "week", "date", "client name", "reachable", "x"]
+        dimensions = [None, " ", "sku", "Product Name", "week", "date"]
+        dimensions += ["client name", "reachable", "x"]
         pairs = [(metric, dimension) for metric in metrics for dimension in dimensions]
         limits = [None, None, 1, 3, 2**31 - 1, 0, -1]
         return [(n, *pair, self.random.choice(limits), None) for n, pair in enumerate(pairs)]

@@ -13,6 +13,8 @@ from tests.support import write_dataset
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Nothing runs long enough to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",

@@ -100,10 +100,11 @@ def run_sql(folder, statement):
 
 def bag(table):
     """The rows of an Arrow table as a multiset, with floats cut to ten significant digits."""
-    return Counter(
-        tuple(float(f"{value:.10g}") if isinstance(value, float) else value for value in row.values())
-        for row in table.to_pylist()
-    )
+
+    def cut(value):
+        return float(f"{value:.10g}") if isinstance(value, float) else value
+
+    return Counter(tuple(map(cut, row.values())) for row in table.to_pylist())
 
 
 def rows_of(result, *columns):

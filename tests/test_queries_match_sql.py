@@ -26,8 +26,9 @@ def results(request, spark, datasets):
     def run(dataset, name):
         return QUERIES[name](spark, datasets[dataset]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    tests = [test for test in request.session.items if "results" in test.fixturenames]
+    selected = [test.callspec.params for test in tests]
+    pool = ThreadPoolExecutor(6)
     yield {(case["dataset"], case["name"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
