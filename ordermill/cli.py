@@ -25,7 +25,7 @@ from ordermill.quality.report import has_errors, quality_report
 from ordermill.registry import QUERIES
 from ordermill.schemas import FEED_SCHEMA
 from ordermill.session import get_session, local_frame
-from ordermill.sources.csv_files import read_extract, stream_landing_folder
+from ordermill.sources.csv_files import read_extract, read_whole_files, stream_landing_folder
 from ordermill.sources.urls import fetch_urls, is_url
 from ordermill.storage.folders import checkpoint
 from ordermill.storage.warehouse import Warehouse, target_name, unused_folders
@@ -197,6 +197,13 @@ def _parser() -> ArgumentParser:
     extract = ArgumentParser(add_help=False)
     extract.add_argument("sources", nargs="+", help="URLs or paths of the extract's CSV files")
     extract.add_argument("--run-at", type=instant, help="names the run, so a retry is harmless")
+    extract.add_argument(
+        "--read-by",
+        choices=["file", "record", "line"],
+        default="file",
+        help="record: for files too large for memory; line: also splits them, if no field has a "
+        "line break. Both need one header for all files",
+    )
 
     result = ArgumentParser(add_help=False)
     result.add_argument("--output", help="a new folder for the whole result, as Parquet")
@@ -259,8 +266,11 @@ def _metric_layer(spark: SparkSession, options: Namespace) -> MetricLayer:
 def _run_of(spark: SparkSession, options: Namespace) -> load.Runs:
     run_at = options.run_at or datetime.now(UTC)
     if any(map(is_url, options.sources)):
-        return load.downloaded_runs(checkpoint(fetch_urls(spark, options.sources, run_at)))
-    return load.single_run(read_extract(spark, options.sources), run_at)
+        return load.run_of_files(fetch_urls(spark, options.sources, run_at), run_at)
+    if options.read_by == "file":
+        return load.run_of_files(read_whole_files(spark, options.sources, run_at), run_at)
+    extract = read_extract(spark, options.sources, multiline=options.read_by == "record")
+    return load.single_run(extract, run_at)
 
 
 def _all_loaded(outcomes: Sequence[load.RunOutcome]) -> bool:

@@ -11,11 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.sql import as_columns, literal, look_up
+from ordermill.functions.sql import as_columns, literal, look_up, matches
 from ordermill.metrics.layer import MetricLayer
 from ordermill.metrics.model import MetricModel
 from ordermill.metrics.requests import ANSWER_COLUMNS, answer
-from ordermill.metrics.vocabulary import vocabulary
+from ordermill.metrics.vocabulary import PRODUCT_ID_PATTERN, vocabulary
 from ordermill.operators.joins import splittable_join
 from ordermill.storage.folders import checkpoint
 
@@ -34,13 +34,15 @@ _RESTATEMENT = """
         concat_ws(' by ', array_join(metrics, ' and '), dimension),
         concat('the ', top_n, if(lowest_first, ' lowest', ' highest')),
         concat('where has_valid_contact is ', get(reachable, 0)),
+        concat('where product_id is ', nullif(array_join(products, ' or '), '')),
         coalesce(concat('from ', first_day, ' to ', date_sub(day_after, 1)), 'over all dates'))"""
 _FILTERS = """
     to_json(filter(
         array(array('order_date', '>=', string(first_day)),
               array('order_date', '<', string(day_after)),
-              array('has_valid_contact', '=', get(reachable, 0))),
-        condition -> condition[2] IS NOT NULL))"""
+              array('has_valid_contact', '=', get(reachable, 0)),
+              concat(array('product_id', 'in'), products)),
+        condition -> get(condition, 2) IS NOT NULL))"""
 
 
 def answer_english_questions(layer: MetricLayer, questions: DataFrame, today: date) -> DataFrame:
@@ -81,11 +83,13 @@ def _add_tags(questions: DataFrame, model: MetricModel) -> DataFrame:
     known = vocabulary(model)
     phrases = sorted((phrase for phrase in known if " " in phrase), key=len, reverse=True)
     token = rf"(?U)\b({'|'.join(map(re.escape, phrases))}|\w+)\b"
-    text = F.regexp_replace(F.translate(F.lower("question"), "'’", ""), r"(?U)[\W_]+", " ")
+    lowered = F.expr("lower(coalesce(question, ''))")
+    text = F.regexp_replace(F.translate(lowered, "'’", ""), r"(?U)[\W_]+", " ")
     tag = f"""
         coalesce({look_up("word", known)}, concat(
             CASE WHEN word RLIKE '^(19|20)[0-9][0-9]$' THEN 'year:'
                  WHEN word RLIKE '^[0-9]{{1,6}}$' THEN 'number:'
+                 WHEN {matches("word", PRODUCT_ID_PATTERN)} THEN 'product:'
                  ELSE 'unknown:' END, word))"""
     return questions.withColumn("words", F.regexp_extract_all(text, F.lit(token))).withColumn(
         "tags", F.expr(f"array_join(array_remove(transform(words, word -> {tag}), ''), ' ')")
@@ -99,11 +103,13 @@ def _add_subject(tagged: DataFrame) -> DataFrame:
     as_subject = f"regexp_replace(tags, {literal(listed)}, '$1dimension:customer_name')"
     # In "do unreachable customers spend less", reachability is the grouping and not a filter.
     as_grouping = "regexp_replace(tags, 'reachable:[a-z]+', 'dimension:has_valid_contact')"
+    as_unreachable = "replace(tags, 'not reachable:true', 'reachable:false')"
     is_ranked = "tags RLIKE 'highest|lowest'"
     parts = {
         "unknown": _values_of("unknown"),
         "numbers": _values_of("number"),
         "reachable": _values_of("reachable"),
+        "products": f"transform({_values_of('product')}, id -> upper(id))",
         "dimensions": _values_of("dimension"),
         "metrics": f"""
             CASE WHEN tags RLIKE 'metric:(?!customer_count)' THEN {_values_of("metric")}
@@ -112,13 +118,17 @@ def _add_subject(tagged: DataFrame) -> DataFrame:
                  ELSE array() END""",
     }
     ranking = {
-        "dimension": f"coalesce(get(dimensions, 0), if({is_ranked}, 'product_name', NULL))",
+        "dimension": f"""
+            CASE WHEN size(dimensions) > 0 THEN dimensions[0]
+                 WHEN size(products) > 1 THEN 'product_id'
+                 WHEN {is_ranked} THEN 'product_name' END""",
         "top_n": f"if({is_ranked}, coalesce(int(get(numbers, 0)), 1), NULL)",
         "lowest_first": "contains(tags, 'lowest')",
     }
     has_other_subject = "tags RLIKE 'dimension:(?!customer_name)'"
     return (
-        tagged.withColumn("tags", F.expr(f"if({has_other_subject}, tags, {as_subject})"))
+        tagged.withColumn("tags", F.expr(as_unreachable))
+        .withColumn("tags", F.expr(f"if({has_other_subject}, tags, {as_subject})"))
         .withColumn("tags", F.expr(f"if(tags RLIKE 'compare|each reachable', {as_grouping}, tags)"))
         .withColumns(as_columns(parts))
         .withColumns(as_columns(ranking))
@@ -153,4 +163,4 @@ def _add_period(tagged: DataFrame, today: date) -> DataFrame:
 
 
 def _values_of(kind: str) -> str:
-    return f"array_distinct(regexp_extract_all(tags, '{kind}:([^ ]+)'))"
+    return f"array_distinct(regexp_extract_all(tags, '(?<![^ ]){kind}:([^ ]+)'))"

@@ -50,8 +50,8 @@ def answer(layer: MetricLayer, asks: DataFrame) -> DataFrame:
     """The result rows of resolved requests.
 
     Each row of ``asks`` has a ``request_id``, a declared ``metric`` and ``dimension`` (or null),
-    ``filters`` as a JSON list of filter triples, ``top_n`` (or null) and ``lowest_first``. Only the
-    distinct ways of grouping and filtering are collected, not the requests.
+    ``filters`` as a JSON list of ``[name, comparison, value, ...]``, ``top_n`` (or null) and
+    ``lowest_first``. Only the distinct ways of grouping and filtering are collected.
     """
     cuts = asks.groupBy("dimension", "filters").agg(F.collect_set("metric")).collect()
     values = [_values(layer, *cut) for cut in cuts]
@@ -70,10 +70,12 @@ def answer(layer: MetricLayer, asks: DataFrame) -> DataFrame:
 def _values(
     layer: MetricLayer, dimension: str | None, filters: str, metrics: list[str]
 ) -> DataFrame:
+    where = [
+        Filter(name, comparison, values if comparison == "in" else values[0])
+        for name, comparison, *values in json.loads(filters)
+    ]
     # Asking for all metrics makes the groups the same for each. Spark prunes the unused ones.
-    figures = layer.query_metrics(
-        by=[dimension] if dimension else [], where=[Filter(*each) for each in json.loads(filters)]
-    )
+    figures = layer.query_metrics(by=[dimension] if dimension else [], where=where)
     pairs = ", ".join(f"'{name}', {amount(name)}" for name in sorted(metrics))
     return figures.select(
         F.lit(dimension).cast("string").alias("dimension"),

@@ -2,6 +2,9 @@
 
 from ordermill.metrics.model import MetricModel, spellings
 
+# A lower-cased word of this shape is a product id, unless it is a known word such as a quarter.
+PRODUCT_ID_PATTERN = "[a-z][0-9]+"
+
 _NUMBERS = "one two three four five six seven eight nine ten eleven twelve".split()
 _MONTHS = """
     january february march april may june july august september october november december""".split()
@@ -22,6 +25,7 @@ _WORDING = {
     "hint:total_revenue": "spend, spends, spent, earn, earns, earned, selling, seller, sellers",
     "hint:total_quantity": "sell, sells, sold, move, moves, moved, buy, bought",
     "dimension:customer_name": "customer, client, buyer, who",
+    "dimension:product_name": "product, products, item, article, articles",
     "dimension:order_date": "day, days, daily, when",
     "dimension:week_start": "weekly",
     "number:20": "twenty",

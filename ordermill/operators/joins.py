@@ -22,7 +22,8 @@ def splittable_join(
     """
     theirs = [f"_right_{key}" for key in keys]
     equals = "<=>" if nulls_match else "="
-    conditions = [f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs)})"]
+    types = _common_types(left, right, keys)
+    conditions = [f"{_hash(keys, types)} = {_hash(theirs, types)}"]
     conditions += [f"{ours} {equals} {other}" for ours, other in zip(keys, theirs)]
     renamed = right.withColumnsRenamed(dict(zip(keys, theirs)))
     return left.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*theirs)
@@ -61,3 +62,15 @@ def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataF
         stacked = stacked.unionByName(frame, allowMissingColumns=True)
     values = [F.max(name).alias(name) for name in stacked.columns if name not in keys]
     return stacked.groupBy(*keys).agg(*values)
+
+
+def _common_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+        left = left.select(*keys).union(right.select(*keys))
+    return [left.schema[key].dataType.simpleString() for key in keys]
+
+
+def _hash(columns: Sequence[str], types: Sequence[str]) -> str:
+    """Equal values hash alike only if they have the same type."""
+    values = (f"cast({column} AS {kind})" for column, kind in zip(columns, types))
+    return f"xxhash64({', '.join(values)})"

@@ -18,8 +18,8 @@ def names() -> set[str]:
     return set(_FILES)
 
 
-def statement(name: str) -> str:
-    """One self-contained statement over the tables of a dataset."""
+def statement(name: str, on: str = _EXTRACT) -> str:
+    """One self-contained statement over the tables of a dataset, taking its orders from ``on``."""
     definitions: dict[str, str] = {}
 
     def define(part: str, rows: str) -> str:
@@ -31,6 +31,6 @@ def statement(name: str) -> str:
             definitions[label] = _INCLUDE.sub(lambda use: define(use[1], use[2] or rows), text)
         return label
 
-    result = define(name, _EXTRACT)
+    result = define(name, on)
     clauses = ",\n".join(f"{label} AS (\n{text})" for label, text in definitions.items())
     return f"WITH {clauses}\nSELECT * FROM {result}"

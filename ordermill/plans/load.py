@@ -95,6 +95,11 @@ def downloaded_runs(downloads: DataFrame) -> Runs:
     return {run_at: records.where(F.col("run_at") == run_at) for run_at in instants}
 
 
+def run_of_files(files: DataFrame, run_at: datetime) -> Runs:
+    """Download rows as one run, which is judged and logged even if there are none."""
+    return {run_at: extract_records(files)}
+
+
 def single_run(extract: DataFrame, run_at: datetime) -> Runs:
     """What ``read_extract`` returns, as one run. That reader raises on unfit files itself."""
     return {run_at: extract.selectExpr("*", "string(NULL) AS defect", "true AS is_record")}
@@ -172,12 +177,18 @@ def _outcome_of(run: StagedRun, raw_rows: int, raw_loaded_at: datetime | None) -
 
 
 def _last_loaded(warehouse: Warehouse) -> tuple[int, datetime | None]:
-    log = warehouse.table("raw", "load_runs")
-    if log.exists():
-        loaded = log.read().where("outcome = 'loaded'").orderBy(F.desc("run_at"))
-        if last := loaded.select("raw_rows", F.unix_micros("run_at")).first():
-            return last[0], from_micros(last[1])
-    return 0, None
+    """The size and instant of the last load that was seen through to its end."""
+    raw, log = warehouse.table("raw", RAW), warehouse.table("raw", "load_runs")
+    if raw.exists() and raw.position() is None:
+        # What ``load_extract`` stored is in no log.
+        last = raw.read().selectExpr("count(*)", "unix_micros(max(_loaded_at))")
+    elif log.exists():
+        loaded = log.read().where("outcome = 'loaded'")
+        last = loaded.selectExpr("max_by(raw_rows, run_at)", "unix_micros(max(run_at))")
+    else:
+        return 0, None
+    rows, micros = last.first()
+    return (0, None) if micros is None else (rows, from_micros(micros))
 
 
 def _log_outcomes(warehouse: Warehouse, outcomes: list[RunOutcome]) -> None:

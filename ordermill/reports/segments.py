@@ -33,8 +33,11 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
     latest, *moments = customers.selectExpr(
         "max(last_order)", *(f"array(avg({name}), stddev_pop({name}))" for name in FEATURES)
     ).first()
+    # Rounding hides the noise that the order of a floating-point sum leaves in the moments.
+    moments = [[round(value or 0.0, 9) for value in moment] for moment in moments]
     point = [_standardized(name, *moment) for name, moment in zip(FEATURES, moments)]
-    centres = _fit_centres(customers, point, segments, seed) if latest else [[0.0] * len(point)]
+    all_alike = not any(deviation for _, deviation in moments)
+    centres = [[0.0] * len(point)] if all_alike else _fit_centres(customers, point, segments, seed)
     distances = F.array(*(sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in centres))
     return customers.select(
         "customer_id",
@@ -45,10 +48,8 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
     )
 
 
-def _standardized(feature: str, mean: float | None, deviation: float | None) -> Column:
-    # Rounding hides the noise that the order of a floating-point sum leaves in the moments.
-    deviation = round(deviation or 0.0, 9)
-    return (F.expr(feature) - round(mean, 9)) / deviation if deviation else F.lit(0.0)
+def _standardized(feature: str, mean: float, deviation: float) -> Column:
+    return (F.expr(feature) - mean) / deviation if deviation else F.lit(0.0)
 
 
 def _fit_centres(

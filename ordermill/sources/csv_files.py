@@ -1,6 +1,11 @@
-"""Extracts that lie as CSV files on storage that Spark can read, at any size."""
+"""Extracts that lie as CSV files on storage that Spark can read.
+
+``read_whole_files`` hands each file to the same strict parser as a download. ``read_extract`` uses
+Spark's own CSV reader, which holds one record at a time, for files too large for a task's memory.
+"""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +22,19 @@ _DIALECT = {
 }
 
 
+def read_whole_files(spark: SparkSession, paths: Sequence[str], run_at: datetime) -> DataFrame:
+    """One download row per file. One that is not UTF-8 has a null status, as if no answer came."""
+    body = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), "^\ufeff", "")
+    files = spark.read.format("binaryFile").load(list(paths)).withColumn("body", body)
+    return files.select(
+        F.xxhash64("path").alias("download_id"),
+        F.lit(run_at).alias("run_at"),
+        F.col("path").alias("url"),
+        F.expr("if(body IS NULL, NULL, 200) AS http_status"),
+        "body",
+    )
+
+
 def read_extract(
     spark: SparkSession, paths: str | Sequence[str], multiline: bool = True
 ) -> DataFrame:
@@ -24,6 +42,7 @@ def read_extract(
 
     A record of the wrong length, or a file with another header, fails the job that reads it. If no
     field holds a line break, pass ``multiline=False``, so that large files are split among tasks.
+    In a file with CRLF line ends, Spark reads a CRLF inside a field as LF.
     """
     rows = spark.read.options(
         **_DIALECT,
@@ -49,12 +68,14 @@ def stream_landing_folder(
 
     ``file_path`` is relative to the folder, and the modification time is the time of arrival.
     """
-    reader = spark.readStream.option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    # By default Spark passes over files that are a week older than the newest it has seen.
+    reader = reader.option("maxFileAge", "36500d")
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # File paths are percent-encoded, but a plus sign in them is a plus sign.
     path = F.expr("url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))")
-    return reader.text(folder).select(
+    return reader.text(folder, wholetext=True).select(
         F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
         F.substr(path, F.lit(len(Folder(spark, folder).absolute_path()) + 2)).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),

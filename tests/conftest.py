@@ -3,10 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from ordermill.metrics.layer import MetricLayer
+from ordermill.plans.build import build_mart_tables
 from ordermill.session import get_session
 from ordermill.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_dataset
+from tests.support import line, models_of, order, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -34,8 +36,24 @@ def warehouse(spark):
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
     """Dataset folders by name: the given ones, a small one full of odd rows, and an empty one."""
-    given = {folder.name: str(folder) for folder in Path(os.environ["TEST_DATA_DIR"]).iterdir()}
-    return given | {
+    given = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "sf0.001": str(given / "sf0.001"),
+        "sf0.01": str(given / "sf0.01"),
         "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
         "empty": write_dataset(tmp_path_factory.mktemp("empty"), {}),
     }
+
+
+@pytest.fixture(scope="session")
+def shop(spark):
+    """Metrics on three made-up customers. Jon cannot be reached, and Kim's order has no lines."""
+    orders = [
+        order("S1", [line(), line(quantity=3)], customer_name="Ida", order_total="40"),
+        order("S2", [line("B1", 1, 50, "Tray")], customer_name="Ida", order_total="50")
+        | {"order_date": "2026-04-01"},
+        order("S3", [line(quantity=5)], customer_id="K2", customer_name="Jon", order_total="50")
+        | {"customer_phone": "", "customer_email": ""},
+        order("S4", [], customer_id="K3", customer_name="Kim"),
+    ]
+    return MetricLayer(build_mart_tables(Warehouse.scratch(spark), models_of(spark, orders)))

@@ -4,13 +4,15 @@ import csv
 import io
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from ordermill import schemas
+from ordermill import plain_sql, schemas
 from ordermill.models.catalog import RAW, Relations
 from ordermill.models.raw import orders_raw
 from ordermill.session import local_frame
@@ -91,6 +93,48 @@ def restarted(warehouse):
     return Warehouse(spark, warehouse.root.path, warehouse.target)
 
 
+class Stopped(Exception):
+    """Stands for an application that dies."""
+
+
+def stop_before_commit(table, after=0):
+    """Let ``table`` commit ``after`` more times, and then fail between writing and committing."""
+    commit, allowed = table._commit, iter(range(after))
+
+    def commit_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise Stopped(table.name)
+        commit(*arguments)
+
+    table._commit = commit_or_stop
+
+
+@contextmanager
+def configured(spark, settings):
+    """Change session settings within a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def started_ahead(request, job):
+    """For a fixture: run ``job`` on the parameters of each selected test that uses the fixture.
+
+    Small Spark jobs mostly wait, so they run side by side. Yields the futures by parameter values.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    own = [test for test in tests if test.module is request.module]
+    cases = [tuple(test.callspec.params.values()) for test in own]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(job, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def run_sql(folder, statement):
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
@@ -111,3 +155,15 @@ def rows_of(result, *columns):
     """The rows of a DataFrame as sorted tuples, nulls first and instants with their zone."""
     table = result.selectExpr(*columns or "*").toArrow()
     return sorted(bag(table).elements(), key=lambda row: [(v is not None, v) for v in row])
+
+
+def stated(folder, name, **options):
+    """The result of the library's plain SQL statement of that name."""
+    return run_sql(folder, plain_sql.statement(name, **options))
+
+
+def assert_same_rows(actual, expected):
+    """Compare two Arrow tables as multisets, and show a few of the rows that differ."""
+    assert actual.column_names == expected.column_names
+    ours, theirs = bag(actual), bag(expected)
+    assert (list(ours - theirs)[:5], list(theirs - ours)[:5]) == ([], [])

@@ -1,13 +1,11 @@
 """Every query that plain SQL can state returns exactly the rows of that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from ordermill import plain_sql
 from ordermill.errors import UnfitExtractError
 from ordermill.registry import QUERIES
-from tests.support import bag, run_sql
+from tests.support import assert_same_rows, started_ahead, stated
 
 STATED = [name for name in QUERIES if name in plain_sql.names()]
 # An empty extract must never replace the raw table, so that one case has a test of its own.
@@ -17,29 +15,25 @@ CASES = [
     for name in STATED
     if (dataset, name) != ("empty", "orders_raw")
 ]
+# Operators that compare every row with every other, or call Python once per row.
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, datasets):
-    """The selected cases, started ahead and side by side: small queries mostly wait."""
-
     def run(dataset, name):
-        return QUERIES[name](spark, datasets[dataset]).toArrow()
+        result = QUERIES[name](spark, datasets[dataset])
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    tests = [test for test in request.session.items if "results" in test.fixturenames]
-    selected = [test.callspec.params for test in tests]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["dataset"], case["name"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from started_ahead(request, run)
 
 
 @pytest.mark.parametrize(("dataset", "name"), CASES)
 def test_query_matches_sql(results, datasets, dataset, name):
-    expected = run_sql(datasets[dataset], plain_sql.statement(name))
-    actual = results[dataset, name].result()
-    assert actual.column_names == expected.column_names
-    ours, theirs = bag(actual), bag(expected)
-    assert (list(ours - theirs)[:5], list(theirs - ours)[:5]) == ([], [])
+    expected = stated(datasets[dataset], name)
+    actual, plan = results[dataset, name].result()
+    assert_same_rows(actual, expected)
+    assert [operator for operator in SLOW_OPERATORS if operator in plan] == []
 
 
 def test_empty_extract_is_refused(spark, datasets):
