@@ -7,46 +7,24 @@ which no retry can mend.
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
-
-from pyspark.sql import DataFrame, SparkSession
-
-from ordermill.incremental import history
-from ordermill.incremental.merge import OrderMerge
-from ordermill.incremental.refresh import LineFact, WeeklyReport
-from ordermill.metrics.layer import Filter, MetricLayer
-from ordermill.metrics.model import MetricModel
-from ordermill.metrics.order_sales import ORDER_SALES
-from ordermill.metrics.questions import answer_english_questions
-from ordermill.models.catalog import RAW
-from ordermill.operators.audit import require_columns
-from ordermill.plans import build, load, pipeline
-from ordermill.quality.report import has_errors, quality_report
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import SparkSession
+
+from ordermill import commands
+from ordermill.errors import UsageError
+from ordermill.quality.monitoring import ERROR_AFTER, WARN_AFTER
 from ordermill.registry import QUERIES
-from ordermill.schemas import FEED_SCHEMA
-from ordermill.session import get_session, local_frame
-from ordermill.sources.csv_files import read_extract, read_whole_files, stream_landing_folder
-from ordermill.sources.urls import fetch_urls, is_url
-from ordermill.storage.folders import checkpoint
-from ordermill.storage.warehouse import Warehouse, target_name, unused_folders
-from ordermill.streaming.alerts import AlertStream
-from ordermill.streaming.customers import CustomerStream
-from ordermill.streaming.landing import DailySalesStream, LandingStream
-from ordermill.streaming.orders import OrderFactStream, OrderVersionStream, WeeklySalesStream
+from ordermill.session import get_session
+from ordermill.storage.warehouse import target_name
 
 logger = logging.getLogger(__name__)
 
 type Command = Callable[[SparkSession, Namespace], bool]
+type Arguments = Callable[[ArgumentParser], None]
 
-ROWS_SHOWN = 110
-FEED_JOBS = {
-    "order-versions": OrderVersionStream,
-    "orders": OrderFactStream,
-    "customers": CustomerStream,
-    "weekly-sales": WeeklySalesStream,
-    "alerts": AlertStream,
-}
-LANDING_JOBS = {"files": LandingStream, "daily-sales": DailySalesStream}
+# Bounds the work that a stream loses if it is stopped while catching up on a backlog.
+BYTES_PER_BATCH = 2**40
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -61,232 +39,124 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0 if options.command(spark or get_session(), options) else 1
     except Exception as error:
         logger.error("%s", error, exc_info=logger.isEnabledFor(logging.DEBUG))
-        return 1
-
-
-def load_command(spark: SparkSession, options: Namespace) -> bool:
-    """Replace the raw table by one full CSV extract, or leave it as it is."""
-    return _all_loaded(load.load_runs(_warehouse(spark, options), _run_of(spark, options)))
-
-
-def build_command(spark: SparkSession, options: Namespace) -> bool:
-    """Build the models on the raw table, and publish the metric model over them."""
-    warehouse = _warehouse(spark, options)
-    if options.extract:
-        load.load_extract(warehouse, spark.read.parquet(options.extract))
-    how = build.BuildOptions(options.strict, options.cluster_by_date)
-    if options.checked:
-        result = build.checked_build(warehouse, options=how)
-        _show(result.summary)
-        _show_findings(result.report)
-        if not result.passed:
-            return False
-    else:
-        build.build_models(warehouse, how)
-        _show(build.list_relations(warehouse))
-    ORDER_SALES.publish(warehouse)
-    return True
-
-
-def check_command(spark: SparkSession, options: Namespace) -> bool:
-    """Run all checks on the built models. Errors fail the command; warnings do not."""
-    warehouse = _warehouse(spark, options)
-    report = build.store_report(warehouse, quality_report(build.open_models(warehouse)))
-    _show_findings(report)
-    return not has_errors(report)
-
-
-def run_command(spark: SparkSession, options: Namespace) -> bool:
-    """Load one full CSV extract, build all models and run all checks."""
-    warehouse = _warehouse(spark, options)
-    run = pipeline.run_pipeline(warehouse, _run_of(spark, options))
-    ORDER_SALES.publish(warehouse)
-    _show_findings(run.report)
-    if has_errors(run.report):
-        logger.warning("some error-level checks failed; the models were built regardless")
-    return _all_loaded(run.outcomes)
-
-
-def merge_command(spark: SparkSession, options: Namespace) -> bool:
-    """Merge the feed's new load runs into the stored orders, their lines and the weekly report."""
-    warehouse = _warehouse(spark, options)
-    lines = LineFact(warehouse, OrderMerge.LAYER)
-    merge = OrderMerge(warehouse, [lines, WeeklyReport(warehouse, OrderMerge.LAYER, lines)])
-    if options.extract:
-        merge.start_from(require_columns(spark.read.parquet(options.extract)), datetime.now(UTC))
-    merge.apply(spark.read.schema(FEED_SCHEMA).parquet(options.feed))
-    _show(merge.run_counts.read().orderBy("_loaded_at", ascending=False))
-    return True
-
-
-def history_command(spark: SparkSession, options: Namespace) -> bool:
-    """Add the feed's new load runs to the append-only history and to the order versions."""
-    warehouse = _warehouse(spark, options)
-    feed = spark.read.schema(FEED_SCHEMA).parquet(options.feed)
-    history.publish_latest_versions(warehouse, history.append_changed(warehouse, feed))
-    history.extend_version_history(warehouse, feed)
-    return True
-
-
-def stream_command(spark: SparkSession, options: Namespace) -> bool:
-    """Keep a table current from a folder of Parquet feed files or of landed CSV files."""
-    job = (FEED_JOBS | LANDING_JOBS)[options.job](_warehouse(spark, options))
-    if isinstance(job, CustomerStream) and (raw := job.warehouse.table("raw", RAW)).exists():
-        job.start_from(raw.read())
-    if options.job in FEED_JOBS:
-        source = spark.readStream.schema(FEED_SCHEMA).parquet(options.folder)
-    else:
-        source = stream_landing_folder(spark, options.folder)
-    if options.every:
-        job.start(source, processingTime=options.every).awaitTermination()
-    else:
-        job.catch_up(source)
-    return True
-
-
-def metrics_command(spark: SparkSession, options: Namespace) -> bool:
-    """Compute metrics of the built marts by any dimensions, named directly or by synonym."""
-    where = [Filter(*condition) for condition in options.where]
-    figures = _metric_layer(spark, options).query_metrics(options.metrics, options.by, where)
-    _deliver(figures, options.output)
-    return True
-
-
-def ask_command(spark: SparkSession, options: Namespace) -> bool:
-    """Answer an English question from the built marts, saying how it was understood."""
-    layer = _metric_layer(spark, options)
-    asked = local_frame(spark, [(1, options.question)], "request_id bigint, question string")
-    answers = checkpoint(answer_english_questions(layer, asked, date.today()))
-    heading = answers.first()
-    print(heading.understood_as)
-    if heading.status == "answered":
-        rows = answers.select("metric", "dimension_value", "metric_value")
-        _show(rows.orderBy("metric", "metric_value", ascending=[True, False]))
-    return heading.status == "answered"
-
-
-def query_command(spark: SparkSession, options: Namespace) -> bool:
-    """Run a ready-made query on a dataset, and show or store its result."""
-    _deliver(QUERIES[options.name](spark, options.dataset), options.output)
-    return True
-
-
-def unused_command(spark: SparkSession, options: Namespace) -> bool:
-    """List the folders of replaced table versions, for a retention job. Nothing is removed."""
-    for path in unused_folders(spark, options.root):
-        print(path)
-    return True
+        return 2 if isinstance(error, UsageError) else 1
+
+
+def instant(text: str) -> datetime:
+    """An ISO 8601 instant, in UTC unless it names an offset."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
+def hours(text: str) -> timedelta:
+    """A number of hours."""
+    return timedelta(hours=float(text))
 
 
 def _parser() -> ArgumentParser:
+    arguments: dict[Command, list[Arguments]] = {
+        commands.load: [_warehouse, _csv_extract],
+        commands.build: [_warehouse, _build_options, _build],
+        commands.check: [_warehouse],
+        commands.run: [_warehouse, _csv_extract, _build_options],
+        commands.trusted: [_warehouse, _parquet_extract],
+        commands.monitor: [_warehouse, _monitor],
+        commands.merge: [_warehouse, _feed, _merge],
+        commands.history: [_warehouse, _feed],
+        commands.stream: [_warehouse, _stream],
+        commands.metrics: [_warehouse, _metrics, _output],
+        commands.ask: [_warehouse, _question, _output],
+        commands.query: [_queries],
+        commands.unused: [_root],
+    }
     parser = ArgumentParser(prog="ordermill", description=__doc__)
     parser.add_argument("--log-level", choices=["DEBUG", "INFO", "WARNING"], default="INFO")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, run: Command, *parents: ArgumentParser) -> ArgumentParser:
-        purpose = run.__doc__
-        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
-        added.set_defaults(command=run)
-        return added
-
-    rooted = ArgumentParser(add_help=False)
-    rooted.add_argument("--root", required=True, help="the folder that holds all tables")
-    stored = ArgumentParser(add_help=False, parents=[rooted])
-    stored.add_argument("--target", type=target_name, default="dev", help="prefix of the schemas")
-
-    extract = ArgumentParser(add_help=False)
-    extract.add_argument("sources", nargs="+", help="URLs or paths of the extract's CSV files")
-    extract.add_argument("--run-at", type=instant, help="names the run, so a retry is harmless")
-    extract.add_argument(
-        "--read-by",
-        choices=["file", "record", "line"],
-        default="file",
-        help="record: for files too large for memory; line: also splits them, if no field has a "
-        "line break. Both need one header for all files",
-    )
+    choices = parser.add_subparsers(required=True, metavar="command")
+    for command, groups in arguments.items():
+        purpose = command.__doc__
+        chosen = choices.add_parser(command.__name__, help=purpose, description=purpose)
+        chosen.set_defaults(command=command)
+        for add_arguments in groups:
+            add_arguments(chosen)
+    return parser
 
-    result = ArgumentParser(add_help=False)
-    result.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
-    command("load", load_command, stored, extract)
-    command("run", run_command, stored, extract)
+def _root(parser: ArgumentParser) -> None:
+    parser.add_argument("--root", required=True, help="the folder that holds all tables")
 
-    models = command("build", build_command, stored)
-    models.add_argument("--extract", help="a Parquet extract to load first")
-    models.add_argument("--checked", action="store_true", help="hold back what follows an error")
-    models.add_argument("--strict", action="store_true", help="fail on a bad quantity or price")
-    models.add_argument("--cluster-by-date", action="store_true", help="lay the facts out by date")
 
-    command("check", check_command, stored)
+def _warehouse(parser: ArgumentParser) -> None:
+    _root(parser)
+    parser.add_argument("--target", type=target_name, default="dev", help="prefix of the schemas")
 
-    merge = command("merge", merge_command, stored)
-    merge.add_argument("feed", help="the Parquet feed")
-    merge.add_argument("--extract", help="the Parquet extract that the first merge starts from")
-    command("history", history_command, stored).add_argument("feed", help="the Parquet feed")
 
-    stream = command("stream", stream_command, stored)
-    stream.add_argument("job", choices=FEED_JOBS | LANDING_JOBS)
-    stream.add_argument("folder")
-    stream.add_argument("--every", help="keep running, at an interval such as '1 minute'")
+def _output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
-    metrics = command("metrics", metrics_command, stored, result)
-    metrics.add_argument("metrics", nargs="*", help="all metrics if none is named")
-    metrics.add_argument("--by", action="append", default=[], metavar="DIMENSION")
-    metrics.add_argument(
-        "--where", action="append", default=[], nargs=3, metavar=("NAME", "COMPARISON", "VALUE")
+
+def _csv_extract(parser: ArgumentParser) -> None:
+    parser.add_argument("sources", nargs="+", help="URLs or paths of the extract's CSV files")
+    parser.add_argument("--run-at", type=instant, help="names the run, so a retry is harmless")
+    parser.add_argument(
+        "--read-by",
+        choices=["file", "record", "line"],
+        default="file",
+        help="record: for files too large for memory; line: also splits them, if no field has a "
+        "line break. Both need one header for all files",
     )
-    command("ask", ask_command, stored).add_argument("question")
 
-    queries = command("query", query_command).add_subparsers(required=True, metavar="name")
-    for name, query in QUERIES.items():
-        purpose = query.__doc__
-        added = queries.add_parser(name, help=purpose, description=purpose, parents=[result])
-        added.add_argument("dataset", help="the folder that holds the input tables")
-        added.set_defaults(name=name)
 
-    command("unused", unused_command, rooted)
-    return parser
+def _parquet_extract(parser: ArgumentParser) -> None:
+    parser.add_argument("extract", help="the Parquet extract")
 
 
-def instant(text: str) -> datetime:
-    """An ISO 8601 instant, in UTC unless it names an offset."""
-    parsed = datetime.fromisoformat(text)
-    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+def _feed(parser: ArgumentParser) -> None:
+    parser.add_argument("feed", help="the Parquet feed")
+
 
+def _build_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--strict", action="store_true", help="fail on a bad quantity or price")
+    parser.add_argument("--cluster-by-date", action="store_true", help="lay the facts out by date")
 
-def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.root, options.target)
 
+def _build(parser: ArgumentParser) -> None:
+    parser.add_argument("--extract", help="a Parquet extract to load first")
+    parser.add_argument("--checked", action="store_true", help="hold back what follows an error")
 
-def _metric_layer(spark: SparkSession, options: Namespace) -> MetricLayer:
-    warehouse = _warehouse(spark, options)
-    return MetricLayer(build.open_models(warehouse), MetricModel.published_in(warehouse))
 
+def _monitor(parser: ArgumentParser) -> None:
+    parser.add_argument("--feed", help="a Parquet feed to watch too, storing its drift per run")
+    parser.add_argument("--warn-after", type=hours, default=WARN_AFTER, metavar="HOURS")
+    parser.add_argument("--error-after", type=hours, default=ERROR_AFTER, metavar="HOURS")
 
-def _run_of(spark: SparkSession, options: Namespace) -> load.Runs:
-    run_at = options.run_at or datetime.now(UTC)
-    if any(map(is_url, options.sources)):
-        return load.run_of_files(fetch_urls(spark, options.sources, run_at), run_at)
-    if options.read_by == "file":
-        return load.run_of_files(read_whole_files(spark, options.sources, run_at), run_at)
-    extract = read_extract(spark, options.sources, multiline=options.read_by == "record")
-    return load.single_run(extract, run_at)
 
+def _merge(parser: ArgumentParser) -> None:
+    parser.add_argument("--extract", help="the Parquet extract that the first merge starts from")
 
-def _all_loaded(outcomes: Sequence[load.RunOutcome]) -> bool:
-    return all(run.outcome == "loaded" for run in outcomes)
 
+def _stream(parser: ArgumentParser) -> None:
+    parser.add_argument("job", choices=commands.STREAM_JOBS)
+    parser.add_argument("folder", help="where the job's input files appear")
+    parser.add_argument("--every", help="keep running, at an interval such as '1 minute'")
+    parser.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH, metavar="BYTES")
 
-def _deliver(rows: DataFrame, output: str | None) -> None:
-    if output:
-        rows.write.parquet(output)
-    else:
-        _show(rows)
 
+def _metrics(parser: ArgumentParser) -> None:
+    parser.add_argument("metrics", nargs="*", help="all metrics if none is named")
+    parser.add_argument("--by", action="append", default=[], metavar="DIMENSION")
+    parser.add_argument(
+        "--where", action="append", default=[], nargs=3, metavar=("NAME", "COMPARISON", "VALUE")
+    )
 
-def _show_findings(report: DataFrame) -> None:
-    _show(report.where("status != 'pass'").orderBy("status", "relation", "check_type"))
 
+def _question(parser: ArgumentParser) -> None:
+    parser.add_argument("question", help="such as 'Which product sold the most units in 2025?'")
 
-def _show(rows: DataFrame) -> None:
-    rows.show(ROWS_SHOWN, truncate=False)
+
+def _queries(parser: ArgumentParser) -> None:
+    choices = parser.add_subparsers(required=True, metavar="name")
+    for name, query in QUERIES.items():
+        chosen = choices.add_parser(name, help=query.__doc__, description=query.__doc__)
+        chosen.set_defaults(query=query)
+        chosen.add_argument("dataset", help="the folder that holds the input tables")
+        _output(chosen)

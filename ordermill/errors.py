@@ -5,7 +5,11 @@ class UnfitExtractError(ValueError):
     """An extract lacks columns or rows, and so must not replace stored data."""
 
 
-class UnknownNameError(ValueError):
+class UsageError(ValueError):
+    """A job is asked for something that it cannot do, so that no retry will help."""
+
+
+class UnknownNameError(UsageError):
     """A metric query uses a name that the metric model does not declare."""
 
 

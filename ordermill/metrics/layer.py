@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.errors import UsageError
 from ordermill.functions.money import amount
 from ordermill.functions.sql import Constant, named
 from ordermill.metrics.model import Attribute, Entity, Metric, MetricModel
@@ -112,7 +113,7 @@ class MetricLayer:
 
     def _resolve(self, condition: Filter) -> Filter:
         if condition.comparison not in COMPARISONS:
-            raise ValueError(f"compare with one of {' '.join(COMPARISONS)}")
+            raise UsageError(f"compare with one of {' '.join(COMPARISONS)}")
         return condition._replace(name=self.model.attribute(condition.name).name)
 
     def _aggregate(
@@ -148,7 +149,7 @@ class MetricLayer:
         if metric.aggregate == "keys":
             return f"count({key})" if at_own_grain else f"count(DISTINCT {key})"
         if not at_own_grain:
-            raise ValueError(f"{metric.name} cannot be split by attributes of {grain.name}")
+            raise UsageError(f"{metric.name} cannot be split by attributes of {grain.name}")
         return f"sum({metric.fact})" if metric.aggregate == "sum" else count_lines(rows)
 
 

@@ -46,14 +46,19 @@ _FILTERS = """
 
 
 def answer_english_questions(layer: MetricLayer, questions: DataFrame, today: date) -> DataFrame:
-    """For each ``request_id`` and ``question``: its status, its restatement and its result rows."""
+    """For each ``request_id`` and ``question``: its status, its restatement and its result rows.
+
+    A question that is unclear, or whose answer is empty, has one row with null results.
+    """
     understood = checkpoint(interpret(questions, layer.model, today))
     asks = understood.where("status = 'answered'").withColumn("metric", F.explode("metrics"))
     headings = understood.select("request_id", "question", "status", "understood_as")
-    answers = splittable_join(answer(layer, asks), headings, ["request_id"])
-    unclear = headings.where("status != 'answered'")
-    return answers.select(*headings.columns, *ANSWER_COLUMNS).unionByName(
-        unclear, allowMissingColumns=True
+    results = checkpoint(answer(layer, asks))
+    # An outer join could not be split, and would gather each question's rows in one task.
+    answered = splittable_join(results, headings, ["request_id"])
+    others = headings.join(results.select("request_id").distinct(), "request_id", "left_anti")
+    return answered.select(*headings.columns, *ANSWER_COLUMNS).unionByName(
+        others, allowMissingColumns=True
     )
 
 

@@ -9,8 +9,15 @@ from ordermill.errors import FailedChecksError
 from ordermill.models.catalog import LAYERS, MART_TABLES, RAW, Relations
 from ordermill.models.marts import line_fact_of_unique_orders
 from ordermill.models.raw import orders_raw
-from ordermill.operators.audit import require_columns, require_rows
-from ordermill.plans.build import BUILD_STEPS, build_models, open_models, store_report
+from ordermill.operators.audit import add_row_hash, require_columns, require_rows
+from ordermill.plans.build import (
+    BUILD_STEPS,
+    DEFAULT_OPTIONS,
+    BuildOptions,
+    build_models,
+    open_models,
+    store_report,
+)
 from ordermill.plans.load import RunOutcome, Runs, load_runs
 from ordermill.quality.checks import Suite
 from ordermill.quality.defects import add_quarantine_reason
@@ -28,14 +35,19 @@ class PipelineRun(NamedTuple):
     report: DataFrame
 
 
-def run_pipeline(warehouse: Warehouse, runs: Runs, suite: Suite = ALL_CHECKS) -> PipelineRun:
+def run_pipeline(
+    warehouse: Warehouse,
+    runs: Runs,
+    suite: Suite = ALL_CHECKS,
+    options: BuildOptions = DEFAULT_OPTIONS,
+) -> PipelineRun:
     """Load full extracts, build all models on the last fit one, and check them.
 
     Failed checks are reported and stop nothing. Every step replaces its output all at once, so
     after a stop at any point the job is simply run again.
     """
     outcomes = load_runs(warehouse, runs)
-    relations = build_models(warehouse)
+    relations = build_models(warehouse, options)
     report = store_report(warehouse, quality_report(relations, suite))
     return PipelineRun(outcomes, relations, report)
 
@@ -46,7 +58,7 @@ def quarantine_orders(warehouse: Warehouse, extract: DataFrame) -> tuple[DataFra
         sound, defective = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
         return (
             warehouse.table("raw", "accepted_orders").replace(sound.drop("reason")),
-            warehouse.table("raw", "quarantined_orders").replace(defective),
+            warehouse.table("raw", "quarantined_orders").replace(add_row_hash(defective)),
         )
 
 

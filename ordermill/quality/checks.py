@@ -47,12 +47,13 @@ class KeyCheck(Check):
     """Groups the rows by the SQL text ``key``, leaving out nulls, and adds up their ``failures``.
 
     ``failures`` is SQL over ``n``, the group's rows, and ``parents``, the rows of the relation
-    ``parent`` that have the same key.
+    ``parent`` that have the same key and meet ``parent_condition``.
     """
 
     key: str
     failures: str
     parent: str | None = None
+    parent_condition: str = "true"
 
     @property
     def also_reads(self) -> tuple[str, ...]:

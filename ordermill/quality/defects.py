@@ -39,14 +39,12 @@ WARNING_ALERTS = {
 
 
 def add_quarantine_reason(extract: DataFrame) -> DataFrame:
-    """The extract's rows as sent, with their hash and first defect; ``reason`` is null if sound."""
+    """The extract's rows as sent, each with its first defect as ``reason``; null if sound."""
     keyed = extract.withColumn("order_key", F.expr(TYPED_HEADER["order_id"]))
     counted = splittable_join(keyed, check_unique(keyed, "order_key"), ["order_key"], "left")
     orders = type_orders(audit(counted.withColumn("sent", F.struct(*ORDER_COLUMNS))))
     reason = " ".join(f"WHEN {rule} THEN '{name}'" for name, rule in QUARANTINE_REASONS.items())
-    return add_typed_lines(parse_items(orders)).selectExpr(
-        "sent.*", "_source_row_hash", f"CASE {reason} END AS reason"
-    )
+    return add_typed_lines(parse_items(orders)).selectExpr("sent.*", f"CASE {reason} END AS reason")
 
 
 def count_defects_per_run(feed: DataFrame) -> DataFrame:

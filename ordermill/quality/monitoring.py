@@ -12,6 +12,10 @@ from ordermill.functions.sql import named
 from ordermill.operators.orders import type_orders
 from ordermill.session import union_all
 
+# A nightly source has missed one delivery, or two.
+WARN_AFTER = timedelta(hours=24)
+ERROR_AFTER = timedelta(hours=48)
+
 
 def load_drift(history: DataFrame) -> DataFrame:
     """Per load run, its row count and how its hashes compare with those of earlier runs.
@@ -53,8 +57,8 @@ def load_drift(history: DataFrame) -> DataFrame:
 def source_freshness(
     sources: Mapping[str, tuple[DataFrame, str]],
     as_of: datetime,
-    warn_after: timedelta = timedelta(hours=24),
-    error_after: timedelta = timedelta(hours=48),
+    warn_after: timedelta = WARN_AFTER,
+    error_after: timedelta = ERROR_AFTER,
 ) -> DataFrame:
     """The age and status of each source, given as its rows and their delivery-time column."""
     latest = [

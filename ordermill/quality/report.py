@@ -66,7 +66,8 @@ def _keys(relations: Mapping[str, DataFrame], entries: Sequence[_Entry]) -> Data
         elif isinstance(check, KeyCheck):
             emitted[relation].append(f"{number}, {check.key}, false")
             if check.parent:
-                emitted[check.parent].append(f"{number}, {check.key}, true")
+                key = f"if({check.parent_condition}, {check.key}, NULL)"
+                emitted[check.parent].append(f"{number}, {key}, true")
     for relation, failed in verdicts.items():
         emitted[relation].append(f"{_ROW_CHECKS}, concat_ws(',', {', '.join(failed)}), false")
     keys = union_all(

@@ -4,9 +4,12 @@ Some guard against bad data. Others cannot fail as the models stand, and guard t
 a careless change, such as a lost grouping key or an inner join made outer.
 """
 
+from ordermill.functions.keys import key_text
 from ordermill.models import marts, staging
 from ordermill.quality.checks import (
+    KeyCheck,
     QueryCheck,
+    RowCheck,
     Suite,
     accepted_range,
     accepted_values,
@@ -15,11 +18,7 @@ from ordermill.quality.checks import (
     unique,
     unique_combination,
 )
-from ordermill.quality.violations import (
-    check_order_has_lines,
-    check_totals_reconcile,
-    check_week_has_top_seller,
-)
+from ordermill.quality.violations import LACKS_LINES, check_totals_reconcile
 from ordermill.schemas import AUDIT_COLUMNS, ORDER_COLUMNS
 
 # The accepted product ids. A new product is business as usual, so it only warns.
@@ -106,10 +105,19 @@ MART_CHECKS: Suite = {
 
 BUSINESS_RULES: Suite = {
     "fct_order": [
-        QueryCheck("order_has_lines", "", check_order_has_lines),
+        RowCheck("order_has_lines", "", LACKS_LINES),
         QueryCheck("totals_reconcile", "", check_totals_reconcile, ("fct_order_item",)),
     ],
-    "agg_weekly_product_sales": [QueryCheck("week_has_top_seller", "", check_week_has_top_seller)],
+    "agg_weekly_product_sales": [
+        KeyCheck(
+            "week_has_top_seller",
+            "",
+            key=key_text(["week_start"]),
+            failures="if(parents = 0, 1, 0)",
+            parent="agg_weekly_product_sales",
+            parent_condition="is_top_seller",
+        ),
+    ],
 }
 
 ALL_CHECKS = combine(SOURCE_CHECKS, STAGING_CHECKS, MART_CHECKS, BUSINESS_RULES)

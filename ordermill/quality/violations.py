@@ -9,6 +9,9 @@ from ordermill.functions.sql import Constant, literal, named, one_of
 from ordermill.operators.joins import side_by_side, splittable_join
 from ordermill.operators.lines import count_lines
 
+# An order without lines has null totals, not zero ones.
+LACKS_LINES = "line_item_count IS NULL"
+
 
 def outside_values(column: str, values: Sequence[Constant]) -> str:
     """The condition that a value is not in the list. Null passes."""
@@ -83,7 +86,7 @@ def check_week_has_top_seller(weekly: DataFrame) -> DataFrame:
 
 def check_order_has_lines(order_fact: DataFrame) -> DataFrame:
     """Orders without a line, whose header totals appear in no revenue report."""
-    return order_fact.where("line_item_count IS NULL").select(
+    return order_fact.where(LACKS_LINES).select(
         "order_id", "customer_id", "order_date", "order_total", "line_item_count"
     )
 

@@ -32,12 +32,14 @@ def fill_week_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weekly_sales_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product's revenue week over week, over four weeks and cumulatively."""
-    return weekly.weekly_sales_trend(fill_week_gaps(spark, sf_dir))
+    report = extract_relations(spark, sf_dir).weekly_report()
+    return weekly.weekly_sales_trend(weekly.fill_week_gaps(report, ["total_revenue"]))
 
 
 def weekly_units_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product's forecast units in the latest eight weeks, beside the actual ones."""
-    return forecast.weekly_units_forecast(fill_week_gaps(spark, sf_dir))
+    report = extract_relations(spark, sf_dir).weekly_report()
+    return forecast.weekly_units_forecast(weekly.fill_week_gaps(report, ["total_quantity"]))
 
 
 def sales_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:

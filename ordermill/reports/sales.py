@@ -8,6 +8,7 @@ from ordermill.functions.money import amount
 from ordermill.functions.sketches import distinct_sketch
 from ordermill.functions.sql import named
 from ordermill.models.marts import WEEKLY_KEY
+from ordermill.operators.joins import side_by_side
 from ordermill.operators.lines import count_lines
 from ordermill.operators.orders import add_week_start
 
@@ -25,18 +26,18 @@ def sales_rollup(lines: DataFrame) -> DataFrame:
         "customer_count": "count(DISTINCT customer_id)",
     }
     keys = ("sales_year", "sales_month", "product_id")
-    level = "CASE grouping_id() WHEN 0 THEN 'product' WHEN 1 THEN 'month' ELSE 'year' END"
+    level = """
+        CASE WHEN grouping(sales_year) = 1 THEN 'total'
+             WHEN grouping(sales_month) = 1 THEN 'year'
+             WHEN grouping(product_id) = 1 THEN 'month'
+             ELSE 'product' END"""
     dated = lines.selectExpr(
         "*", "bigint(year(order_date)) AS sales_year", "bigint(month(order_date)) AS sales_month"
     )
-    groups = dated.groupingSets([keys, keys[:2], keys[:1]], *keys)
-    # Unlike a grouping set, an ungrouped aggregate has a row even when there are no lines.
-    total = lines.agg(*named({"level": "'total'", **figures}))
-    return (
-        groups.agg(*named({"level": level, **figures}))
-        .unionByName(total, allowMissingColumns=True)
-        .select("level", *keys, *figures)
-    )
+    groups = dated.rollup(*keys).agg(*named({"level": level, **figures}))
+    # A rollup of no lines has no total row. The total of nothing supplies it, and yields to any.
+    nothing = lines.limit(0).agg(*named({"level": "'total'", **figures}))
+    return side_by_side([groups, nothing], ["level", *keys])
 
 
 def approx_weekly_reach(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ That report has one row per week and product, so a window over a week holds at m
 and one over a product at most the calendar, however many orders there are.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,14 @@ from ordermill.models.marts import WEEKLY_KEY
 from ordermill.operators.ranking import rank_within
 from ordermill.storage.folders import checkpoint
 
-_FIGURES = ("total_revenue", "total_quantity", "line_item_count", "order_count")
+# What the report shows for a week in which a product did not sell.
+QUIET_WEEK = {
+    "total_revenue": 0,
+    "total_quantity": 0,
+    "line_item_count": 0,
+    "order_count": 0,
+    "is_top_seller": False,
+}
 
 
 def weekly_top_sellers(weekly: DataFrame, n: int = 2) -> DataFrame:
@@ -56,23 +65,32 @@ def top_seller_streaks(weekly: DataFrame) -> DataFrame:
     )
 
 
-def fill_week_gaps(weekly: DataFrame) -> DataFrame:
-    """Every product in every week of the dated span, so that a quiet week shows 0 and not a gap."""
+def fill_week_gaps(weekly: DataFrame, figures: Sequence[str] = tuple(QUIET_WEEK)) -> DataFrame:
+    """Every product in every week of the dated span, so that a quiet week shows 0 and not a gap.
+
+    Each sale spells out the quiet weeks next to it, so the added rows are never shuffled, and the
+    result stays partitioned by product. Naming fewer ``figures`` spares computing the others.
+    """
     dated = weekly.where("week_start IS NOT NULL AND product_id IS NOT NULL")
-    sales = checkpoint(dated.select(*WEEKLY_KEY, *_FIGURES, "is_top_seller"))
-    mondays = "sequence(unix_date(min(week_start)), unix_date(max(week_start)), 7)"
-    spine = (
-        sales.select("product_id")
-        .distinct()
-        .withColumn("mondays", sales.selectExpr(mondays).scalar())
-        .selectExpr("product_id", "explode(mondays) AS monday")
-        .selectExpr("date_from_unix_date(monday) AS week_start", "product_id")
-    )
-    return spine.join(sales, list(WEEKLY_KEY), "left").selectExpr(
-        *WEEKLY_KEY,
-        "line_item_count IS NOT NULL AS has_sales",
-        *(f"coalesce({name}, 0) AS {name}" for name in _FIGURES),
-        "is_top_seller IS TRUE AS is_top_seller",
+    sales = checkpoint(dated.selectExpr("product_id", "unix_date(week_start) AS week", *figures))
+    weeks = Window.partitionBy("product_id").orderBy("week")
+    neighbours = {
+        "span": sales.selectExpr("struct(min(week) AS first, max(week) AS last)").scalar(),
+        "previous": F.lag("week").over(weeks),
+        "next": F.lead("week").over(weeks),
+    }
+    mondays = "sequence(if(previous IS NULL, span.first, week), coalesce(next - 7, span.last), 7)"
+    values = {
+        name: f"coalesce(if(monday = week, {name}, NULL), {QUIET_WEEK[name]})" for name in figures
+    }
+    return (
+        sales.withColumns(neighbours)
+        .selectExpr("*", f"explode({mondays}) AS monday")
+        .select(
+            F.date_from_unix_date("monday").alias("week_start"),
+            "product_id",
+            *named({"has_sales": "monday = week", **values}),
+        )
     )
 
 

@@ -25,21 +25,7 @@ def extract_records(downloads: DataFrame, columns: Sequence[str] = ORDER_COLUMNS
     That row has ``is_record`` false and, unless the file merely has no records, its ``defect``.
     Keeping both in one frame lets a load read, judge and stage its files in a single pass.
     """
-    places = ", ".join(f"array_position(names, {literal(name)})" for name in columns)
-    sound_records = f"CASE WHEN defect IS NULL THEN {csv_text.data_records('body')} END"
-    kept = [name for name in downloads.columns if name != "body"]
-    values = {
-        name: csv_text.unquote(f"get(fields, cast(places[{index}] AS int) - 1)")
-        for index, name in enumerate(columns)
-    }
-    return (
-        _add_defect(downloads, columns)
-        .selectExpr(*kept, "defect", f"array({places}) AS places", "body")
-        .selectExpr(*kept, "defect", "places", f"explode_outer({sound_records}) AS record")
-        .withColumn("fields", F.expr(csv_text.fields("record")))
-        .withColumns(as_columns({"is_record": "record IS NOT NULL", **values}))
-        .select(*kept, "defect", "is_record", *columns)
-    )
+    return _split(_add_defect(downloads, columns), columns)
 
 
 def read_extract_files(downloads: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
@@ -53,6 +39,15 @@ def refused_files(downloads: DataFrame, columns: Sequence[str] = ORDER_COLUMNS)
     return refused.select(*downloads.columns, "defect").drop("body")
 
 
+def read_remaining_files(
+    downloads: DataFrame, refused: DataFrame, columns: Sequence[str] = ORDER_COLUMNS
+) -> DataFrame:
+    """:func:`read_extract_files` once :func:`refused_files` is stored: no file is judged again."""
+    sound = _add_names(downloads.join(refused, "download_id", "left_anti"))
+    records = _split(sound.selectExpr("*", "string(NULL) AS defect"), columns)
+    return records.where("is_record").select("download_id", *columns)
+
+
 def extract_header_check(downloads: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """Per answered download, the columns that its header lacks or adds. Records are not parsed."""
     expected = _array_of(columns)
@@ -69,6 +64,23 @@ def extract_header_check(downloads: DataFrame, columns: Sequence[str] = ORDER_CO
     )
 
 
+def _split(judged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    places = ", ".join(f"array_position(names, {literal(name)})" for name in columns)
+    sound_records = f"CASE WHEN defect IS NULL THEN {csv_text.data_records('body')} END"
+    kept = [name for name in judged.columns if name not in ("body", "header", "names")]
+    values = {
+        name: csv_text.unquote(f"get(fields, cast(places[{index}] AS int) - 1)")
+        for index, name in enumerate(columns)
+    }
+    return (
+        judged.selectExpr(*kept, f"array({places}) AS places", "body")
+        .selectExpr(*kept, "places", f"explode_outer({sound_records}) AS record")
+        .withColumn("fields", F.expr(csv_text.fields("record")))
+        .withColumns(as_columns({"is_record": "record IS NOT NULL", **values}))
+        .select(*kept, "is_record", *columns)
+    )
+
+
 def _add_names(downloads: DataFrame) -> DataFrame:
     """Add ``header`` and the ``names`` in it. The body of an error response is never looked at."""
     header = f"CASE WHEN {_ANSWERED} THEN {csv_text.first_record('body')} END"

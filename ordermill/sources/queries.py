@@ -11,8 +11,8 @@ from ordermill.storage.warehouse import Warehouse
 def read_extract_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of every sound download. The others are reported in ``refused_files``."""
     files = spread(read_table(spark, sf_dir, "extract_downloads"))
-    Warehouse.scratch(spark).table("raw", "refused_files").replace(downloads.refused_files(files))
-    return downloads.read_extract_files(files)
+    report = Warehouse.scratch(spark).table("raw", "refused_files")
+    return downloads.read_remaining_files(files, report.replace(downloads.refused_files(files)))
 
 
 def refused_files(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 COMPRESSION = "snappy"
@@ -18,6 +20,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def qualified(self) -> "Folder":
+        """The same folder, named with scheme and absolute path."""
+        file_system, path = self._resolve()
+        return Folder(self.spark, file_system.makeQualified(path).toString())
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme, host or trailing slash."""
         file_system, path = self._resolve()
@@ -25,17 +32,22 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._listing())
+
+    def count(self) -> int:
+        """The number of names, without the calls into the JVM that each one costs."""
+        return len(self._listing())
 
     def touch(self, name: str) -> None:
         """Create an empty file, which on every file system is either there or not."""
         file_system, path = (self / name)._resolve()
         file_system.create(path, False).close()
 
-    def _resolve(self):
+    def _listing(self) -> Sequence[JavaObject]:
+        file_system, path = self._resolve()
+        return file_system.listStatus(path) if file_system.exists(path) else []
+
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 

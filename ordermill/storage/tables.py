@@ -61,6 +61,8 @@ class Table(ABC):
         self.spark = folder.spark
         self.name = name
         self.folder = folder
+        self._markers = folder / "_commits"
+        self._known: list[Commit] = []
         self._published: Commit | None = None
 
     def exists(self) -> bool:
@@ -119,14 +121,18 @@ class Table(ABC):
         return [(self.folder / name).path for name in self.folder.names() if name not in in_use]
 
     def _commits(self) -> list[Commit]:
-        commits = [Commit.from_marker(name) for name in (self.folder / "_commits").names()]
+        """The commits that make up the table now. Markers are only ever added."""
+        if self._markers.count() != len(self._known):
+            self._known = [Commit.from_marker(name) for name in self._markers.names()]
+        commits = self._known
         last_full = max((index for index, commit in enumerate(commits) if commit.full), default=0)
         return commits[last_full:]
 
     def _commit(self, draft: Draft, full: bool, position: int | None) -> None:
         earlier = self._commits()
         commit = Commit(earlier[-1].number + 1 if earlier else 1, full, position, draft.folder.name)
-        (self.folder / "_commits").touch(commit.marker)
+        self._markers.touch(commit.marker)
+        self._known = [*self._known, commit]
         self._publish([commit] if full else [*earlier, commit], draft.rows.schema)
         self._published = commit
 

@@ -33,7 +33,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, target: str) -> None:
         self.spark = spark
-        self.root = Folder(spark, root)
+        # The catalog would take a relative location as relative to its own folder.
+        self.root = Folder(spark, root).qualified()
         self.target = target_name(target)
         self._schemas: set[str] = set()
         self._tables: dict[str, Table] = {}

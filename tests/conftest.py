@@ -15,7 +15,8 @@ from tests.support import line, models_of, order, write_dataset
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # Nothing runs long enough to repay the optimizing compiler.
+        # No task is large enough to repay big memory pages or the optimizing compiler.
+        "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -106,8 +106,9 @@ def test_trusted_models_are_published_only_if_no_check_errs(spark, warehouse):
         pipeline.build_trusted(warehouse, frame(spark, "order_extract", orders), **options)
 
     build_on([order("S1"), order("S2", order_date="soon")])
+    demanding = {"fct_order": [accepted_range("order_total", 99)]}
     with pytest.raises(FailedChecksError):
-        build_on([order("S3", [line("B1")])], suite={"fct_order": [accepted_range("order_total", 99)]})
+        build_on([order("S3", [line("B1")])], suite=demanding)
     with pytest.raises(UnfitExtractError):
         build_on([order("S4", [])])
     assert revenue(warehouse) == [("A1", 10)]

@@ -49,14 +49,17 @@ def test_help_tells_what_every_query_is_for(capsys):
 
 
 def test_from_a_csv_file_to_an_answer(run, tmp_path, capsys):
-    (tmp_path / "a.csv").write_text(csv_body([order("S1"), order("S2", [line("B1", 1, 99, "Tray")])]))
+    orders = [order("S1"), order("S2", [line("B1", 1, 99, "Tray")])]
+    (tmp_path / "a.csv").write_text(csv_body(orders))
+    assert run("run", (tmp_path / "a.csv").as_uri(), tmp_path / "a.csv") == 2
     assert run("run", (tmp_path / "a.csv").as_uri()) == 0
     assert run("check") == 0
     assert run("ask", "Which product had the highest revenue?") == 0
     assert "Tray" in capsys.readouterr().out
     assert run("ask", "What is the weather like?") == 1
+    assert run("metrics", "margin") == 2
     output = tmp_path / "figures"
-    assert run("metrics", "sales", "--by", "sku", "--where", "sku", "=", "B1", "--output", output) == 0
+    assert run("metrics", *"sales --by sku --where sku = B1 --output".split(), output) == 0
     assert pq.read_table(output).to_pylist() == [{"product_id": "B1", "total_revenue": 99}]
 
 
@@ -83,6 +86,15 @@ def test_a_checked_build_with_errors_exits_with_1_and_still_reports(run, stored,
     assert rows_of(failed, "check_type", "column_name") == [("unique", "order_id")]
 
 
+def test_monitoring_fails_on_an_overdue_load_and_on_stale_marts(run, tmp_path):
+    write_dataset(tmp_path, {"order_extract": [order("S1"), order("S2", [])]})
+    assert run("trusted", tmp_path / "order_extract.parquet") == 0
+    assert run("monitor") == 0
+    assert run("monitor", "--feed", tmp_path / "order_feed.parquet") == 1
+    (tmp_path / "a.csv").write_text(csv_body([order("S3")]))
+    assert (run("load", tmp_path / "a.csv"), run("monitor")) == (0, 1)
+
+
 def test_jobs_on_the_feed(run, stored, tmp_path):
     feed = [order("S2", customer_id="K2", _loaded_at=night(1))]
     write_dataset(tmp_path, {"order_extract": [order("S1")], "order_feed": feed})
@@ -97,6 +109,7 @@ def test_jobs_on_the_feed(run, stored, tmp_path):
 
 
 def test_a_query_writes_its_whole_result_and_overwrites_nothing(spark, datasets, tmp_path):
-    arguments = ["query", "source_freshness", datasets["awkward"], "--output", str(tmp_path / "out")]
+    output = str(tmp_path / "out")
+    arguments = ["query", "source_freshness", datasets["awkward"], "--output", output]
     assert (main(arguments, spark), main(arguments, spark)) == (0, 1)
-    assert len(pq.read_table(tmp_path / "out")) == 3
+    assert len(pq.read_table(output)) == 3

@@ -63,7 +63,10 @@ def test_weeks_start_on_monday_even_across_new_year(spark):
 
 
 def test_the_date_of_an_instant_is_taken_in_utc(spark):
-    expected = {"2026-06-01T00:00:00Z": date(2026, 6, 1), "1969-12-31T23:59:59Z": date(1969, 12, 31)}
+    expected = {
+        "2026-06-01T00:00:00Z": date(2026, 6, 1),
+        "1969-12-31T23:59:59Z": date(1969, 12, 31),
+    }
     assert evaluate(spark, dates.utc_date("timestamp(text)"), expected) == expected
 
 
@@ -106,7 +109,7 @@ def is_strict_json(text):
 
 
 def test_json_is_accepted_exactly_when_python_accepts_it(spark):
-    pieces = ["[", "]", "{", "}", ",", " ", "1", '"a":', '"]"', "'a'", "null", "NaN", '{"a":1}', "[]"]
+    pieces = [*"[]{}, 1", '"a":', '"]"', "'a'", "null", "NaN", '{"a":1}', "[]"]
     draw = random.Random(5)
     texts = {"".join(draw.choices(pieces, k=draw.randint(1, 6))) for _ in range(8000)}
     texts |= {'{"a":1,"a":2}', '[{"a":{"b":1,"b":1}}]', '1,"b":2', "01", "[1]\n"}
@@ -129,11 +132,13 @@ def test_csv_text_is_split_exactly_as_python_splits_it(spark):
     first, rest = csv_text.first_record("text"), csv_text.data_records("text")
     records = f"array_compact(array_prepend({rest}, {first}))"
     is_sound = f"forall({records}, record -> {csv_text.is_sound_record('record')})"
-    split = evaluate(spark, f"if({is_sound}, transform({records}, record -> {values}), NULL)", bodies)
+    table = f"transform({records}, record -> {values})"
+    split = evaluate(spark, f"if({is_sound}, {table}, NULL)", bodies)
     assert [body for body in bodies if split[body] != python_records(body)] == []
 
 
 def test_a_huge_csv_field_needs_no_deep_stack(spark):
     body = 'a,b\n1,"' + 'x"",\n' * 200_000 + '"\n' + "2,3\n" * 100_000
-    findings = f"struct({csv_text.is_sound_file('text', '2')}, size({csv_text.data_records('text')}))"
+    is_sound, records = csv_text.is_sound_file("text", "2"), csv_text.data_records("text")
+    findings = f"struct({is_sound}, size({records}))"
     assert evaluate(spark, findings, [body])[body] == (True, 100_001)

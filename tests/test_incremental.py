@@ -39,7 +39,7 @@ def feed_of(spark, *runs):
     return frame(spark, "order_feed", rows)
 
 
-def test_a_merge_that_keeps_being_stopped_ends_like_one_that_ran_through(spark, warehouse, datasets):
+def test_a_merge_that_is_stopped_twice_ends_like_one_that_ran_through(spark, warehouse, datasets):
     folder = datasets["awkward"]
     feed = read_table(spark, folder, "order_feed")
     FullMerge(warehouse).start_from(read_order_extract(spark, folder), EXTRACT_LOADED_AT)
@@ -84,7 +84,8 @@ def test_a_follower_that_missed_a_merge_is_refused(spark, warehouse):
     lines = LineFact(warehouse, OrderMerge.LAYER)
     with pytest.raises(MissingTableError):
         OrderMerge(warehouse).apply(feed_of(spark, [order("S2")]))
-    OrderMerge(warehouse, [lines]).start_from(frame(spark, "order_extract", [order("S1")]), night(0))
+    extract = frame(spark, "order_extract", [order("S1")])
+    OrderMerge(warehouse, [lines]).start_from(extract, night(0))
     OrderMerge(warehouse).apply(feed_of(spark, [order("S2")]))
     with pytest.raises(StaleTableError):
         OrderMerge(warehouse, [lines]).apply(feed_of(spark, [order("S2")], [order("S3")]))

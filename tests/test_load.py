@@ -60,7 +60,8 @@ def test_a_failed_run_can_be_tried_again(warehouse):
     assert (failed.outcome, raw_rows(warehouse)) == ("fetch_error", [])
     load(warehouse, 1, [order("S1")])
     assert raw_rows(warehouse) == [("S1", night(1))]
-    assert rows_of(warehouse.read("raw", "load_runs"), "run_at", "outcome") == [(night(1), "loaded")]
+    log = warehouse.read("raw", "load_runs")
+    assert rows_of(log, "run_at", "outcome") == [(night(1), "loaded")]
 
 
 def test_a_short_staging_table_stops_the_load(warehouse, monkeypatch):

@@ -19,7 +19,8 @@ ORDERS = [
     order("S1", [line("A1", 1, 5), line("A1", 2, 5, "Kettle XL")], order_total="15"),
     order("S2", [line("B1", 1, 15, "Tray")], order_date="2025-03-09", order_total="16")
     | {"customer_id": " K1 ", "customer_name": " Ola Ny ", "customer_email": " NY@Shop.Test"},
-    order("S3", [], customer_id="K2", order_total="0", customer_phone="220011", customer_email="NA"),
+    order("S3", [], customer_id="K2", order_total="0")
+    | {"customer_phone": "220011", "customer_email": "NA"},
     order("S4", [], customer_id="K3", customer_phone=" +47-2200110", customer_email=None),
     order("S5", [line("D1", 1, 10, "Mat")], order_date="soon", customer_name="Ola Undated"),
     order("S6", [line("A1", 2, 5), line("B1", 1, 15, "Tray")], customer_id="K4")

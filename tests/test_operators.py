@@ -88,7 +88,8 @@ def test_top_n_keeps_each_groups_own_number(spark):
 def test_latest_row_is_kept_whole_and_nulls_lose(spark):
     rows = [("a", 1, "old"), ("a", 2, None), ("a", None, "undated"), (None, None, "only")]
     frame = local_frame(spark, rows, "key string, day int, note string")
-    assert rows_of(latest_per_key(frame, ["key"], ["day"])) == [(None, None, "only"), ("a", 2, None)]
+    latest = latest_per_key(frame, ["key"], ["day"])
+    assert rows_of(latest) == [(None, None, "only"), ("a", 2, None)]
 
 
 def test_periods_start_at_each_change_including_a_return(spark):
@@ -107,7 +108,8 @@ def test_periods_start_at_each_change_including_a_return(spark):
 def test_splittable_join_gives_the_rows_of_a_plain_join(spark, how):
     left = local_frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, x string")
     right = local_frame(spark, [(1, "e"), (1, "f"), (3, "g"), (None, "h")], "key int, y string")
-    assert rows_of(splittable_join(left, right, ["key"], how)) == rows_of(left.join(right, "key", how))
+    plain = left.join(right, "key", how)
+    assert rows_of(splittable_join(left, right, ["key"], how)) == rows_of(plain)
 
 
 def test_splittable_join_matches_keys_of_different_widths(spark):

@@ -1,4 +1,4 @@
-"""Every check passes on sound models and fails on deliberately broken ones, made up for the test."""
+"""Every check passes on sound models and fails on broken ones that are made up for the test."""
 
 from datetime import timedelta
 
@@ -90,7 +90,7 @@ def test_a_week_without_a_top_seller_is_found_but_a_tie_is_not(spark):
 
 def test_own_checks_join_the_suite_and_only_errors_fail_it(sound):
     small = checks.RowCheck("small_order", "order_total", "order_total < 50", severity="warn")
-    second = checks.QueryCheck("one_customer", "", lambda orders: orders.where("customer_id = 'K2'"))
+    second = checks.QueryCheck("one_customer", "", lambda rows: rows.where("customer_id = 'K2'"))
     assert not has_errors(quality_report(sound, {"fct_order": [small]}))
     assert has_errors(quality_report(sound, {"fct_order": [second]}))
     assert sum(map(len, combine(ALL_CHECKS, {"fct_order": [small, second]}).values())) == 104

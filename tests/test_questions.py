@@ -7,7 +7,7 @@ import pytest
 from ordermill.metrics.queries import answer_english_questions as answer_dataset_questions
 from ordermill.metrics.questions import answer_english_questions
 from ordermill.session import local_frame
-from tests.support import rows_of, stated
+from tests.support import bag, rows_of, stated
 
 TODAY = date(2026, 6, 1)
 ANSWERS = {
@@ -23,6 +23,7 @@ ANSWERS = {
     "Weekly turnover last year": {("total_revenue", "2025-03-03", 90)},
     "Revenue and units this quarter": {("total_revenue", None, 50), ("total_quantity", None, 1)},
     "How many units of A1 did we sell?": {("total_quantity", None, 9)},
+    "Revenue per week in 1999": {(None, None, None)},
     "Who bought the most B1?": {("total_quantity", "Ida", 1)},
     "Compare sales of A1 and B1": {("total_revenue", "A1", 90), ("total_revenue", "B1", 50)},
     "Do unreachable customers spend less?": {
@@ -78,6 +79,5 @@ def test_a_datasets_questions_agree_with_its_metrics(spark, datasets):
     unfiltered = "understood_as LIKE '%over all dates' AND understood_as NOT LIKE '%where%'"
     columns = ("metric", "dimension", "dimension_value", "metric_value")
     given = set(rows_of(answer_dataset_questions(spark, folder).where(unfiltered), *columns))
-    true = {tuple(row.values()) for row in stated(folder, "metric_values").select(columns).to_pylist()}
     assert given
-    assert given <= true
+    assert given <= set(bag(stated(folder, "metric_values").select(columns)))

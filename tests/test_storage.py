@@ -1,5 +1,6 @@
 """Tables change all at once, pass over replays, survive restarts and delete nothing foreign."""
 
+from os.path import relpath
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -89,7 +90,8 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, pairs)
 
 
 def test_targets_share_a_root_without_meeting(spark, tmp_path):
-    first, second = (Warehouse(spark, str(tmp_path / "my root"), name) for name in ("red", "blue"))
+    root = tmp_path / "my root"
+    first, second = Warehouse(spark, str(root), "red"), Warehouse(spark, relpath(root), "blue")
     first.table("marts", "numbers").replace(spark.range(1))
     second.table("marts", "numbers").replace(spark.range(1, 2))
     second.log("marts", "events").append(spark.range(2, 3), 0)
