@@ -48,6 +48,13 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def positive(text: str) -> int:
+    """A whole number above zero."""
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
 def hours(text: str) -> timedelta:
     """A number of hours."""
     return timedelta(hours=float(text))
@@ -61,9 +68,9 @@ def _parser() -> ArgumentParser:
         commands.run: [_warehouse, _csv_extract, _build_options],
         commands.trusted: [_warehouse, _parquet_extract],
         commands.monitor: [_warehouse, _monitor],
-        commands.merge: [_warehouse, _feed, _merge],
-        commands.history: [_warehouse, _feed],
-        commands.stream: [_warehouse, _stream],
+        commands.merge: [_warehouse, _buckets, _feed, _merge],
+        commands.history: [_warehouse, _buckets, _feed],
+        commands.stream: [_warehouse, _buckets, _stream],
         commands.metrics: [_warehouse, _metrics, _output],
         commands.ask: [_warehouse, _question, _output],
         commands.query: [_queries],
@@ -88,6 +95,15 @@ def _root(parser: ArgumentParser) -> None:
 def _warehouse(parser: ArgumentParser) -> None:
     _root(parser)
     parser.add_argument("--target", type=target_name, default="dev", help="prefix of the schemas")
+    parser.set_defaults(buckets=None)
+
+
+def _buckets(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--buckets",
+        type=positive,
+        help="bucket new keyed tables, so that no later batch shuffles them; about one per GB",
+    )
 
 
 def _output(parser: ArgumentParser) -> None:
@@ -138,7 +154,7 @@ def _stream(parser: ArgumentParser) -> None:
     parser.add_argument("job", choices=commands.STREAM_JOBS)
     parser.add_argument("folder", help="where the job's input files appear")
     parser.add_argument("--every", help="keep running, at an interval such as '1 minute'")
-    parser.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH, metavar="BYTES")
+    parser.add_argument("--bytes-per-batch", type=positive, default=BYTES_PER_BATCH, metavar="N")
 
 
 def _metrics(parser: ArgumentParser) -> None:

@@ -201,7 +201,7 @@ def unused(spark: SparkSession, options: Namespace) -> bool:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.root, options.target)
+    return Warehouse(spark, options.root, options.target, options.buckets)
 
 
 def _build_options(options: Namespace) -> BuildOptions:

@@ -12,7 +12,8 @@ from ordermill.operators.joins import splittable_join
 from ordermill.operators.orders import TYPED_HEADER, split_by_usable_id, type_orders
 from ordermill.operators.versions import into_periods
 from ordermill.schemas import AUDIT_COLUMNS
-from ordermill.storage.tables import KeyedTable, LogTable
+from ordermill.storage.keyed import KeyedTable
+from ordermill.storage.tables import LogTable
 from ordermill.storage.warehouse import Warehouse
 
 CONTENT_KEY = ("order_id", "_source_row_hash")

@@ -13,7 +13,7 @@ from ordermill.functions.sql import one_of
 from ordermill.models.marts import WEEKLY_KEY, agg_weekly_product_sales, line_fact_of_unique_orders
 from ordermill.operators.joins import side_by_side
 from ordermill.session import local_frame
-from ordermill.storage.tables import KeyedTable
+from ordermill.storage.keyed import KeyedTable
 from ordermill.storage.warehouse import Warehouse
 
 

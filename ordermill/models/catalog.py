@@ -43,10 +43,20 @@ MODELS = {
 }
 LAYERS = {RAW: "raw"} | {name: model.layer for name, model in MODELS.items()}
 MART_TABLES = tuple(name for name, model in MODELS.items() if model.view is None)
+_FROM_UNIQUE_ORDERS = {
+    "fct_order_item": marts.line_fact_of_unique_orders,
+    "fct_order": marts.order_fact_of_unique_orders,
+}
 
 
 class Relations(dict[str, DataFrame]):
-    """The relations by name. One that has not been given is derived, lazily, from its inputs."""
+    """The relations by name. One that has not been given is derived, lazily, from its inputs.
+
+    Set ``has_unique_order_ids`` once it is proven that no trimmed order id is null or repeated.
+    Both facts are then derived row by row, without a shuffle.
+    """
+
+    has_unique_order_ids = False
 
     def __missing__(self, name: str) -> DataFrame:
         self[name] = self.derive(name)
@@ -54,6 +64,8 @@ class Relations(dict[str, DataFrame]):
 
     def derive(self, name: str) -> DataFrame:
         """A model computed afresh from its inputs, whatever is held under its own name."""
+        if self.has_unique_order_ids and name in _FROM_UNIQUE_ORDERS:
+            return _FROM_UNIQUE_ORDERS[name](self["stg_orders"])
         model = MODELS[name]
         return model.derive(*(self[source] for source in model.inputs))
 

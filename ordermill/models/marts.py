@@ -7,6 +7,7 @@ from ordermill.models.staging import STG_CUSTOMERS_COLUMNS
 from ordermill.operators.contacts import flag_reachable
 from ordermill.operators.lines import (
     add_line_total,
+    add_own_totals,
     add_surrogate_key,
     count_lines,
     join_lines_to_orders,
@@ -78,6 +79,11 @@ def fct_order(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def order_fact_of_unique_orders(orders: DataFrame) -> DataFrame:
+    """:func:`fct_order` for typed orders whose ids are unique and not null: needs no shuffle."""
+    return flag_total_mismatch(add_own_totals(orders)).select(*FCT_ORDER_COLUMNS)
+
+
 def weekly_product_totals(lines: DataFrame) -> DataFrame:
     """Revenue, units, lines and distinct orders per week and product; nulls form groups too."""
     totals = WEEKLY_TOTALS | {"line_item_count": count_lines(lines)}

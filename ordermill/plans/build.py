@@ -135,6 +135,8 @@ def checked_build(
         if ready := [name for name in step if name not in skipped]:
             _build_step(warehouse, relations, ready, options)
             results += _check_step(relations, ready, suite, skipped)
+        # A strict build has to go through the staged lines, which is where it stops.
+        relations.has_unique_order_ids = _prove_unique_order_ids(results) and not options.strict
 
     # A check may look ahead to a model that was then held back; its result does not count.
     void = {
@@ -172,6 +174,11 @@ def _check_step(
     return quality_report(relations, runnable).collect()
 
 
+def _prove_unique_order_ids(results: list[Row]) -> bool:
+    passed = {result[:3] for result in results if result.status == "pass"}
+    return passed >= {("stg_orders", "unique", "order_id"), ("stg_orders", "not_null", "order_id")}
+
+
 def _is_row_count(result: Row) -> bool:
     return result.check_type == _ROW_COUNT.check_type
 

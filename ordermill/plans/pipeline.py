@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame
 
 from ordermill.errors import FailedChecksError
 from ordermill.models.catalog import LAYERS, MART_TABLES, RAW, Relations
-from ordermill.models.marts import line_fact_of_unique_orders
 from ordermill.models.raw import orders_raw
 from ordermill.operators.audit import add_row_hash, require_columns, require_rows
 from ordermill.plans.build import (
-    BUILD_STEPS,
     DEFAULT_OPTIONS,
     BuildOptions,
     build_models,
@@ -55,10 +53,11 @@ def run_pipeline(
 def quarantine_orders(warehouse: Warehouse, extract: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store each extract row, as sent, in ``accepted_orders`` or in ``quarantined_orders``."""
     with cached(add_quarantine_reason(require_columns(extract))) as judged:
-        sound, defective = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
+        hashed = add_row_hash(judged)
+        sound, defective = hashed.where("reason IS NULL"), hashed.where("reason IS NOT NULL")
         return (
             warehouse.table("raw", "accepted_orders").replace(sound.drop("reason")),
-            warehouse.table("raw", "quarantined_orders").replace(add_row_hash(defective)),
+            warehouse.table("raw", "quarantined_orders").replace(defective),
         )
 
 
@@ -79,16 +78,13 @@ def build_trusted(
         require_rows(accepted)
     drafts = {RAW: raw.write(orders_raw(accepted, loaded_at))}
     relations = Relations({RAW: drafts[RAW].rows})
-    # Quarantine leaves no null or repeated order id, so the lines need not be shuffled.
-    relations["fct_order_item"] = line_fact_of_unique_orders(relations["stg_orders"])
+    relations.has_unique_order_ids = True
 
     def write_draft(name: str) -> None:
         drafts[name] = warehouse.table(LAYERS[name], name).write(relations[name])
         relations[name] = drafts[name].rows
 
-    for step in BUILD_STEPS:
-        tables = [name for name in step if name in MART_TABLES]
-        map_concurrently(warehouse.spark, write_draft, tables)
+    map_concurrently(warehouse.spark, write_draft, MART_TABLES)
     if has_errors(store_report(warehouse, quality_report(relations, suite))):
         for draft in drafts.values():
             draft.folder.remove()

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.errors import UnfitExtractError
 from ordermill.operators.audit import require_columns
 from ordermill.storage.folders import Folder
 
@@ -25,7 +26,7 @@ _DIALECT = {
 def read_whole_files(spark: SparkSession, paths: Sequence[str], run_at: datetime) -> DataFrame:
     """One download row per file. One that is not UTF-8 has a null status, as if no answer came."""
     body = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), "^\ufeff", "")
-    files = spark.read.format("binaryFile").load(list(paths)).withColumn("body", body)
+    files = _require_content(spark, paths).withColumn("body", body)
     return files.select(
         F.xxhash64("path").alias("download_id"),
         F.lit(run_at).alias("run_at"),
@@ -44,6 +45,8 @@ def read_extract(
     field holds a line break, pass ``multiline=False``, so that large files are split among tasks.
     In a file with CRLF line ends, Spark reads a CRLF inside a field as LF.
     """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    _require_content(spark, paths)
     rows = spark.read.options(
         **_DIALECT,
         multiLine=multiline,
@@ -51,7 +54,7 @@ def read_extract(
         columnPruning=False,
         mode="FAILFAST",
         unescapedQuoteHandling="RAISE_ERROR",
-    ).csv([paths] if isinstance(paths, str) else list(paths))
+    ).csv(paths)
     return require_columns(rows).fillna("")
 
 
@@ -81,3 +84,11 @@ def stream_landing_folder(
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("body"),
     )
+
+
+def _require_content(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """One row per file. Spark passes over a file of zero bytes, which would hide lost orders."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    if empty := len(files.inputFiles()) - files.where("length > 0").count():
+        raise UnfitExtractError(f"{empty} of the extract's files are empty")
+    return files

@@ -1,7 +1,8 @@
 """Fetching extracts from URLs, on the executors."""
 
 from collections.abc import Callable, Iterator, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
+from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,18 @@ from pyspark.sql import functions as F
 from ordermill.session import local_frame
 from ordermill.sources.downloads import read_extract_files
 
+try:
+    import requests
+except ImportError:
+    requests = None
+
 type Timeouts = tuple[float, float]
 type Response = tuple[int | None, bytes | None]
 
 # Seconds to wait for a connection, and then for data.
 TIMEOUTS = (10, 60)
+# Enough tasks that a slow host holds up only a small share of the files.
+TASKS_PER_CORE = 16
 
 
 def is_url(location: str) -> bool:
@@ -22,37 +30,36 @@ def is_url(location: str) -> bool:
     return location.startswith(("http://", "https://", "file://"))
 
 
+def get_url(url: str, timeouts: Timeouts) -> Response:
+    """The status and content of a URL. The body of an error response is never downloaded."""
+    if url.startswith("file:"):
+        with urlopen(url) as file:
+            return 200, file.read()
+    if requests is None:
+        raise RuntimeError("fetching over HTTP needs the package 'requests' on the executors")
+    with requests.get(url, timeout=timeouts, stream=True) as response:
+        return response.status_code, response.content if response.status_code < 400 else None
+
+
 def fetch_urls(
     spark: SparkSession,
     urls: Sequence[str],
     run_at: datetime,
     timeouts: Timeouts = TIMEOUTS,
-    get: Callable[[str, Timeouts], Response] | None = None,
+    get: Callable[[str, Timeouts], Response] = get_url,
 ) -> DataFrame:
     """One download row per ``http``, ``https`` or ``file`` URL, numbered in the order given.
 
-    The status is null if no answer came, or if the body is not UTF-8. The body of an error
-    response is never downloaded. ``get`` replaces the transport, for instance to add credentials.
-    Every action on the result fetches again, so checkpoint it to use it twice.
+    The status is null if no answer came, or if the body is not UTF-8. ``get`` replaces the
+    transport, for instance to add credentials. Every action on the result fetches again, so
+    checkpoint it to use it twice.
     """
 
-    # Both functions are nested so that they travel by value, and executors need only `requests`.
-    def default_get(url: str, limits: tuple) -> tuple:
-        from urllib.request import urlopen
-
-        import requests
-
-        if url.startswith("file:"):
-            with urlopen(url) as file:
-                return 200, file.read()
-        with requests.get(url, timeout=limits, stream=True) as response:
-            return response.status_code, response.content if response.status_code < 400 else None
-
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, url in enumerate(batch["url"].to_pylist()):
                 try:
-                    status, content = (get or default_get)(url, timeouts)
+                    status, content = get(url, timeouts)
                     body = None if content is None else content.decode("utf-8-sig")
                 except (OSError, UnicodeDecodeError):
                     status, body = None, None
@@ -63,9 +70,10 @@ def fetch_urls(
                 )
 
     listed = "download_id bigint, url string"
+    tasks = min(len(urls), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     return (
         local_frame(spark, enumerate(urls), listed)
-        .repartitionByRange(max(len(urls), 1), "download_id")
+        .repartitionByRange(max(tasks, 1), "download_id")
         .mapInArrow(fetch, f"{listed}, http_status int, body string")
         .select("download_id", F.lit(run_at).alias("run_at"), "url", "http_status", "body")
     )
@@ -75,4 +83,4 @@ def read_extract_urls(
     spark: SparkSession, urls: Sequence[str], timeouts: Timeouts = TIMEOUTS
 ) -> DataFrame:
     """The records of the sound extracts among ``urls``, as text."""
-    return read_extract_files(fetch_urls(spark, urls, datetime.now().astimezone(), timeouts))
+    return read_extract_files(fetch_urls(spark, urls, datetime.now(UTC), timeouts))

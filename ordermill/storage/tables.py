@@ -13,8 +13,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ordermill.errors import ForeignTableError, MissingTableError
@@ -22,8 +21,6 @@ from ordermill.functions.sql import literal
 from ordermill.operators.joins import splittable_join
 from ordermill.storage.folders import Folder, NewFolder, write_parquet
 
-COMPACT_AFTER = 32
-
 
 class Commit(NamedTuple):
     """One committed folder. A ``full`` one supersedes all that came before it."""
@@ -55,7 +52,7 @@ class Draft(NamedTuple):
 
 
 class Table(ABC):
-    """What the three kinds of table share: drafts, commits and positions."""
+    """What all kinds of table share: drafts, commits and positions."""
 
     def __init__(self, name: str, folder: Folder) -> None:
         self.spark = folder.spark
@@ -104,21 +101,28 @@ class Table(ABC):
 
         When Spark finds the batch's keys small enough to broadcast, the table is not shuffled.
         """
-        return _matching(self.read(), batch, columns) if self.exists() else None
+        if not self.exists():
+            return None
+        keys = batch.select(*columns).distinct()
+        return splittable_join(self.read(), keys, columns, "left_semi", nulls_match=True)
 
     def write(self, rows: DataFrame) -> Draft:
         """Write rows that no reader sees yet."""
         folder = NewFolder(self.folder)
         try:
-            return Draft(folder, write_parquet(rows, folder))
+            return Draft(folder, self._write_files(rows, folder))
         except Exception:
             folder.remove()
             raise
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, for a retention job to remove once readers are done."""
-        in_use = {"_commits", *(commit.folder for commit in self._commits())}
-        return [(self.folder / name).path for name in self.folder.names() if name not in in_use]
+        in_use = {commit.folder for commit in self._commits()}
+        written = [name for name in self.folder.names() if not name.startswith(("_", "."))]
+        return [(self.folder / name).path for name in written if name not in in_use]
+
+    def _write_files(self, rows: DataFrame, folder: NewFolder) -> DataFrame:
+        return write_parquet(rows, folder)
 
     def _commits(self) -> list[Commit]:
         """The commits that make up the table now. Markers are only ever added."""
@@ -142,11 +146,13 @@ class Table(ABC):
     def _scan(self, latest: Commit) -> DataFrame:
         return self.spark.table(self.name)
 
-    def _publish_batches(self, name: str, commits: list[Commit], schema: StructType) -> None:
+    def _publish_batches(
+        self, name: str, commits: list[Commit], schema: StructType, layout: str = ""
+    ) -> None:
         """Register each commit as one ``_batch`` partition of the external table ``name``."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}, _batch int)"
-            f" USING parquet PARTITIONED BY (_batch) LOCATION {literal(self.folder.path)}"
+            f" USING parquet PARTITIONED BY (_batch) {layout} LOCATION {literal(self.folder.path)}"
         )
         known = self._published.number if self._published else 0
         partitions = " ".join(
@@ -192,69 +198,6 @@ class LogTable(Table):
         return self.spark.table(self.name).where(f"_batch <= {latest.number}").drop("_batch")
 
 
-class KeyedTable(Table):
-    """A table in which a batch replaces all rows of the keys that it brings.
-
-    An upsert writes the batch alone, whatever the table's size, and a view hides the rows that a
-    later batch has replaced. Once ``compact_after`` batches have piled up they are folded into one.
-    """
-
-    def __init__(
-        self, name: str, folder: Folder, key: Sequence[str], compact_after: int = COMPACT_AFTER
-    ) -> None:
-        super().__init__(name, folder)
-        self.key = key
-        self.compact_after = compact_after
-        self._batches = f"{name}_batches"
-
-    def read_matching(self, batch: DataFrame, columns: Sequence[str]) -> DataFrame | None:
-        """As for any table. A match on key columns is made before replaced rows are looked for."""
-        commits = self._commits()
-        if len(commits) < 2 or not set(columns) <= set(self.key):
-            return super().read_matching(batch, columns)
-        in_use = F.col("_batch").between(commits[0].number, self.register().number)
-        return (
-            _matching(self.spark.table(self._batches).where(in_use), batch, columns)
-            .withColumn("_latest", F.max("_batch").over(Window.partitionBy(*self.key)))
-            .where("_batch = _latest AND NOT _cleared")
-            .drop("_batch", "_latest", "_cleared")
-        )
-
-    def upsert(
-        self, rows: DataFrame, position: int | None, cleared: DataFrame | None = None
-    ) -> None:
-        """Apply one batch, unless that was done before.
-
-        The keys in ``cleared`` lose their stored rows even if the batch has no new ones for them.
-        """
-        if self.has_reached(position):
-            return
-        batch = rows.withColumn("_cleared", F.lit(False))
-        if cleared is not None and self.exists():
-            keys = cleared.select(*self.key, F.lit(True).alias("_cleared"))
-            batch = batch.unionByName(keys, allowMissingColumns=True)
-        self._commit(self.write(batch), False, position)
-        if len(self._commits()) > self.compact_after:
-            current = self.read().withColumn("_cleared", F.lit(False))
-            self._commit(self.write(current), True, position)
-
-    def _publish(self, commits: list[Commit], schema: StructType) -> None:
-        self._publish_batches(self._batches, commits, schema)
-        first, last = commits[0].number, commits[-1].number
-        key = ", ".join(self.key)
-        same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in self.key)
-        unless_replaced = f"""
-            LEFT ANTI JOIN (
-                SELECT {key}, max(_batch) AS _batch FROM {self._batches}
-                WHERE _batch > {first} AND _batch <= {last} GROUP BY {key}
-            ) later ON {same_key} AND stored._batch < later._batch"""
-        self.spark.sql(f"""
-            CREATE OR REPLACE VIEW {self.name} AS
-            SELECT * EXCEPT (_cleared, _batch)
-            FROM {self._batches} stored {unless_replaced if last > first else ""}
-            WHERE _batch >= {first} AND _batch <= {last} AND NOT _cleared""")
-
-
 class StagingTable:
     """A table for one job's intermediate rows, which the job drops again or leaves to inspect."""
 
@@ -289,8 +232,3 @@ def point_table_at(name: str, folder: Folder, schema: StructType) -> None:
             return
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {literal(folder.path)}")
-
-
-def _matching(rows: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    keys = batch.select(*columns).distinct()
-    return splittable_join(rows, keys, columns, "left_semi", nulls_match=True)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.sql import literal
 from ordermill.storage.folders import Folder, scratch_folder
-from ordermill.storage.tables import KeyedTable, LogTable, SnapshotTable, Table, point_table_at
+from ordermill.storage.keyed import KeyedTable
+from ordermill.storage.tables import LogTable, SnapshotTable, Table, point_table_at
 
 
 def target_name(text: str) -> str:
@@ -29,13 +30,17 @@ class Warehouse:
     """Keeps each layer in the schema ``<target>_<layer>``, and its files under ``root``.
 
     Targets such as ``dev`` and ``prod`` can share a root and a catalog without meeting.
+    ``buckets`` applies to the keyed tables that do not exist yet.
     """
 
-    def __init__(self, spark: SparkSession, root: str, target: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, target: str, buckets: int | None = None
+    ) -> None:
         self.spark = spark
         # The catalog would take a relative location as relative to its own folder.
         self.root = Folder(spark, root).qualified()
         self.target = target_name(target)
+        self.buckets = buckets
         self._schemas: set[str] = set()
         self._tables: dict[str, Table] = {}
 
@@ -67,7 +72,7 @@ class Warehouse:
 
     def keyed(self, layer: str, name: str, key: Sequence[str]) -> KeyedTable:
         """A table that is updated key by key."""
-        return self._open(KeyedTable, layer, name, key)
+        return self._open(KeyedTable, layer, name, key, self.buckets)
 
     def external_table(self, layer: str, name: str, path: str) -> str:
         """Enter Parquet files that others maintain into the catalog, and return their name."""

@@ -47,7 +47,7 @@ class LandingStream(StreamJob):
 class DailySalesStream(LandingStream):
     """Adds each distinct record's lines to ``daily_sales``, on its order date however old.
 
-    In this job's layer, ``landed_orders`` keeps just the hash of each record that has been counted.
+    In the place of ``landed_orders``, ``counted_records`` keeps just the hash of each record.
     """
 
     _KEY = ("order_date", "product_id")
@@ -60,12 +60,13 @@ class DailySalesStream(LandingStream):
         pattern: str = landing.ORDER_FILE_PATTERN,
     ) -> None:
         super().__init__(warehouse, layer, pattern)
+        self.counted = warehouse.keyed(layer, "counted_records", ["_source_row_hash"])
         self.sales = warehouse.keyed(layer, "daily_sales", self._KEY)
 
     def accept(self, records: DataFrame, batch_id: int | None) -> None:
         orders = type_orders(records).select("_source_row_hash", "order_date", "order_items")
         new = orders.dropDuplicates(["_source_row_hash"])
-        if (counted := self.orders.read_matching(orders, ["_source_row_hash"])) is not None:
+        if (counted := self.counted.read_matching(orders, ["_source_row_hash"])) is not None:
             new = new.join(counted, "_source_row_hash", "left_anti")
         with cached(new):
             lines = own_lines(new, ["product_id", *NUMERIC_KEYS])
@@ -74,4 +75,4 @@ class DailySalesStream(LandingStream):
                 sales = sales.unionByName(so_far)
             sums = named({name: f"sum({name})" for name in self._MEASURES})
             self.sales.upsert(sales.groupBy(*self._KEY).agg(*sums), batch_id)
-            self.orders.append(new.select("_source_row_hash"), batch_id)
+            self.counted.upsert(new.select("_source_row_hash"), batch_id)

@@ -9,16 +9,10 @@ from ordermill.functions.sql import named
 from ordermill.incremental.history import CONTENT_KEY
 from ordermill.incremental.merge import VERSION_ORDER
 from ordermill.incremental.refresh import Follower, LineFact, WeeklyReport
-from ordermill.models.marts import FCT_ORDER_COLUMNS
+from ordermill.models.marts import order_fact_of_unique_orders
 from ordermill.operators.audit import add_row_hash, audit, parse_items
 from ordermill.operators.joins import splittable_join
-from ordermill.operators.lines import add_own_totals
-from ordermill.operators.orders import (
-    TYPED_HEADER,
-    flag_total_mismatch,
-    split_by_usable_id,
-    type_orders,
-)
+from ordermill.operators.orders import TYPED_HEADER, split_by_usable_id, type_orders
 from ordermill.operators.versions import latest_per_key, newer_than
 from ordermill.session import cached
 from ordermill.storage.warehouse import Warehouse
@@ -48,8 +42,7 @@ class OrderFactStream(StreamJob):
         with cached(changes) if self.followers else nullcontext():
             for follower in self.followers:
                 follower.apply(changes, batch_id)
-            facts = flag_total_mismatch(add_own_totals(changes))
-            self.table.upsert(facts.select(*FCT_ORDER_COLUMNS), batch_id)
+            self.table.upsert(order_fact_of_unique_orders(changes), batch_id)
 
 
 class WeeklySalesStream(OrderFactStream):

@@ -90,7 +90,7 @@ def restarted(warehouse):
             if not table.isTemporary:
                 kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
                 spark.sql(f"DROP {kind} {schema.name}.{table.name}")
-    return Warehouse(spark, warehouse.root.path, warehouse.target)
+    return Warehouse(spark, warehouse.root.path, warehouse.target, warehouse.buckets)
 
 
 class Stopped(Exception):

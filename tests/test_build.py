@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from ordermill.errors import FailedChecksError, UnfitExtractError
 from ordermill.plans import build, pipeline
 from ordermill.plans.load import load_extract
-from ordermill.quality.checks import accepted_range
+from ordermill.quality.checks import accepted_range, not_null, unique
 from ordermill.quality.report import has_errors
 from tests.support import (
     Stopped,
@@ -88,6 +88,13 @@ def test_warnings_hold_nothing_back_and_errors_hold_back_what_is_downstream(ware
     assert rows_of(build.read_model(warehouse, "dim_customer"), "customer_id") == [("K2",)]
 
 
+def test_ids_that_repeat_under_a_mere_warning_still_share_their_lines(warehouse):
+    load(warehouse, order("S1"), order("S1"))
+    lenient = {"stg_orders": [*not_null("order_id"), unique("order_id", severity="warn")]}
+    assert build.checked_build(warehouse, lenient).passed
+    assert revenue(warehouse) == [("A1", 40)]
+
+
 def test_each_row_is_either_accepted_or_quarantined_as_sent(spark, warehouse):
     orders = [order("S1"), order(" S1"), order("S2", order_total="-1"), order(" S3", [line("NEW")])]
     extract = frame(spark, "order_extract", orders)

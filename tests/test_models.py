@@ -10,7 +10,6 @@ from ordermill.models import marts, staging
 from ordermill.models.catalog import RAW
 from ordermill.models.raw import describe_items
 from ordermill.operators import audit
-from ordermill.operators.lines import add_own_totals
 from tests.support import frame, line, models_of, order, rows_of
 
 FIRST, THIRD = date(2025, 3, 3), date(2025, 3, 17)
@@ -70,9 +69,9 @@ def test_weekly_report_flags_every_tied_leader(models):
 
 
 def test_unique_orders_need_no_join_for_the_same_facts(models):
-    orders, totals = models["stg_orders"], ("computed_total", "line_item_count", "total_quantity")
+    orders = models["stg_orders"]
     assert rows_of(marts.line_fact_of_unique_orders(orders)) == rows_of(models["fct_order_item"])
-    assert rows_of(add_own_totals(orders), *totals) == rows_of(models["fct_order"], *totals)
+    assert rows_of(marts.order_fact_of_unique_orders(orders)) == rows_of(models["fct_order"])
 
 
 def test_headers_that_share_an_id_each_get_all_its_lines(spark):

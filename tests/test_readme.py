@@ -1,0 +1,16 @@
+"""The examples in the README run as they are written."""
+
+import re
+from pathlib import Path
+
+from tests.support import csv_body, order
+
+
+def test_the_examples_run(spark, tmp_path):
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "orders.csv").write_text(csv_body([order("S1")]))
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    code = "\n".join(re.findall(r"```python\n(.*?)```", readme, re.DOTALL))
+    names = {"spark": spark}
+    exec(re.sub('"(exports|tables)/"', rf'"{tmp_path}/\1"', code), names)
+    assert names["result"].passed

@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from ordermill.metrics.layer import Filter
-from ordermill.models import marts
 from ordermill.models.catalog import RAW, Relations
 from ordermill.models.raw import orders_raw
 from ordermill.operators.joins import splittable_join
@@ -59,10 +58,25 @@ def test_a_hot_customer_is_reduced_before_the_shuffle(spark, datasets):
     assert "parse_json" not in plan
 
 
-def test_lines_of_unique_orders_are_never_shuffled(spark, datasets):
+def test_facts_of_unique_orders_are_never_shuffled(spark, datasets):
     extract = spark.read.parquet(f"{datasets['sf0.001']}/order_extract.parquet")
-    orders = Relations({RAW: orders_raw(extract)})["stg_orders"]
-    assert "Exchange" not in final_plan(marts.line_fact_of_unique_orders(orders))
+    models = Relations({RAW: orders_raw(extract)})
+    models.has_unique_order_ids = True
+    assert "Exchange" not in final_plan(models["fct_order_item"]) + final_plan(models["fct_order"])
+
+
+def test_a_bucketed_table_is_read_and_matched_without_shuffling_it(spark, warehouse):
+    warehouse.buckets = 4
+    table = warehouse.keyed("live", "numbers", ["id"])
+    table.upsert(spark.range(100), None)
+    table.upsert(spark.range(90, 110), 0)
+    matched = table.read_matching(spark.range(85, 120), ["id"])
+    with configured(spark, NOTHING_IS_SMALL):
+        assert "Exchange" not in final_plan(table.read())
+        above_the_table, the_rest = final_plan(matched).split("FileScan")
+        assert rows_of(matched) == [(number,) for number in range(85, 110)]
+    assert "Exchange" not in above_the_table
+    assert "Bucketed: true" in the_rest
 
 
 def test_metric_filters_reach_the_scan(shop):

@@ -4,6 +4,8 @@ The hosts, error pages and broken files are made up for the tests.
 """
 
 import os
+from contextlib import nullcontext
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -17,7 +19,7 @@ from ordermill.sources.csv_files import (
     stream_landing_folder,
     write_extract,
 )
-from ordermill.sources.urls import fetch_urls, read_extract_urls
+from ordermill.sources.urls import TIMEOUTS, fetch_urls, get_url, read_extract_urls
 from ordermill.streaming.landing import LandingStream
 from tests.support import csv_body, frame, night, order, restarted, rows_of
 
@@ -78,6 +80,29 @@ def test_an_unfit_file_fails_the_read_instead_of_shifting_values(spark, tmp_path
         read_extract(spark, str(tmp_path)).collect()
 
 
+def test_a_file_of_zero_bytes_is_not_passed_over(spark, tmp_path):
+    saved(tmp_path / "a.csv", csv_body(ORDERS))
+    saved(tmp_path / "b.csv", "")
+    with pytest.raises(UnfitExtractError, match="1 of"):
+        read_extract(spark, str(tmp_path))
+    with pytest.raises(UnfitExtractError, match="1 of"):
+        read_whole_files(spark, [str(tmp_path)], night(0))
+
+
+def test_http_requests_have_timeouts_and_leave_error_bodies_unread(monkeypatch):
+    responses = {
+        "https://shop.test/a.csv": SimpleNamespace(status_code=200, content=b"a,b"),
+        "https://shop.test/b.csv": SimpleNamespace(status_code=503),
+    }
+
+    def get(url, timeout, stream):
+        assert (timeout, stream) == ((10, 60), True)
+        return nullcontext(responses[url])
+
+    monkeypatch.setattr("ordermill.sources.urls.requests", SimpleNamespace(get=get))
+    assert [get_url(url, TIMEOUTS) for url in responses] == [(200, b"a,b"), (503, None)]
+
+
 def test_urls_may_differ_in_column_order_and_line_ends(spark, tmp_path):
     bodies = [csv_body(ORDERS[:2]), csv_body(ORDERS[2:], ORDER_COLUMNS[::-1], "\r\n")]
     urls = [saved(tmp_path / f"{n}.csv", body).as_uri() for n, body in enumerate(bodies)]

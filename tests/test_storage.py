@@ -58,8 +58,10 @@ def test_a_log_passes_over_replayed_batches(warehouse, pairs):
     assert rows_of(log.read()) == [("a", 1), ("b", 2)]
 
 
+@pytest.mark.parametrize("buckets", [None, 3])
 @pytest.mark.parametrize("compact_after", [2, 32])
-def test_an_upsert_replaces_all_rows_of_its_keys(warehouse, pairs, compact_after):
+def test_an_upsert_replaces_all_rows_of_its_keys(warehouse, pairs, compact_after, buckets):
+    warehouse.buckets = buckets
     table = warehouse.keyed("live", "lines", ["key"])
     table.compact_after = compact_after
     table.upsert(pairs(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)), None)
@@ -70,6 +72,8 @@ def test_an_upsert_replaces_all_rows_of_its_keys(warehouse, pairs, compact_after
     expected = [(None, 7), ("a", 6), ("c", 4), ("d", 9), ("d", 10)]
     assert rows_of(table.read()) == expected
 
+    # The layout that the table was made with holds, whatever a later job asks for.
+    warehouse.buckets = 5
     table = restarted(warehouse).keyed("live", "lines", ["key"])
     wanted = pairs((None, 1), ("b", 8), ("d", 6), ("d", 6))
     assert rows_of(table.read_matching(wanted, ["key"])) == [(None, 7), ("d", 9), ("d", 10)]

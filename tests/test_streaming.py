@@ -29,13 +29,14 @@ class Case(NamedTuple):
     job: type
     source: str
     result: str = "table"
+    buckets: int | None = None
 
 
 CASES = {
     "stream_weekly_product_sales": Case(WeeklySalesStream, "order_feed", "report"),
     "stream_daily_sales": Case(DailySalesStream, "landing_files", "sales"),
     "stream_order_versions": Case(OrderVersionStream, "order_feed"),
-    "stream_fct_order": Case(OrderFactStream, "order_feed"),
+    "stream_fct_order": Case(OrderFactStream, "order_feed", buckets=3),
     "stream_dim_customer": Case(CustomerStream, "order_feed"),
     "stream_quality_alerts": Case(AlertStream, "order_feed"),
     "ingest_new_files": Case(LandingStream, "landing_files", "orders"),
@@ -68,6 +69,7 @@ def finished(request, spark, datasets, tmp_path_factory):
 
     def run(name):
         case, warehouse, inbox = CASES[name], Warehouse.scratch(spark), inboxes[name]
+        warehouse.buckets = case.buckets
         source = spark.readStream.schema(DECLARED_SCHEMAS[case.source]).parquet(str(inbox))
         first, second, third = thirds(datasets["awkward"], case.source)
 
