@@ -131,8 +131,8 @@ def monitor(spark: SparkSession, options: Namespace) -> bool:
 def merge(spark: SparkSession, options: Namespace) -> bool:
     """Merge the feed's new load runs into the stored orders, their lines and the weekly report."""
     warehouse = _warehouse(spark, options)
-    lines = LineFact(warehouse, OrderMerge.LAYER)
-    job = OrderMerge(warehouse, [lines, WeeklyReport(warehouse, OrderMerge.LAYER, lines)])
+    followers = [LineFact(warehouse, OrderMerge.LAYER), WeeklyReport(warehouse, OrderMerge.LAYER)]
+    job = OrderMerge(warehouse, followers)
     if options.extract:
         job.start_from(require_columns(spark.read.parquet(options.extract)), datetime.now(UTC))
     job.apply(_feed(spark, options))

@@ -59,9 +59,8 @@ def refresh_order_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def weekly_sales_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The published weekly figures that the feed's late and corrected orders changed."""
     warehouse = Warehouse.scratch(spark)
-    lines = LineFact(warehouse, OrderMerge.LAYER)
-    report = WeeklyReport(warehouse, OrderMerge.LAYER, lines)
-    merge = OrderMerge(warehouse, [lines, report])
+    report = WeeklyReport(warehouse, OrderMerge.LAYER)
+    merge = OrderMerge(warehouse, [report])
     merge.start_from(read_order_extract(spark, sf_dir), EXTRACT_LOADED_AT)
     published = report.table.read()
     merge.apply(_feed(spark, sf_dir))

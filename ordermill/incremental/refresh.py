@@ -4,14 +4,22 @@ The changes are one typed row per new or changed order. Their column ``replaced`
 order, and otherwise a struct with the ``order_date`` of the version that is going away.
 """
 
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from ordermill.functions.dates import week_start
-from ordermill.functions.sql import one_of
-from ordermill.models.marts import WEEKLY_KEY, agg_weekly_product_sales, line_fact_of_unique_orders
+from ordermill.functions.sql import named, one_of
+from ordermill.models.marts import (
+    WEEKLY_KEY,
+    WEEKLY_TOTALS,
+    line_fact_of_unique_orders,
+    rank_weekly_totals,
+)
 from ordermill.operators.joins import side_by_side
+from ordermill.operators.lines import own_lines
+from ordermill.operators.orders import add_week_start
 from ordermill.session import local_frame
 from ordermill.storage.keyed import KeyedTable
 from ordermill.storage.warehouse import Warehouse
@@ -33,18 +41,24 @@ class LineFact:
         self.table = warehouse.keyed(layer, "fct_order_item", ["order_id"])
 
     def apply(self, changes: DataFrame, position: int | None) -> None:
-        """Derive the changed orders' lines. Sorting lets readers skip the pages of other weeks."""
-        lines = line_fact_of_unique_orders(changes).sortWithinPartitions("week_start")
-        replaced = changes.where("replaced IS NOT NULL") if self.table.exists() else None
-        self.table.upsert(lines, position, cleared=replaced)
+        """Derive the changed orders' lines."""
+        lines = line_fact_of_unique_orders(changes)
+        self.table.upsert(lines, position, cleared=_replaced_orders(changes, self.table))
 
 
 class WeeklyReport:
-    """The weekly report over a :class:`LineFact`, which must be listed before it."""
+    """The weekly report, and behind it each order's share in the figures of each product.
 
-    def __init__(self, warehouse: Warehouse, layer: str, lines: LineFact) -> None:
+    Shares simply add up, distinct orders included, so redoing a week shuffles only its totals.
+    """
+
+    _SUM_OF_SHARES = {name: f"sum({name})" for name in WEEKLY_TOTALS} | {
+        "product_name": WEEKLY_TOTALS["product_name"]
+    }
+
+    def __init__(self, warehouse: Warehouse, layer: str) -> None:
+        self.shares = warehouse.keyed(layer, "order_product_sales", ["order_id"])
         self.table = warehouse.keyed(layer, "agg_weekly_product_sales", ["week_start"])
-        self.lines = lines
 
     def apply(self, changes: DataFrame, position: int | None) -> None:
         """Recompute the weeks that orders entered or left.
@@ -52,17 +66,21 @@ class WeeklyReport:
         Whole weeks are redone because a greatest name or a rank cannot be withdrawn by subtraction.
         The list of weeks is bounded by the calendar, and is collected so that it reaches the scan.
         """
-        lines = self.lines.table.read()
-        if not self.table.exists():
-            self.table.upsert(agg_weekly_product_sales(lines), position)
-            return
-        weeks = touched_weeks(changes).collect()
-        dated = [week for (week,) in weeks if week is not None]
-        wanted = one_of("week_start", dated)
-        if len(dated) < len(weeks):
-            wanted += " OR week_start IS NULL"
-        cleared = local_frame(self.table.spark, weeks, "week_start date")
-        self.table.upsert(agg_weekly_product_sales(lines.where(wanted)), position, cleared)
+        self.shares.upsert(order_shares(changes), position, _replaced_orders(changes, self.table))
+        shares, cleared = self.shares.read(), None
+        if self.table.exists():
+            weeks = touched_weeks(changes).collect()
+            shares = shares.where(_is_among([week for (week,) in weeks]))
+            cleared = local_frame(self.table.spark, weeks, "week_start date")
+        totals = shares.groupBy(*WEEKLY_KEY).agg(*named(self._SUM_OF_SHARES))
+        self.table.upsert(rank_weekly_totals(totals), position, cleared)
+
+
+def order_shares(orders: DataFrame) -> DataFrame:
+    """The weekly totals of each order alone. Sorting lets readers skip the pages of other weeks."""
+    lines = own_lines(add_week_start(orders).select("order_id", "week_start", "order_items"))
+    totals = named(WEEKLY_TOTALS | {"order_count": "1L"})
+    return lines.groupBy(*WEEKLY_KEY, "order_id").agg(*totals).sortWithinPartitions("week_start")
 
 
 def touched_weeks(changes: DataFrame) -> DataFrame:
@@ -89,3 +107,12 @@ def restatement(old: DataFrame, new: DataFrame) -> DataFrame:
         .where("NOT old <=> new")
         .selectExpr(*WEEKLY_KEY, f"{change} AS change", *values)
     )
+
+
+def _replaced_orders(changes: DataFrame, table: KeyedTable) -> DataFrame | None:
+    return changes.where("replaced IS NOT NULL") if table.exists() else None
+
+
+def _is_among(weeks: list[date | None]) -> str:
+    dated = one_of("week_start", [week for week in weeks if week is not None])
+    return f"{dated} OR week_start IS NULL" if None in weeks else dated

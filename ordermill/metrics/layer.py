@@ -28,6 +28,7 @@ COMPARISONS = {
     ">": operator.gt,
     ">=": operator.ge,
     "in": lambda column, values: column.isin(values),
+    "known": lambda column, wanted: column.isNotNull() == wanted,
 }
 
 

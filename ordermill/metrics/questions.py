@@ -36,11 +36,13 @@ _RESTATEMENT = """
         concat('where has_valid_contact is ', get(reachable, 0)),
         concat('where product_id is ', nullif(array_join(products, ' or '), '')),
         coalesce(concat('from ', first_day, ' to ', date_sub(day_after, 1)), 'over all dates'))"""
+# "Which day was busiest" asks for a day, so a ranking leaves out the group that has none.
 _FILTERS = """
     to_json(filter(
         array(array('order_date', '>=', string(first_day)),
               array('order_date', '<', string(day_after)),
               array('has_valid_contact', '=', get(reachable, 0)),
+              array(dimension, 'known', if(top_n IS NULL, NULL, 'true')),
               concat(array('product_id', 'in'), products)),
         condition -> get(condition, 2) IS NOT NULL))"""
 

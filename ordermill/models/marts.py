@@ -90,12 +90,16 @@ def weekly_product_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*WEEKLY_KEY).agg(*named(totals))
 
 
-def agg_weekly_product_sales(lines: DataFrame) -> DataFrame:
-    """The weekly totals, ranked by revenue. All products tied for first place are top sellers."""
-    totals = weekly_product_totals(lines)
+def rank_weekly_totals(totals: DataFrame) -> DataFrame:
+    """Rank each week's products by revenue. All that tie for first place are top sellers."""
     return flag_top_sellers(rank_within(totals, ["week_start"], "total_revenue", "revenue_rank"))
 
 
+def agg_weekly_product_sales(lines: DataFrame) -> DataFrame:
+    """The weekly sales report: each product's totals in each week, and the week's top sellers."""
+    return rank_weekly_totals(weekly_product_totals(lines))
+
+
 def agg_weekly_product_sales_view(lines: str) -> str:
     """:func:`agg_weekly_product_sales` over the line fact named ``lines``."""
     return f"""

@@ -28,7 +28,11 @@ MAX_CONCURRENT_JOBS = 8
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session; without ``master``, whatever ``spark-submit`` was given applies."""
     builder = SparkSession.builder.appName("ordermill").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and not context.getConf().contains(partitions):
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

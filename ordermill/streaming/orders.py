@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from ordermill.functions.sql import named
 from ordermill.incremental.history import CONTENT_KEY
 from ordermill.incremental.merge import VERSION_ORDER
-from ordermill.incremental.refresh import Follower, LineFact, WeeklyReport
+from ordermill.incremental.refresh import Follower, WeeklyReport
 from ordermill.models.marts import order_fact_of_unique_orders
 from ordermill.operators.audit import add_row_hash, audit, parse_items
 from ordermill.operators.joins import splittable_join
@@ -46,12 +46,11 @@ class OrderFactStream(StreamJob):
 
 
 class WeeklySalesStream(OrderFactStream):
-    """Keeps the weekly report current, with an order fact and a line fact in a layer of its own."""
+    """Keeps the weekly report current, with the order fact behind it in a layer of its own."""
 
     def __init__(self, warehouse: Warehouse, layer: str = f"{LIVE}_sales") -> None:
-        lines = LineFact(warehouse, layer)
-        report = WeeklyReport(warehouse, layer, lines)
-        super().__init__(warehouse, layer, [lines, report])
+        report = WeeklyReport(warehouse, layer)
+        super().__init__(warehouse, layer, [report])
         self.report = report.table
 
 

@@ -29,7 +29,7 @@ class FullMerge(OrderMerge):
 
     def __init__(self, warehouse):
         lines = LineFact(warehouse, self.LAYER)
-        report = WeeklyReport(warehouse, self.LAYER, lines)
+        report = WeeklyReport(warehouse, self.LAYER)
         super().__init__(warehouse, [lines, report])
         self.lines, self.report = lines.table, report.table
 

@@ -4,11 +4,13 @@ from datetime import date
 
 import pytest
 
+from ordermill.metrics.layer import MetricLayer
 from ordermill.metrics.queries import answer_english_questions as answer_dataset_questions
 from ordermill.metrics.questions import answer_english_questions
 from ordermill.session import local_frame
-from tests.support import bag, rows_of, stated
+from tests.support import bag, models_of, order, rows_of, stated
 
+SCHEMA = "request_id bigint, question string"
 TODAY = date(2026, 6, 1)
 ANSWERS = {
     "Which product had the highest revenue?": {("total_revenue", "Kettle", 90)},
@@ -48,8 +50,7 @@ REFUSALS = {
 
 @pytest.fixture(scope="module")
 def answers(spark, shop):
-    schema = "request_id bigint, question string"
-    asked = local_frame(spark, enumerate([*ANSWERS, *REFUSALS]), schema)
+    asked = local_frame(spark, enumerate([*ANSWERS, *REFUSALS]), SCHEMA)
     return answer_english_questions(shop, asked, TODAY).collect()
 
 
@@ -74,6 +75,13 @@ def test_the_restatement_shows_how_a_question_was_taken(answers):
     assert row.understood_as == expected
 
 
+def test_the_busiest_day_is_a_day_even_if_most_orders_are_undated(spark):
+    orders = [order("S1"), order("S2", order_date="soon"), order("S3", order_date=None)]
+    asked = local_frame(spark, [(1, "On which day did we get the most orders?")], SCHEMA)
+    answer = answer_english_questions(MetricLayer(models_of(spark, orders)), asked, TODAY)
+    assert rows_of(answer, "dimension_value", "metric_value") == [("2025-03-05", 1)]
+
+
 def test_a_datasets_questions_agree_with_its_metrics(spark, datasets):
     folder = datasets["sf0.001"]
     unfiltered = "understood_as LIKE '%over all dates' AND understood_as NOT LIKE '%where%'"
