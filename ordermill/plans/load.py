@@ -115,6 +115,8 @@ def load_runs(
     """
     raw_rows, raw_loaded_at = _last_loaded(warehouse)
     pending = sorted(at for at in runs if raw_loaded_at is None or at > raw_loaded_at)
+    for run_at in sorted(runs.keys() - pending):
+        logger.warning("run %s is passed over: the load of %s is in place", run_at, raw_loaded_at)
 
     def stage(run_at: datetime) -> StagedRun:
         return stage_batch(warehouse, runs[run_at], run_at)

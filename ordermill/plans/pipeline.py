@@ -78,6 +78,7 @@ def build_trusted(
         require_rows(accepted)
     drafts = {RAW: raw.write(orders_raw(accepted, loaded_at))}
     relations = Relations({RAW: drafts[RAW].rows})
+    # Quarantine has taken every row with a null or repeated id.
     relations.has_unique_order_ids = True
 
     def write_draft(name: str) -> None:
