@@ -23,15 +23,15 @@ SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPytho
 def results(request, spark, datasets):
     def run(dataset, name):
         result = QUERIES[name](spark, datasets[dataset])
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), stated(datasets[dataset], name), plan
 
     yield from started_ahead(request, run)
 
 
 @pytest.mark.parametrize(("dataset", "name"), CASES)
-def test_query_matches_sql(results, datasets, dataset, name):
-    expected = stated(datasets[dataset], name)
-    actual, plan = results[dataset, name].result()
+def test_query_matches_sql(results, dataset, name):
+    actual, expected, plan = results[dataset, name].result()
     assert_same_rows(actual, expected)
     assert [operator for operator in SLOW_OPERATORS if operator in plan] == []
 
