@@ -45,7 +45,8 @@ def append_changed(
     """Append new content to the raw table ``order_history``. An order sent A, B, A has two rows."""
     history = warehouse.log("raw", "order_history")
     for batch, position in pending_batches(feed, history, runs_per_batch=runs_per_batch):
-        unseen = unseen_rows(audit(batch), history.read_if_exists())
+        audited = audit(batch)
+        unseen = unseen_rows(audited, history.read_matching(audited, CONTENT_KEY))
         history.append(parse_items(unseen).select(*RAW_COLUMNS), position)
     return history
 
@@ -62,20 +63,18 @@ def publish_latest_versions(warehouse: Warehouse, history: LogTable) -> DataFram
 
 
 def next_versions(arrivals: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The versions to write: new ones, and the stored ones that they close.
+    """All versions, stored and new, of each order that the arrivals change.
 
     ``arrivals`` has one typed row per order and run, all later than what is ``stored``.
     """
-    timeline = arrivals.withColumn("stored_number", F.lit(None).cast("bigint"))
+    timeline = arrivals.withColumn("is_new", F.lit(True))
     if stored is not None:
-        renames = {"valid_from": "_loaded_at", "version_number": "stored_number"}
-        current = stored.where("is_current").withColumnsRenamed(renames)
-        timeline = timeline.unionByName(current.select(*timeline.columns))
-    first_number = "first(stored_number) OVER (PARTITION BY order_id ORDER BY valid_from)"
+        past = stored.selectExpr("*", "valid_from AS _loaded_at", "false AS is_new")
+        timeline = timeline.unionByName(past.select(*timeline.columns))
     return (
         into_periods(timeline, ["order_id"], "_loaded_at", ["_source_row_hash"])
-        .withColumn("version_number", F.expr(f"version_number + coalesce({first_number} - 1, 0)"))
-        .where("stored_number IS NULL OR NOT is_current")
+        .withColumn("has_changed", F.expr("any(is_new) OVER (PARTITION BY order_id)"))
+        .where("has_changed")
         .select(*VERSION_COLUMNS)
     )
 
@@ -84,7 +83,7 @@ def extend_version_history(
     warehouse: Warehouse, feed: DataFrame, runs_per_batch: int = RUNS_PER_BATCH
 ) -> KeyedTable:
     """Add new runs to the mart ``order_version_history``. An order sent A, B, A has three rows."""
-    versions = warehouse.keyed("marts", "order_version_history", ["order_id", "version_number"])
+    versions = warehouse.keyed("marts", "order_version_history", ["order_id"])
     for batch, position in pending_batches(feed, versions, runs_per_batch=runs_per_batch):
         usable, _ = split_by_usable_id(type_orders(audit(batch)))
         arrivals = one_per_run(usable.select(*TYPED_HEADER, *AUDIT_COLUMNS))

@@ -122,7 +122,7 @@ class MetricModel:
 
     @classmethod
     def published_in(cls, warehouse: Warehouse) -> Self:
-        """The model that was last published in a warehouse."""
+        """The model that was last published in a warehouse, from its one row per term."""
         sections = dict.fromkeys(_SECTIONS, ())
         for row in sorted(warehouse.table("marts", "metric_model").read().collect()):
             fields = json.loads(row.definition)

@@ -167,6 +167,7 @@ def _build_step(
 def _check_step(
     relations: Relations, names: Sequence[str], suite: Suite, skipped: set[str]
 ) -> list[Row]:
+    """One small row per declared check, whatever the size of the relations."""
     runnable = {
         name: [_ROW_COUNT, *(c for c in suite.get(name, ()) if skipped.isdisjoint(c.also_reads))]
         for name in names

@@ -108,6 +108,15 @@ def test_jobs_on_the_feed(run, stored, tmp_path):
     assert rows_of(stored.read("live", "dim_customer"), "customer_id") == [("K2",)]
 
 
+def test_replaced_versions_are_listed_and_left_in_place(spark, stored, capsys):
+    table = stored.table("marts", "numbers")
+    table.replace(spark.range(1))
+    table.replace(spark.range(5))
+    assert main(["unused", "--root", stored.root.path], spark) == 0
+    (listed,) = capsys.readouterr().out.splitlines()
+    assert rows_of(spark.read.parquet(listed)) == [(0,)]
+
+
 def test_a_query_writes_its_whole_result_and_overwrites_nothing(spark, datasets, tmp_path):
     output = str(tmp_path / "out")
     arguments = ["query", "source_freshness", datasets["awkward"], "--output", output]

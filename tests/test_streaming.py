@@ -111,3 +111,25 @@ def test_a_stream_that_is_stopped_mid_batch_loses_and_repeats_nothing(finished,
     elif isinstance(job, OrderFactStream):
         ids = stated(datasets["awkward"], "feed_rows")["order_id"].to_pylist()
         assert job.rejected.read().count() == sum(not (text or "").strip(" ") for text in ids)
+
+
+def test_a_running_stream_keeps_its_report_right_across_compactions(
+    spark, warehouse, datasets, tmp_path
+):
+    warehouse.buckets = 2
+    job = WeeklySalesStream(warehouse)
+    for table in (job.table, job.report, job.followers[0].shares):
+        table.compact_after = 1
+    source = spark.readStream.schema(DECLARED_SCHEMAS["order_feed"]).parquet(str(tmp_path))
+    query = job.start(source, processingTime="100 milliseconds")
+    try:
+        for number, rows in enumerate(thirds(datasets["awkward"], "order_feed")):
+            # Spark passes over a name that starts with an underscore, so it sees whole files only.
+            pq.write_table(rows, tmp_path / "_arriving")
+            (tmp_path / "_arriving").rename(tmp_path / f"{number}.parquet")
+            while not job.table.has_reached(number):
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = stated(datasets["awkward"], "stream_weekly_product_sales")
+    assert_same_rows(spark.table(job.report.name).toArrow(), expected)
