@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# So many integer keys make a hash table of some tens of megabytes.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def splittable_join(
     left: DataFrame,
@@ -29,6 +32,17 @@ def splittable_join(
     return left.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*theirs)
 
 
+def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Keep (``left_semi``) or drop (``left_anti``) the rows named in a column of integer ids.
+
+    The ids are counted. Few enough are broadcast, which spares wide rows their shuffle.
+    """
+    (key,) = ids.columns
+    if ids.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(ids), key, how).to(rows.schema)
+    return splittable_join(rows, ids, [key], how)
+
+
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
     """Attach to each row the key's version with the latest ``valid_from`` on or before ``at``.
 

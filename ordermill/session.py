@@ -1,13 +1,16 @@
 """The Spark session of the command line, and helpers that work on any session."""
 
+import shutil
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 from operator import call
+from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +26,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
+_SHIPPING = Lock()
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -35,6 +39,16 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return spark
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this library where it is not installed. It is sent only once."""
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", package.name)
+    with _SHIPPING:
+        if not archive.with_suffix(".zip").exists():
+            zipped = shutil.make_archive(str(archive), "zip", package.parent, package.name)
+            spark.sparkContext.addPyFile(zipped)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few Python tuples into a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema)
