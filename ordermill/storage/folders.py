@@ -1,10 +1,13 @@
 """Folders on any file system that Spark can reach, and the cluster's shared scratch space."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 COMPRESSION = "snappy"
@@ -71,6 +74,13 @@ class NewFolder(Folder):
         file_system.deleteOnExit(path)
 
 
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """How a Python task reaches a path that is absolute, or has a scheme as Hadoop writes it."""
+    if path.startswith("/"):
+        return FileSystem.from_uri(path)
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The checkpoint folder, which ``spark.checkpoint.dir`` names and every executor can reach.
 
