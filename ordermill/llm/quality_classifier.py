@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +24,10 @@ from ordermill.storage.folders import checkpoint
 
 # The score of a document that lies exactly at the threshold.
 KEEP_SCORE = 0.3
-# Strengths are held within this bound and counted in so many steps per unit: 8,193 bins at most.
-MAX_STRENGTH = 64
-STEPS = 64
-RIDGE = 1e-3
+# Strengths are counted in so many bins per unit of their inverse hyperbolic sine. That takes under
+# 30,000 bins for strengths up to a million, however many documents there are.
+BINS_PER_UNIT = 1024
+RIDGE = 1e-5
 MAX_NEWTON_STEPS = 50
 
 
@@ -116,9 +115,7 @@ def fit_bradley_terry(differences: np.ndarray) -> list[float]:
 
 def _with_features(documents: DataFrame, text_col: str) -> DataFrame:
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
-        compressor = zstandard.ZstdCompressor(level=1)
-        rows = [measure(text, compressor) for text in utf8_values(texts)]
-        return {"features": pa.array(rows, pa.list_(pa.float32()))}
+        return {"features": pa.array(map(measure, utf8_values(texts)), pa.list_(pa.float32()))}
 
     return with_computed_fields(documents, text_col, compute, "features array<float>")
 
@@ -129,9 +126,7 @@ def _measured(documents: DataFrame) -> DataFrame:
 
 
 def _strength(weights: Sequence[float]) -> Column:
-    linear = sum(F.col("features")[place] * weight for place, weight in enumerate(weights))
-    bounded = F.greatest(F.least(linear, F.lit(MAX_STRENGTH)), F.lit(-MAX_STRENGTH))
-    return F.when(F.col("features").isNotNull(), bounded)
+    return sum(F.col("features")[place] * weight for place, weight in enumerate(weights))
 
 
 def _sample(rows: DataFrame, size: int) -> np.ndarray:
@@ -150,13 +145,13 @@ def _pair_up(good: np.ndarray, bad: np.ndarray, max_pairs: int) -> np.ndarray:
 
 def _with_threshold(weights: list[float], rows: DataFrame, quantile: float | None) -> QualityModel:
     """Put the threshold in a gap of the histogram of all strengths, so that ties stay together."""
-    bins = rows.groupBy(F.floor(_strength(weights) * STEPS).alias("step")).agg(
+    bins = rows.groupBy(F.floor(F.asinh(_strength(weights)) * BINS_PER_UNIT).alias("step")).agg(
         F.count("*"), F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
     )
     steps, total, good, bad = map(np.asarray, bins.toArrow().sort_by("step").columns)
     if not len(steps):
         return QualityModel(weights, quantile=0.0, threshold=-1.0)
-    centres = (steps + 0.5) / STEPS
+    centres = np.sinh((steps + 0.5) / BINS_PER_UNIT)
     edges = np.concatenate([centres[:1] - 2, centres, centres[-1:] + 2])
     shares_below = offsets_of(total) / total.sum()
     if quantile is None:

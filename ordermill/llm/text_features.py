@@ -1,11 +1,15 @@
-"""Surface measures of a text that tell prose from spam, menus and debris in any language."""
+"""Surface measures of a text that tell prose from spam, menus and debris in any language.
+
+Each is a share or a mean, and none drifts as a text grows. So a model that has seen only short
+documents judges a book as it would judge one of its pages.
+"""
 
 import math
 import operator
 import string
+from itertools import batched
 
 import numpy as np
-import zstandard
 
 # The kinds of ASCII characters whose share of a text is measured.
 CHARACTER_KINDS = {
@@ -18,6 +22,8 @@ CHARACTER_KINDS = {
 }
 SENTENCE_ENDS = (b".", b"?", b"!", b'"')
 SHORT_WORD_BYTES = 3
+# A word counts as reused if it occurred before in the same passage of so many words.
+PASSAGE_WORDS = 64
 SHARES = (
     *CHARACTER_KINDS,
     "short_words",
@@ -25,17 +31,17 @@ SHARES = (
     "stuttered_words",
     "repeated_lines",
     "unfinished_lines",
-    "compressible_bytes",
+    "one_word",
 )
 # A share also enters as its root, so that a linear score can tell a little from none.
-FEATURES = ("log_words", "log_word_length", *SHARES, *(f"root_of_{name}" for name in SHARES))
+FEATURES = ("log_word_length", *SHARES, *(f"root_of_{name}" for name in SHARES))
 
 _IS_OF_KIND = np.array(
     [[chr(byte) in kind for byte in range(256)] for kind in CHARACTER_KINDS.values()], int
 )
 
 
-def measure(text: bytes, compressor: zstandard.ZstdCompressor) -> list[float] | None:
+def measure(text: bytes) -> list[float] | None:
     """The ``FEATURES`` of a whole UTF-8 text, or ``None`` if it has no words."""
     words = text.split()
     if not words:
@@ -46,11 +52,10 @@ def measure(text: bytes, compressor: zstandard.ZstdCompressor) -> list[float] |
     shares = [
         *(kinds / len(text)).tolist(),
         np.count_nonzero(lengths <= SHORT_WORD_BYTES) / len(words),
-        1 - len(set(words)) / len(words),
+        1 - sum(len(set(passage)) for passage in batched(words, PASSAGE_WORDS)) / len(words),
         sum(map(operator.eq, words, words[1:])) / len(words),
         1 - len(set(lines)) / len(lines),
         sum(not line.endswith(SENTENCE_ENDS) for line in lines) / len(lines),
-        max(0, 1 - len(compressor.compress(text)) / len(text)),
+        1 / len(words),
     ]
-    sizes = math.log(len(words)), math.log(lengths.sum() / len(words))
-    return [*sizes, *shares, *map(math.sqrt, shares)]
+    return [math.log(lengths.sum() / len(words)), *shares, *map(math.sqrt, shares)]
