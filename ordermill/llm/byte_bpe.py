@@ -175,9 +175,11 @@ def _replace_column(
     pattern: str,
 ) -> DataFrame:
     ranks = rows.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
-    added, source = StructType.fromDDL(results), working_name()
-    given = rows.withColumn(source, F.col(column)).drop(column, *added.names)
-    schema = StructType([*given.drop(source).schema, *added])
+    added = StructType.fromDDL(results)
+    given = rows.withColumn(working_name(), F.col(column)).drop(column, *added.names)
+    schema = StructType([*given.schema[:-1], *added])
+    # ``mapInArrow`` would take a dot in an input column's name for a path.
+    given = given.toDF(*(working_name() for _ in given.columns))
 
     def task(chunks: Batches) -> Batches:
         codec = _codec(ranks.value, pattern)
@@ -185,7 +187,7 @@ def _replace_column(
             *others, values = chunk.columns
             yield pa.record_batch([*others, *convert(codec, values)], schema.names)
 
-    return map_chunks(given, task, schema.toDDL(), source)
+    return map_chunks(given, task, schema.toDDL(), given.columns[-1])
 
 
 @lru_cache(maxsize=1)

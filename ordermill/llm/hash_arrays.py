@@ -14,9 +14,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import LocalFileSystem
 
 from ordermill.llm.arrays import group_spans, hash_rows, list_array, offsets_of, order_by_shard
+from ordermill.storage.folders import arrow_location
 
 # Half of the memory maps that Linux allows a process by default.
 MAX_MAPPED_SHARDS = 32_768
@@ -38,8 +39,8 @@ class HashArrays:
     width: int
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
-        """The shard of each hash: what Spark's ``pmod`` gives for it as a signed number."""
-        return hashes.view(np.int64) % self.n_shards
+        """The shard of each hash."""
+        return hashes % self.n_shards
 
     def write_shard(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
         """Store a shard's ascending hashes with a matrix that has a column of counts for each.
@@ -56,7 +57,7 @@ class HashArrays:
             rows=counts[:, firsts].astype(np.int64).ravel(),
         )
         batch = pa.record_batch([list_array(a, [0, len(a)]) for a in arrays], list(_Shard._fields))
-        files, folder = FileSystem.from_uri(self.folder)
+        files, folder = arrow_location(self.folder)
         files.create_dir(folder)
         draft = f"{folder}/_{uuid.uuid4().hex}"
         with files.open_output_stream(draft) as file, pa.ipc.new_file(file, batch.schema) as writer:
@@ -105,7 +106,7 @@ def _search(shard: _Shard, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 @lru_cache(MAX_MAPPED_SHARDS)
 def _map_shard(uri: str) -> _Shard:
     """Map a shard where it lies if it is mounted, or else a copy that ends with this process."""
-    files, path = FileSystem.from_uri(uri)
+    files, path = arrow_location(uri)
     if isinstance(files, LocalFileSystem):
         return _map_file(path)
     with files.open_input_stream(path) as remote, tempfile.NamedTemporaryFile() as copy:

@@ -16,7 +16,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from ordermill.llm.blocks import BLOCK_SCHEMA, reduce_shards, scatter
 from ordermill.llm.frames import Batches, map_chunks
 from ordermill.llm.hash_arrays import HashArrays
 from ordermill.llm.words import hash_words
-from ordermill.storage.folders import Folder, checkpoint, scratch_folder
+from ordermill.storage.folders import Folder, arrow_location, checkpoint, scratch_folder
 
 # The ids of a word that training never saw, of the padding before a text, and of its end.
 UNKNOWN, START, END = range(3)
@@ -54,14 +53,14 @@ class KneserNeyModel:
     @classmethod
     def load(cls, folder: str) -> "KneserNeyModel":
         """Open the model that :func:`train_language_model` left at a URI or absolute path."""
-        files, path = FileSystem.from_uri(folder)
+        files, path = arrow_location(folder)
         with files.open_input_stream(f"{path}/model.json") as file:
             saved = json.loads(file.read())
         grams = [HashArrays(**table) for table in saved.pop("grams")]
         return cls(HashArrays(**saved.pop("vocabulary")), grams, **saved)
 
     def _save(self, folder: str) -> None:
-        files, path = FileSystem.from_uri(folder)
+        files, path = arrow_location(folder)
         with files.open_output_stream(f"{path}/model.json") as file:
             file.write(json.dumps(asdict(self)).encode())
 
@@ -100,7 +99,7 @@ def train_language_model(
     for n in range(order, 0, -1):
         store = partial(_store_and_shorten, grams[:n])
         blocks = reduce_shards(blocks, n_shards, n + grams[n - 1].width, store)
-    blocks.write.format("noop").mode("overwrite").save()
+    _run(blocks)
 
     spectrum = _counts_of_counts(spark, grams)
     total, once, twice, *more = spectrum[0]
@@ -152,21 +151,29 @@ def _store_vocabulary(
     total, distinct = words.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     vocabulary = HashArrays(folder, max(1, math.ceil(distinct / shard_size)), width=2)
 
-    def store(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        shard, hashes = key[0].as_py(), rows["word"].to_numpy().view(np.uint64)
-        order = np.argsort(hashes)
-        counts = rows["n"].to_numpy()[order]
+    def address(batches: Batches) -> Batches:
+        for batch in batches:
+            hashes, counts = (column.to_numpy().view(np.uint64) for column in batch.columns)
+            yield scatter(vocabulary.shard_of(hashes), [hashes, counts])
+
+    def store(shard: int, records: np.ndarray) -> list[pa.RecordBatch]:
+        hashes, counts = records.take(np.argsort(records[0]), axis=1)
         # Frequent words get small ids, which take the fewest bytes in the shuffles.
-        ranks = np.argsort(np.argsort(-counts, kind="stable"))
+        ranks = np.argsort(np.argsort(counts, kind="stable")[::-1])
         ids = FIRST_WORD_ID + ranks * vocabulary.n_shards + shard
-        vocabulary.write_shard(shard, hashes[order], np.array([counts, ids], np.uint64))
-        return rows.slice(0, 0)
+        vocabulary.write_shard(shard, hashes, np.array([counts, ids], np.uint64))
+        return []
 
-    by_shard = words.groupBy(F.pmod("word", F.lit(vocabulary.n_shards)))
-    by_shard.applyInArrow(store, words.schema).write.format("noop").mode("overwrite").save()
+    blocks = words.mapInArrow(address, BLOCK_SCHEMA)
+    _run(reduce_shards(blocks, vocabulary.n_shards, 2, store))
     return vocabulary, total, distinct
 
 
+def _run(tasks: DataFrame) -> None:
+    """Compute a plan for the shards that its tasks store."""
+    tasks.write.format("noop").mode("append").save()
+
+
 def _count_words(chunks: Batches) -> Batches:
     for chunk in chunks:
         words = hash_words(chunk["text"])
