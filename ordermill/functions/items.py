@@ -1,8 +1,13 @@
-"""Reading the JSON array of order lines, which is stored as a variant."""
+"""Reading the JSON array of order lines, which is stored as a variant.
+
+A variant sorts keys, drops trailing zeros, and holds exponents and long numerals as doubles. The
+rare order for which that could matter keeps its text beside the variant, and is read from that.
+"""
 
 from collections.abc import Sequence
 
 from ordermill.functions.casts import to_money, to_quantity
+from ordermill.functions.sql import literal, select_list
 
 # The keys of a line that the models read, and the column that each becomes.
 LINE_COLUMNS = {
@@ -13,6 +18,18 @@ LINE_COLUMNS = {
 }
 ITEM_KEYS = tuple(LINE_COLUMNS)
 NUMERIC_KEYS = ("quantity", "price")
+ITEMS_TEXT = "_items_text"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+_NUMERAL = "[-+.eE0-9]"
+# A nested value, a long or scientific number, or a fraction whose spelling may be a name.
+_DELICATE_VALUE = (
+    r":(?:\s*+(?:[\[{]|[-0-9.]{38}|[-0-9.]++[eE])"
+    r'|(?<!"price":|"quantity":)\s*+(?:-0|[-0-9]++\.))'
+)
+# A code point that Unicode reserves for a program's own use. It tags strings that were numbers.
+_TAG = "\ufdd0"
 
 
 def parse_json(text: str) -> str:
@@ -30,9 +47,22 @@ def parse_json(text: str) -> str:
     return f"try_parse_json(CASE WHEN {plain_array} OR ({stands_alone}) THEN {text} END)"
 
 
+def quote_long_numbers(text: str) -> str:
+    """The text with any number of nearly 1,000 digits, which Spark would refuse, as a string."""
+    before = rf'(?:{_STRING}|(?!{_NUMERAL}{{900}})[^"])*+'
+    pattern = literal(rf"\G({before})({_NUMBER})(?!{_NUMERAL}|\s*:)")
+    has_one = f"octet_length({text}) >= 900 AND {text} RLIKE '[0-9]{{250}}'"
+    return f"""if({has_one}, regexp_replace({text}, {pattern}, '$1"$2"'), {text})"""
+
+
+def text_if_needed(text: str) -> str:
+    """The text if its variant may lose something that a line reads; otherwise null."""
+    return f"CASE WHEN {text} RLIKE {literal(_DELICATE_VALUE)} THEN {text} END"
+
+
 def is_malformed(text: str) -> str:
     """Whether there is text that does not parse. Null and blank text is merely absent."""
-    return f"(coalesce(trim({text}), '') != '' AND {parse_json(text)} IS NULL)"
+    return f"(coalesce(trim({text}), '') != '' AND {parse_json(quote_long_numbers(text))} IS NULL)"
 
 
 def item_count(items: str = "order_items") -> str:
@@ -45,13 +75,16 @@ def item_values(items: str = "order_items") -> str:
     return f"try_cast({items} AS array<variant>)"
 
 
-def item_texts(items: str = "order_items", keys: Sequence[str] = ITEM_KEYS) -> str:
+def item_texts(
+    items: str = "order_items", keys: Sequence[str] = ITEM_KEYS, text: str = ITEMS_TEXT
+) -> str:
     """The elements of the array, as structs with the text of each of ``keys``.
 
     Column pruning does not reach into this cast, so ask only for the keys that are needed.
     """
     fields = ", ".join(f"{key}: string" for key in keys)
-    return f"try_cast({items} AS array<struct<{fields}>>)"
+    parsed = f"try_cast({items} AS array<struct<{fields}>>)"
+    return f"if({text} IS NULL, {parsed}, {_as_spelled(parsed, text, keys)})"
 
 
 def line_fields(item: str, keys: Sequence[str] = ITEM_KEYS) -> dict[str, str]:
@@ -76,3 +109,13 @@ def json_type(value: str) -> str:
             WHEN 'OBJECT' THEN 'object'
             ELSE 'number'
         END"""
+
+
+def _as_spelled(parsed: str, text: str, keys: Sequence[str]) -> str:
+    """Read the keys from the text. Numbers pass the parser as tagged strings, and so unchanged."""
+    numbers = literal(rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})')
+    tagged = f"""regexp_replace({text}, {numbers}, '$1"{_TAG}$2"')"""
+    tags = literal(f'"{_TAG}([^"]*)"|^{_TAG}')
+    read = {key: f"regexp_replace(get_json_object(json, '$.{key}'), {tags}, '$1')" for key in keys}
+    line = f"if(object IS NULL, NULL, struct({select_list(read)}))"
+    return f"zip_with({parsed}, from_json({tagged}, 'array<string>'), (object, json) -> {line})"

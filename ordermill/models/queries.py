@@ -6,9 +6,9 @@ from ordermill.models import raw
 from ordermill.models.catalog import MODELS, Relations
 from ordermill.operators.orders import count_items
 from ordermill.plans.build import materialize
-from ordermill.plans.dataset import extract_relations
-from ordermill.plans.load import attach_extract, load_extract
-from ordermill.sources.dataset import EXTRACT_LOADED_AT, read_order_extract, table_path
+from ordermill.plans.dataset import extract_relations, extract_warehouse
+from ordermill.plans.load import load_extract
+from ordermill.sources.dataset import EXTRACT_LOADED_AT, read_order_extract
 from ordermill.storage.warehouse import Warehouse
 
 
@@ -45,8 +45,7 @@ def fct_order_item(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fct_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order fact, with each header total set against its lines."""
-    table = Warehouse.scratch(spark).table("marts", "fct_order")
-    return table.replace(extract_relations(spark, sf_dir).order_fact())
+    return materialize(Warehouse.scratch(spark), extract_relations(spark, sf_dir), "fct_order")
 
 
 def agg_weekly_product_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,8 +56,7 @@ def agg_weekly_product_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _staging_view(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    attach_extract(warehouse, table_path(sf_dir, "order_extract"), EXTRACT_LOADED_AT)
+    warehouse = extract_warehouse(spark, sf_dir)
     for source in MODELS[name].inputs:
         if source in MODELS:
             materialize(warehouse, Relations(), source)

@@ -5,14 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import to_micros
-from ordermill.functions.items import parse_json
-from ordermill.functions.keys import row_hash
+from ordermill.functions.items import ITEMS_TEXT
 from ordermill.operators.audit import add_loaded_at, audit, parse_items, require_columns
 from ordermill.operators.orders import count_items
 from ordermill.schemas import AUDIT_COLUMNS, HEADER_COLUMNS, ORDER_COLUMNS
 
-RAW_COLUMNS = (*ORDER_COLUMNS, *AUDIT_COLUMNS, "order_items_raw")
+RAW_COLUMNS = (*ORDER_COLUMNS, *AUDIT_COLUMNS, "order_items_raw", ITEMS_TEXT)
 
 
 def orders_raw(extract: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -21,19 +19,6 @@ def orders_raw(extract: DataFrame, loaded_at: datetime | None = None) -> DataFra
     return parse_items(audited).select(*RAW_COLUMNS)
 
 
-def orders_raw_view(extract: str, loaded_at: datetime) -> str:
-    """:func:`orders_raw` over the relation named ``extract``."""
-    return f"""
-        SELECT * EXCEPT (text), CASE WHEN order_items IS NULL THEN text END AS order_items_raw
-        FROM (
-            SELECT {", ".join(HEADER_COLUMNS)},
-                {parse_json("order_items")} AS order_items,
-                {row_hash(ORDER_COLUMNS)} AS _source_row_hash,
-                timestamp_micros({to_micros(loaded_at)}) AS _loaded_at,
-                order_items AS text
-            FROM {extract})"""
-
-
 def describe_items(raw: DataFrame) -> DataFrame:
     """Show, in the place of the parsed items, what kind of value they were and how many."""
     kind = """

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ordermill.functions.contacts import CLEANED_CONTACTS, is_valid_email, is_valid_phone
-from ordermill.functions.items import ITEM_KEYS, LINE_COLUMNS, item_texts, line_fields
+from ordermill.functions.items import ITEM_KEYS, ITEMS_TEXT, LINE_COLUMNS, item_texts, line_fields
 from ordermill.functions.sql import select_list
 from ordermill.operators.contacts import RECENCY, clean_contacts, flag_valid_email, flag_valid_phone
 from ordermill.operators.lines import extract_item_fields, flatten_items
@@ -24,19 +24,20 @@ STG_CUSTOMERS_COLUMNS = (*CLEANED_CONTACTS, "is_valid_phone", "is_valid_email")
 
 def stg_orders(raw: DataFrame) -> DataFrame:
     """Typed order headers, one per raw row, with the parsed items passed through."""
-    return type_orders(raw).select(*STG_ORDERS_COLUMNS)
+    return type_orders(raw).select(*STG_ORDERS_COLUMNS, ITEMS_TEXT)
 
 
 def stg_orders_view(raw: str) -> str:
     """:func:`stg_orders` over the relation named ``raw``."""
-    return f"SELECT {select_list(TYPED_HEADER)}, order_items, {', '.join(AUDIT_COLUMNS)} FROM {raw}"
+    passed_through = ", ".join(["order_items", *AUDIT_COLUMNS, ITEMS_TEXT])
+    return f"SELECT {select_list(TYPED_HEADER)}, {passed_through} FROM {raw}"
 
 
 def stg_order_items(
     orders: DataFrame, strict: bool = False, keys: Sequence[str] = ITEM_KEYS
 ) -> DataFrame:
     """Typed order lines. With ``strict``, an unreadable quantity or price fails the job."""
-    lines = flatten_items(orders.select("order_id", "order_items"), keys)
+    lines = flatten_items(orders.select("order_id", "order_items", ITEMS_TEXT), keys)
     return extract_item_fields(lines, strict)
 
 

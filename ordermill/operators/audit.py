@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.errors import UnfitExtractError
-from ordermill.functions.items import is_malformed, parse_json
+from ordermill.functions.items import (
+    ITEMS_TEXT,
+    is_malformed,
+    parse_json,
+    quote_long_numbers,
+    text_if_needed,
+)
 from ordermill.functions.keys import row_hash
+from ordermill.functions.sql import as_columns
 from ordermill.schemas import ORDER_COLUMNS
 
 
@@ -53,15 +60,22 @@ def audit(rows: DataFrame) -> DataFrame:
 def parse_items(rows: DataFrame, strict: bool = False) -> DataFrame:
     """Parse ``order_items_raw`` into the variant ``order_items``.
 
-    The text is kept only where it gave no value, so nothing is lost and nothing is stored twice.
-    With ``strict``, malformed text fails the job instead.
+    The text stays where it gave no value, and moves to ``_items_text`` where the variant may not
+    be exact. So nothing is lost, and next to nothing stored twice. With ``strict``, malformed text
+    fails the job instead.
     """
-    items = parse_json("order_items_raw")
+    items = parse_json("order_items")
     if strict:
         failure = "raise_error(concat('malformed order_items in row ', _source_row_hash))"
         items = f"coalesce({items}, CASE WHEN trim(order_items_raw) != '' THEN {failure} END)"
-    return rows.withColumn("order_items", F.expr(items)).withColumn(
-        "order_items_raw", F.expr("CASE WHEN order_items IS NULL THEN order_items_raw END")
+    texts = {
+        "order_items_raw": "CASE WHEN order_items IS NULL THEN order_items_raw END",
+        ITEMS_TEXT: text_if_needed("order_items_raw"),
+    }
+    return (
+        rows.withColumn("order_items", F.expr(quote_long_numbers("order_items_raw")))
+        .withColumn("order_items", F.expr(items))
+        .withColumns(as_columns(texts))
     )
 
 

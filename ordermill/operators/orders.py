@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.casts import to_date, to_money
 from ordermill.functions.dates import week_start
-from ordermill.functions.items import item_count
+from ordermill.functions.items import ITEMS_TEXT, item_count
 from ordermill.functions.keys import is_usable_id
 from ordermill.functions.sql import as_columns
 from ordermill.operators.joins import splittable_join
@@ -36,7 +36,7 @@ def add_week_start(rows: DataFrame, column: str = "order_date") -> DataFrame:
 
 def count_items(rows: DataFrame) -> DataFrame:
     """Put ``item_count`` in the place of the parsed items, for readers without a variant type."""
-    counted = rows.withColumn("order_items", F.expr(item_count()))
+    counted = rows.withColumn("order_items", F.expr(item_count())).drop(ITEMS_TEXT)
     return counted.withColumnRenamed("order_items", "item_count")
 
 

@@ -1,17 +1,12 @@
 """Laying rows out over tasks: so that all cores have work, or so that readers can skip files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def partitions_wanted(scan: DataFrame) -> int | None:
     """The number of cores if reading ``scan`` would leave half of them idle, otherwise ``None``."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    busy = scan.rdd.getNumPartitions()
-    if cores // 2 < busy <= 2 * cores:
-        # Splits are cut by bytes, so those in which no row group starts get no rows.
-        busy = len(scan.select(F.spark_partition_id()).distinct().collect())
-    return None if busy > cores // 2 else cores
+    return None if scan.rdd.getNumPartitions() > cores // 2 else cores
 
 
 def spread(scan: DataFrame) -> DataFrame:

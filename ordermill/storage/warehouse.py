@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.functions.sql import literal
 from ordermill.storage.folders import Folder, scratch_folder
 from ordermill.storage.keyed import KeyedTable
-from ordermill.storage.tables import LogTable, SnapshotTable, Table, point_table_at
+from ordermill.storage.tables import LogTable, SnapshotTable, Table
 
 
 def target_name(text: str) -> str:
@@ -74,12 +74,6 @@ class Warehouse:
         """A table that is updated key by key."""
         return self._open(KeyedTable, layer, name, key, self.buckets)
 
-    def external_table(self, layer: str, name: str, path: str) -> str:
-        """Enter Parquet files that others maintain into the catalog, and return their name."""
-        qualified = self.name(layer, name)
-        point_table_at(qualified, Folder(self.spark, path), self.spark.read.parquet(path).schema)
-        return qualified
-
     def create_view(self, layer: str, name: str, select: str) -> DataFrame:
         """Create or replace a view and return its rows."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, name)} AS {select}")

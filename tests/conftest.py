@@ -38,6 +38,8 @@ def warehouse(spark):
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
     """Dataset folders by name: the given ones, a small one full of odd rows, and an empty one."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     given = Path(os.environ["TEST_DATA_DIR"])
     return {
         "sf0.001": str(given / "sf0.001"),

@@ -1,6 +1,7 @@
 """The models, on a few orders whose results were worked out by hand."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -70,8 +71,10 @@ def test_weekly_report_flags_every_tied_leader(models):
 
 def test_unique_orders_need_no_join_for_the_same_facts(models):
     orders = models["stg_orders"]
-    assert rows_of(marts.line_fact_of_unique_orders(orders)) == rows_of(models["fct_order_item"])
-    assert rows_of(marts.order_fact_of_unique_orders(orders)) == rows_of(models["fct_order"])
+    lines = marts.fct_order_item(models["stg_order_items"], orders)
+    assert rows_of(marts.line_fact_of_unique_orders(orders)) == rows_of(lines)
+    order_fact = marts.fct_order(orders, lines)
+    assert rows_of(marts.order_fact_of_unique_orders(orders)) == rows_of(order_fact)
 
 
 def test_headers_that_share_an_id_each_get_all_its_lines(spark):
@@ -97,6 +100,26 @@ def test_raw_layer_keeps_unknown_keys_and_unparsable_text(spark):
     assert [kind for _, kind in kinds] == ["array", "other", "absent", "malformed"]
 
 
+def test_item_values_are_read_as_they_were_spelled(spark):
+    texts = [
+        '[{"price": 1.00499999999999999999e0, "quantity": 9007199254740993e0, "product_id": null}]',
+        '[{"product_id": 7.0, "product_name": 1.10}, 5, "{\\"price\\": 1}", {"product_id": -0}]',
+        '[{"product_id": {"b": [1.50, "2 "], "a": null}, "product_name": "x\\": 1e5"}]',
+        f'[{{"note": {"9" * 1100}, "product_id": " A1", "price": 0.{"0" * 2}4{"9" * 1100}}}]',
+        f'[{{{"9" * 1100}: "a number is no key"}}]',
+    ]
+    models = models_of(spark, [order(str(n), order_items=text) for n, text in enumerate(texts)])
+    assert rows_of(models["stg_order_items"]) == [
+        ("0", 0, None, None, 9007199254740993, Decimal("1.00")),
+        ("1", 0, "7.0", "1.10", None, None),
+        ("1", 1, None, None, None, None),
+        ("1", 2, None, None, None, None),
+        ("1", 3, "-0", None, None, None),
+        ("2", 0, '{"b":[1.50,"2 "],"a":null}', 'x": 1e5', None, None),
+        ("3", 0, "A1", None, None, Decimal("0.00")),
+    ]
+
+
 @pytest.mark.parametrize("bad", [{"quantity": "few"}, {"price": 10**10}])
 def test_strict_lines_stop_at_an_unreadable_number(spark, bad):
     orders = models_of(spark, [order("S1", [line(**bad)])])["stg_orders"]
