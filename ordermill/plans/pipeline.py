@@ -21,7 +21,7 @@ from ordermill.quality.checks import Suite
 from ordermill.quality.defects import add_quarantine_reason
 from ordermill.quality.report import has_errors, quality_report
 from ordermill.quality.suites import ALL_CHECKS
-from ordermill.session import cached, map_concurrently
+from ordermill.session import map_concurrently
 from ordermill.storage.warehouse import Warehouse
 
 
@@ -51,14 +51,15 @@ def run_pipeline(
 
 
 def quarantine_orders(warehouse: Warehouse, extract: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store each extract row, as sent, in ``accepted_orders`` or in ``quarantined_orders``."""
-    with cached(add_quarantine_reason(require_columns(extract))) as judged:
-        hashed = add_row_hash(judged)
-        sound, defective = hashed.where("reason IS NULL"), hashed.where("reason IS NOT NULL")
-        return (
-            warehouse.table("raw", "accepted_orders").replace(sound.drop("reason")),
-            warehouse.table("raw", "quarantined_orders").replace(defective),
-        )
+    """Store each row as sent, and show it in ``accepted_orders`` or in ``quarantined_orders``."""
+    judged = warehouse.table("raw", "judged_orders")
+    judged.replace(add_row_hash(add_quarantine_reason(require_columns(extract))))
+    sound = f"SELECT * EXCEPT (reason) FROM {judged.name} WHERE reason IS NULL"
+    defective = f"SELECT * FROM {judged.name} WHERE reason IS NOT NULL"
+    return (
+        warehouse.create_view("raw", "accepted_orders", sound),
+        warehouse.create_view("raw", "quarantined_orders", defective),
+    )
 
 
 def build_trusted(
