@@ -8,6 +8,11 @@ def amount(value: str) -> str:
     return f"cast({value} AS {AMOUNT})"
 
 
+def units(quantity: str) -> str:
+    """A quantity in a type wide enough for any sum of quantities."""
+    return f"cast({quantity} AS decimal(38,0))"
+
+
 def line_value(quantity: str, unit_price: str) -> str:
     """What a line is worth. Discounts or tax would be added here, and only here."""
     return amount(f"{quantity} * {unit_price}")

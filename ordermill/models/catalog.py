@@ -1,12 +1,14 @@
 """Which models there are, what each reads, and how each is stored."""
 
 from collections.abc import Callable
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from ordermill.models import marts, staging
-from ordermill.operators.lines import condensed_lines
+from ordermill.operators.lines import multiplied_lines, summable_lines
+from ordermill.operators.repeats import RepeatedIds
 
 RAW = "orders_raw"
 
@@ -43,43 +45,62 @@ MODELS = {
 }
 LAYERS = {RAW: "raw"} | {name: model.layer for name, model in MODELS.items()}
 MART_TABLES = tuple(name for name, model in MODELS.items() if model.view is None)
-_FROM_UNIQUE_ORDERS = {
-    "fct_order_item": marts.line_fact_of_unique_orders,
-    "fct_order": marts.order_fact_of_unique_orders,
-}
 
 
 class Relations(dict[str, DataFrame]):
-    """The relations by name. One that has not been given is derived, lazily, from its inputs.
+    """The relations by name. One that has not been given is derived, on demand, from its inputs.
 
-    Set ``has_unique_order_ids`` once it is proven that no trimmed order id is null or repeated.
-    Both facts are then derived row by row, without a shuffle.
+    Both facts are derived row by row, except for the few orders that share an id. Set
+    ``has_unique_order_ids`` once it is proven that there are none, and they are not looked for.
+    With ``strict`` set, an unreadable quantity or price fails the line fact.
     """
 
     has_unique_order_ids = False
+    strict = False
 
     def __missing__(self, name: str) -> DataFrame:
         self[name] = self.derive(name)
         return self[name]
 
+    @cached_property
+    def repeats(self) -> RepeatedIds:
+        """The ids that several staged orders share."""
+        return RepeatedIds.among(self["stg_orders"])
+
     def derive(self, name: str) -> DataFrame:
-        """A model computed afresh from its inputs, whatever is held under its own name."""
-        if self.has_unique_order_ids and name in _FROM_UNIQUE_ORDERS:
-            return _FROM_UNIQUE_ORDERS[name](self["stg_orders"])
+        """A model computed afresh, whatever is held under its own name."""
+        if name == "fct_order_item":
+            return self.line_fact()
+        if name == "fct_order":
+            return self.order_fact()
         model = MODELS[name]
         return model.derive(*(self[source] for source in model.inputs))
 
+    def line_fact(self) -> DataFrame:
+        """The line fact, in which only the orders that share an id go through the join."""
+        if self.has_unique_order_ids:
+            return marts.line_fact_of_unique_orders(self["stg_orders"], self.strict)
+        single, shared = self.repeats.split(self["stg_orders"])
+        lines = staging.stg_order_items(shared, self.strict)
+        joined = marts.fct_order_item(lines, shared, self.repeats)
+        return marts.line_fact_of_unique_orders(single, self.strict).union(joined)
+
+    def order_fact(self) -> DataFrame:
+        """The order fact, without forming the line fact."""
+        if self.has_unique_order_ids:
+            return marts.order_fact_of_unique_orders(self["stg_orders"])
+        single, shared = self.repeats.split(self["stg_orders"])
+        joined = marts.fct_order(shared, multiplied_lines(shared))
+        return marts.order_fact_of_unique_orders(single).union(joined)
+
     def ordered_products(self) -> DataFrame:
         """The staged lines with their product id alone, which spares reading the other keys."""
         return staging.stg_order_items(self["stg_orders"], keys=["product_id"])
 
     def lines(self, *columns: str) -> DataFrame:
         """A stand-in for the line fact, for reports that only sum it by ``columns``."""
-        return condensed_lines(self["stg_orders"], *columns)
-
-    def order_fact(self) -> DataFrame:
-        """The order fact, without forming the line fact."""
-        return marts.fct_order(self["stg_orders"], self.lines())
+        single, shared = self.repeats.split(self["stg_orders"].where("order_id IS NOT NULL"))
+        return summable_lines(single, *columns).union(multiplied_lines(shared, *columns))
 
     def weekly_report(self) -> DataFrame:
         """The weekly sales report, without forming the line fact."""

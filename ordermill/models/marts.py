@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ordermill.functions.sql import named, select_list
+from ordermill.functions.sql import as_columns, named
 from ordermill.models.staging import STG_CUSTOMERS_COLUMNS
 from ordermill.operators.contacts import flag_reachable
 from ordermill.operators.lines import (
@@ -16,6 +16,7 @@ from ordermill.operators.lines import (
 )
 from ordermill.operators.orders import add_week_start, flag_total_mismatch, join_orders_to_totals
 from ordermill.operators.ranking import flag_top_sellers, rank_within
+from ordermill.operators.repeats import RepeatedIds
 from ordermill.schemas import AUDIT_COLUMNS
 
 DIM_CUSTOMER_COLUMNS = (*STG_CUSTOMERS_COLUMNS, "has_valid_contact")
@@ -32,14 +33,14 @@ FCT_ORDER_ITEM_COLUMNS = (
     "unit_price",
     "line_total",
 )
+# Null in an order without lines.
+LINE_TOTALS = ("computed_total", "line_item_count", "total_quantity")
 FCT_ORDER_COLUMNS = (
     "order_id",
     "customer_id",
     "order_date",
     "order_total",
-    "computed_total",
-    "line_item_count",
-    "total_quantity",
+    *LINE_TOTALS,
     "has_total_mismatch",
     *AUDIT_COLUMNS,
 )
@@ -48,7 +49,7 @@ WEEKLY_KEY = ("week_start", "product_id")
 WEEKLY_TOTALS = {
     "product_name": "max(product_name)",
     "total_revenue": "sum(line_total)",
-    "total_quantity": "sum(quantity)",
+    "total_quantity": "bigint(sum(quantity))",
     "line_item_count": "count(*)",
     "order_count": "count(DISTINCT order_id)",
 }
@@ -60,14 +61,16 @@ def dim_customer(customers: DataFrame) -> DataFrame:
     return flag_reachable(customers).select(*DIM_CUSTOMER_COLUMNS)
 
 
-def fct_order_item(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def fct_order_item(
+    lines: DataFrame, orders: DataFrame, repeats: RepeatedIds | None = None
+) -> DataFrame:
     """Every staged line, once per header with its order id, with week, value and a stable key."""
-    return _as_line_fact(add_line_total(join_lines_to_orders(lines, orders)))
+    return _as_line_fact(add_line_total(join_lines_to_orders(lines, orders, repeats)))
 
 
-def line_fact_of_unique_orders(orders: DataFrame) -> DataFrame:
-    """:func:`fct_order_item` for typed orders whose ids are unique and not null: needs no join."""
-    return _as_line_fact(own_lines(orders))
+def line_fact_of_unique_orders(orders: DataFrame, strict: bool = False) -> DataFrame:
+    """:func:`fct_order_item` for typed orders of which no two share an id: needs no join."""
+    return _as_line_fact(own_lines(orders.where("order_id IS NOT NULL"), strict=strict))
 
 
 def fct_order(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -80,8 +83,10 @@ def fct_order(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def order_fact_of_unique_orders(orders: DataFrame) -> DataFrame:
-    """:func:`fct_order` for typed orders whose ids are unique and not null: needs no shuffle."""
-    return flag_total_mismatch(add_own_totals(orders)).select(*FCT_ORDER_COLUMNS)
+    """:func:`fct_order` for typed orders of which no two share an id: needs no shuffle."""
+    unless_nameless = {name: f"if(order_id IS NULL, NULL, {name})" for name in LINE_TOTALS}
+    totals = add_own_totals(orders).withColumns(as_columns(unless_nameless))
+    return flag_total_mismatch(totals).select(*FCT_ORDER_COLUMNS)
 
 
 def weekly_product_totals(lines: DataFrame) -> DataFrame:
@@ -101,11 +106,23 @@ def agg_weekly_product_sales(lines: DataFrame) -> DataFrame:
 
 
 def agg_weekly_product_sales_view(lines: str) -> str:
-    """:func:`agg_weekly_product_sales` over the line fact named ``lines``."""
+    """:func:`agg_weekly_product_sales` over the line fact named ``lines``.
+
+    The greatest of a text takes a sort, so it is found last, among the sums of each name.
+    """
     return f"""
-        WITH totals AS (
-            SELECT week_start, product_id, {select_list(WEEKLY_TOTALS)}
+        WITH parts AS (
+            SELECT week_start, product_id, product_name, sum(line_total) AS revenue,
+                sum(quantity) AS units, count(*) AS n_lines, 0L AS n_orders
+            FROM {lines} GROUP BY week_start, product_id, product_name
+            UNION ALL
+            SELECT week_start, product_id, NULL, NULL, NULL, 0L, count(DISTINCT order_id)
             FROM {lines} GROUP BY week_start, product_id
+        ), totals AS (
+            SELECT week_start, product_id, max(product_name) AS product_name,
+                sum(revenue) AS total_revenue, sum(units) AS total_quantity,
+                sum(n_lines) AS line_item_count, sum(n_orders) AS order_count
+            FROM parts GROUP BY week_start, product_id
         ), ranked AS (
             SELECT *, cast(rank() OVER by_revenue AS bigint) AS revenue_rank FROM totals
             WINDOW by_revenue AS (PARTITION BY week_start ORDER BY total_revenue DESC NULLS LAST)

@@ -5,15 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.items import ITEM_KEYS, LINE_COLUMNS, NUMERIC_KEYS, item_texts, line_fields
+from ordermill.functions.items import (
+    ITEM_KEYS,
+    ITEMS_TEXT,
+    LINE_COLUMNS,
+    NUMERIC_KEYS,
+    item_texts,
+    line_fields,
+)
 from ordermill.functions.keys import surrogate_key
-from ordermill.functions.money import amount, line_value
+from ordermill.functions.money import amount, line_value, units
 from ordermill.functions.sql import as_columns, named, select_list
 from ordermill.operators.joins import splittable_join
 from ordermill.operators.orders import add_week_start
+from ordermill.operators.repeats import RepeatedIds
 
 # The columns that a line inherits from its order.
 INHERITED = ("customer_id", "order_date", "week_start")
+_SUMMABLE = {"fact_rows": "1L", "quantity": units("quantity"), "line_total": "line_total"}
 
 
 def flatten_items(
@@ -21,7 +30,7 @@ def flatten_items(
 ) -> DataFrame:
     """One row per array element: its ``keys`` in ``item``, and a zero-based ``line_number``."""
     exploded = f"posexplode({item_texts(column, keys)}) AS (line_number, item)"
-    lines = orders.selectExpr("*", exploded).drop(column)
+    lines = orders.selectExpr("*", exploded).drop(column, ITEMS_TEXT)
     return lines.withColumn("line_number", F.col("line_number").cast("bigint"))
 
 
@@ -50,9 +59,11 @@ def add_surrogate_key(rows: DataFrame, columns: Sequence[str], name: str) -> Dat
     return rows.withColumn(name, F.expr(surrogate_key(columns)))
 
 
-def own_lines(orders: DataFrame, keys: Sequence[str] = ITEM_KEYS) -> DataFrame:
+def own_lines(
+    orders: DataFrame, keys: Sequence[str] = ITEM_KEYS, strict: bool = False
+) -> DataFrame:
     """Each row's own typed and valued lines beside its other columns, without a shuffle."""
-    return flatten_items(orders, keys).transform(extract_item_fields).transform(add_line_total)
+    return add_line_total(extract_item_fields(flatten_items(orders, keys), strict))
 
 
 def add_typed_lines(orders: DataFrame, keys: Sequence[str] = ITEM_KEYS) -> DataFrame:
@@ -77,36 +88,42 @@ def add_own_totals(orders: DataFrame, keys: Sequence[str] = NUMERIC_KEYS) -> Dat
     return add_typed_lines(orders, keys).withColumns(as_columns(totals))
 
 
-def join_lines_to_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def join_lines_to_orders(
+    lines: DataFrame, orders: DataFrame, repeats: RepeatedIds | None = None
+) -> DataFrame:
     """Carry customer and date down to the lines. Headers with one id each get all its lines."""
     headers = orders.select("order_id", "customer_id", "order_date")
-    return splittable_join(lines, headers, ["order_id"])
+    return (repeats or RepeatedIds.among(orders)).join(lines, headers)
+
+
+def summable_lines(orders: DataFrame, *columns: str) -> DataFrame:
+    """Each typed order's own lines, cut to ``columns`` and to what reports add up.
+
+    ``fact_rows`` is the number of rows of the line fact that a row stands for. Reports accept this
+    in the place of the stored fact; see :func:`count_lines`.
+    """
+    keys = [key for key in ITEM_KEYS if key in NUMERIC_KEYS or LINE_COLUMNS[key] in columns]
+    return own_lines(add_week_start(orders), keys).select("order_id", *columns, *named(_SUMMABLE))
 
 
-def condensed_lines(orders: DataFrame, *columns: str) -> DataFrame:
-    """The line fact of typed ``orders``, summed up per order id and ``columns``.
+def multiplied_lines(orders: DataFrame, *columns: str) -> DataFrame:
+    """:func:`summable_lines` for orders that share ids, and so repeat each other's lines.
 
-    In the fact, n headers with one id repeat each other's lines, so a much-used id makes it
-    quadratic. Here headers and lines are aggregated apart and the sums are multiplied instead.
-    ``quantity`` and ``line_total`` are sums, and ``fact_rows`` is the number of fact rows that a
-    row stands for. Reports accept this in place of the stored fact; see :func:`count_lines`.
+    That makes the line fact quadratic. Here headers and lines are aggregated apart, and the sums
+    are multiplied instead.
     """
     of_header = [name for name in columns if name in INHERITED]
     of_line = [name for name in columns if name not in INHERITED]
-    headers = add_week_start(orders).groupBy("order_id", *of_header).agg(F.expr("count(*) AS n"))
-    sums = {"fact_rows": "count(*)", "quantity": "sum(quantity)", "line_total": "sum(line_total)"}
-    keys = [key for key in ITEM_KEYS if key in NUMERIC_KEYS or LINE_COLUMNS[key] in of_line]
-    lines = own_lines(orders.select("order_id", "order_items"), keys)
-    line_sums = lines.groupBy("order_id", *of_line).agg(*named(sums))
-    # Without further columns both sides have one row per id, and are partitioned alike already.
-    join = splittable_join if columns else DataFrame.join
-    return join(line_sums, headers, ["order_id"]).selectExpr(
-        "order_id", *columns, *(f"{name} * n AS {name}" for name in sums)
+    headers = add_week_start(orders).groupBy("order_id", *of_header).agg(F.count("*").alias("n"))
+    sums = named({name: f"sum({name})" for name in _SUMMABLE})
+    line_sums = summable_lines(orders, *of_line).groupBy("order_id", *of_line).agg(*sums)
+    return splittable_join(line_sums, headers, ["order_id"]).selectExpr(
+        "order_id", *columns, *(f"{name} * n AS {name}" for name in _SUMMABLE)
     )
 
 
 def count_lines(lines: DataFrame) -> str:
-    """The aggregate that counts fact rows, in the line fact or in :func:`condensed_lines`."""
+    """The aggregate that counts fact rows, in the line fact or in :func:`summable_lines`."""
     return "coalesce(sum(fact_rows), 0)" if "fact_rows" in lines.columns else "count(*)"
 
 
@@ -115,6 +132,6 @@ def order_line_totals(lines: DataFrame) -> DataFrame:
     totals = {
         "computed_total": "sum(line_total)",
         "line_item_count": count_lines(lines),
-        "total_quantity": "sum(quantity)",
+        "total_quantity": "bigint(sum(quantity))",
     }
     return lines.groupBy("order_id").agg(*named(totals))

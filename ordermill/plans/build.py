@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 
 from ordermill.models.catalog import LAYERS, MART_TABLES, MODELS, RAW, Relations
-from ordermill.models.staging import stg_order_items
 from ordermill.operators.partitions import cluster_by
 from ordermill.quality.checks import RowCheck, Suite
 from ordermill.quality.report import REPORT_SCHEMA, quality_report
@@ -135,8 +134,7 @@ def checked_build(
         if ready := [name for name in step if name not in skipped]:
             _build_step(warehouse, relations, ready, options)
             results += _check_step(relations, ready, suite, skipped)
-        # A strict build has to go through the staged lines, which is where it stops.
-        relations.has_unique_order_ids = _prove_unique_order_ids(results) and not options.strict
+        relations.has_unique_order_ids = _prove_unique_order_ids(results)
 
     # A check may look ahead to a model that was then held back; its result does not count.
     void = {
@@ -158,8 +156,7 @@ def checked_build(
 def _build_step(
     warehouse: Warehouse, relations: Relations, names: Sequence[str], options: BuildOptions
 ) -> None:
-    if options.strict and "fct_order_item" in names:
-        relations["stg_order_items"] = stg_order_items(relations["stg_orders"], strict=True)
+    relations.strict = options.strict
     build = partial(materialize, warehouse, relations, cluster_by_date=options.cluster_by_date)
     map_concurrently(warehouse.spark, build, names)
 

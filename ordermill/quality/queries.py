@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import amount
-from ordermill.models import marts
 from ordermill.models.catalog import RAW
 from ordermill.operators import audit
 from ordermill.operators.orders import TYPED_HEADER, type_orders
 from ordermill.operators.partitions import spread
-from ordermill.plans.build import build_mart_tables, build_models, store_report
+from ordermill.plans.build import build_mart_tables, build_models, materialize, store_report
 from ordermill.plans.dataset import extract_relations, extract_warehouse
 from ordermill.quality import monitoring, profiles, reconcile, report, suites, violations
 from ordermill.sources.dataset import read_order_extract, read_table
@@ -59,17 +58,14 @@ def check_order_has_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def check_totals_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The totals of the order fact and of the line fact, if they disagree."""
-    relations = extract_relations(spark, sf_dir)
-    return violations.check_totals_reconcile(relations.order_fact(), relations.lines())
+    """The totals of the stored order fact and line fact, if they disagree."""
+    return violations.check_totals_reconcile(*_stored(spark, sf_dir, "fct_order", "fct_order_item"))
 
 
 def reconcile_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Revenue at header, line and weekly grain, side by side."""
-    relations = extract_relations(spark, sf_dir)
-    lines = relations.lines(*marts.WEEKLY_KEY, "product_name")
-    weekly = marts.agg_weekly_product_sales(lines)
-    return reconcile.reconcile_layers(relations.order_fact(), lines, weekly)
+    """Revenue at header, line and weekly grain, each read from its stored mart."""
+    marts = _stored(spark, sf_dir, "fct_order", "fct_order_item", "agg_weekly_product_sales")
+    return reconcile.reconcile_layers(*marts)
 
 
 def total_mismatch_by_week(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -179,3 +175,8 @@ def source_freshness(
         name: (read_table(spark, sf_dir, name), column) for name, column in DELIVERY_COLUMNS.items()
     }
     return monitoring.source_freshness(sources, as_of)
+
+
+def _stored(spark: SparkSession, sf_dir: str, *marts: str) -> list[DataFrame]:
+    warehouse, relations = Warehouse.scratch(spark), extract_relations(spark, sf_dir)
+    return [materialize(warehouse, relations, name) for name in marts]

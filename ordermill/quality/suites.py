@@ -62,9 +62,6 @@ STAGING_CHECKS: Suite = {
     ],
 }
 
-# Null in an order without lines, which has a check of its own.
-_LINE_TOTALS = ("computed_total", "line_item_count", "total_quantity")
-
 MART_CHECKS: Suite = {
     "dim_customer": [
         *not_null(*marts.DIM_CUSTOMER_COLUMNS),
@@ -74,11 +71,11 @@ MART_CHECKS: Suite = {
         accepted_values("has_valid_contact", FLAG_VALUES),
     ],
     "fct_order": [
-        *not_null(*(name for name in marts.FCT_ORDER_COLUMNS if name not in _LINE_TOTALS)),
+        *not_null(*(name for name in marts.FCT_ORDER_COLUMNS if name not in marts.LINE_TOTALS)),
         unique("order_id"),
         # A header may rightly include discounts, tax or shipping.
         accepted_values("has_total_mismatch", [False], severity="warn"),
-        *(accepted_range(name, 0) for name in ("order_total", *_LINE_TOTALS)),
+        *(accepted_range(name, 0) for name in ("order_total", *marts.LINE_TOTALS)),
         relationship("customer_id", "dim_customer"),
     ],
     "fct_order_item": [

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.money import units
 from ordermill.functions.sql import Constant, literal, named, one_of
 from ordermill.operators.joins import side_by_side, splittable_join
 from ordermill.operators.lines import count_lines
@@ -97,22 +98,26 @@ def control_totals(rows: DataFrame, **measures: str) -> DataFrame:
 
 
 def check_totals_reconcile(order_fact: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row of claimed and actual totals if the two facts disagree on lines, units or revenue."""
+    """One row of claimed and actual totals if the two facts disagree on lines, units or revenue.
+
+    Units are compared exactly, and shown as null if they are too many for a 64-bit integer.
+    """
     claimed = control_totals(
         order_fact,
         lines_claimed="coalesce(sum(line_item_count), 0)",
-        quantity_claimed="coalesce(sum(total_quantity), 0)",
+        quantity_claimed=f"coalesce(sum({units('total_quantity')}), 0)",
         revenue_claimed="coalesce(sum(computed_total), 0)",
     )
     actual = control_totals(
         lines,
         lines_actual=count_lines(lines),
-        quantity_actual="sum(quantity)",
+        quantity_actual=f"sum({units('quantity')})",
         revenue_actual="sum(line_total)",
     )
     pairs = list(zip(claimed.columns, actual.columns))
     return (
         side_by_side([claimed, actual])
         .where(" OR ".join(f"{ours} != {theirs}" for ours, theirs in pairs))
+        .withColumns({name: F.col(name).try_cast("bigint") for name in pairs[1]})
         .select(*(name for pair in pairs for name in pair))
     )

@@ -1,4 +1,4 @@
 """Analyses of weeks, products and customers, built on the models.
 
-An argument called ``lines`` is the stored line fact, or its stand-in from ``condensed_lines``.
+An argument called ``lines`` is the stored line fact, or its stand-in from ``Relations.lines``.
 """

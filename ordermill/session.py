@@ -39,6 +39,12 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session is set to shuffle its largest tables."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let Python workers import this library where it is not installed. It is sent only once."""
     package = Path(__file__).parent

@@ -1,7 +1,9 @@
 """What keeps the jobs working at scale, as far as plans and task sizes show it on small data."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from ordermill.functions.sql import as_columns
 from ordermill.metrics.layer import Filter
 from ordermill.models.catalog import RAW, Relations
 from ordermill.models.raw import orders_raw
@@ -44,9 +46,22 @@ def test_reports_stay_linear_when_one_order_is_sent_100_000_times(spark):
     assert rows_of(models.order_fact().groupBy("line_item_count").count()) == [(copies**2, copies)]
 
 
+@pytest.mark.parametrize("header", [{}, {"customer_id": "'K1'", "order_date": "'2025-03-05'"}])
+def test_no_task_makes_most_lines_of_a_much_used_order_id(spark, datasets, header):
+    extract = spread(spark.read.parquet(f"{datasets['sf0.01']}/order_extract.parquet"))
+    blanked = {"order_id": "if(pmod(hash(order_id), 5) = 0, '', order_id)"}
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        models = Relations({RAW: orders_raw(extract.withColumns(as_columns(blanked | header)))})
+        tasks = models["fct_order_item"].groupBy(F.spark_partition_id()).count()
+        sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) > 5_000_000
+    assert max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
 def test_items_are_parsed_once_and_unused_columns_are_never_read(spark, datasets):
     plan = final_plan(extract_relations(spark, datasets["sf0.001"]).weekly_report())
-    assert plan.count("parseJson(CASE") == 1
+    # Once for the orders that have their id to themselves, and once for the others.
+    assert plan.count("parseJson(CASE") == 2
     assert "customer_name" not in plan
     assert "sha2" not in plan
 
