@@ -8,6 +8,10 @@ best on its own recent past.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.money import units
+from ordermill.reports.weekly import fill_week_gaps
+from ordermill.storage.folders import checkpoint
+
 WEEKS_PER_YEAR = 52
 # How many of the latest weeks each median forecaster looks at. Ties go to the longest memory.
 MEDIAN_WINDOWS = (52, 26, 8)
@@ -18,15 +22,33 @@ GROWTH_WINDOW = 26
 BACKTESTS = 6
 
 
-def weekly_units_forecast(filled: DataFrame, horizon: int = 8) -> DataFrame:
+def forecast_from_report(weekly: DataFrame, horizon: int = 8) -> DataFrame:
+    """:func:`weekly_units_forecast` for a weekly report, however far back one stray date reaches.
+
+    The weeks that no forecaster reads matter only through their sum, and are folded into one.
+    """
+    dated = weekly.where("week_start IS NOT NULL AND product_id IS NOT NULL")
+    day = F.unix_date("week_start").alias("day")
+    sold = checkpoint(dated.select(day, "product_id", "total_quantity"))
+    first, last = sold.selectExpr("coalesce(min(day), 0)", "coalesce(max(day), 0)").first()
+    weeks_read = WEEKS_PER_YEAR + GROWTH_WINDOW + (BACKTESTS + 1) * horizon
+    oldest = max(first, last - 7 * weeks_read)
+    week = F.expr(f"date_from_unix_date(greatest(day, {oldest})) AS week_start")
+    total = F.expr(f"sum({units('total_quantity')}) AS total_quantity")
+    filled = fill_week_gaps(sold.groupBy(week, "product_id").agg(total), ["total_quantity"])
+    return weekly_units_forecast(filled, horizon, folded_weeks=(oldest - first) // 7)
+
+
+def weekly_units_forecast(filled: DataFrame, horizon: int = 8, folded_weeks: int = 0) -> DataFrame:
     """Forecast the last ``horizon`` weeks of ``fill_week_gaps`` from the weeks before them alone.
 
-    ``baseline_units``, the product's mean over those earlier weeks, is the figure to beat.
+    ``baseline_units``, the product's mean over those earlier weeks, is the figure to beat. The
+    first week also holds the units of the ``folded_weeks`` before it.
     """
     if not 1 <= horizon <= WEEKS_PER_YEAR - SEASON_WINDOW:
         raise ValueError(f"the horizon is 1 to {WEEKS_PER_YEAR - SEASON_WINDOW} weeks")
-    # One array per product, as long as the calendar. Trial 0 is the real forecast; each further
-    # trial starts one horizon earlier, and so has known outcomes.
+    # One array of weeks per product. Trial 0 is the real forecast; each further trial starts one
+    # horizon earlier, and so has known outcomes.
     trials = (
         filled.groupBy("product_id")
         .agg(F.expr("sort_array(collect_list(struct(week_start, total_quantity))) AS weeks"))
@@ -40,7 +62,7 @@ def weekly_units_forecast(filled: DataFrame, horizon: int = 8) -> DataFrame:
         "product_id",
         "trial",
         f"slice(weeks, known + 1, {horizon}) AS ahead",
-        f"{_total('past')} / known AS baseline_units",
+        f"{_total('past')} / (known + {folded_weeks}) AS baseline_units",
         f"array({', '.join(forecasters)}) AS forecasts",
     )
     misses = "zip_with(forecasts[{}], ahead.total_quantity, (guess, units) -> abs(guess - units))"
@@ -59,7 +81,7 @@ def weekly_units_forecast(filled: DataFrame, horizon: int = 8) -> DataFrame:
         .selectExpr(
             "product_id",
             "week.week_start",
-            "week.total_quantity AS actual_units",
+            "bigint(week.total_quantity) AS actual_units",
             "baseline_units",
             "greatest(best[step], 0) AS forecast_units",
         )

@@ -38,8 +38,7 @@ def weekly_sales_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weekly_units_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product's forecast units in the latest eight weeks, beside the actual ones."""
-    report = extract_relations(spark, sf_dir).weekly_report()
-    return forecast.weekly_units_forecast(weekly.fill_week_gaps(report, ["total_quantity"]))
+    return forecast.forecast_from_report(extract_relations(spark, sf_dir).weekly_report())
 
 
 def sales_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:

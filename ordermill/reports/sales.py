@@ -6,38 +6,66 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import week_start
 from ordermill.functions.money import amount
 from ordermill.functions.sketches import distinct_sketch
-from ordermill.functions.sql import named
+from ordermill.functions.sql import as_columns, named
 from ordermill.models.marts import WEEKLY_KEY
 from ordermill.operators.joins import side_by_side
 from ordermill.operators.lines import count_lines
 from ordermill.operators.orders import add_week_start
+from ordermill.session import local_frame
 
+# Each level groups by one more of the keys than the level before it.
+ROLLUP_KEYS = ("sales_year", "sales_month", "product_id")
+ROLLUP_LEVELS = ("total", "year", "month", "product")
 # An estimated quantile is off by at most one in this many rows.
 QUANTILE_ACCURACY = 2000
 
 
 def sales_rollup(lines: DataFrame) -> DataFrame:
-    """Exact figures by year, month and product, with subtotals that ``level`` tells apart."""
-    figures = {
+    """Exact figures by year, month and product, with subtotals that ``level`` tells apart.
+
+    Each order and customer is marked in the first of its finest groups within each coarser one.
+    The marks add up like any sum, so that only the finest groups have to be rolled up.
+    """
+    sums = {
         "total_revenue": "sum(line_total)",
         "total_quantity": "sum(quantity)",
         "line_count": count_lines(lines),
-        "order_count": "count(DISTINCT order_id)",
-        "customer_count": "count(DISTINCT customer_id)",
     }
-    keys = ("sales_year", "sales_month", "product_id")
-    level = """
-        CASE WHEN grouping(sales_year) = 1 THEN 'total'
-             WHEN grouping(sales_month) = 1 THEN 'year'
-             WHEN grouping(product_id) = 1 THEN 'month'
-             ELSE 'product' END"""
-    dated = lines.selectExpr(
-        "*", "bigint(year(order_date)) AS sales_year", "bigint(month(order_date)) AS sales_month"
+    members = lines.selectExpr(
+        "*",
+        "bigint(year(order_date)) AS sales_year",
+        "bigint(month(order_date)) AS sales_month",
+        "stack(2, true, order_id, false, customer_id) AS (is_order, id)",
     )
-    groups = dated.rollup(*keys).agg(*named({"level": level, **figures}))
+    # One row for each month and product bounds this window, however much a customer buys.
+    in_turn = f"OVER (PARTITION BY is_order, id ORDER BY {', '.join(ROLLUP_KEYS)})"
+    marks = {}
+    for depth, level in enumerate(ROLLUP_LEVELS):
+        group = f"struct({', '.join(['is_order', *ROLLUP_KEYS[:depth]])})"
+        marks[f"opens_{level}"] = f"NOT {group} <=> lag({group}) {in_turn}"
+    pairs = members.groupBy("is_order", "id", *ROLLUP_KEYS).agg(*named(sums))
+
+    kinds = {"order_count": "is_order", "customer_count": "NOT is_order"}
+    parts = {name: f"sum({name}) FILTER (WHERE is_order)" for name in sums} | {
+        f"{name}_{level}": f"count_if({kind} AND id IS NOT NULL AND opens_{level})"
+        for name, kind in kinds.items()
+        for level in ROLLUP_LEVELS
+    }
+    finest = pairs.withColumns(as_columns(marks)).groupBy(*ROLLUP_KEYS).agg(*named(parts))
+
+    def at_own_level(template: str) -> str:
+        choices = ", ".join(map(template.format, reversed(ROLLUP_LEVELS)))
+        return f"array({choices})[bit_count(grouping_id())]"
+
+    figures = {name: f"sum({name})" for name in sums} | {
+        "total_quantity": "bigint(sum(total_quantity))",
+        **{name: at_own_level(f"sum({name}_{{}})") for name in kinds},
+    }
+    levels = finest.rollup(*ROLLUP_KEYS).agg(*named({"level": at_own_level("'{}'"), **figures}))
     # A rollup of no lines has no total row. The total of nothing supplies it, and yields to any.
-    nothing = lines.limit(0).agg(*named({"level": "'total'", **figures}))
-    return side_by_side([groups, nothing], ["level", *keys])
+    counts = "level string, line_count bigint, order_count bigint, customer_count bigint"
+    nothing = local_frame(lines.sparkSession, [("total", 0, 0, 0)], counts)
+    return side_by_side([levels, nothing], ["level", *ROLLUP_KEYS])
 
 
 def approx_weekly_reach(lines: DataFrame) -> DataFrame:

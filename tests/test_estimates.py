@@ -9,8 +9,9 @@ import pytest
 
 from ordermill.quality.queries import approx_feed_profile
 from ordermill.reports import queries, sales
-from ordermill.reports.forecast import weekly_units_forecast
+from ordermill.reports.forecast import forecast_from_report, weekly_units_forecast
 from ordermill.reports.segments import customer_segments
+from ordermill.reports.weekly import fill_week_gaps
 from ordermill.schemas import ORDER_COLUMNS
 from ordermill.session import local_frame
 from tests.support import models_of, order, rows_of, stated
@@ -105,6 +106,15 @@ def test_the_forecast_beats_the_mean_on_held_out_weeks(spark, datasets, name):
     assert abs(forecast - actual).sum() < abs(baseline - actual).sum()
 
 
+def test_folding_old_weeks_changes_no_forecast(spark):
+    weeks = [date(2021, 1, 4) + timedelta(weeks=week) for week in range(200)]
+    rows = [(f"P{n}", week, week.month * n) for n in (1, 2, 3) for week in weeks[::n]]
+    rows.append(("stray", date(1900, 1, 1), 7))
+    report = local_frame(spark, rows, "product_id string, week_start date, total_quantity bigint")
+    spelled_out = weekly_units_forecast(fill_week_gaps(report, ["total_quantity"]))
+    assert rows_of(forecast_from_report(report)) == rows_of(spelled_out)
+
+
 def test_the_forecast_learns_seasons_and_never_sees_held_out_weeks(spark):
     seasons = [100 if week % 52 >= 36 else 10 for week in range(152)]
     series = {
