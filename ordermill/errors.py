@@ -13,6 +13,10 @@ class UnknownNameError(UsageError):
     """A metric query uses a name that the metric model does not declare."""
 
 
+class UnclearQuestionError(UsageError):
+    """A question is not fully understood, and so is not answered."""
+
+
 class MissingTableError(LookupError):
     """A table is read before any job has committed to it."""
 
@@ -21,6 +25,10 @@ class StaleTableError(RuntimeError):
     """A derived table has missed changes, so that it has to be built anew."""
 
 
+class LateRunError(RuntimeError):
+    """A feed has rows in a run that a job has passed already, and so can no longer apply."""
+
+
 class ForeignTableError(RuntimeError):
     """A name in the catalog is taken by a table that holds someone else's data."""
 

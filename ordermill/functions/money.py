@@ -1,6 +1,7 @@
 """Exact arithmetic on money. Every product and sum has the one type ``AMOUNT``."""
 
 AMOUNT = "decimal(38,2)"
+UNITS = "decimal(38,0)"
 
 
 def amount(value: str) -> str:
@@ -10,7 +11,7 @@ def amount(value: str) -> str:
 
 def units(quantity: str) -> str:
     """A quantity in a type wide enough for any sum of quantities."""
-    return f"cast({quantity} AS decimal(38,0))"
+    return f"cast({quantity} AS {UNITS})"
 
 
 def line_value(quantity: str, unit_price: str) -> str:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.errors import UsageError
-from ordermill.functions.money import amount
-from ordermill.functions.sql import Constant, named
+from ordermill.functions.money import UNITS, amount, units
+from ordermill.functions.sql import Constant, as_columns, named
 from ordermill.metrics.model import Attribute, Entity, Metric, MetricModel
 from ordermill.metrics.order_sales import ORDER_SALES
 from ordermill.operators.joins import side_by_side, splittable_join
@@ -27,7 +27,7 @@ COMPARISONS = {
     "<=": operator.le,
     ">": operator.gt,
     ">=": operator.ge,
-    "in": lambda column, values: column.isin(values),
+    "in": lambda column, values: column.isin(*values),
     "known": lambda column, wanted: column.isNotNull() == wanted,
 }
 
@@ -37,7 +37,7 @@ class Filter(NamedTuple):
 
     name: str
     comparison: str
-    value: Constant | list[Constant]
+    value: Constant | Sequence[Constant]
 
 
 class MetricLayer:
@@ -53,48 +53,50 @@ class MetricLayer:
         self, metrics: Sequence[str] = (), by: Sequence[str] = (), where: Sequence[Filter] = ()
     ) -> DataFrame:
         """Metrics, by default all, per group of the dimensions ``by``, where all filters hold."""
-        wanted = list(dict.fromkeys(map(self.model.metric, metrics))) or self.model.metrics
-        groups = list(dict.fromkeys(self.model.dimension(word).name for word in by))
-        filters = [self._resolve(condition) for condition in where]
-        names = dict.fromkeys([*groups, *(condition.name for condition in filters)])
-        attributes = [self.model.attribute(name) for name in names]
+        figures = self._figures(metrics, by, where)
+        whole = [name for name, kind in figures.dtypes if kind == UNITS]
+        return figures.withColumns({name: F.col(name).cast("bigint") for name in whole})
 
-        by_grain = defaultdict(list)
-        for metric in wanted:
-            grain = self.model.finest(part.entity for part in (metric, *attributes))
-            by_grain[grain].append(metric)
-        parts = [
-            self._aggregate(grain, its_metrics, attributes, filters, groups)
-            for grain, its_metrics in by_grain.items()
-        ]
-        counts = {metric.name: 0 for metric in wanted if metric.aggregate != "sum"}
-        result = side_by_side(parts, groups).select(*groups, *(metric.name for metric in wanted))
-        return result.fillna(counts) if counts else result
+    def metric_values(
+        self, metrics: Sequence[str] = (), by: Sequence[str] = (), where: Sequence[Filter] = ()
+    ) -> DataFrame:
+        """:meth:`query_metrics` with a row for each ``metric``, and its ``metric_value``."""
+        figures = self._figures(metrics, by, where)
+        names = [each.name for each in self.model.metrics if each.name in figures.columns]
+        groups = [name for name in figures.columns if name not in names]
+        amounts = figures.withColumns(as_columns({name: amount(name) for name in names}))
+        return amounts.unpivot(groups, names, "metric", "metric_value")
 
     def top_by_metric(self, metrics: Sequence[str], by: str, n: int = 1) -> DataFrame:
         """Per metric, the ``n`` groups with the highest value. Ties go to the least, null last."""
-        figures = self.query_metrics(metrics, [by])
-        group, *names = figures.columns
-        amounts = figures.select(group, *named({name: amount(name) for name in names}))
+        group = self.model.dimension(by).name
         # A limit on the row number is applied in every task before the shuffle.
         best_first = Window.partitionBy("metric").orderBy(
             F.desc("metric_value"), F.asc_nulls_last(group)
         )
         return (
-            amounts.unpivot(group, names, "metric", "metric_value")
+            self.metric_values(metrics, [by])
             .where("metric_value IS NOT NULL")
             .withColumn("place", F.row_number().over(best_first))
             .where(F.col("place") <= n)
             .select("metric", group, "metric_value")
         )
 
+    def labels(self, by: str) -> DataFrame | None:
+        """Each value of a dimension with its greatest ``label``, if the model gives it one."""
+        dimension = self.model.dimension(by)
+        if not dimension.label:
+            return None
+        rows = self._rows(self.model.entity(dimension.entity), [dimension])
+        return rows.groupBy(dimension.name).agg(F.max(dimension.label).alias("label"))
+
     def select_facts(
         self, facts: Sequence[str], dimensions: Sequence[str], identifiers: Sequence[str] = ()
     ) -> DataFrame:
         """Unaggregated facts and dimensions, after the ``identifiers`` of the finest mart used."""
         attributes = [*map(self.model.dimension, dimensions), *map(self.model.fact, facts)]
         grain = self.model.finest(attribute.entity for attribute in attributes)
-        rows = self.join_star(self.relations[grain.relation], grain, attributes)
+        rows = self.join_star(self._rows(grain, attributes), grain, attributes)
         return rows.select(*identifiers, *(attribute.name for attribute in attributes))
 
     def join_star(
@@ -105,13 +107,40 @@ class MetricLayer:
         Where a parent's key repeats, each attribute takes its greatest value.
         """
         for parent in self.model.ancestors(grain.name):
-            if names := [each.name for each in attributes if each.entity == parent.name]:
-                values = self.relations[parent.relation].select(parent.key, *names)
+            theirs = (each.name for each in attributes if each.entity == parent.name)
+            if names := [name for name in theirs if name != parent.key]:
+                values = self._rows(parent, attributes).select(parent.key, *names)
                 if parent.key_repeats:
                     values = values.groupBy(parent.key).agg(*(F.max(n).alias(n) for n in names))
                 rows = splittable_join(rows, values, [parent.key], "left")
         return rows
 
+    def _figures(
+        self, metrics: Sequence[str], by: Sequence[str], where: Sequence[Filter]
+    ) -> DataFrame:
+        wanted = list(dict.fromkeys(map(self.model.metric, metrics))) or self.model.metrics
+        groups = list(dict.fromkeys(self.model.dimension(word).name for word in by))
+        filters = [self._resolve(condition) for condition in where]
+        names = dict.fromkeys([*groups, *(condition.name for condition in filters)])
+        attributes = [self.model.attribute(name) for name in names]
+
+        by_grain = defaultdict(list)
+        for metric in wanted:
+            grain = self.model.finest(part.entity for part in (metric, *attributes))
+            by_grain[grain].append(metric)
+        parts = [
+            self._aggregate(grain, its_metrics, attributes, filters, groups)
+            for grain, its_metrics in by_grain.items()
+        ]
+        counts = {metric.name: 0 for metric in wanted if metric.aggregate != "sum"}
+        result = side_by_side(parts, groups).select(*groups, *(metric.name for metric in wanted))
+        return result.fillna(counts) if counts else result
+
+    def _rows(self, entity: Entity, attributes: Sequence[Attribute]) -> DataFrame:
+        own = (each for each in attributes if each.entity == entity.name)
+        derived = {each.name: each.expression for each in own if each.expression}
+        return self.relations[entity.relation].withColumns(as_columns(derived))
+
     def _resolve(self, condition: Filter) -> Filter:
         if condition.comparison not in COMPARISONS:
             raise UsageError(f"compare with one of {' '.join(COMPARISONS)}")
@@ -125,18 +154,19 @@ class MetricLayer:
         filters: Sequence[Filter],
         groups: Sequence[str],
     ) -> DataFrame:
-        rows = self.relations[grain.relation]
+        rows = self._rows(grain, attributes)
         if not self.model.ancestors(grain.name):
             # Nothing can refer to a dimension row without a key, so it forms no group either.
             rows = rows.where(F.col(grain.key).isNotNull())
-        own = [each.name for each in attributes if each.entity == grain.name]
+        keys = [parent.key for parent in self.model.ancestors(grain.name)]
+        own = [each.name for each in attributes if each.entity == grain.name or each.name in keys]
         rows = _keep(rows, [condition for condition in filters if condition.name in own])
 
         measures = {metric.name: self._measure(metric, grain, rows) for metric in metrics}
         links = {self.model.entity(each.entity).key for each in attributes if each.name not in own}
         if links and all(metric.entity == grain.name for metric in metrics):
             # Additive metrics are summed before the lookup, which leaves no hot key to join.
-            kept = [*sorted(links), *(name for name in groups if name in own)]
+            kept = sorted(links.union(name for name in groups if name in own))
             rows = rows.groupBy(*kept).agg(*named(measures))
             measures = {name: f"sum({name})" for name in measures}
 
@@ -151,7 +181,10 @@ class MetricLayer:
             return f"count({key})" if at_own_grain else f"count(DISTINCT {key})"
         if not at_own_grain:
             raise UsageError(f"{metric.name} cannot be split by attributes of {grain.name}")
-        return f"sum({metric.fact})" if metric.aggregate == "sum" else count_lines(rows)
+        if metric.aggregate == "rows":
+            return count_lines(rows)
+        is_whole = dict(rows.dtypes)[metric.fact] == "bigint"
+        return f"sum({units(metric.fact) if is_whole else metric.fact})"
 
 
 def _keep(rows: DataFrame, filters: Sequence[Filter]) -> DataFrame:

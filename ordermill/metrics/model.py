@@ -42,9 +42,14 @@ class Relationship(Term):
 
 @dataclass(frozen=True)
 class Attribute(Term):
-    """A column of an entity: a fact to show, or a dimension to group by."""
+    """A column of an entity, or an SQL ``expression`` on it: a fact to show, or a way to group.
+
+    ``label`` is the column that tells a reader what one of its values stands for.
+    """
 
     entity: str
+    expression: str | None = None
+    label: str | None = None
 
 
 @dataclass(frozen=True)
@@ -62,6 +67,7 @@ _SECTIONS = {
     "facts": Attribute,
     "dimensions": Attribute,
     "metrics": Metric,
+    "groupings": Attribute,
 }
 
 
@@ -72,13 +78,17 @@ def spellings(terms: Iterable[Term]) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class MetricModel:
-    """What can be asked. Synonyms are looked up per section, as one word may serve in several."""
+    """What can be asked. Synonyms are looked up per section, as one word may serve in several.
+
+    ``groupings`` are keys and calendar periods. They work like dimensions, but are not listed.
+    """
 
     entities: tuple[Entity, ...]
     relationships: tuple[Relationship, ...]
     facts: tuple[Attribute, ...]
     dimensions: tuple[Attribute, ...]
     metrics: tuple[Metric, ...]
+    groupings: tuple[Attribute, ...] = ()
 
     def entity(self, word: str) -> Entity:
         """The entity that a word names, ignoring case and padding."""
@@ -89,12 +99,12 @@ class MetricModel:
         return _find(self.facts, word, "fact")
 
     def dimension(self, word: str) -> Attribute:
-        """The dimension that a word names."""
-        return _find(self.dimensions, word, "dimension")
+        """The dimension or grouping that a word names."""
+        return _find(self.dimensions + self.groupings, word, "dimension")
 
     def attribute(self, word: str) -> Attribute:
         """The dimension or fact that a word names."""
-        return _find(self.dimensions + self.facts, word, "dimension or fact")
+        return _find(self.dimensions + self.groupings + self.facts, word, "dimension or fact")
 
     def metric(self, word: str) -> Metric:
         """The metric that a word names."""

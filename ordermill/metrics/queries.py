@@ -11,11 +11,18 @@ from ordermill.metrics.model import MetricModel
 from ordermill.metrics.order_sales import ORDER_SALES
 from ordermill.plans.build import build_mart_tables
 from ordermill.plans.dataset import extract_relations
-from ordermill.session import map_concurrently
+from ordermill.session import local_frame, map_concurrently
 from ordermill.sources.dataset import EXTRACT_LOADED_AT, read_table
 from ordermill.storage.folders import checkpoint
 from ordermill.storage.warehouse import Warehouse
 
+GROUPED_QUESTIONS = (
+    "What was the top seller each week?",
+    "Which three products sold the most units in each month of 2025?",
+    "Who were our ten biggest buyers each year?",
+    "How many orders per month and reachability from 2024 onwards?",
+)
+
 
 def semantic_layer_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the metric model over the stored marts, and return the grand total of each metric."""
@@ -101,6 +108,23 @@ def answer_english_questions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return questions.answer_english_questions(layer, asked, today=EXTRACT_LOADED_AT.date())
 
 
+def answer_grouped_questions(
+    spark: SparkSession, sf_dir: str, asked: Sequence[str] = GROUPED_QUESTIONS
+) -> DataFrame:
+    """The answers to questions that rank within a period or group twice, each with its query."""
+    table = local_frame(spark, enumerate(asked, 1), "request_id bigint, question string")
+    layer = _reusable_layer(spark, sf_dir)
+    answers = questions.answer_english_questions(layer, table, EXTRACT_LOADED_AT.date())
+    return answers.where("metric IS NOT NULL OR status = 'unclear'").selectExpr(
+        "request_id AS question_number",
+        "try_cast(within_value AS date) AS period_start",
+        "dimension_value AS group_value",
+        "metric_value",
+        "understood_as",
+        "query_text",
+    )
+
+
 def _one_metric(spark: SparkSession, sf_dir: str, metric: str, by: Sequence[str]) -> DataFrame:
     dimensions = [ORDER_SALES.dimension(word) for word in by]
     columns = {each.name if each.entity == "items" else "customer_id" for each in dimensions}

@@ -1,173 +1,82 @@
-"""Answering English questions by matching their words against the metric model.
+"""Answering a table of English questions from the metric model.
 
-There is no language model behind this, so it never guesses: a question with a word that the
-vocabulary lacks is returned as 'unclear', naming the word. Every answer comes with a restatement
-of the question, which is where a reader sees whether "best" was taken as revenue or as units.
+There is no language model behind this. A question that is not fully understood is returned as
+'unclear', with the reason. Every answer comes with a restatement, which is where a reader sees
+whether "best" was taken as revenue or as units, and with the command that runs the same query.
 """
 
-import re
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.sql import as_columns, literal, look_up, matches
+from ordermill.errors import UnclearQuestionError, UsageError
+from ordermill.functions.money import AMOUNT
 from ordermill.metrics.layer import MetricLayer
-from ordermill.metrics.model import MetricModel
-from ordermill.metrics.requests import ANSWER_COLUMNS, answer
-from ordermill.metrics.vocabulary import PRODUCT_ID_PATTERN, vocabulary
+from ordermill.metrics.query import MetricQuery
+from ordermill.metrics.wording import interpret
 from ordermill.operators.joins import splittable_join
+from ordermill.session import local_frame, map_concurrently, union_all
 from ordermill.storage.folders import checkpoint
 
-_OBSTACLE = """
-    CASE WHEN size(unknown) > 0 THEN concat('the model does not cover: ', array_join(unknown, ', '))
-         WHEN size(metrics) = 0 THEN 'no metric is named'
-         WHEN size(dimensions) > 1 THEN 'ask for one grouping at a time'
-         WHEN greatest(size(years), size(months), size(reachable)) > 1
-              OR size(recent) + sign(size(years) + size(months)) > 1
-             THEN 'ask for one period or kind of customer at a time'
-         WHEN size(numbers) > int(top_n IS NOT NULL) OR top_n < 1 THEN 'a number has no clear use'
-         WHEN tags RLIKE '(^| )(not( |$)|last(?! months:))' THEN 'a negation or "last" is unclear'
-    END"""
-_RESTATEMENT = """
-    concat_ws(', ',
-        concat_ws(' by ', array_join(metrics, ' and '), dimension),
-        concat('the ', top_n, if(lowest_first, ' lowest', ' highest')),
-        concat('where has_valid_contact is ', get(reachable, 0)),
-        concat('where product_id is ', nullif(array_join(products, ' or '), '')),
-        coalesce(concat('from ', first_day, ' to ', date_sub(day_after, 1)), 'over all dates'))"""
-# "Which day was busiest" asks for a day, so a ranking leaves out the group that has none.
-_FILTERS = """
-    to_json(filter(
-        array(array('order_date', '>=', string(first_day)),
-              array('order_date', '<', string(day_after)),
-              array('has_valid_contact', '=', get(reachable, 0)),
-              array(dimension, 'known', if(top_n IS NULL, NULL, 'true')),
-              concat(array('product_id', 'in'), products)),
-        condition -> get(condition, 2) IS NOT NULL))"""
+# Each different question becomes a Spark job, so a larger table has to be answered in parts.
+MAX_QUESTIONS = 1_000
+_HEADING_SCHEMA = "question string, status string, understood_as string, query_text string"
+_RESULT_SCHEMA = f"""
+    query_text string, metric string, within string, within_value string,
+    dimension string, dimension_value string, label string, metric_value {AMOUNT}"""
 
 
 def answer_english_questions(layer: MetricLayer, questions: DataFrame, today: date) -> DataFrame:
-    """For each ``request_id`` and ``question``: its status, its restatement and its result rows.
+    """For each ``request_id`` and ``question``: how it was understood, and its result rows.
 
-    A question that is unclear, or whose answer is empty, has one row with null results.
+    A row is for one value of ``dimension``, with its ``label``. Of two groupings the outer one is
+    ``within``. A question that is unclear, or whose answer is empty, has one row with null results.
     """
-    understood = checkpoint(interpret(questions, layer.model, today))
-    asks = understood.where("status = 'answered'").withColumn("metric", F.explode("metrics"))
-    headings = understood.select("request_id", "question", "status", "understood_as")
-    results = checkpoint(answer(layer, asks))
+    spark = questions.sparkSession
+    texts = questions.select("question").distinct().take(MAX_QUESTIONS + 1)
+    if len(texts) > MAX_QUESTIONS:
+        raise UsageError(f"ask at most {MAX_QUESTIONS} different questions at once")
+    queries, readings = set(), []
+    for (text,) in texts:
+        try:
+            query = interpret(text, layer.model, today)
+            _require_products(layer, query)
+        except UnclearQuestionError as reason:
+            readings.append((text, "unclear", str(reason), None))
+        else:
+            readings.append((text, "answered", query.restatement(), query.command()))
+            queries.add(query)
+
+    answers = map_concurrently(spark, lambda query: checkpoint(_results(layer, query)), queries)
+    results = union_all([local_frame(spark, [], _RESULT_SCHEMA), *answers])
+    asked = questions.select("request_id", "question")
+    read = local_frame(spark, readings, _HEADING_SCHEMA)
+    headings = splittable_join(asked, read, ["question"], nulls_match=True)
     # An outer join could not be split, and would gather each question's rows in one task.
-    answered = splittable_join(results, headings, ["request_id"])
-    others = headings.join(results.select("request_id").distinct(), "request_id", "left_anti")
-    return answered.select(*headings.columns, *ANSWER_COLUMNS).unionByName(
-        others, allowMissingColumns=True
-    )
-
-
-def interpret(questions: DataFrame, model: MetricModel, today: date) -> DataFrame:
-    """Turn each question into metrics, a dimension, filters and a limit, or say why not."""
-    return (
-        _add_tags(questions, model)
-        .transform(_add_subject)
-        .transform(_add_period, today)
-        .withColumn("obstacle", F.expr(_OBSTACLE))
-        .selectExpr(
-            "request_id",
-            "question",
-            "if(obstacle IS NULL, 'answered', 'unclear') AS status",
-            f"coalesce(obstacle, {_RESTATEMENT}) AS understood_as",
-            "metrics",
-            "dimension",
-            f"{_FILTERS} AS filters",
-            "top_n",
-            "lowest_first",
-        )
-    )
-
-
-def _add_tags(questions: DataFrame, model: MetricModel) -> DataFrame:
-    """Add ``tags``: the question with each phrase, longest first, replaced by its tag."""
-    known = vocabulary(model)
-    phrases = sorted((phrase for phrase in known if " " in phrase), key=len, reverse=True)
-    token = rf"(?U)\b({'|'.join(map(re.escape, phrases))}|\w+)\b"
-    lowered = F.expr("lower(coalesce(question, ''))")
-    text = F.regexp_replace(F.translate(lowered, "'’", ""), r"(?U)[\W_]+", " ")
-    tag = f"""
-        coalesce({look_up("word", known)}, concat(
-            CASE WHEN word RLIKE '^(19|20)[0-9][0-9]$' THEN 'year:'
-                 WHEN word RLIKE '^[0-9]{{1,6}}$' THEN 'number:'
-                 WHEN {matches("word", PRODUCT_ID_PATTERN)} THEN 'product:'
-                 ELSE 'unknown:' END, word))"""
-    return questions.withColumn("words", F.regexp_extract_all(text, F.lit(token))).withColumn(
-        "tags", F.expr(f"array_join(array_remove(transform(words, word -> {tag}), ''), ' ')")
-    )
-
-
-def _add_subject(tagged: DataFrame) -> DataFrame:
-    """Add what to measure, what to group by, and how many groups to keep."""
-    # In "our ten biggest buyers", customers are what is listed and not what is counted.
-    listed = r"((?:each|highest|lowest) (?:number:\d+ )?(?:reachable:\w+ )?)metric:customer_count"
-    as_subject = f"regexp_replace(tags, {literal(listed)}, '$1dimension:customer_name')"
-    # In "do unreachable customers spend less", reachability is the grouping and not a filter.
-    as_grouping = "regexp_replace(tags, 'reachable:[a-z]+', 'dimension:has_valid_contact')"
-    as_unreachable = "replace(tags, 'not reachable:true', 'reachable:false')"
-    is_ranked = "tags RLIKE 'highest|lowest'"
-    parts = {
-        "unknown": _values_of("unknown"),
-        "numbers": _values_of("number"),
-        "reachable": _values_of("reachable"),
-        "products": f"transform({_values_of('product')}, id -> upper(id))",
-        "dimensions": _values_of("dimension"),
-        "metrics": f"""
-            CASE WHEN tags RLIKE 'metric:(?!customer_count)' THEN {_values_of("metric")}
-                 WHEN tags RLIKE 'metric:|hint:' THEN {_values_of("(?:metric|hint)")}
-                 WHEN {is_ranked} THEN array('total_revenue')
-                 ELSE array() END""",
-    }
-    ranking = {
-        "dimension": f"""
-            CASE WHEN size(dimensions) > 0 THEN dimensions[0]
-                 WHEN size(products) > 1 THEN 'product_id'
-                 WHEN {is_ranked} THEN 'product_name' END""",
-        "top_n": f"if({is_ranked}, coalesce(int(get(numbers, 0)), 1), NULL)",
-        "lowest_first": "contains(tags, 'lowest')",
-    }
-    has_other_subject = "tags RLIKE 'dimension:(?!customer_name)'"
-    return (
-        tagged.withColumn("tags", F.expr(as_unreachable))
-        .withColumn("tags", F.expr(f"if({has_other_subject}, tags, {as_subject})"))
-        .withColumn("tags", F.expr(f"if(tags RLIKE 'compare|each reachable', {as_grouping}, tags)"))
-        .withColumns(as_columns(parts))
-        .withColumns(as_columns(ranking))
-    )
-
-
-def _add_period(tagged: DataFrame, today: date) -> DataFrame:
-    """Add ``first_day`` and ``day_after``.
-
-    A month, quarter or season without a year is the latest that has begun or, after "last", ended.
-    """
-    now = literal(today)
-    unit, back = "split_part(get(recent, 0), ':', 1)", "int(split_part(get(recent, 0), ':', 2))"
-    month, length = (f"int(split_part(get(months, 0), ':', {part}))" for part in (1, 2))
-    span = f"coalesce({length}, {look_up(unit, {'month': 1, 'quarter': 3})}, 12)"
-    latest_start = f"add_months({now}, if(contains(tags, 'last'), -{length}, 0))"
-    first_day = f"""
-        CASE WHEN size(recent) > 0 THEN trunc(date_sub(trunc({now}, {unit}), {back}), {unit})
-             WHEN size(years) > 0 THEN make_date(int(years[0]), coalesce({month}, 1), 1)
-             ELSE make_date(year(add_months({latest_start}, 1 - {month})), {month}, 1) END"""
-    day_after = f"if({unit} = 'week', date_add(first_day, 7), add_months(first_day, {span}))"
-    parts = {
-        "years": _values_of("year"),
-        "months": _values_of("months"),
-        "recent": _values_of("recent"),
-    }
-    return (
-        tagged.withColumns(as_columns(parts))
-        .withColumn("first_day", F.expr(first_day))
-        .withColumn("day_after", F.expr(day_after))
-    )
-
-
-def _values_of(kind: str) -> str:
-    return f"array_distinct(regexp_extract_all(tags, '(?<![^ ]){kind}:([^ ]+)'))"
+    answered = splittable_join(headings, results, ["query_text"])
+    others = headings.join(results.select("query_text").distinct(), "query_text", "left_anti")
+    return answered.unionByName(others, allowMissingColumns=True)
+
+
+def _require_products(layer: MetricLayer, query: MetricQuery) -> None:
+    """A word is taken for a product id by its shape alone, so make sure that it is one."""
+    lines = layer.relations[layer.model.entity("items").relation]
+    named = [value for each in query.where if each.name == "product_id" for value in each.value]
+    for product in named:
+        if lines.where(F.col("product_id") == product).isEmpty():
+            raise UnclearQuestionError(f"{product} is no product that was ever ordered")
+
+
+def _results(layer: MetricLayer, query: MetricQuery) -> DataFrame:
+    within, dimension = (None, None, *query.by)[-2:]
+    rows = query.run(layer)
+    if dimension and (labels := layer.labels(dimension)) is not None:
+        rows = splittable_join(rows, labels, [dimension], "left")
+    else:
+        rows = rows.withColumn("label", F.lit(None).cast("string"))
+    texts = {"query_text": F.lit(query.command())}
+    for role, name in (("within", within), ("dimension", dimension)):
+        texts |= {role: F.lit(name), f"{role}_value": F.expr(name or "NULL")}
+    columns = (text.cast("string").alias(name) for name, text in texts.items())
+    return rows.select(*columns, "metric", "label", "metric_value")

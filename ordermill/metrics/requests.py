@@ -1,25 +1,21 @@
 """Answering a whole table of metric requests at once.
 
-Requests that group and filter alike share one aggregation, which is then joined back to them.
+Requests that group alike share one aggregation, which is then joined back to them.
 """
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import AMOUNT, amount
+from ordermill.functions.money import AMOUNT
 from ordermill.functions.sql import as_columns, look_up
-from ordermill.metrics.layer import Filter, MetricLayer
+from ordermill.metrics.layer import MetricLayer
 from ordermill.metrics.model import spellings
 from ordermill.operators.joins import splittable_join
 from ordermill.operators.ranking import top_n_per_group
 from ordermill.session import local_frame, union_all
 
 ANSWER_COLUMNS = ("metric", "dimension", "dimension_value", "metric_value")
-_VALUE_SCHEMA = f"""
-    dimension string, filters string, dimension_value string,
-    metric string, metric_value {AMOUNT}"""
+_VALUE_SCHEMA = f"dimension string, dimension_value string, metric string, metric_value {AMOUNT}"
 
 
 def answer_metric_requests(layer: MetricLayer, requests: DataFrame) -> DataFrame:
@@ -31,55 +27,35 @@ def answer_metric_requests(layer: MetricLayer, requests: DataFrame) -> DataFrame
     meanings = {
         "metric": look_up("lower(trim(metric_term))", spellings(layer.model.metrics)),
         "dimension": look_up("lower(trim(dimension_term))", spellings(layer.model.dimensions)),
-        "filters": "'[]'",
-        "lowest_first": "false",
     }
     resolved = requests.withColumns(as_columns(meanings))
     is_valid = F.expr("""
         metric IS NOT NULL
         AND (dimension IS NOT NULL OR coalesce(trim(dimension_term), '') = '')
         AND coalesce(top_n, 1) >= 1""")
-    answered = answer(layer, resolved.where(is_valid)).selectExpr(
+    answered = _answer(layer, resolved.where(is_valid)).selectExpr(
         "request_id", "'answered' AS status", *ANSWER_COLUMNS
     )
     rejected = resolved.where(~is_valid).selectExpr("request_id", "'rejected' AS status")
     return answered.unionByName(rejected, allowMissingColumns=True)
 
 
-def answer(layer: MetricLayer, asks: DataFrame) -> DataFrame:
-    """The result rows of resolved requests.
-
-    Each row of ``asks`` has a ``request_id``, a declared ``metric`` and ``dimension`` (or null),
-    ``filters`` as a JSON list of ``[name, comparison, value, ...]``, ``top_n`` (or null) and
-    ``lowest_first``. Only the distinct ways of grouping and filtering are collected.
-    """
-    cuts = asks.groupBy("dimension", "filters").agg(F.collect_set("metric")).collect()
+def _answer(layer: MetricLayer, asks: DataFrame) -> DataFrame:
+    """The result rows of resolved requests. The model's dimensions bound what is collected."""
+    cuts = asks.groupBy("dimension").agg(F.collect_set("metric")).collect()
     values = [_values(layer, *cut) for cut in cuts]
     values = values or [local_frame(asks.sparkSession, [], _VALUE_SCHEMA)]
-    rows = splittable_join(
-        union_all(values), asks, ["dimension", "filters", "metric"], nulls_match=True
-    )
-    best_first = [
-        F.expr("if(lowest_first, metric_value, -metric_value)").asc_nulls_last(),
-        F.asc_nulls_last("dimension_value"),
-    ]
-    kept = top_n_per_group(rows, ["request_id", "metric"], best_first, "dimension_value", "top_n")
-    return kept.select("request_id", *ANSWER_COLUMNS)
+    rows = splittable_join(union_all(values), asks, ["dimension", "metric"], nulls_match=True)
+    best_first = [F.desc_nulls_last("metric_value"), F.asc_nulls_last("dimension_value")]
+    return top_n_per_group(rows, ["request_id"], best_first, "dimension_value", "top_n")
 
 
-def _values(
-    layer: MetricLayer, dimension: str | None, filters: str, metrics: list[str]
-) -> DataFrame:
-    where = [
-        Filter(name, comparison, values if comparison == "in" else values[0])
-        for name, comparison, *values in json.loads(filters)
-    ]
-    # Asking for all metrics makes the groups the same for each. Spark prunes the unused ones.
-    figures = layer.query_metrics(by=[dimension] if dimension else [], where=where)
-    pairs = ", ".join(f"'{name}', {amount(name)}" for name in sorted(metrics))
-    return figures.select(
+def _values(layer: MetricLayer, dimension: str | None, metrics: list[str]) -> DataFrame:
+    # Asking for all metrics makes the groups the same for each.
+    values = layer.metric_values(by=[dimension] if dimension else [])
+    return values.where(F.col("metric").isin(metrics)).select(
         F.lit(dimension).cast("string").alias("dimension"),
-        F.lit(filters).alias("filters"),
         F.expr(f"cast({dimension or 'NULL'} AS string) AS dimension_value"),
-        F.expr(f"stack({len(metrics)}, {pairs}) AS (metric, metric_value)"),
+        "metric",
+        "metric_value",
     )

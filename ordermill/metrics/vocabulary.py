@@ -1,4 +1,7 @@
-"""The English words that questions may use, each with the tag that stands for its meaning."""
+"""The English words that questions may use, each with the tags that stand for its meaning."""
+
+import re
+from functools import cache
 
 from ordermill.metrics.model import MetricModel, spellings
 
@@ -10,56 +13,95 @@ _MONTHS = """
     january february march april may june july august september october november december""".split()
 
 # Everyday wording beyond the model's own synonyms. A hint names a metric only if nothing else
-# does. ``months:3:3`` means three months from March; ``recent:month:1`` means one month back.
+# does. ``one`` and ``many`` are a dimension in the singular and plural. ``months:3:3`` means three
+# months from March, and ``recent:month:1`` one month back.
 _WORDING = {
-    "highest": "most, highest, biggest, largest, greatest, best, top, leading, busiest",
-    "lowest": "least, lowest, smallest, fewest, worst, bottom, quietest",
-    "each": "each, every, per, by, which, rank",
+    "rank:high": "highest, biggest, largest, greatest, best, top, leading",
+    "rank:low": "lowest, smallest, worst, bottom",
+    "rank:high count": "most",
+    "rank:low count": "least, fewest",
+    "rank:high hint:order_count": "busiest",
+    "rank:low hint:order_count": "quietest",
+    "count": "how many, number of",
+    "count metric:order_count": "number of orders, order count",
+    "count metric:line_count": "line count",
+    "count many:customer_id": "number of customers, customer count",
+    "each": "each, every, per",
+    "each one:order_date": "daily",
+    "each one:week_start": "weekly",
+    "each one:month_start": "monthly",
+    "each one:year_start": "yearly, annual",
     "compare": "compare, compared, versus, vs, less, more, fewer",
     "not": "not, cannot, cant, no longer",
-    "last": "last",
+    "in": "in, during, of, for, on",
+    "until": "until, till, through, up to",
+    "onwards": "onwards, onward, to date, so far, until now, until today",
+    **{word: word for word in "after and before between by from last since to".split()},
     "reachable:true": "reachable, contactable, reach, reached, contact, contacted, get hold of",
     "reachable:false": "unreachable, uncontactable",
     "metric:total_revenue": "income, takings",
-    "metric:total_quantity": "quantity, pieces",
-    "hint:total_revenue": "spend, spends, spent, earn, earns, earned, selling, seller, sellers",
+    "metric:total_quantity": "quantity, pieces, sales volume, unit sales",
+    "metric:line_count": "line items",
+    "metric:order_count": "purchases",
+    "hint:total_revenue": "how much, spend, spends, spent, earn, earns, earned, selling",
     "hint:total_quantity": "sell, sells, sold, move, moves, moved, buy, bought",
-    "dimension:customer_name": "customer, client, buyer, who",
-    "dimension:product_name": "product, products, item, article, articles",
-    "dimension:order_date": "day, days, daily, when",
-    "dimension:week_start": "weekly",
+    "one:product_id hint:total_revenue": "seller",
+    "many:product_id hint:total_revenue": "sellers",
+    "one:product_id": "item, article",
+    "many:product_id": "articles",
+    "one:customer_id": "client, buyer, who",
+    "many:customer_id": "clients, buyers",
+    "one:order_date": "day",
+    "many:order_date": "days",
+    "one:has_valid_contact": "reachability",
     "number:20": "twenty",
     "number:50": "fifty",
+    "months:1:6": "h1",
+    "months:7:6": "h2",
     "months:3:3": "spring",
     "months:6:3": "summer",
-    "months:9:3": "autumn, fall",
+    "months:9:3": "autumn",
     "months:12:3": "winter",
     **{f"months:{3 * quarter - 2}:3": f"q{quarter}" for quarter in range(1, 5)},
     **{f"months:{number}:1": month for number, month in enumerate(_MONTHS, 1)},
     **{f"number:{number}": word for number, word in enumerate(_NUMBERS, 1)},
     **{f"recent:{unit}:0": f"this {unit}" for unit in ("week", "month", "quarter", "year")},
     **{f"recent:{unit}:1": f"last {unit}" for unit in ("week", "month", "quarter", "year")},
+    "": "all time, may i, may we",
 }
 
 # Words that carry no meaning for a metric query.
 _FILLER = """
-    a all altogether an and are be been bring brought came can come could did do does during far
-    for from generate generated get give got had has have how i in is it list made make many me much
-    number of on our overall place placed please receive received show so still take tell than that
-    the their there time to took total us was we were what whats with""".split()
+    a all altogether an are be been bring brought came can come could did do does generate generated
+    get give got had has have i is it list made make me our overall place placed please receive
+    received show still take tell than that the their there took total us was we were what which
+    with""".split()
+
+
+def tag_words(question: str, model: MetricModel) -> list[str]:
+    """The tags of a question's phrases, longest first. Any other word is tagged ``unknown``."""
+    known = _vocabulary(model)
+    text = " ".join(re.findall(r"\w+|[<>=%/*+$]", re.sub(r"['’]s\b|['’]", "", question.lower())))
+    phrases = sorted((phrase for phrase in known if " " in phrase), key=len, reverse=True)
+
+    def tags_of(word: str) -> str:
+        if re.fullmatch("[0-9]{1,18}", word):
+            return f"number:{word}"
+        kind = "product" if re.fullmatch(PRODUCT_ID_PATTERN, word) else "unknown"
+        return known.get(word, f"{kind}:{word}")
+
+    words = re.findall(rf"(?:{'|'.join(map(re.escape, phrases))})\b|\S+", text.replace("_", " "))
+    return " ".join(map(tags_of, words)).split()
 
 
-def vocabulary(model: MetricModel) -> dict[str, str]:
-    """Every known phrase with its tag, which is empty for filler."""
+@cache
+def _vocabulary(model: MetricModel) -> dict[str, str]:
     tags = dict.fromkeys(_FILLER, "")
-    for metric in model.metrics:
-        if metric.aggregate != "sum":
-            entity = model.entity(metric.entity)
-            tags |= dict.fromkeys(spellings([entity]), f"metric:{metric.name}")
     for word, name in spellings(model.metrics).items():
         tags[word] = f"metric:{name}"
-    for word, name in spellings(model.dimensions).items():
-        tags[word] = tags[f"{word}s"] = f"dimension:{name}"
+    for word, name in spellings(model.dimensions + model.groupings).items():
+        tags[word], tags[f"{word}s"] = f"one:{name}", f"many:{name}"
+    tags = {phrase.replace("_", " "): tag for phrase, tag in tags.items()}
     for tag, phrases in _WORDING.items():
         tags |= dict.fromkeys(phrases.split(", "), tag)
-    return {phrase.replace("_", " "): tag for phrase, tag in tags.items()}
+    return tags

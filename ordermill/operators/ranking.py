@@ -60,6 +60,19 @@ def rank_with_running_total(
     return splittable_join(rows, standings, [amount])
 
 
+def top_ranks(
+    rows: DataFrame, groups: Sequence[str], order_by: Column, member: str, n: int
+) -> DataFrame:
+    """Keep the rows that fewer than ``n`` others of their group precede, and so all ties.
+
+    ``member`` tells a group's rows apart. No task sorts a whole group: each is thinned out first.
+    """
+    for parts in ([F.pmod(F.xxhash64(member), F.lit(TOP_N_SLICES))], []):
+        rank = F.rank().over(Window.partitionBy(*groups, *parts).orderBy(order_by))
+        rows = rows.withColumn("place", rank).where(F.col("place") <= n)
+    return rows.drop("place")
+
+
 def top_n_per_group(
     rows: DataFrame, groups: Sequence[str], order_by: Sequence[Column], member: str, n: str
 ) -> DataFrame:

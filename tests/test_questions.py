@@ -1,32 +1,38 @@
 """English questions, all made up for the tests, with answers worked out by hand."""
 
+import random
+import re
+from contextlib import suppress
 from datetime import date
 
 import pytest
 
+from ordermill.errors import UnclearQuestionError
+from ordermill.metrics import queries
 from ordermill.metrics.layer import MetricLayer
-from ordermill.metrics.queries import answer_english_questions as answer_dataset_questions
+from ordermill.metrics.order_sales import ORDER_SALES
 from ordermill.metrics.questions import answer_english_questions
+from ordermill.metrics.wording import interpret
 from ordermill.session import local_frame
-from tests.support import bag, models_of, order, rows_of, stated
+from tests.support import assert_same_rows, bag, models_of, order, rows_of, stated
 
 SCHEMA = "request_id bigint, question string"
 TODAY = date(2026, 6, 1)
 ANSWERS = {
-    "Which product had the highest revenue?": {("total_revenue", "Kettle", 90)},
-    "which product sold the most units?": {("total_quantity", "Kettle", 9)},
+    "Which product had the highest revenue?": {("total_revenue", "A1", 90)},
+    "which product sold the most units?": {("total_quantity", "A1", 9)},
     "What was our worst selling SKU?": {("total_revenue", "B1", 50)},
-    "Who are our two biggest buyers?": {("total_revenue", "Ida", 90), ("total_revenue", "Jon", 50)},
+    "Who are our two biggest buyers?": {("total_revenue", "K1", 90), ("total_revenue", "K2", 50)},
     "How many orders were placed?": {("order_count", None, 4)},
     "How many orders did we get in March 2025?": {("order_count", None, 2)},
     "How many customers can we reach?": {("customer_count", None, 2)},
     "How many customers can't be reached?": {("customer_count", None, 1)},
-    "What moved best last spring?": {("total_quantity", "Tray", 1)},
+    "What moved best last spring?": {("total_quantity", "B1", 1)},
     "Weekly turnover last year": {("total_revenue", "2025-03-03", 90)},
     "Revenue and units this quarter": {("total_revenue", None, 50), ("total_quantity", None, 1)},
     "How many units of A1 did we sell?": {("total_quantity", None, 9)},
     "Revenue per week in 1999": {(None, None, None)},
-    "Who bought the most B1?": {("total_quantity", "Ida", 1)},
+    "Who bought the most B1?": {("total_quantity", "K1", 1)},
     "Compare sales of A1 and B1": {("total_revenue", "A1", 90), ("total_revenue", "B1", 50)},
     "Do unreachable customers spend less?": {
         ("total_revenue", "false", 50),
@@ -35,10 +41,55 @@ ANSWERS = {
         ("customer_count", "true", 2),
     },
 }
+# The arguments of the command that each question stands for.
+COMMANDS = {
+    "What was the top seller each week?": "revenue --by week --by product --top 1",
+    "Best selling product per week": "revenue --by week --by product --top 1",
+    "Weekly top sellers": "revenue --by week --by product --top 1",
+    "Top 2000 products by revenue": "revenue --by product --top 2000",
+    "Bottom 12345678 SKUs by units": "quantity --by product --bottom 12345678",
+    "What are our best products?": "revenue --by product --top 10",
+    "Which product has the most customers?": "customer_count --by product --top 1",
+    "What was our busiest month?": "order_count --by month --where month known true --top 1",
+    "Total revenue to date": "revenue",
+    "Sales from 2024 to date": "revenue --where order_date '>=' 2024-01-01",
+    "Orders before March 2025": "order_count --where order_date '<' 2025-03-01",
+    "Units since last month": "quantity --where order_date '>=' 2026-05-01",
+    "Sales from November to February 2025": "revenue --where order_date '>=' 2024-11-01"
+    " --where order_date '<' 2025-03-01",
+    "REVENUE BY WEEK AND PRODUCT": "revenue --by week --by product",
+    "List products by revenue": "revenue --by product",
+    "Orders and customers per year": "order_count customer_count --by year",
+    "Revenue from unreachable customers": "revenue --where has_valid_contact = false",
+    "How many reachable and unreachable clients?": "customer_count --by has_valid_contact",
+}
 REFUSALS = {
     "Why did revenue drop?": "does not cover: why, drop",
     "What is our margin per product?": "does not cover: margin",
-    "Revenue by week and product": "one grouping",
+    "Revenue by week and product and customer": "two groupings",
+    "How many products do we sell?": "only metrics can be counted",
+    "How many weeks had sales?": "only metrics can be counted",
+    "What are our best and worst products?": "not both",
+    "What were our biggest orders?": "what to rank by",
+    "Which product had the highest weekly revenue?": "no known phrasing",
+    "How many units did the best product sell?": "no known phrasing",
+    "Top 5 customers and their orders": "no known phrasing",
+    "Which product has the most revenue per customer?": "what to rank by",
+    "What was the highest revenue?": "what is to be ranked",
+    "Was A1 the top seller in 2025?": "not whether",
+    "Did we sell more in 2025?": "what is to be compared",
+    "How many customers bought A1 and B1?": "one product",
+    "How many customers placed more than 5 orders?": "compared",
+    "How many orders have lines?": "what to count",
+    "How many sales did we make?": "orders, units or revenue",
+    "Which customers bought A1?": "only metrics can be counted",
+    "Revenue in the last 3 months": "only metrics can be counted",
+    "Revenue > 2025": "does not cover: >",
+    "Revenue on 2025-03-05": "number",
+    "What did K1 buy?": "K1 is no product",
+    "Sales from 2024": "'in' or 'since'",
+    "Sales from 2025 to 2024": "ends before",
+    "The 2000 biggest buyers": "may be a year",
     "Sales in 2024 and 2025": "one period",
     "Revenue not in 2025": "negation",
     "Top 0 products": "number",
@@ -71,8 +122,24 @@ def test_an_unclear_question_gets_a_reason_and_no_guess(answers, question):
 
 def test_the_restatement_shows_how_a_question_was_taken(answers):
     (row,) = [row for row in answers if row.question == "What moved best last spring?"]
-    expected = "total_quantity by product_name, the 1 highest, from 2026-03-01 to 2026-05-31"
-    assert row.understood_as == expected
+    assert row.label == "Tray"
+    assert row.understood_as == (
+        "total_quantity by product_id, the 1 highest, where order_date is on or after 2026-03-01,"
+        " where order_date is before 2026-06-01"
+    )
+
+
+@pytest.mark.parametrize("question", COMMANDS)
+def test_the_query_comes_from_the_wording(question):
+    command = interpret(question, ORDER_SALES, TODAY).command()
+    assert re.sub(r"ordermill metrics |total_|_start|_id\b", "", command) == COMMANDS[question]
+
+
+def test_any_jumble_of_known_words_is_understood_or_refused_but_never_fails():
+    draw, words = random.Random(1), " ".join([*ANSWERS, *COMMANDS]).split()
+    for _ in range(20_000):
+        with suppress(UnclearQuestionError):
+            interpret(" ".join(draw.choices(words, k=draw.randint(1, 7))), ORDER_SALES, TODAY)
 
 
 def test_the_busiest_day_is_a_day_even_if_most_orders_are_undated(spark):
@@ -84,8 +151,19 @@ def test_the_busiest_day_is_a_day_even_if_most_orders_are_undated(spark):
 
 def test_a_datasets_questions_agree_with_its_metrics(spark, datasets):
     folder = datasets["sf0.001"]
-    unfiltered = "understood_as LIKE '%over all dates' AND understood_as NOT LIKE '%where%'"
+    answers = queries.answer_english_questions(spark, folder)
     columns = ("metric", "dimension", "dimension_value", "metric_value")
-    given = set(rows_of(answer_dataset_questions(spark, folder).where(unfiltered), *columns))
+    given = set(rows_of(answers.where("query_text NOT LIKE '%where%'"), *columns))
     assert given
     assert given <= set(bag(stated(folder, "metric_values").select(columns)))
+
+    ranking = stated(folder, "customer_revenue_ranking").to_pylist()
+    biggest = sorted((row["customer_id"],) for row in ranking if row["revenue_rank"] <= 10)
+    assert rows_of(answers.where("question LIKE '%biggest buyers%'"), "dimension_value") == biggest
+
+
+@pytest.mark.parametrize("dataset", ["awkward", "sf0.001", "empty"])
+def test_grouped_answers_match_plain_sql(spark, datasets, dataset):
+    answers = queries.answer_grouped_questions(spark, datasets[dataset])
+    figures = answers.drop("understood_as", "query_text").toArrow()
+    assert_same_rows(figures, stated(datasets[dataset], "grouped_answers"))
