@@ -65,15 +65,18 @@ def _parser() -> ArgumentParser:
         commands.load: [_warehouse, _csv_extract],
         commands.build: [_warehouse, _build_options, _build],
         commands.check: [_warehouse],
+        commands.catalog: [_warehouse, _output],
         commands.run: [_warehouse, _csv_extract, _build_options],
         commands.trusted: [_warehouse, _parquet_extract],
         commands.monitor: [_warehouse, _monitor],
         commands.merge: [_warehouse, _buckets, _feed, _merge],
         commands.history: [_warehouse, _buckets, _feed],
-        commands.stream: [_warehouse, _buckets, _stream],
+        commands.stream: [_warehouse, _buckets, _stream, _batch_size],
+        commands.deliveries: [_warehouse, _buckets, _feed, _deliveries, _batch_size],
         commands.metrics: [_warehouse, _metrics, _output],
         commands.ask: [_warehouse, _question, _output],
         commands.query: [_queries],
+        commands.compact: [_warehouse, _table],
         commands.unused: [_root],
     }
     parser = ArgumentParser(prog="ordermill", description=__doc__)
@@ -102,10 +105,15 @@ def _buckets(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--buckets",
         type=positive,
-        help="bucket new keyed tables, so that no later batch shuffles them; about one per GB",
+        help="for new keyed tables, about one per GB; by default the shuffle partitions",
     )
 
 
+def _table(parser: ArgumentParser) -> None:
+    parser.add_argument("layer", type=target_name, help="such as merged")
+    parser.add_argument("table", type=target_name, help="such as orders")
+
+
 def _output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
@@ -114,11 +122,9 @@ def _csv_extract(parser: ArgumentParser) -> None:
     parser.add_argument("sources", nargs="+", help="URLs or paths of the extract's CSV files")
     parser.add_argument("--run-at", type=instant, help="names the run, so a retry is harmless")
     parser.add_argument(
-        "--read-by",
-        choices=["file", "record", "line"],
-        default="file",
-        help="record: for files too large for memory; line: also splits them, if no field has a "
-        "line break. Both need one header for all files",
+        "--single-line",
+        action="store_true",
+        help="no field holds a line break, so large files can be split among tasks",
     )
 
 
@@ -154,6 +160,15 @@ def _stream(parser: ArgumentParser) -> None:
     parser.add_argument("job", choices=commands.STREAM_JOBS)
     parser.add_argument("folder", help="where the job's input files appear")
     parser.add_argument("--every", help="keep running, at an interval such as '1 minute'")
+
+
+def _deliveries(parser: ArgumentParser) -> None:
+    parser.add_argument("landing", help="the folder in which CSV files of orders land")
+    parser.add_argument("--extract", help="the Parquet extract that the first run starts from")
+    parser.add_argument("--extract-at", type=instant, help="when that extract was taken")
+
+
+def _batch_size(parser: ArgumentParser) -> None:
     parser.add_argument("--bytes-per-batch", type=positive, default=BYTES_PER_BATCH, metavar="N")
 
 
@@ -163,6 +178,9 @@ def _metrics(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--where", action="append", default=[], nargs=3, metavar=("NAME", "COMPARISON", "VALUE")
     )
+    ranking = parser.add_mutually_exclusive_group()
+    for end in ("--top", "--bottom"):
+        ranking.add_argument(end, type=positive, metavar="N", help="ranks the last --by")
 
 
 def _question(parser: ArgumentParser) -> None:

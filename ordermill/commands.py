@@ -18,6 +18,7 @@ from ordermill.incremental.refresh import LineFact, WeeklyReport
 from ordermill.metrics.layer import Filter, MetricLayer
 from ordermill.metrics.model import MetricModel
 from ordermill.metrics.order_sales import ORDER_SALES
+from ordermill.metrics.query import MetricQuery
 from ordermill.metrics.questions import answer_english_questions
 from ordermill.models.catalog import RAW
 from ordermill.operators.audit import add_row_hash, require_columns
@@ -29,19 +30,23 @@ from ordermill.plans.build import (
     open_models,
     store_report,
 )
-from ordermill.plans.load import RunOutcome, Runs, load_extract, load_runs, run_of_files, single_run
+from ordermill.plans.catalog import model_catalog
+from ordermill.plans.load import RunOutcome, Runs, load_extract, load_runs
 from ordermill.plans.pipeline import build_trusted, run_pipeline
 from ordermill.quality.monitoring import load_drift, source_freshness
 from ordermill.quality.reconcile import check_lineage
 from ordermill.quality.report import has_errors, quality_report
 from ordermill.schemas import FEED_SCHEMA
 from ordermill.session import local_frame
-from ordermill.sources.csv_files import read_extract, read_whole_files, stream_landing_folder
+from ordermill.sources.csv_files import TAKE_OLD_FILES, file_records, stream_landing_folder
+from ordermill.sources.downloads import extract_records
 from ordermill.sources.urls import fetch_urls, is_url
 from ordermill.storage.folders import checkpoint
+from ordermill.storage.keyed import KeyedTable
 from ordermill.storage.warehouse import Warehouse, unused_folders
 from ordermill.streaming.alerts import AlertStream
 from ordermill.streaming.customers import CustomerStream
+from ordermill.streaming.deliveries import DeliveryStream
 from ordermill.streaming.landing import DailySalesStream, LandingStream
 from ordermill.streaming.orders import OrderFactStream, OrderVersionStream, WeeklySalesStream
 
@@ -90,6 +95,14 @@ def check(spark: SparkSession, options: Namespace) -> bool:
     return not has_errors(report)
 
 
+def catalog(spark: SparkSession, options: Namespace) -> bool:
+    """List every built relation, column, metric, dimension and business rule with its meaning."""
+    warehouse = _warehouse(spark, options)
+    open_models(warehouse)
+    _deliver(model_catalog(warehouse), options.output)
+    return True
+
+
 def run(spark: SparkSession, options: Namespace) -> bool:
     """Load one full CSV extract, build all models and run all checks."""
     warehouse = _warehouse(spark, options)
@@ -155,8 +168,7 @@ def stream(spark: SparkSession, options: Namespace) -> bool:
     if isinstance(job, CustomerStream) and (raw := warehouse.table("raw", RAW)).exists():
         job.start_from(raw.read())
     if options.job in FEED_JOBS:
-        reader = spark.readStream.option("maxBytesPerTrigger", options.bytes_per_batch)
-        source = reader.schema(FEED_SCHEMA).parquet(options.folder)
+        source = _feed_stream(spark, options.folder, options.bytes_per_batch)
     else:
         source = stream_landing_folder(spark, options.folder, options.bytes_per_batch)
     if options.every:
@@ -166,24 +178,43 @@ def stream(spark: SparkSession, options: Namespace) -> bool:
     return True
 
 
+def deliveries(spark: SparkSession, options: Namespace) -> bool:
+    """Apply new feed files and landed files, in any order, to a whole star schema and check it."""
+    job = DeliveryStream(_warehouse(spark, options))
+    if options.extract:
+        if not options.extract_at:
+            raise UsageError("--extract needs --extract-at, to tell which deliveries are newer")
+        job.start_from(spark.read.parquet(options.extract), options.extract_at)
+    arrivals = stream_landing_folder(spark, options.landing, options.bytes_per_batch)
+    job.run(_feed_stream(spark, options.feed, options.bytes_per_batch), arrivals)
+    _show_findings(job.report.read())
+    return True
+
+
 def metrics(spark: SparkSession, options: Namespace) -> bool:
     """Compute metrics of the built marts by any dimensions, named directly or by synonym."""
-    where = [Filter(*condition) for condition in options.where]
-    figures = _metric_layer(spark, options).query_metrics(options.metrics, options.by, where)
-    _deliver(figures, options.output)
+    layer, limit = _metric_layer(spark, options), options.top or options.bottom
+    where = [
+        Filter(name, comparison, value.split(",") if comparison == "in" else value)
+        for name, comparison, value in options.where
+    ]
+    asked = tuple(options.metrics), tuple(options.by), tuple(where)
+    ranking = MetricQuery(*asked, top=limit, lowest=bool(options.bottom))
+    _deliver(ranking.run(layer) if limit else layer.query_metrics(*asked), options.output)
     return True
 
 
 def ask(spark: SparkSession, options: Namespace) -> bool:
-    """Answer an English question from the built marts, saying how it was understood."""
+    """Answer an English question from the built marts, showing how it was understood."""
     asked = local_frame(spark, [(1, options.question)], "request_id bigint, question string")
     today = datetime.now(UTC).date()
     answers = checkpoint(answer_english_questions(_metric_layer(spark, options), asked, today))
     heading = answers.first()
     print(heading.understood_as)
     if heading.status == "answered":
-        rows = answers.select("metric", "dimension_value", "metric_value")
-        _deliver(rows.orderBy("metric", "metric_value", ascending=[True, False]), options.output)
+        print(heading.query_text)
+        rows = answers.select("metric", "within_value", "dimension_value", "label", "metric_value")
+        _deliver(rows.orderBy("metric", "within_value", rows.metric_value.desc()), options.output)
     return heading.status == "answered"
 
 
@@ -193,6 +224,15 @@ def query(spark: SparkSession, options: Namespace) -> bool:
     return True
 
 
+def compact(spark: SparkSession, options: Namespace) -> bool:
+    """Rewrite a table that merges or streams keep as one batch, while its job is not running."""
+    warehouse = _warehouse(spark, options)
+    if not KeyedTable.lies_in(warehouse.folder(options.layer, options.table)):
+        raise UsageError(f"{options.layer} has no keyed table {options.table}")
+    warehouse.keyed(options.layer, options.table, key=()).compact()
+    return True
+
+
 def unused(spark: SparkSession, options: Namespace) -> bool:
     """List the folders of replaced table versions, for a retention job. Nothing is removed."""
     for path in unused_folders(spark, options.root):
@@ -212,6 +252,11 @@ def _feed(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(options.feed)
 
 
+def _feed_stream(spark: SparkSession, folder: str, bytes_per_batch: int) -> DataFrame:
+    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.options(**TAKE_OLD_FILES).schema(FEED_SCHEMA).parquet(folder)
+
+
 def _metric_layer(spark: SparkSession, options: Namespace) -> MetricLayer:
     warehouse = _warehouse(spark, options)
     return MetricLayer(open_models(warehouse), MetricModel.published_in(warehouse))
@@ -220,13 +265,10 @@ def _metric_layer(spark: SparkSession, options: Namespace) -> MetricLayer:
 def _run_of(spark: SparkSession, options: Namespace) -> Runs:
     run_at = options.run_at or datetime.now(UTC)
     if any(map(is_url, options.sources)):
-        if options.read_by != "file" or not all(map(is_url, options.sources)):
+        if options.single_line or not all(map(is_url, options.sources)):
             raise UsageError("URLs are read as whole files, and cannot be mixed with paths")
-        return run_of_files(fetch_urls(spark, options.sources, run_at), run_at)
-    if options.read_by == "file":
-        return run_of_files(read_whole_files(spark, options.sources, run_at), run_at)
-    extract = read_extract(spark, options.sources, multiline=options.read_by == "record")
-    return single_run(extract, run_at)
+        return {run_at: extract_records(fetch_urls(spark, options.sources, run_at))}
+    return {run_at: file_records(spark, options.sources, multiline=not options.single_line)}
 
 
 def _all_loaded(outcomes: Sequence[RunOutcome]) -> bool:

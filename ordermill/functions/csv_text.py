@@ -1,4 +1,4 @@
-"""Patterns for the shop's CSV dialect, for files that arrive as values in a column.
+"""Patterns for the shop's CSV dialect, for whole files as values and for single records.
 
 Fields are separated by commas and records by LF or CRLF; empty lines are skipped. A field that
 starts with a double quote may hold commas, line breaks and doubled quotes. Spark's CSV reader
@@ -9,13 +9,17 @@ No pattern gives back what a field has matched, so a large file needs neither st
 try. A quoted field is matched as adjacent quoted runs, which is what doubled quotes make of it.
 """
 
+from collections.abc import Sequence
+
 from ordermill.functions.sql import literal, matches
 
 _BARE_TEXT = r"(?>[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*+)"
 _SOUND_FIELD = rf'(?>(?:"[^"]*")++|(?!"){_BARE_TEXT})'
 # Also takes text after a closing quote, and lets an unclosed quote run to the end of the file.
 _ANY_FIELD = rf'(?:"[^"]*"?)*+{_BARE_TEXT}'
-_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_ANY_FIELD}(?:,{_ANY_FIELD})*+)"
+# The next record, sound or not, after any empty lines. Python reads this pattern as Java does.
+NEXT_RECORD = rf"(?:\r?\n)*+(?=[\s\S])({_ANY_FIELD}(?:,{_ANY_FIELD})*+)"
+_RECORD = rf"\G{NEXT_RECORD}"
 _LONGEST_ARRAY = 2**31 - 16
 
 
@@ -52,6 +56,23 @@ def fields(record: str) -> str:
     return f"regexp_extract_all(concat({record}, ','), {literal(rf'\G({_SOUND_FIELD}),')}, 1)"
 
 
+def header_names(header: str) -> str:
+    """The names in a header; none if it is null or not sound."""
+    names = f"transform({fields(header)}, name -> {unquote('name')})"
+    return f"if({is_sound_record(header)}, {names}, array())"
+
+
+def places_of(columns: Sequence[str], names: str) -> str:
+    """The position of each column among a header's names, from 0; -1 where it is absent."""
+    places = (f"int(array_position({names}, {literal(name)})) - 1" for name in columns)
+    return f"array({', '.join(places)})"
+
+
+def values_at(columns: Sequence[str], places: str, quoted: str) -> dict[str, str]:
+    """Each column's value, from the :func:`fields` of a record and :func:`places_of` its file."""
+    return {name: unquote(f"get({quoted}, {places}[{at}])") for at, name in enumerate(columns)}
+
+
 def unquote(field: str) -> str:
     """The value that a field stands for."""
     inner = f"substr({field}, 2, length({field}) - 2)"

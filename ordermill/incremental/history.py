@@ -12,6 +12,7 @@ from ordermill.operators.joins import splittable_join
 from ordermill.operators.orders import TYPED_HEADER, split_by_usable_id, type_orders
 from ordermill.operators.versions import into_periods
 from ordermill.schemas import AUDIT_COLUMNS
+from ordermill.session import cached
 from ordermill.storage.keyed import KeyedTable
 from ordermill.storage.tables import LogTable
 from ordermill.storage.warehouse import Warehouse
@@ -30,12 +31,11 @@ VERSION_COLUMNS = (
 )
 
 
-def unseen_rows(batch: DataFrame, history: DataFrame | None) -> DataFrame:
+def unseen_rows(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
     """The audited rows whose content no earlier run brought. Copies within a run all stay."""
     first_runs = batch.groupBy(*CONTENT_KEY).agg(F.min("_loaded_at").alias("_loaded_at"))
-    if history is not None:
-        stored = history.select(*CONTENT_KEY).distinct()
-        first_runs = splittable_join(first_runs, stored, CONTENT_KEY, "left_anti", nulls_match=True)
+    if seen is not None:
+        first_runs = splittable_join(first_runs, seen, CONTENT_KEY, "left_anti", nulls_match=True)
     return splittable_join(batch, first_runs, first_runs.columns, "left_semi", nulls_match=True)
 
 
@@ -44,10 +44,13 @@ def append_changed(
 ) -> LogTable:
     """Append new content to the raw table ``order_history``. An order sent A, B, A has two rows."""
     history = warehouse.log("raw", "order_history")
-    for batch, position in pending_batches(feed, history, runs_per_batch=runs_per_batch):
+    seen = warehouse.keyed("raw", "order_history_contents", CONTENT_KEY)
+    runs = warehouse.log("raw", "order_history_runs")
+    for batch, position in pending_batches(feed, runs, [history, seen], runs_per_batch):
         audited = audit(batch)
-        unseen = unseen_rows(audited, history.read_matching(audited, CONTENT_KEY))
-        history.append(parse_items(unseen).select(*RAW_COLUMNS), position)
+        with cached(unseen_rows(audited, seen.read_matching(audited))) as unseen:
+            history.append(parse_items(unseen).select(*RAW_COLUMNS), position)
+            seen.upsert(unseen.select(*CONTENT_KEY).distinct(), position)
     return history
 
 
@@ -84,9 +87,10 @@ def extend_version_history(
 ) -> KeyedTable:
     """Add new runs to the mart ``order_version_history``. An order sent A, B, A has three rows."""
     versions = warehouse.keyed("marts", "order_version_history", ["order_id"])
-    for batch, position in pending_batches(feed, versions, runs_per_batch=runs_per_batch):
+    runs = warehouse.log("marts", "order_version_history_runs")
+    for batch, position in pending_batches(feed, runs, [versions], runs_per_batch):
         usable, _ = split_by_usable_id(type_orders(audit(batch)))
         arrivals = one_per_run(usable.select(*TYPED_HEADER, *AUDIT_COLUMNS))
-        stored = versions.read_matching(usable, ["order_id"])
+        stored = versions.read_matching(usable)
         versions.upsert(next_versions(arrivals, stored), position)
     return versions

@@ -27,6 +27,10 @@ from ordermill.storage.warehouse import Warehouse
 # Which of two rows of an order is the newer version.
 VERSION_ORDER = ("_loaded_at", "_source_row_hash")
 ACTIONS = ("inserted", "updated", "unchanged")
+RECEIVED = {
+    "rows_received": "count(*)",
+    "rows_rejected": f"count_if(NOT {is_usable_id('order_id')})",
+}
 
 
 def one_per_run(orders: DataFrame) -> DataFrame:
@@ -60,13 +64,9 @@ def plan_merge(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
 
 def count_merge(batch: DataFrame, planned: DataFrame, orders_before: int) -> DataFrame:
     """Per run, what became of its rows, and how many orders the table holds after it."""
-    received = {
-        "rows_received": "count(*)",
-        "rows_rejected": f"count_if(NOT {is_usable_id('order_id')})",
-    }
     merged = {action: f"count_if(action = '{action}')" for action in ACTIONS}
     counts = [
-        batch.groupBy("_loaded_at").agg(*named(received)),
+        batch.groupBy("_loaded_at").agg(*named(RECEIVED)),
         planned.groupBy("_loaded_at").agg(*named(merged)),
     ]
     return (
@@ -74,7 +74,7 @@ def count_merge(batch: DataFrame, planned: DataFrame, orders_before: int) -> Dat
         .fillna(0)
         .selectExpr(
             "_loaded_at",
-            *received,
+            *RECEIVED,
             f"rows_received - rows_rejected - {' - '.join(ACTIONS)} AS rows_superseded",
             *ACTIONS,
             f"{orders_before} + sum(inserted) OVER (ORDER BY _loaded_at) AS orders_after",
@@ -102,6 +102,7 @@ class OrderMerge:
         self.orders = warehouse.keyed(self.LAYER, "orders", ["order_id"])
         self.rejected = warehouse.log(self.LAYER, "rejected_rows")
         self.run_counts = warehouse.log(self.LAYER, "run_counts")
+        self.runs = warehouse.log(self.LAYER, "runs")
         self.followers = followers
 
     def start_from(self, extract: DataFrame, loaded_at: datetime) -> None:
@@ -119,18 +120,17 @@ class OrderMerge:
 
     def apply(self, feed: DataFrame, runs_per_batch: int = RUNS_PER_BATCH) -> None:
         """Merge the runs that are not merged yet. Only inserted and changed orders are written."""
+        if not self.orders.exists():
+            raise MissingTableError(f"{self.orders.name} has to be started from an extract")
         self._refuse_stale_followers()
-        companions = [self.rejected, self.run_counts, *(each.table for each in self.followers)]
-        for batch, position in pending_batches(feed, self.orders, companions, runs_per_batch):
+        tables = [self.rejected, self.run_counts, self.orders]
+        for batch, position in pending_batches(feed, self.runs, tables, runs_per_batch):
             self._merge(batch, position)
 
     def _merge(self, batch: DataFrame, position: int | None) -> None:
         usable, rejected = split_by_usable_id(audit(batch))
         typed = type_orders(usable)
-        stored = self.orders.read_matching(typed, ["order_id"])
-        if stored is None:
-            raise MissingTableError(f"{self.orders.name} has to be started from an extract")
-        with cached(plan_merge(one_per_run(typed), stored)) as planned:
+        with cached(plan_merge(one_per_run(typed), self.orders.read_matching(typed))) as planned:
             counts = count_merge(batch, planned, self._order_count())
             run_together(
                 self.orders.spark,
@@ -145,7 +145,7 @@ class OrderMerge:
     def _refuse_stale_followers(self) -> None:
         """A follower that was left out of earlier merges would miss their changes for good."""
         for follower in self.followers:
-            if self.orders.exists() and not follower.table.has_reached(self.orders.position()):
+            if not follower.table.has_reached(self.orders.position()):
                 raise StaleTableError(f"{follower.table.name} is behind {self.orders.name}")
 
     def _order_count(self) -> int:

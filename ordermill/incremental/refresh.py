@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from ordermill.functions.dates import week_start
 from ordermill.functions.sql import named, one_of
+from ordermill.incremental.tallies import add_up, as_tallies, settle, signed
 from ordermill.models.marts import (
     WEEKLY_KEY,
     WEEKLY_TOTALS,
@@ -20,7 +21,7 @@ from ordermill.models.marts import (
 from ordermill.operators.joins import side_by_side
 from ordermill.operators.lines import own_lines
 from ordermill.operators.orders import add_week_start
-from ordermill.session import local_frame
+from ordermill.session import cached, local_frame
 from ordermill.storage.keyed import KeyedTable
 from ordermill.storage.warehouse import Warehouse
 
@@ -49,38 +50,50 @@ class LineFact:
 class WeeklyReport:
     """The weekly report, and behind it each order's share in the figures of each product.
 
-    Shares simply add up, distinct orders included, so redoing a week shuffles only its totals.
+    Shares simply add up, distinct orders included. So a batch enters into a small ledger only what
+    its orders add and withdraw, and the weeks that it touches are summed anew from that ledger.
     """
 
-    _SUM_OF_SHARES = {name: f"sum({name})" for name in WEEKLY_TOTALS} | {
-        "product_name": WEEKLY_TOTALS["product_name"]
-    }
+    # A greatest name cannot be withdrawn, so the ledger is kept by name.
+    _ACCOUNT = ("quarter", *WEEKLY_KEY, "product_name")
+    _MEASURES = {name: name for name in WEEKLY_TOTALS if name != "product_name"}
 
     def __init__(self, warehouse: Warehouse, layer: str) -> None:
         self.shares = warehouse.keyed(layer, "order_product_sales", ["order_id"])
+        self.ledger = warehouse.log(layer, "weekly_sales_ledger", partition_by="quarter")
         self.table = warehouse.keyed(layer, "agg_weekly_product_sales", ["week_start"])
 
     def apply(self, changes: DataFrame, position: int | None) -> None:
-        """Recompute the weeks that orders entered or left.
-
-        Whole weeks are redone because a greatest name or a rank cannot be withdrawn by subtraction.
-        The list of weeks is bounded by the calendar, and is collected so that it reaches the scan.
-        """
-        self.shares.upsert(order_shares(changes), position, _replaced_orders(changes, self.table))
-        shares, cleared = self.shares.read(), None
+        """Recompute the weeks that orders entered or left; whole, since their ranks may change."""
+        with cached(order_shares(changes)) as shares:
+            self.ledger.append(self._entries(shares, self.shares.read_matching(changes)), position)
+            self.shares.upsert(shares, position, _replaced_orders(changes, self.table))
+        weeks, cleared = None, None
         if self.table.exists():
-            weeks = touched_weeks(changes).collect()
-            shares = shares.where(_is_among([week for (week,) in weeks]))
-            cleared = local_frame(self.table.spark, weeks, "week_start date")
-        totals = shares.groupBy(*WEEKLY_KEY).agg(*named(self._SUM_OF_SHARES))
-        self.table.upsert(rank_weekly_totals(totals), position, cleared)
+            # The calendar bounds this list, which is collected so that it reaches the scan.
+            weeks = [week for (week,) in touched_weeks(changes).collect()]
+            cleared = local_frame(self.table.spark, zip(weeks), "week_start date")
+        self.table.upsert(self.figures(weeks), position, cleared)
+
+    def figures(self, weeks: list[date | None] | None = None) -> DataFrame:
+        """The report of some weeks, or of all, from only their quarters of the ledger."""
+        entries = self.ledger.read().where("true" if weeks is None else _is_among(weeks))
+        by_name = settle(entries, self._ACCOUNT).where("order_count IS NOT NULL")
+        sums = {name: f"sum({name})" for name in self._MEASURES}
+        return rank_weekly_totals(by_name.groupBy(*WEEKLY_KEY).agg(*named(WEEKLY_TOTALS | sums)))
+
+    def _entries(self, shares: DataFrame, replaced: DataFrame | None) -> DataFrame:
+        # A move of nothing, so that no batch of the ledger is empty.
+        nothing = local_frame(self.table.spark, [(1,)], "sign int")
+        moves = signed(shares, replaced).unionByName(nothing, allowMissingColumns=True)
+        dated = moves.selectExpr("*", f"{_quarter('week_start')} AS quarter")
+        return add_up(as_tallies(dated, self._ACCOUNT, self._MEASURES), self._ACCOUNT)
 
 
 def order_shares(orders: DataFrame) -> DataFrame:
-    """The weekly totals of each order alone. Sorting lets readers skip the pages of other weeks."""
-    lines = own_lines(add_week_start(orders).select("order_id", "week_start", "order_items"))
+    """The weekly totals of each order alone."""
     totals = named(WEEKLY_TOTALS | {"order_count": "1L"})
-    return lines.groupBy(*WEEKLY_KEY, "order_id").agg(*totals).sortWithinPartitions("week_start")
+    return own_lines(add_week_start(orders)).groupBy(*WEEKLY_KEY, "order_id").agg(*totals)
 
 
 def touched_weeks(changes: DataFrame) -> DataFrame:
@@ -113,6 +126,12 @@ def _replaced_orders(changes: DataFrame, table: KeyedTable) -> DataFrame | None:
     return changes.where("replaced IS NOT NULL") if table.exists() else None
 
 
+def _quarter(week: str) -> str:
+    return f"coalesce(year({week}) * 10 + quarter({week}), 0)"
+
+
 def _is_among(weeks: list[date | None]) -> str:
-    dated = one_of("week_start", [week for week in weeks if week is not None])
-    return f"{dated} OR week_start IS NULL" if None in weeks else dated
+    dated = [week for week in weeks if week is not None]
+    quarters = {0 if week is None else week.year * 10 + (week.month + 2) // 3 for week in weeks}
+    in_weeks = f"{one_of('week_start', dated)} OR week_start IS NULL"
+    return f"{one_of('quarter', sorted(quarters))} AND ({in_weeks})"

@@ -9,39 +9,60 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.storage.tables import Table
+from ordermill.errors import LateRunError
+from ordermill.functions.dates import from_micros
+from ordermill.session import local_frame
+from ordermill.storage.tables import LogTable, Table
 
 # Bounds both the work that a stop can lose, and the rows of one order in a window over a batch.
 RUNS_PER_BATCH = 31
 
 
-def run_instants(rows: DataFrame, column: str = "_loaded_at") -> list[int]:
-    """The instant of each run in microseconds, oldest first: one number per run, however large."""
-    return sorted(micros for (micros,) in rows.select(F.unix_micros(column)).distinct().collect())
-
-
 def pending_batches(
-    feed: DataFrame,
-    table: Table,
-    companions: Sequence[Table] = (),
-    runs_per_batch: int = RUNS_PER_BATCH,
+    feed: DataFrame, runs: LogTable, tables: Sequence[Table], runs_per_batch: int = RUNS_PER_BATCH
 ) -> Iterator[tuple[DataFrame, int | None]]:
-    """Yield the whole runs that ``table`` lacks, in batches, each with the position to write at.
+    """Yield the whole runs that a job lacks, in batches, each with the position to write at.
 
-    A job commits to its ``companions`` first and to ``table`` last. If it stopped in between, a
-    batch ends where the companions stand, so they pass it over while ``table`` catches up. With
-    nothing to apply, one empty batch lets the job create the tables that do not exist yet.
+    The job commits to its ``tables`` in their order. Before that, ``runs`` records the batch's runs
+    with their sizes. So a batch that was stopped comes again as it was, and a run that arrives or
+    changes after its turn raises :class:`LateRunError` instead of being passed over. With nothing
+    to apply, one empty batch lets the job create the tables that do not exist yet.
     """
-    done = table.position()
-    runs = run_instants(_after(feed, done))
-    ends = {*runs[runs_per_batch - 1 :: runs_per_batch], *runs[-1:]}
-    ends |= {companion.position() for companion in companions}.intersection(runs)
-    for end in sorted(ends):
-        yield _after(feed, done).where(f"_loaded_at <= timestamp_micros({end})"), end
-        done = end
-    if not all(each.exists() for each in (table, *companions)):
+    done, begun = tables[-1].position(), runs.position()
+    if begun is not None:
+        _refuse_late_rows(_between(feed, None, begun), runs)
+    if begun != done:
+        yield _between(feed, done, begun), begun
+    more_may_follow = True
+    while more_may_follow and (sizes := _first_runs(_between(feed, begun, None), runs_per_batch)):
+        if sizes[0][0] is None:
+            raise LateRunError(f"{sizes[0][1]} rows of the feed belong to no run")
+        done, begun = begun, sizes[-1][0]
+        entries = local_frame(feed.sparkSession, sizes, "run bigint, n_rows bigint").coalesce(1)
+        runs.append(entries.selectExpr("timestamp_micros(run) AS _loaded_at", "n_rows"), begun)
+        yield _between(feed, done, begun), begun
+        more_may_follow = len(sizes) == runs_per_batch
+    if not all(table.exists() for table in tables):
         yield feed.where("false"), None
 
 
-def _after(feed: DataFrame, position: int | None) -> DataFrame:
-    return feed if position is None else feed.where(f"_loaded_at > timestamp_micros({position})")
+def _refuse_late_rows(passed: DataFrame, runs: LogTable) -> None:
+    applied = runs.read().selectExpr("unix_micros(_loaded_at) AS run", "n_rows")
+    compared = _sizes(passed).join(applied, "run", "left").fillna(0, "n_rows")
+    if late := compared.where("count != n_rows").orderBy("run").take(RUNS_PER_BATCH):
+        named = (f"{from_micros(run)} has {now} rows, {then} applied" for run, now, then in late)
+        raise LateRunError(f"runs differ from {runs.name}: {'; '.join(named)}")
+
+
+def _first_runs(feed: DataFrame, limit: int) -> list[tuple[int | None, int]]:
+    return [tuple(row) for row in _sizes(feed).orderBy("run").take(limit)]
+
+
+def _sizes(feed: DataFrame) -> DataFrame:
+    return feed.groupBy(F.unix_micros("_loaded_at").alias("run")).count()
+
+
+def _between(feed: DataFrame, after: int | None, until: int | None) -> DataFrame:
+    if after is not None:
+        feed = feed.where(f"_loaded_at > timestamp_micros({after}) OR _loaded_at IS NULL")
+    return feed if until is None else feed.where(f"_loaded_at <= timestamp_micros({until})")

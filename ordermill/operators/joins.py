@@ -39,7 +39,7 @@ def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> Da
     """
     (key,) = ids.columns
     if ids.count() <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(ids), key, how).to(rows.schema)
+        ids = F.broadcast(ids)
     return splittable_join(rows, ids, [key], how)
 
 

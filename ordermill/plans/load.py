@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import from_micros, to_micros
 from ordermill.functions.sql import named
-from ordermill.incremental.runs import run_instants
 from ordermill.models.catalog import RAW
 from ordermill.models.raw import RAW_COLUMNS, orders_raw
 from ordermill.operators.audit import add_loaded_at, audit, parse_items, require_rows
@@ -76,37 +75,28 @@ def load_extract(
 def downloaded_runs(downloads: DataFrame) -> Runs:
     """The records of downloaded CSV files. Those with the same ``run_at`` are one full extract."""
     records = extract_records(downloads)
-    instants = map(from_micros, run_instants(downloads, "run_at"))
+    # One number for each run, which the load turns into jobs of its own.
+    runs = downloads.select(F.unix_micros("run_at")).distinct().collect()
+    instants = (from_micros(micros) for (micros,) in runs)
     return {run_at: records.where(F.col("run_at") == run_at) for run_at in instants}
 
 
-def run_of_files(files: DataFrame, run_at: datetime) -> Runs:
-    """Download rows as one run, which is judged and logged even if there are none."""
-    return {run_at: extract_records(files)}
-
-
-def single_run(extract: DataFrame, run_at: datetime) -> Runs:
-    """What ``read_extract`` returns, as one run. That reader raises on unfit files itself."""
-    return {run_at: extract.selectExpr("*", "string(NULL) AS defect", "true AS is_record")}
-
-
 def load_runs(
     warehouse: Warehouse, runs: Runs, on_loaded: Callable[[], object] | None = None
 ) -> list[RunOutcome]:
     """Load each run's records, oldest first, and log the outcomes in ``load_runs``.
 
-    Runs up to the last loaded one are passed over; a later one that failed before is tried again.
-    ``on_loaded`` is called whenever the raw table has been replaced.
+    Only a run that is logged as loaded is a replay, and has no outcome. Any other that is no newer
+    than the raw table keeps its earlier failure, or else is 'outdated'. A newer one that failed
+    before is tried again. ``on_loaded`` is called whenever the raw table has been replaced.
     """
     raw_rows, raw_loaded_at = _last_loaded(warehouse)
     pending = sorted(at for at in runs if raw_loaded_at is None or at > raw_loaded_at)
-    for run_at in sorted(runs.keys() - pending):
-        logger.warning("run %s is passed over: the load of %s is in place", run_at, raw_loaded_at)
+    outcomes = _refuse_older(warehouse, sorted(runs.keys() - pending), raw_rows, raw_loaded_at)
 
     def stage(run_at: datetime) -> StagedRun:
         return stage_batch(warehouse, runs[run_at], run_at)
 
-    outcomes = []
     for wave in batched(pending, MAX_CONCURRENT_JOBS):
         for run in map_concurrently(warehouse.spark, stage, wave):
             if run.snapshot:
@@ -163,6 +153,21 @@ def _outcome_of(run: StagedRun, raw_rows: int, raw_loaded_at: datetime | None) -
     return RunOutcome(run.run_at, run.outcome, staged_rows, raw_rows, raw_loaded_at, kept)
 
 
+def _refuse_older(
+    warehouse: Warehouse, older: list[datetime], raw_rows: int, raw_loaded_at: datetime | None
+) -> list[RunOutcome]:
+    known = {at: RunOutcome(at, "outdated", None, raw_rows, raw_loaded_at, None) for at in older}
+    if older and (log := warehouse.table("raw", "load_runs")).exists():
+        logged = log.read().where(F.col("run_at").isin(older)).toArrow().to_pylist()
+        known |= {entry["run_at"]: RunOutcome(**entry) for entry in logged}
+    refused = [each for each in known.values() if each.outcome != "loaded"]
+    for each in refused:
+        logger.warning("run %s is refused: the load of %s is in place", each.run_at, raw_loaded_at)
+    if refused:
+        _log_outcomes(warehouse, refused)
+    return refused
+
+
 def _last_loaded(warehouse: Warehouse) -> tuple[int, datetime | None]:
     """The size and instant of the last load that was seen through to its end."""
     raw, log = warehouse.table("raw", RAW), warehouse.table("raw", "load_runs")

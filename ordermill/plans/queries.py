@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.metrics.order_sales import ORDER_SALES
 from ordermill.models.catalog import RAW, Relations
 from ordermill.operators.orders import count_items
-from ordermill.plans import build, pipeline
+from ordermill.plans import build, catalog, pipeline
 from ordermill.plans.dataset import extract_warehouse
 from ordermill.plans.load import Runs, downloaded_runs, load_runs
 from ordermill.quality import reconcile
@@ -29,6 +30,14 @@ def build_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     return build.list_relations(warehouse)
 
 
+def model_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build all models, and list each relation, column, metric and rule with its description."""
+    warehouse = extract_warehouse(spark, sf_dir)
+    build.build_models(warehouse)
+    ORDER_SALES.publish(warehouse)
+    return catalog.model_catalog(warehouse)
+
+
 def checked_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build and check the models on the downloads: which passed, failed or were held back."""
     return build.checked_build(_load_all(spark, sf_dir)).summary

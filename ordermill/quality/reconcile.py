@@ -1,10 +1,12 @@
 """Comparing layers with each other: the same money, and the same load."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from ordermill.functions.money import sum_or_zero
 from ordermill.functions.sql import named
-from ordermill.operators.joins import side_by_side
+from ordermill.operators.joins import side_by_side, splittable_join
 from ordermill.operators.orders import add_week_start
 from ordermill.quality.violations import check_relationship, control_totals
 
@@ -23,6 +25,26 @@ def reconcile_layers(order_fact: DataFrame, lines: DataFrame, weekly: DataFrame)
     )
 
 
+def weekly_control_totals(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """For each week with orders, figures from all four marts, which show if one is out of step."""
+    orders = {"order_count": "count(*)", "mismatched_orders": "count_if(has_total_mismatch)"}
+    dated = add_week_start(marts["fct_order"])
+    buyers = dated.groupBy("week_start", "customer_id").agg(*named(orders))
+    known = splittable_join(buyers, marts["dim_customer"], ["customer_id"], "left")
+
+    def per_week(rows: DataFrame, **figures: str) -> DataFrame:
+        return rows.groupBy("week_start").agg(*named(figures))
+
+    sums = {name: f"sum({name})" for name in orders}
+    top_sellers = marts["agg_weekly_product_sales"].where("is_top_seller")
+    totals = [
+        per_week(known, **sums, reachable_customers="count_if(has_valid_contact)"),
+        per_week(marts["fct_order_item"], line_count="count(*)", total_revenue="sum(line_total)"),
+        per_week(top_sellers, top_product_id="min(product_id)"),
+    ]
+    return side_by_side(totals, ["week_start"]).fillna(0, "line_count")
+
+
 def check_lineage(raw: DataFrame, order_fact: DataFrame) -> DataFrame:
     """One row telling whether the order fact stems from the load that the raw table holds now."""
     untraced = check_relationship(order_fact, "_source_row_hash", raw)

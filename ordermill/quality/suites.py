@@ -102,8 +102,19 @@ MART_CHECKS: Suite = {
 
 BUSINESS_RULES: Suite = {
     "fct_order": [
-        RowCheck("order_has_lines", "", LACKS_LINES),
-        QueryCheck("totals_reconcile", "", check_totals_reconcile, ("fct_order_item",)),
+        RowCheck(
+            "order_has_lines",
+            "",
+            LACKS_LINES,
+            description="Every order has a line. Otherwise its total is in no revenue report.",
+        ),
+        QueryCheck(
+            "totals_reconcile",
+            "",
+            check_totals_reconcile,
+            ("fct_order_item",),
+            description="The orders' lines, units and revenue add up to those of the line fact.",
+        ),
     ],
     "agg_weekly_product_sales": [
         KeyCheck(
@@ -113,6 +124,7 @@ BUSINESS_RULES: Suite = {
             failures="if(parents = 0, 1, 0)",
             parent="agg_weekly_product_sales",
             parent_condition="is_top_seller",
+            description="Every week with sales has at least one product flagged as top seller.",
         ),
     ],
 }

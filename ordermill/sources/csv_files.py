@@ -1,94 +1,163 @@
-"""Extracts that lie as CSV files on storage that Spark can read.
+"""Extracts that lie as CSV files, read record by record so that a file may have any size.
 
-``read_whole_files`` hands each file to the same strict parser as a download. ``read_extract`` uses
-Spark's own CSV reader, which holds one record at a time, for files too large for a task's memory.
+Spark's own CSV reader repairs broken quoting and line ends silently. So Spark lists the files, a
+task streams each one and cuts it into records, and the same strict rules as for a download split
+those into fields. Files must be on storage that Arrow can open: mounted, HDFS, S3, GCS or Azure.
 """
 
-from collections.abc import Sequence
-from datetime import datetime
+import codecs
+import re
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.errors import UnfitExtractError
+from ordermill.functions import csv_text
+from ordermill.functions.sql import as_columns, named
 from ordermill.operators.audit import require_columns
-from ordermill.storage.folders import Folder
-
-# Spark's defaults would split the JSON column at its first comma, and trim values on writing.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-
-def read_whole_files(spark: SparkSession, paths: Sequence[str], run_at: datetime) -> DataFrame:
-    """One download row per file. One that is not UTF-8 has a null status, as if no answer came."""
-    body = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), "^\ufeff", "")
-    files = _require_content(spark, paths).withColumn("body", body)
-    return files.select(
-        F.xxhash64("path").alias("download_id"),
-        F.lit(run_at).alias("run_at"),
-        F.col("path").alias("url"),
-        F.expr("if(body IS NULL, NULL, 200) AS http_status"),
-        "body",
-    )
+from ordermill.operators.joins import splittable_join
+from ordermill.schemas import ORDER_COLUMNS
+from ordermill.session import ship_library, shuffle_partitions
+from ordermill.storage.folders import Folder, arrow_location, checkpoint
+
+# By default a stream passes over files that are a week older than the newest it has seen.
+TAKE_OLD_FILES = {"maxFileAge": "36500d"}
+BLOCK_BYTES = 1 << 20
+_RECORD = re.compile(csv_text.NEXT_RECORD.encode())
 
 
 def read_extract(
     spark: SparkSession, paths: str | Sequence[str], multiline: bool = True
 ) -> DataFrame:
-    """Read CSV files that share one header, keeping every value as text and none as null.
+    """Read CSV files, each by its own header, keeping every value exactly and none as null.
 
-    A record of the wrong length, or a file with another header, fails the job that reads it. If no
-    field holds a line break, pass ``multiline=False``, so that large files are split among tasks.
-    In a file with CRLF line ends, Spark reads a CRLF inside a field as LF.
+    An empty file or a lost column is refused at once. A record with broken quoting, the wrong
+    length or invalid UTF-8 fails the job that reads it. If no field holds a line break, pass
+    ``multiline=False``, so that large files are split among tasks.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    _require_content(spark, paths)
-    rows = spark.read.options(
-        **_DIALECT,
-        multiLine=multiline,
-        enforceSchema=False,
-        columnPruning=False,
-        mode="FAILFAST",
-        unescapedQuoteHandling="RAISE_ERROR",
-    ).csv(paths)
-    return require_columns(rows).fillna("")
+    paths = [paths] if isinstance(paths, str) else paths
+    files = _with_headers(spark, paths)
+    if unfit := files.where("array_contains(places, -1)").first():
+        lost = ", ".join(name for name, at in zip(ORDER_COLUMNS, unfit.places) if at < 0)
+        raise UnfitExtractError(f"{unfit.path} lacks the columns {lost}")
+    refusal = "raise_error(concat('broken record in ', path, ': ', left(record, 200))) IS NULL"
+    records = _split_fields(files, paths, multiline)
+    return records.where(f"if(defect IS NULL, true, {refusal})").select(*ORDER_COLUMNS)
+
+
+def file_records(spark: SparkSession, paths: Sequence[str], multiline: bool = True) -> DataFrame:
+    """:func:`read_extract` for a load: a ``defect`` is reported in a row, as for a download."""
+    files = _with_headers(spark, paths)
+    lost = "if(array_contains(places, -1), 'missing_columns', NULL) AS defect"
+    records = _split_fields(files, paths, multiline).withColumn("is_record", F.lit(True))
+    headers = files.selectExpr("false AS is_record", lost)
+    return records.drop("path", "record").unionByName(headers, allowMissingColumns=True)
+
+
+def read_records(files: DataFrame) -> DataFrame:
+    """Each ``record`` after the first of every file at ``path``, beside that file's columns."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            with _open(file["path"][0].as_py()) as stream:
+                for number, records in enumerate(split_records(stream)):
+                    texts = pa.array(records[1:] if number == 0 else records, pa.binary())
+                    yield file.take(pa.repeat(0, len(texts))).append_column("record", texts)
+
+    ship_library(files.sparkSession)
+    dealt = files.repartition(shuffle_partitions(files.sparkSession))
+    records = dealt.mapInArrow(read, f"{files.schema.toDDL()}, record binary")
+    return records.withColumn("record", F.col("record").cast("string"))
+
+
+def split_records(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
+    """The records of a file in lists that are never empty, holding one block at a time."""
+    pending = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+    while block := stream.read(max(block_bytes, len(pending))):
+        pending += block
+        *whole, last = list(_RECORD.finditer(pending)) or [None]
+        if whole:
+            yield [record[1] for record in whole]
+        # The last record may go on in the next block.
+        pending = pending[last.start(1) :] if last else b""
+    if rest := _RECORD.findall(pending):
+        yield rest
 
 
 def write_extract(extract: DataFrame, folder: str, records_per_file: int = 100_000) -> None:
     """Write orders to a new folder of CSV files in the shop's dialect, for instance to resend."""
     writer = require_columns(extract).write.option("maxRecordsPerFile", records_per_file)
-    writer.options(**_DIALECT).csv(folder)
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    writer.csv(folder, header=True, escape='"', **untrimmed)
 
 
 def stream_landing_folder(
     spark: SparkSession, folder: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of arrivals: one row for each file that appears anywhere under ``folder``.
+    """A stream of arrivals: one row for each file that appears anywhere under ``folder``, unread.
 
     ``file_path`` is relative to the folder, and the modification time is the time of arrival.
     """
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    # By default Spark passes over files that are a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(listing)
+    reader = reader.options(recursiveFileLookup=True, **TAKE_OLD_FILES)
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    # File paths are percent-encoded, but a plus sign in them is a plus sign.
-    path = F.expr("url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))")
-    return reader.text(folder, wholetext=True).select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
-        F.substr(path, F.lit(len(Folder(spark, folder).absolute_path()) + 2)).alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").alias("body"),
+    from_root = F.regexp_replace("path", "^[^:/]+:(//[^/]*)?", "")
+    relative = F.substr(from_root, F.lit(len(Folder(spark, folder).absolute_path()) + 2))
+    return reader.load(folder).select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        relative.alias("file_path"),
+        F.col("modificationTime").alias("arrived_at"),
+        "path",
     )
 
 
-def _require_content(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per file. Spark passes over a file of zero bytes, which would hide lost orders."""
+def _with_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """One row per file, with its ``header``, its ``width`` and the columns' ``places``."""
     files = spark.read.format("binaryFile").load(list(paths))
-    if empty := len(files.inputFiles()) - files.where("length > 0").count():
+    # Spark passes over a file of zero bytes, which would hide lost orders.
+    if empty := len(files._jdf.inputFiles()) - files.where("length > 0").count():
         raise UnfitExtractError(f"{empty} of the extract's files are empty")
-    return files
+
+    @F.arrow_udf("binary")
+    def first_record(locations: pa.Array) -> pa.Array:
+        return pa.array(map(_read_header, locations.to_pylist()), pa.binary())
+
+    ship_library(spark)
+    headed = files.select("path", "_metadata.file_path", first_record("path").cast("string"))
+    places = csv_text.places_of(ORDER_COLUMNS, "names")
+    return checkpoint(
+        headed.toDF("path", "uri", "header")
+        .withColumn("names", F.expr(csv_text.header_names("header")))
+        .withColumns(as_columns({"width": "greatest(size(names), 1)", "places": places}))
+    )
+
+
+def _split_fields(files: DataFrame, paths: Sequence[str], multiline: bool) -> DataFrame:
+    if multiline:
+        records = read_records(files.select("path", "width", "places"))
+    else:
+        line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS record"
+        lines = files.sparkSession.read.text(list(paths), lineSep="\n")
+        lines = lines.selectExpr("_metadata.file_path AS uri", line)
+        records = splittable_join(lines, files, ["uri"]).where("record NOT IN ('', header)")
+    is_sound = f"is_valid_utf8(record) AND {csv_text.is_sound_file('record', 'width')}"
+    # The generator keeps a filter on the defect from judging each record a second time.
+    fields = f"explode(array(CASE WHEN {is_sound} THEN {csv_text.fields('record')} END))"
+    defect = {"defect": "if(fields IS NULL, 'bad_csv', NULL)"}
+    values = named(defect | csv_text.values_at(ORDER_COLUMNS, "places", "fields"))
+    return records.withColumn("fields", F.expr(fields)).select("path", "record", *values)
+
+
+def _read_header(path: str) -> bytes | None:
+    with _open(path) as stream:
+        return next(split_records(stream, block_bytes=4096), [None])[0]
+
+
+def _open(path: str) -> BinaryIO:
+    files, location = arrow_location(path)
+    return files.open_input_stream(location)

@@ -35,8 +35,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input as a stream of its Parquet files, under its declared schema."""
+    """An input as a stream of its Parquet files, under its declared schema.
+
+    A small feed is spread over the cores. The bodies of landed files are never shuffled.
+    """
     # A file stream refuses the path of a single file, but takes a glob that matches it.
     files = spark.readStream.schema(DECLARED_SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
-    wanted = partitions_wanted(read_table(spark, folder, name))
+    wanted = "body" not in files.columns and partitions_wanted(read_table(spark, folder, name))
     return files.repartition(wanted) if wanted else files

@@ -65,15 +65,11 @@ def extract_header_check(downloads: DataFrame, columns: Sequence[str] = ORDER_CO
 
 
 def _split(judged: DataFrame, columns: Sequence[str]) -> DataFrame:
-    places = ", ".join(f"array_position(names, {literal(name)})" for name in columns)
     sound_records = f"CASE WHEN defect IS NULL THEN {csv_text.data_records('body')} END"
     kept = [name for name in judged.columns if name not in ("body", "header", "names")]
-    values = {
-        name: csv_text.unquote(f"get(fields, cast(places[{index}] AS int) - 1)")
-        for index, name in enumerate(columns)
-    }
+    values = csv_text.values_at(columns, "places", "fields")
     return (
-        judged.selectExpr(*kept, f"array({places}) AS places", "body")
+        judged.selectExpr(*kept, f"{csv_text.places_of(columns, 'names')} AS places", "body")
         .selectExpr(*kept, "places", f"explode_outer({sound_records}) AS record")
         .withColumn("fields", F.expr(csv_text.fields("record")))
         .withColumns(as_columns({"is_record": "record IS NOT NULL", **values}))
@@ -84,10 +80,8 @@ def _split(judged: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _add_names(downloads: DataFrame) -> DataFrame:
     """Add ``header`` and the ``names`` in it. The body of an error response is never looked at."""
     header = f"CASE WHEN {_ANSWERED} THEN {csv_text.first_record('body')} END"
-    names = f"transform({csv_text.fields('header')}, name -> {csv_text.unquote('name')})"
-    return downloads.withColumn("header", F.expr(header)).withColumn(
-        "names", F.expr(f"if({csv_text.is_sound_record('header')}, {names}, array())")
-    )
+    names = csv_text.header_names("header")
+    return downloads.withColumn("header", F.expr(header)).withColumn("names", F.expr(names))
 
 
 def _add_defect(downloads: DataFrame, columns: Sequence[str]) -> DataFrame:

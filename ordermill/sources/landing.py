@@ -1,63 +1,65 @@
-"""Reading landed files of new orders: one row per arrival, with its path and ``body``.
+"""Reading landed files of new orders.
 
-Unlike a full extract, a landed file is taken record by record, so that one bad record does not
-hold back the rest. The header is skipped unread and fields are taken by position.
+An arrival is a row with ``ARRIVAL_COLUMNS``, and either the file's ``body`` or the ``path`` at
+which it lies. Unlike a full extract, a landed file is taken record by record, so that one bad
+record does not hold back the rest. The header is skipped unread and fields are taken by position.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import csv_text
+from ordermill.functions.items import ITEMS_TEXT
 from ordermill.functions.sql import as_columns, matches, named
 from ordermill.operators.audit import audit, parse_items
-from ordermill.schemas import ORDER_COLUMNS
+from ordermill.operators.joins import side_by_side
+from ordermill.schemas import AUDIT_COLUMNS, ORDER_COLUMNS
+from ordermill.sources.csv_files import read_records
 
 # The whole relative path of a file of orders.
 ORDER_FILE_PATTERN = ".*orders_.*[.]csv"
+ARRIVAL_COLUMNS = ("file_id", "file_path", "arrived_at")
 
-_FILE = ("file_id", "file_path", "arrived_at")
 
-
-def mark_arrivals(
-    arrivals: DataFrame, history: DataFrame | None = None, pattern: str = ORDER_FILE_PATTERN
+def choose_arrivals(
+    arrivals: DataFrame, loaded: DataFrame | None = None, pattern: str = ORDER_FILE_PATTERN
 ) -> DataFrame:
-    """Add ``passed_over``, which is null only for the first arrival of a matching path.
+    """The earliest arrival of each matching path, unless the one ``loaded`` is earlier still.
 
-    Otherwise it is 'ignored' for another kind of file, or 'skipped' for a path that arrived
-    before, here or in ``history``.
+    ``displaced_id`` names the loaded file whose place it takes. No content is looked at.
     """
-    firsts = arrivals.groupBy("file_path").agg(
-        F.expr("min(struct(arrived_at, file_id)).file_id AS file_id")
+    earliest = F.expr("min(struct(arrived_at, file_id)) AS ours")
+    firsts = arrivals.where(matches("file_path", pattern)).groupBy("file_path").agg(earliest)
+    loaded = arrivals.where("false") if loaded is None else loaded
+    rivals = loaded.selectExpr("file_path", "struct(arrived_at, file_id) AS theirs")
+    return (
+        firsts.join(rivals, "file_path", "left")
+        .where("theirs IS NULL OR ours < theirs")
+        .selectExpr("ours.file_id", "file_path", "ours.arrived_at", "theirs.file_id displaced_id")
     )
-    if history is not None:
-        firsts = firsts.join(history.select("file_path").distinct(), "file_path", "left_anti")
-    passed_over = f"""
-        CASE WHEN NOT {matches("file_path", pattern)} THEN 'ignored'
-             WHEN is_first IS NULL THEN 'skipped' END"""
-    return arrivals.join(
-        firsts.selectExpr("file_id", "true AS is_first"), "file_id", "left"
-    ).selectExpr(*_FILE, f"{passed_over} AS passed_over", "body")
 
 
-def landed_records(marked: DataFrame) -> DataFrame:
-    """Each record of the files to load, audited and parsed, with its ``rejection`` if it has one.
+def landed_records(files: DataFrame) -> DataFrame:
+    """Each record of the files, audited and parsed, with its ``rejection`` if it has one.
 
-    Only a rejected ``record`` keeps its text. A file that gives no record keeps one row, with
-    ``is_record`` false, for the load history.
+    Only a rejected ``record`` keeps its text.
     """
-    records = f"CASE WHEN passed_over IS NULL THEN {csv_text.data_records('body')} END"
+    if "body" in files.columns:
+        records = files.withColumn("record", F.explode(F.expr(csv_text.data_records("body"))))
+    else:
+        records = read_records(files.select(*ARRIVAL_COLUMNS, "path"))
     fields = f"CASE WHEN {csv_text.is_sound_record('record')} THEN {csv_text.fields('record')} END"
     values = {
         name: csv_text.unquote(f"get(fields, {index})") for index, name in enumerate(ORDER_COLUMNS)
     }
     rejection = f"""
-        CASE WHEN record IS NULL THEN NULL
+        CASE WHEN NOT is_valid_utf8(record) THEN 'broken_encoding'
              WHEN fields IS NULL THEN 'broken_quoting'
              WHEN size(fields) != {len(ORDER_COLUMNS)} THEN 'wrong_field_count'
              WHEN trim(order_items_raw) != '' THEN 'malformed_json' END"""
-    judged = {"is_record": "record IS NOT NULL", "rejection": rejection, "_loaded_at": "arrived_at"}
+    judged = {"rejection": rejection, "_loaded_at": "arrived_at"}
     return (
-        marked.selectExpr(*_FILE, "passed_over", f"explode_outer({records}) AS record")
+        records.select(*ARRIVAL_COLUMNS, "record")
         .withColumn("fields", F.expr(fields))
         .withColumns(as_columns(values))
         .transform(audit)
@@ -69,29 +71,34 @@ def landed_records(marked: DataFrame) -> DataFrame:
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
-    """The records that go into the raw table, with the path that brought them."""
-    accepted = records.where("is_record AND rejection IS NULL")
-    return accepted.select("file_path", *ORDER_COLUMNS, "_source_row_hash", "_loaded_at")
+    """The records that go into the raw table, with the file that brought them."""
+    accepted = records.where("rejection IS NULL")
+    return accepted.select("file_id", "file_path", *ORDER_COLUMNS, *AUDIT_COLUMNS, ITEMS_TEXT)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The text of the other records, with their file and what is wrong with them."""
     # An unclosed quote has swallowed the file's last line end.
     text = F.regexp_replace("record", r"\r?\n\z", "").alias("record")
-    return records.where("rejection IS NOT NULL").select(*_FILE, "rejection", text)
+    return records.where("rejection IS NOT NULL").select(*ARRIVAL_COLUMNS, "rejection", text)
 
 
-def file_load_history(records: DataFrame) -> DataFrame:
+def file_load_history(
+    arrivals: DataFrame, chosen: DataFrame, records: DataFrame, pattern: str = ORDER_FILE_PATTERN
+) -> DataFrame:
     """One row per arrival: what became of it, and how many records were loaded and rejected."""
-    counts = {
-        "rows_loaded": "count_if(is_record AND rejection IS NULL)",
-        "rows_rejected": "count(rejection)",
-    }
-    status = """
-        CASE WHEN passed_over IS NOT NULL THEN passed_over
+    counts = {"rows_loaded": "count_if(rejection IS NULL)", "rows_rejected": "count(rejection)"}
+    findings = [
+        arrivals.select(*ARRIVAL_COLUMNS),
+        chosen.selectExpr("file_id", "true AS is_chosen"),
+        records.groupBy("file_id").agg(*named(counts)),
+    ]
+    status = f"""
+        CASE WHEN NOT {matches("file_path", pattern)} THEN 'ignored'
+             WHEN is_chosen IS NULL THEN 'skipped'
              WHEN rows_loaded + rows_rejected = 0 THEN 'empty'
              WHEN rows_loaded = 0 THEN 'failed'
              WHEN rows_rejected > 0 THEN 'partial'
              ELSE 'loaded' END"""
-    per_file = records.groupBy(*_FILE, "passed_over").agg(*named(counts))
-    return per_file.selectExpr(*_FILE, f"{status} AS status", *counts)
+    per_file = side_by_side(findings, ["file_id"]).fillna(0, list(counts))
+    return per_file.selectExpr(*ARRIVAL_COLUMNS, f"{status} AS status", *counts)

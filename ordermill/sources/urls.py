@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.session import local_frame
+from ordermill.session import local_frame, ship_library
 from ordermill.sources.downloads import read_extract_files
 
 try:
@@ -69,6 +69,7 @@ def fetch_urls(
                     .append_column("body", pa.array([body], pa.string()))
                 )
 
+    ship_library(spark)
     listed = "download_id bigint, url string"
     tasks = min(len(urls), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     return (

@@ -102,16 +102,16 @@ def scratch_folder(spark: SparkSession) -> NewFolder:
     return folder
 
 
-def write_parquet(rows: DataFrame, folder: Folder) -> DataFrame:
+def write_parquet(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> DataFrame:
     """Write rows to a folder that does not exist yet, and return them as stored."""
-    rows.write.parquet(folder.path, compression=COMPRESSION)
+    rows.write.parquet(folder.path, partitionBy=partition_by, compression=COMPRESSION)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
     Parquet serves better than ``DataFrame.checkpoint``: each later step reads only the columns it
     needs, and Spark plans joins by the true size of the files.
     """
-    return write_parquet(rows, scratch_folder(rows.sparkSession) / "rows")
+    return write_parquet(rows, scratch_folder(rows.sparkSession) / "rows", partition_by)

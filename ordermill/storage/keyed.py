@@ -1,108 +1,95 @@
-"""Upserts on plain Parquet, which has no MERGE: append the changes and read through a view."""
+"""Upserts on plain Parquet, which has no MERGE: a bucketed log, and a view of its latest rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ordermill.functions.keys import key_text
+from ordermill.functions.sql import one_of
+from ordermill.storage.catalog import create_view
 from ordermill.storage.folders import COMPRESSION, Folder, NewFolder
-from ordermill.storage.tables import Commit, Table
+from ordermill.storage.tables import Commit, LogTable
 
-COMPACT_AFTER = 32
+# The keys of a batch up to this size become a filter, which prunes buckets and row groups.
+MAX_LISTED_KEYS = 1_000
 
 
-class KeyedTable(Table):
+class KeyedTable(LogTable):
     """A table in which a batch replaces all rows of the keys that it brings.
 
-    An upsert writes the batch alone, whatever the table's size, and a view hides the rows that a
-    later batch has replaced. Once ``compact_after`` batches have piled up they are folded into one.
-
-    With ``buckets``, the files are bucketed by key. A batch is then shuffled to meet the table, and
-    the table itself never is. The number is fixed by the first write.
+    An upsert writes the batch alone. The files are bucketed and sorted by key, so that neither a
+    read nor a match shuffles the table. The number of buckets is fixed when it is first opened.
     """
 
-    def __init__(
-        self, name: str, folder: Folder, key: Sequence[str], buckets: int | None = None
-    ) -> None:
+    def __init__(self, name: str, folder: Folder, key: Sequence[str], buckets: int) -> None:
         super().__init__(name, folder)
-        self.key = tuple(key)
-        self.compact_after = COMPACT_AFTER
-        self._batches = f"{name}_batches"
-        self._layout = folder / "_buckets"
-        self._buckets_wanted = buckets or 0
+        # One column that is never null, because a null-safe join cannot make use of buckets.
+        self._key = f"{key_text(key)} AS _key"
+        if not self.lies_in(folder):
+            (folder / "_buckets").touch(str(buckets))
+        self.buckets = int((folder / "_buckets").names()[0])
+
+    @staticmethod
+    def lies_in(folder: Folder) -> bool:
+        """Whether a folder belongs to such a table."""
+        return (folder / "_buckets").count() > 0
 
     def upsert(
         self, rows: DataFrame, position: int | None, cleared: DataFrame | None = None
     ) -> None:
-        """Apply one batch, unless that was done before.
-
-        The keys in ``cleared`` lose their stored rows even if the batch has no new ones for them.
-        """
-        if self.has_reached(position):
-            return
-        batch = rows.withColumn("_cleared", F.lit(False))
+        """Apply one batch, once. The keys in ``cleared`` lose their rows even if they get none."""
+        batch = rows.selectExpr("*", "false AS _cleared", self._key)
         if cleared is not None and self.exists():
-            keys = cleared.select(*self.key, F.lit(True).alias("_cleared"))
+            keys = cleared.selectExpr("true AS _cleared", self._key)
             batch = batch.unionByName(keys, allowMissingColumns=True)
-        self._commit(self.write(self._add_key(batch)), False, position)
-        if len(self._commits()) > self.compact_after:
-            self._commit(self.write(self._current(self._stored())), True, position)
-
-    def read_matching(self, batch: DataFrame, columns: Sequence[str]) -> DataFrame | None:
-        """As for any table. A match on the key is made before replaced rows are looked for."""
-        if tuple(columns) != self.key or not self.exists():
-            return super().read_matching(batch, columns)
-        keys = self._add_key(batch).select("_key").distinct()
-        if buckets := self._buckets():
+        self.append(batch, position)
+
+    def read_matching(self, batch: DataFrame) -> DataFrame | None:
+        """The rows whose key is in the batch, or ``None`` before the first write."""
+        if not self.exists():
+            return None
+        keys = batch.selectExpr(self._key)
+        if len(listed := keys.take(MAX_LISTED_KEYS + 1)) <= MAX_LISTED_KEYS:
+            matched = self._latest().where(one_of("_key", {key for (key,) in listed}))
+        else:
             # Spark would otherwise shuffle the side that has fewer partitions, even the table.
-            keys = keys.repartition(buckets, "_key")
-        matched = self._stored().join(keys, "_key", "left_semi")
-        return self._current(matched).drop("_cleared", "_key")
-
-    def _add_key(self, rows: DataFrame) -> DataFrame:
-        """One column that is never null, because a null-safe join cannot make use of buckets."""
-        return rows.withColumn("_key", F.expr(key_text(self.key)))
-
-    def _stored(self) -> DataFrame:
-        in_use = F.col("_batch").between(self._commits()[0].number, self.register().number)
-        return self.spark.table(self._batches).where(in_use)
-
-    def _current(self, stored: DataFrame) -> DataFrame:
-        if len(self._commits()) > 1:
-            latest = F.max("_batch").over(Window.partitionBy("_key"))
-            stored = stored.withColumn("_latest", latest).where("_batch = _latest")
-        return stored.where("NOT _cleared").drop("_batch", "_latest")
-
-    def _buckets(self) -> int:
-        """The number of buckets, 0 for none. It is kept as the name of an empty file."""
-        if not self._layout.count():
-            self._layout.touch(str(self._buckets_wanted))
-        return int(self._layout.names()[0])
+            keys = keys.distinct().repartition(self.buckets, "_key")
+            matched = self._latest().join(keys, "_key", "left_semi")
+        return matched.drop("_cleared", "_key")
+
+    def compact(self) -> None:
+        """Rewrite the table as a single batch. No job does so by itself."""
+        self._commit(self.write(self._latest()), True, self.position())
+
+    def _latest(self) -> DataFrame:
+        self.register()
+        return self.spark.sql(self._select_latest(self._commits()))
+
+    def _select_latest(self, commits: list[Commit]) -> str:
+        first, last = commits[0].number, commits[-1].number
+        return f"""
+            SELECT * EXCEPT (_batch) FROM {self.name}_batches stored
+            LEFT ANTI JOIN (
+                SELECT _key, max(_batch) AS _batch FROM {self.name}_batches
+                WHERE {first} < {last} AND _batch > {first} AND _batch <= {last} GROUP BY _key
+            ) later ON stored._key = later._key AND stored._batch < later._batch
+            WHERE _batch >= {first} AND _batch <= {last} AND NOT _cleared"""
 
     def _write_files(self, rows: DataFrame, folder: NewFolder) -> DataFrame:
-        if not (buckets := self._buckets()):
-            return super()._write_files(rows, folder)
         # Spark writes buckets only into a table. Dropping an external one leaves its files.
         draft = f"{self.name}_{folder.name}"
-        writer = rows.repartition(buckets, "_key").write.bucketBy(buckets, "_key")
-        writer.saveAsTable(draft, format="parquet", path=folder.path, compression=COMPRESSION)
+        writer = rows.repartition(self.buckets, "_key").write.option("compression", COMPRESSION)
+        bucketed = writer.bucketBy(self.buckets, "_key").sortBy("_key")
+        bucketed.saveAsTable(draft, format="parquet", path=folder.path)
         self.spark.sql(f"DROP TABLE {draft}")
         return self.spark.read.schema(rows.schema).parquet(folder.path)
 
     def _publish(self, commits: list[Commit], schema: StructType) -> None:
-        buckets = self._buckets()
-        layout = f"CLUSTERED BY (_key) INTO {buckets} BUCKETS" if buckets else ""
-        self._publish_batches(self._batches, commits, schema, layout)
-        first, last = commits[0].number, commits[-1].number
-        unless_replaced = f"""
-            LEFT ANTI JOIN (
-                SELECT _key, max(_batch) AS _batch FROM {self._batches}
-                WHERE _batch > {first} AND _batch <= {last} GROUP BY _key
-            ) later ON stored._key = later._key AND stored._batch < later._batch"""
-        self.spark.sql(f"""
-            CREATE OR REPLACE VIEW {self.name} AS
-            SELECT * EXCEPT (_cleared, _key, _batch)
-            FROM {self._batches} stored {unless_replaced if last > first else ""}
-            WHERE _batch >= {first} AND _batch <= {last} AND NOT _cleared""")
+        layout = f"CLUSTERED BY (_key) SORTED BY (_key) INTO {self.buckets} BUCKETS"
+        self._publish_batches(f"{self.name}_batches", commits, schema, layout)
+        latest = f"SELECT * EXCEPT (_cleared, _key) FROM ({self._select_latest(commits)})"
+        create_view(self.spark, self.name, latest)
+
+    def _scan(self, latest: Commit) -> DataFrame:
+        return self.spark.table(self.name)

@@ -10,15 +10,14 @@ A table has one writer at a time.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from ordermill.errors import ForeignTableError, MissingTableError
+from ordermill.errors import MissingTableError
 from ordermill.functions.sql import literal
-from ordermill.operators.joins import splittable_join
+from ordermill.storage.catalog import point_table_at
 from ordermill.storage.folders import Folder, NewFolder, write_parquet
 
 
@@ -96,16 +95,6 @@ class Table(ABC):
         """The rows as of now, or ``None`` before the first commit."""
         return self.read() if self.exists() else None
 
-    def read_matching(self, batch: DataFrame, columns: Sequence[str]) -> DataFrame | None:
-        """The rows that agree with some row of the batch on ``columns``, if the table exists.
-
-        When Spark finds the batch's keys small enough to broadcast, the table is not shuffled.
-        """
-        if not self.exists():
-            return None
-        keys = batch.select(*columns).distinct()
-        return splittable_join(self.read(), keys, columns, "left_semi", nulls_match=True)
-
     def write(self, rows: DataFrame) -> Draft:
         """Write rows that no reader sees yet."""
         folder = NewFolder(self.folder)
@@ -146,22 +135,6 @@ class Table(ABC):
     def _scan(self, latest: Commit) -> DataFrame:
         return self.spark.table(self.name)
 
-    def _publish_batches(
-        self, name: str, commits: list[Commit], schema: StructType, layout: str = ""
-    ) -> None:
-        """Register each commit as one ``_batch`` partition of the external table ``name``."""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}, _batch int)"
-            f" USING parquet PARTITIONED BY (_batch) {layout} LOCATION {literal(self.folder.path)}"
-        )
-        known = self._published.number if self._published else 0
-        partitions = " ".join(
-            f"PARTITION (_batch = {commit.number}) LOCATION {literal(self._path(commit))}"
-            for commit in commits
-            if commit.number > known
-        )
-        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
-
     @abstractmethod
     def _publish(self, commits: list[Commit], schema: StructType) -> None:
         """Make the catalog entry show exactly these commits."""
@@ -184,16 +157,51 @@ class SnapshotTable(Table):
 
 
 class LogTable(Table):
-    """A table that only grows. Stored rows are never changed or deleted."""
+    """A table that only grows, by one ``_batch`` partition at a time.
+
+    With ``partition_by``, an integer column, a filter on that prunes each batch too. No batch of
+    such a table may be empty.
+    """
+
+    def __init__(self, name: str, folder: Folder, partition_by: str | None = None) -> None:
+        super().__init__(name, folder)
+        self.partition_by = partition_by
 
     def append(self, rows: DataFrame, position: int | None) -> None:
         """Add the rows of one batch, unless that was done before."""
         if not self.has_reached(position):
             self._commit(self.write(rows), False, position)
 
+    def read_last_batch(self) -> DataFrame:
+        """The rows that were appended last."""
+        return self.spark.read.parquet(self._path(self.register()))
+
+    def _write_files(self, rows: DataFrame, folder: NewFolder) -> DataFrame:
+        return write_parquet(rows, folder, self.partition_by)
+
     def _publish(self, commits: list[Commit], schema: StructType) -> None:
         self._publish_batches(self.name, commits, schema)
 
+    def _publish_batches(
+        self, name: str, commits: list[Commit], schema: StructType, layout: str = ""
+    ) -> None:
+        columns = f"_batch, {self.partition_by}" if self.partition_by else "_batch"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}, _batch int)"
+            f" USING parquet PARTITIONED BY ({columns}) {layout}"
+            f" LOCATION {literal(self.folder.path)}"
+        )
+        known = self._published.number if self._published else 0
+        added = (part for each in commits if each.number > known for part in self._partitions(each))
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+
+    def _partitions(self, commit: Commit) -> list[str]:
+        batch, folder = f"_batch = {commit.number}", self.folder / commit.folder
+        places = {batch: folder}
+        if self.partition_by:
+            places = {f"{batch}, {name}": folder / name for name in folder.names() if "=" in name}
+        return [f"PARTITION ({spec}) LOCATION {literal(at.path)}" for spec, at in places.items()]
+
     def _scan(self, latest: Commit) -> DataFrame:
         return self.spark.table(self.name).where(f"_batch <= {latest.number}").drop("_batch")
 
@@ -215,20 +223,3 @@ class StagingTable:
         """Remove the table and the folder that :meth:`create` made."""
         self.folder.spark.sql(f"DROP TABLE {self.name}")
         self.folder.remove()
-
-
-def point_table_at(name: str, folder: Folder, schema: StructType) -> None:
-    """Make the external table ``name`` show a folder; in one step if its columns stay the same.
-
-    A managed table of that name is left alone, since dropping it would delete its files.
-    """
-    spark = folder.spark
-    columns = schema.toNullable().toDDL()
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ForeignTableError(f"{name} is no external table; choose another target")
-        if spark.table(name).schema.toDDL() == columns:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder.path)}")
-            return
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {literal(folder.path)}")

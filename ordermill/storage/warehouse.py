@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.sql import literal
+from ordermill.session import shuffle_partitions
+from ordermill.storage.catalog import create_view
 from ordermill.storage.folders import Folder, scratch_folder
 from ordermill.storage.keyed import KeyedTable
 from ordermill.storage.tables import LogTable, SnapshotTable, Table
@@ -30,7 +32,7 @@ class Warehouse:
     """Keeps each layer in the schema ``<target>_<layer>``, and its files under ``root``.
 
     Targets such as ``dev`` and ``prod`` can share a root and a catalog without meeting.
-    ``buckets`` applies to the keyed tables that do not exist yet.
+    A new keyed table gets ``buckets``, by default as many as the session has shuffle partitions.
     """
 
     def __init__(
@@ -66,17 +68,18 @@ class Warehouse:
         """A table that is replaced whole."""
         return self._open(SnapshotTable, layer, name)
 
-    def log(self, layer: str, name: str) -> LogTable:
+    def log(self, layer: str, name: str, partition_by: str | None = None) -> LogTable:
         """A table that is appended to."""
-        return self._open(LogTable, layer, name)
+        return self._open(LogTable, layer, name, partition_by)
 
     def keyed(self, layer: str, name: str, key: Sequence[str]) -> KeyedTable:
         """A table that is updated key by key."""
-        return self._open(KeyedTable, layer, name, key, self.buckets)
+        buckets = self.buckets or shuffle_partitions(self.spark)
+        return self._open(KeyedTable, layer, name, key, buckets)
 
     def create_view(self, layer: str, name: str, select: str) -> DataFrame:
         """Create or replace a view and return its rows."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, name)} AS {select}")
+        create_view(self.spark, self.name(layer, name), select)
         return self.read(layer, name)
 
     def read(self, layer: str, name: str) -> DataFrame:

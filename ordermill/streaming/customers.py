@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from ordermill.models.staging import latest_customer_details
 from ordermill.operators.audit import add_row_hash
 from ordermill.operators.contacts import RECENCY, flag_reachable
+from ordermill.operators.orders import type_orders
 from ordermill.operators.versions import newer_than
 from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming.job import LIVE, StreamJob
@@ -28,6 +29,6 @@ class CustomerStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int | None) -> None:
         latest = flag_reachable(latest_customer_details(batch))
-        stored = self.table.read_matching(latest, ["customer_id"])
+        stored = self.table.read_matching(type_orders(batch))
         changes = newer_than(latest, stored, ["customer_id"], RECENCY)
         self.table.upsert(changes.drop("replaced"), batch_id)

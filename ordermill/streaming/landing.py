@@ -1,57 +1,125 @@
 """Streaming landed CSV files into the raw layer and into running daily sales.
 
-The source is a stream of arrivals, such as ``stream_landing_folder`` gives. Within a micro-batch
-their order does not matter; an arrival in an earlier batch counts as the earlier one.
+The source is a stream of arrivals, such as ``stream_landing_folder`` gives, in any order. Of each
+path the earliest arrival counts. If that comes in a later batch, it *displaces* the file that was
+loaded: the logs only grow, and the views over them leave out what displaced files brought.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ordermill.functions.items import NUMERIC_KEYS
-from ordermill.functions.sql import named
+from ordermill.functions.items import ITEMS_TEXT, NUMERIC_KEYS
+from ordermill.functions.sql import as_columns, named
+from ordermill.incremental.tallies import as_tallies, settle, signed
+from ordermill.operators.joins import filter_by_ids
 from ordermill.operators.lines import own_lines
-from ordermill.operators.orders import type_orders
-from ordermill.session import cached
+from ordermill.operators.orders import TYPED_HEADER, type_orders
+from ordermill.session import cached, run_together
 from ordermill.sources import landing
+from ordermill.storage.folders import checkpoint
 from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming.job import LIVE, StreamJob
 
+DISPLACED = "displaced_files"
+_WITHOUT_DISPLACED = "SELECT * EXCEPT (_batch) FROM {log} ANTI JOIN {displaced} USING (file_id)"
+_DISPLACED_AS_SKIPPED = f"""
+    {_WITHOUT_DISPLACED} UNION ALL
+    SELECT file_id, file_path, arrived_at, 'skipped', 0L, 0L
+    FROM {{log}} SEMI JOIN {{displaced}} USING (file_id)"""
+
+
+class Landed(NamedTuple):
+    """The records that a batch brings, and those of the files that it displaces, if any."""
+
+    accepted: DataFrame
+    withdrawn: DataFrame | None
+
+
+class FileLog:
+    """An append-only table ``<name>_log`` of what files brought, and the view ``<name>`` of it."""
+
+    def __init__(
+        self, warehouse: Warehouse, layer: str, name: str, select: str = _WITHOUT_DISPLACED
+    ) -> None:
+        self.log = warehouse.log(layer, f"{name}_log")
+        self._displaced = warehouse.table(layer, DISPLACED)
+        self._select = select.format(log=self.log.name, displaced=self._displaced.name)
+        self._create_view = partial(warehouse.create_view, layer, name)
+
+    def read(self) -> DataFrame:
+        """Bring the view up to date, and return its rows."""
+        self.log.register()
+        if self._displaced.read_if_exists() is None:
+            return self._create_view(f"SELECT * EXCEPT (_batch) FROM {self.log.name}")
+        return self._create_view(self._select)
+
 
 class LandingStream(StreamJob):
     """Loads each new order file once, and carries on past bad records.
 
-    Accepted records go to ``landed_orders`` and the others to ``rejected_records``.
-    ``file_load_history`` accounts for every arrival, and is what remembers the loaded paths.
+    Files are chosen by path and time of arrival alone, and no other is read. Accepted records go
+    to ``landed_orders`` and the others to ``rejected_records``. ``file_load_history`` accounts for
+    every arrival, and ``loaded_files`` remembers which one counts for each path.
     """
 
     def __init__(
         self, warehouse: Warehouse, layer: str = "raw", pattern: str = landing.ORDER_FILE_PATTERN
     ) -> None:
-        super().__init__(warehouse, warehouse.log(layer, "file_load_history"))
-        self.orders = warehouse.log(layer, "landed_orders")
-        self.rejected = warehouse.log(layer, "rejected_records")
+        super().__init__(warehouse, warehouse.keyed(layer, "loaded_files", ["file_path"]))
+        self.orders = FileLog(warehouse, layer, "landed_orders")
+        self.rejected = FileLog(warehouse, layer, "rejected_records")
+        self.history = FileLog(warehouse, layer, "file_load_history", _DISPLACED_AS_SKIPPED)
+        self.displaced = warehouse.table(layer, DISPLACED)
         self.pattern = pattern
 
     def process(self, batch: DataFrame, batch_id: int | None) -> None:
-        history = self.table.read_matching(batch, ["file_path"])
-        marked = landing.mark_arrivals(batch, history, self.pattern)
-        with cached(landing.landed_records(marked)) as records:
-            self.accept(landing.accepted_records(records), batch_id)
-            self.rejected.append(landing.rejected_records(records), batch_id)
-            self.table.append(landing.file_load_history(records), batch_id)
+        with self.loading(batch, batch_id):
+            pass
+
+    @contextmanager
+    def loading(self, arrivals: DataFrame, batch_id: int | None) -> Iterator[Landed]:
+        """Log a batch of arrivals. Its files count as loaded once the block has used them too."""
+        loaded = self.table.read_matching(arrivals)
+        chosen = checkpoint(landing.choose_arrivals(arrivals, loaded, self.pattern))
+        files = filter_by_ids(arrivals, chosen.select("file_id"))
+        with cached(landing.landed_records(files)) as records:
+            accepted = landing.accepted_records(records)
+            history = landing.file_load_history(arrivals, chosen, records, self.pattern)
+            self.orders.log.append(accepted, batch_id)
+            run_together(
+                self.table.spark,
+                lambda: self.rejected.log.append(landing.rejected_records(records), batch_id),
+                lambda: self.history.log.append(history, batch_id),
+            )
+            withdrawn = None if loaded is None else self._displace(chosen)
+            for each in (self.orders, self.rejected, self.history):
+                each.read()
+            yield Landed(accepted, withdrawn)
+        self.table.upsert(chosen.drop("displaced_id"), batch_id)
 
-    def accept(self, records: DataFrame, batch_id: int | None) -> None:
-        """Store a batch's accepted records."""
-        self.orders.append(records, batch_id)
+    def _displace(self, chosen: DataFrame) -> DataFrame | None:
+        ids = chosen.selectExpr("displaced_id AS file_id").dropna()
+        if ids.isEmpty():
+            return None
+        earlier = self.displaced.read_if_exists()
+        self.displaced.replace(ids if earlier is None else ids.union(earlier).distinct())
+        return filter_by_ids(self.orders.log.read(), ids)
 
 
 class DailySalesStream(LandingStream):
     """Adds each distinct record's lines to ``daily_sales``, on its order date however old.
 
-    In the place of ``landed_orders``, ``counted_records`` keeps just the hash of each record.
+    ``counted_records`` knows how many copies of each record the loaded files hold. A record's lines
+    are added with its first copy, and withdrawn if the files of all its copies are displaced.
     """
 
-    _KEY = ("order_date", "product_id")
-    _MEASURES = {"total_revenue": "line_total", "total_quantity": "quantity", "line_count": "1L"}
+    KEY = ("order_date", "product_id")
+    MEASURES = {"total_revenue": "line_total", "total_quantity": "quantity", "line_count": "1L"}
 
     def __init__(
         self,
@@ -61,18 +129,28 @@ class DailySalesStream(LandingStream):
     ) -> None:
         super().__init__(warehouse, layer, pattern)
         self.counted = warehouse.keyed(layer, "counted_records", ["_source_row_hash"])
-        self.sales = warehouse.keyed(layer, "daily_sales", self._KEY)
-
-    def accept(self, records: DataFrame, batch_id: int | None) -> None:
-        orders = type_orders(records).select("_source_row_hash", "order_date", "order_items")
-        new = orders.dropDuplicates(["_source_row_hash"])
-        if (counted := self.counted.read_matching(orders, ["_source_row_hash"])) is not None:
-            new = new.join(counted, "_source_row_hash", "left_anti")
-        with cached(new):
-            lines = own_lines(new, ["product_id", *NUMERIC_KEYS])
-            sales = lines.select(*self._KEY, *named(self._MEASURES))
-            if (so_far := self.sales.read_matching(sales, self._KEY)) is not None:
-                sales = sales.unionByName(so_far)
-            sums = named({name: f"sum({name})" for name in self._MEASURES})
-            self.sales.upsert(sales.groupBy(*self._KEY).agg(*sums), batch_id)
-            self.counted.upsert(new.select("_source_row_hash"), batch_id)
+        self.sales = warehouse.keyed(layer, "daily_sales", self.KEY)
+
+    def process(self, batch: DataFrame, batch_id: int | None) -> None:
+        with self.loading(batch, batch_id) as landed, cached(self._recount(landed)) as records:
+            orders = type_orders(records.where("sign != 0"))
+            lines = own_lines(orders, ["product_id", *NUMERIC_KEYS])
+            moves = as_tallies(lines, self.KEY, self.MEASURES)
+            if (so_far := self.sales.read_matching(moves)) is not None:
+                moves = moves.unionByName(so_far)
+            with cached(settle(moves, self.KEY)) as days:
+                self.sales.upsert(days.where("line_count IS NOT NULL"), batch_id, cleared=days)
+            self.counted.upsert(records.select("_source_row_hash", "copies"), batch_id)
+
+    def _recount(self, landed: Landed) -> DataFrame:
+        """Each touched record with its ``copies``, and a ``sign`` if it comes or goes."""
+        moves = signed(*landed)
+        content = (*TYPED_HEADER, "order_items", ITEMS_TEXT)
+        sums = {name: f"any_value({name})" for name in content} | {"added": "sum(sign)"}
+        records = moves.groupBy("_source_row_hash").agg(*named(sums))
+        if (counted := self.counted.read_matching(moves)) is None:
+            records = records.withColumn("copies", F.lit(0))
+        else:
+            records = records.join(counted, "_source_row_hash", "left").fillna(0, "copies")
+        after = {"sign": "int(copies + added > 0) - int(copies > 0)", "copies": "copies + added"}
+        return records.withColumns(as_columns(after))

@@ -37,7 +37,7 @@ class OrderFactStream(StreamJob):
         self.rejected.append(rejected, batch_id)
         typed = type_orders(usable).select(*TYPED_HEADER, *VERSION_ORDER, "order_items_raw")
         newest = latest_per_key(typed, ["order_id"], VERSION_ORDER)
-        stored = self.table.read_matching(typed, ["order_id"])
+        stored = self.table.read_matching(typed)
         changes = parse_items(newer_than(newest, stored, ["order_id"], VERSION_ORDER))
         with cached(changes) if self.followers else nullcontext():
             for follower in self.followers:
@@ -81,7 +81,7 @@ class OrderVersionStream(StreamJob):
             "_loaded_at AS last_loaded_at",
             "1L AS times_received",
         )
-        if (known := self.table.read_matching(batch, CONTENT_KEY)) is not None:
+        if (known := self.table.read_matching(batch)) is not None:
             receipts = receipts.unionByName(known)
             contents = splittable_join(contents, known, CONTENT_KEY, "left_anti", nulls_match=True)
         self.versions.append(contents, batch_id)

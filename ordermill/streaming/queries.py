@@ -6,10 +6,12 @@ from ordermill.models.catalog import RAW
 from ordermill.models.marts import DIM_CUSTOMER_COLUMNS
 from ordermill.operators.orders import count_items
 from ordermill.plans.dataset import extract_relations
-from ordermill.sources.dataset import stream_table
+from ordermill.quality.reconcile import weekly_control_totals
+from ordermill.sources.dataset import EXTRACT_LOADED_AT, read_order_extract, stream_table
 from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming.alerts import AlertStream
 from ordermill.streaming.customers import CustomerStream
+from ordermill.streaming.deliveries import DeliveryStream
 from ordermill.streaming.landing import DailySalesStream, LandingStream
 from ordermill.streaming.orders import OrderFactStream, OrderVersionStream, WeeklySalesStream
 
@@ -52,7 +54,7 @@ def stream_quality_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_new_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records loaded from landed files, each path once and bad records left out."""
-    return count_items(_landed(spark, sf_dir).orders.read()).drop("_loaded_at")
+    return count_items(_landed(spark, sf_dir).orders.read()).drop("file_id", "_loaded_at")
 
 
 def rejected_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,14 +64,22 @@ def rejected_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def file_load_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What became of every landed file, with its accepted and rejected record counts."""
-    return _landed(spark, sf_dir).table.read().drop("arrived_at")
+    return _landed(spark, sf_dir).history.read().drop("arrived_at")
 
 
 def stream_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running daily sales per product, from files as they land."""
     job = DailySalesStream(Warehouse.scratch(spark))
     job.catch_up(stream_table(spark, sf_dir, "landing_files"))
-    return job.sales.read()
+    return job.sales.read().select(*job.KEY, *job.MEASURES)
+
+
+def deliveries_to_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weekly control totals of the marts, once the feed and landed files are applied."""
+    job = DeliveryStream(Warehouse.scratch(spark))
+    job.start_from(read_order_extract(spark, sf_dir), EXTRACT_LOADED_AT)
+    feed, files = (stream_table(spark, sf_dir, name) for name in ("order_feed", "landing_files"))
+    return weekly_control_totals(job.run(feed, files))
 
 
 def _landed(spark: SparkSession, sf_dir: str) -> LandingStream:

@@ -1,11 +1,15 @@
 """Building the models: plainly, with checks in between, and on the orders left after quarantine."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from ordermill.errors import FailedChecksError, UnfitExtractError
+from ordermill.metrics.order_sales import ORDER_SALES
 from ordermill.plans import build, pipeline
+from ordermill.plans.catalog import model_catalog
 from ordermill.plans.load import load_extract
 from ordermill.quality.checks import accepted_range, not_null, unique
 from ordermill.quality.report import has_errors
@@ -46,6 +50,22 @@ def test_a_stopped_build_keeps_old_tables_and_a_rerun_completes_it(warehouse):
     assert revenue(warehouse) == [("B1", 30)]
 
 
+def test_every_model_and_column_is_described_also_after_a_rebuild(spark, warehouse):
+    load(warehouse, order("S1", [line(), line()]))
+    ORDER_SALES.publish(warehouse)
+    listings = []
+    for _ in range(2):
+        build.build_models(warehouse)
+        listings.append(rows_of(model_catalog(warehouse)))
+    assert listings[0] == listings[1]
+    kinds = Counter(kind for kind, relation, *_ in listings[0] if relation != "orders_raw")
+    assert kinds == {"relation": 7, "column": 56, "metric": 5, "dimension": 6, "check": 3}
+    entries = {row[:3]: row[3:] for row in listings[0]}
+    assert (len(entries), entries["relation", "fct_order_item", "fct_order_item"][1]) == (88, 2)
+    for name, kind, comment in spark.sql(f"DESCRIBE {warehouse.name('marts', WEEKLY)}").collect():
+        assert entries["column", WEEKLY, name] == (kind, None, comment)
+
+
 def test_a_strict_build_stops_at_an_unreadable_price(warehouse):
     load(warehouse, order("S1", [line(price="ask")]))
     with pytest.raises(SparkRuntimeException, match="unreadable price: ask"):

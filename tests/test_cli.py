@@ -1,5 +1,6 @@
 """The command line, and the exit status that a scheduler would see."""
 
+import shlex
 import uuid
 
 import pyarrow.parquet as pq
@@ -8,7 +9,16 @@ import pytest
 from ordermill.cli import main
 from ordermill.registry import QUERIES
 from ordermill.storage.warehouse import Warehouse
-from tests.support import csv_body, line, night, order, restarted, rows_of, write_dataset
+from tests.support import (
+    arrow_table,
+    csv_body,
+    line,
+    night,
+    order,
+    restarted,
+    rows_of,
+    write_dataset,
+)
 
 
 @pytest.fixture
@@ -56,6 +66,11 @@ def test_from_a_csv_file_to_an_answer(run, tmp_path, capsys):
     assert run("check") == 0
     assert run("ask", "Which product had the highest revenue?") == 0
     assert "Tray" in capsys.readouterr().out
+    assert run("ask", "Who bought the most B1 since 2025?") == 0
+    (shown,) = [text for text in capsys.readouterr().out.splitlines() if "ordermill" in text]
+    assert run(*shlex.split(shown)[1:]) == 0
+    assert "|K1 " in capsys.readouterr().out
+    assert run("catalog") == 0
     assert run("ask", "What is the weather like?") == 1
     assert run("metrics", "margin") == 2
     output = tmp_path / "figures"
@@ -63,8 +78,8 @@ def test_from_a_csv_file_to_an_answer(run, tmp_path, capsys):
     assert pq.read_table(output).to_pylist() == [{"product_id": "B1", "total_revenue": 99}]
 
 
-@pytest.mark.parametrize("read_by", ["file", "record", "line"])
-def test_an_unfit_extract_exits_with_1_and_changes_nothing(run, stored, tmp_path, read_by):
+@pytest.mark.parametrize("mode", [[], ["--single-line"]])
+def test_an_unfit_extract_exits_with_1_and_changes_nothing(run, stored, tmp_path, mode):
     bodies = {
         "good": csv_body([order("S1")]),
         "empty": "",
@@ -73,8 +88,9 @@ def test_an_unfit_extract_exits_with_1_and_changes_nothing(run, stored, tmp_path
     }
     for name, body in bodies.items():
         (tmp_path / name).write_text(body)
-    statuses = [run("load", tmp_path / name, "--read-by", read_by) for name in [*bodies, "absent"]]
+    statuses = [run("load", tmp_path / name, *mode) for name in [*bodies, "absent"]]
     assert statuses == [0, 1, 1, 1, 1]
+    assert run("load", tmp_path / "good", "--run-at", "2020-01-01", *mode) == 1
     assert rows_of(restarted(stored).table("raw", "orders_raw").read(), "order_id") == [("S1",)]
 
 
@@ -102,12 +118,26 @@ def test_jobs_on_the_feed(run, stored, tmp_path):
     pq.write_table(pq.read_table(tmp_path / "order_feed.parquet"), tmp_path / "feed" / "1.parquet")
     assert run("merge", tmp_path / "feed", "--extract", tmp_path / "order_extract.parquet") == 0
     assert rows_of(stored.read("merged", "agg_weekly_product_sales"), "order_count") == [(2,)]
+    assert (run("compact", "merged", "runs"), run("compact", "merged", "orders")) == (2, 0)
+    assert rows_of(stored.read("merged", "orders"), "order_id") == [("S1",), ("S2",)]
     assert run("history", tmp_path / "feed") == 0
     assert rows_of(stored.read("staging", "stg_latest_orders"), "order_id") == [("S2",)]
     assert run("stream", "customers", tmp_path / "feed") == 0
     assert rows_of(stored.read("live", "dim_customer"), "customer_id") == [("K2",)]
 
 
+def test_a_feed_and_a_landing_folder_are_delivered_into_checked_marts(run, stored, tmp_path):
+    feed, landing = tmp_path / "feed", tmp_path / "landing"
+    for folder in (feed, landing):
+        folder.mkdir()
+    sent = arrow_table("order_feed", [order("S1", _loaded_at=night(1))])
+    pq.write_table(sent, feed / "1.parquet")
+    (landing / "orders_1.csv").write_text(csv_body([order("S2")]))
+    assert run("deliveries", feed, landing, "--buckets", 2) == 0
+    assert rows_of(stored.read("delivered", "agg_weekly_product_sales"), "order_count") == [(2,)]
+    assert stored.read("delivered", "quality_report").where("status = 'pass'").count() == 102
+
+
 def test_replaced_versions_are_listed_and_left_in_place(spark, stored, capsys):
     table = stored.table("marts", "numbers")
     table.replace(spark.range(1))

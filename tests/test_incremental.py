@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.errors import MissingTableError, StaleTableError
+from ordermill.errors import LateRunError, MissingTableError, StaleTableError
 from ordermill.incremental import history
 from ordermill.incremental.merge import OrderMerge
 from ordermill.incremental.refresh import LineFact, WeeklyReport
@@ -69,17 +69,37 @@ def test_a_merge_writes_only_changed_orders_and_their_weeks(spark, warehouse):
     merge.start_from(frame(spark, "order_extract", [steady, moving]), night(0))
     merge.apply(feed_of(spark, [steady, order("S2", order_date="2025-03-12")]))
 
-    def last_written(table, column):
-        return rows_of(spark.table(f"{table.name}_batches").where("_batch = 2"), column, "_cleared")
+    def last_written(table):
+        batch = spark.table(f"{table.name}_batches").where("_batch = 2")
+        return rows_of(batch, "split_part(_key, ':', 2)", "_cleared")
 
-    assert last_written(merge.orders, "order_id") == [("S2", False)]
-    assert last_written(merge.lines, "order_id") == [("S2", False), ("S2", True)]
-    weeks = last_written(merge.report, "string(week_start)")
+    assert last_written(merge.orders) == [("S2", False)]
+    assert last_written(merge.lines) == [("S2", False), ("S2", True)]
+    weeks = last_written(merge.report)
     assert weeks == [("2025-03-03", True), ("2025-03-10", False), ("2025-03-10", True)]
     loaded = rows_of(merge.orders.read(), "order_id", "_loaded_at")
     assert loaded == [("S1", night(0)), ("S2", night(1))]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        history.append_changed,
+        history.extend_version_history,
+        lambda warehouse, feed: OrderMerge(warehouse).apply(feed),
+    ],
+)
+def test_a_late_or_half_delivered_run_is_named_and_not_passed_over(spark, warehouse, job):
+    OrderMerge(warehouse).start_from(frame(spark, "order_extract", []), night(0))
+    job(warehouse, feed_of(spark, [order("S1")], [], [order("S3")]))
+    grown = feed_of(spark, [], [order("S2")], [order("S3"), order("S4")], [order("S5")])
+    late = "06-03 .* has 1 rows, 0 applied; .*06-04 .* has 2 rows, 1 applied"
+    with pytest.raises(LateRunError, match=late):
+        job(restarted(warehouse), grown)
+    with pytest.raises(LateRunError, match="1 rows of the feed belong to no run"):
+        job(restarted(warehouse), frame(spark, "order_feed", [order("S6")]))
+
+
 def test_a_follower_that_missed_a_merge_is_refused(spark, warehouse):
     lines = LineFact(warehouse, OrderMerge.LAYER)
     with pytest.raises(MissingTableError):

@@ -55,6 +55,16 @@ def test_a_failed_run_keeps_the_snapshot_and_its_staging_table(spark, warehouse)
     assert spark.read.parquet(failed.kept_staging).count() == 2
 
 
+def test_an_unseen_older_run_is_refused_and_logged(warehouse):
+    load(warehouse, 1, [order("S1")], status=503)
+    load(warehouse, 3, [order("S3")])
+    outcomes = [each.outcome for run in (1, 2, 3) for each in load(warehouse, run, [order("S9")])]
+    assert outcomes == ["fetch_error", "outdated"]
+    log = rows_of(warehouse.read("raw", "load_runs"), "run_at", "outcome")
+    assert log == [(night(1), "fetch_error"), (night(2), "outdated"), (night(3), "loaded")]
+    assert raw_rows(warehouse) == [("S3", night(3))]
+
+
 def test_a_failed_run_can_be_tried_again(warehouse):
     (failed,) = load(warehouse, 1, [order("S1")], status=503)
     assert (failed.outcome, raw_rows(warehouse)) == ("fetch_error", [])

@@ -5,14 +5,15 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.models.catalog import LAYERS
+from ordermill.models.catalog import LAYERS, Relations
 from ordermill.quality import checks, violations
 from ordermill.quality.monitoring import source_freshness
 from ordermill.quality.report import has_errors, quality_report
 from ordermill.quality.suites import ALL_CHECKS, combine
+from ordermill.registry import QUERIES
 from ordermill.session import local_frame, map_concurrently
 from ordermill.storage.folders import checkpoint
-from tests.support import line, models_of, night, order, rows_of
+from tests.support import line, models_of, night, order, rows_of, write_dataset
 
 
 @pytest.fixture(scope="module")
@@ -116,3 +117,23 @@ def test_freshness_turns_only_after_a_whole_second_past_each_limit(spark):
         (172800, "warn"),
         (172801, "error"),
     ]
+
+
+def test_a_line_lost_from_the_stored_fact_shows_in_both_reconciliations(
+    spark, tmp_path, monkeypatch
+):
+    orders = [order("S1", [line(), line()], order_total="20")]
+    folder, derive = write_dataset(tmp_path, {"order_extract": orders}), Relations.line_fact
+    monkeypatch.setattr(Relations, "line_fact", lambda self: derive(self).where("line_number = 0"))
+    assert rows_of(QUERIES["reconcile_layers"](spark, folder)) == [(20, 10, 10, 10, False)]
+    assert rows_of(QUERIES["check_totals_reconcile"](spark, folder)) == [(2, 1, 2, 1, 20, 10)]
+
+
+def test_units_that_add_up_to_more_than_64_bits_stop_no_report(spark, tmp_path):
+    huge = [line(quantity=5 * 10**18)]
+    orders = [order("S1", huge), order("S2", huge, order_date="2025-04-02")]
+    folder = write_dataset(tmp_path, {"order_extract": orders})
+    names = "top_by_metric", "quality_report", "trusted_weekly_sales", "check_totals_reconcile"
+    top, *others = map_concurrently(spark, lambda n: rows_of(QUERIES[n](spark, folder)), names)
+    assert [value for *_, value in top] == [10**19, 10**20]
+    assert list(map(len, others)) == [102, 2, 0]

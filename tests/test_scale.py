@@ -1,9 +1,13 @@
 """What keeps the jobs working at scale, as far as plans and task sizes show it on small data."""
 
+import re
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill.functions.sql import as_columns
+from ordermill.incremental.refresh import WeeklyReport
 from ordermill.metrics.layer import Filter
 from ordermill.models.catalog import RAW, Relations
 from ordermill.models.raw import orders_raw
@@ -12,7 +16,11 @@ from ordermill.operators.partitions import spread
 from ordermill.plans.dataset import extract_relations
 from ordermill.quality.report import quality_report
 from ordermill.quality.suites import MART_CHECKS
-from tests.support import configured, frame, order, rows_of
+from ordermill.reports.sales import sales_rollup
+from ordermill.sources import landing
+from ordermill.sources.dataset import read_table
+from ordermill.streaming.landing import LandingStream
+from tests.support import configured, frame, models_of, order, rows_of
 
 # Makes a few megabytes behave as terabytes would.
 NOTHING_IS_SMALL = {
@@ -80,18 +88,50 @@ def test_facts_of_unique_orders_are_never_shuffled(spark, datasets):
     assert "Exchange" not in final_plan(models["fct_order_item"]) + final_plan(models["fct_order"])
 
 
-def test_a_bucketed_table_is_read_and_matched_without_shuffling_it(spark, warehouse):
-    warehouse.buckets = 4
+def test_a_keyed_table_is_read_and_matched_without_shuffling_it(spark, warehouse):
     table = warehouse.keyed("live", "numbers", ["id"])
     table.upsert(spark.range(100), None)
     table.upsert(spark.range(90, 110), 0)
-    matched = table.read_matching(spark.range(85, 120), ["id"])
+    matched, few = (table.read_matching(spark.range(85, end)) for end in (5000, 86))
     with configured(spark, NOTHING_IS_SMALL):
-        assert "Exchange" not in final_plan(table.read())
-        above_the_table, the_rest = final_plan(matched).split("FileScan")
+        assert "Exchange" not in final_plan(table.read()) + final_plan(few)
+        above_the_table, _, the_rest = final_plan(matched).rpartition("FileScan")
         assert rows_of(matched) == [(number,) for number in range(85, 110)]
     assert "Exchange" not in above_the_table
     assert "Bucketed: true" in the_rest
+    assert "SelectedBucketsCount: 1 out of 8" in final_plan(few)
+
+
+def test_a_weekly_refresh_reads_only_the_quarters_of_its_weeks(spark, warehouse):
+    report = WeeklyReport(warehouse, "merged")
+    models = models_of(spark, [order("S1"), order("S2", order_date="2026-01-07")])
+    report.apply(models["stg_orders"], None)
+    figures = report.figures([date(2026, 1, 5)])
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert re.search(r"PartitionFilters: [^\]]*quarter#\d+ = 20261", final_plan(figures))
+    assert rows_of(figures, "week_start", "order_count") == [(date(2026, 1, 5), 1)]
+
+
+def test_landed_bodies_are_never_shuffled(spark, warehouse, datasets, monkeypatch):
+    plans, split = [], landing.landed_records
+    monkeypatch.setattr(landing, "landed_records", lambda rows: plans.append(rows) or split(rows))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        LandingStream(warehouse).process(read_table(spark, datasets["awkward"], "landing_files"), 0)
+        assert " Exchange " not in final_plan(plans[0])
+
+
+def test_only_ids_and_the_orders_that_share_one_are_shuffled(spark, datasets):
+    extract = spark.read.parquet(f"{datasets['sf0.01']}/order_extract.parquet")
+    models = Relations({RAW: orders_raw(extract)})
+    for rows in (models["fct_order"], models["fct_order_item"], models.lines("product_id")):
+        above_the_single_orders, _, _ = final_plan(rows).partition("FileScan")
+        assert "LeftAnti" in above_the_single_orders
+        assert "Exchange" not in above_the_single_orders
+
+
+def test_only_the_finest_groups_are_expanded_into_a_rollup(shop):
+    above, below = final_plan(sales_rollup(shop.relations["fct_order_item"])).split("Expand")
+    assert "Window" in below and "Window" not in above
 
 
 def test_metric_filters_reach_the_scan(shop):

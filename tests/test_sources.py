@@ -3,25 +3,29 @@
 The hosts, error pages and broken files are made up for the tests.
 """
 
+import gzip
+import io
 import os
 from contextlib import nullcontext
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from ordermill.errors import UnfitExtractError
 from ordermill.schemas import ORDER_COLUMNS
 from ordermill.sources import downloads
 from ordermill.sources.csv_files import (
     read_extract,
-    read_whole_files,
+    split_records,
     stream_landing_folder,
     write_extract,
 )
 from ordermill.sources.urls import TIMEOUTS, fetch_urls, get_url, read_extract_urls
 from ordermill.streaming.landing import LandingStream
-from tests.support import csv_body, frame, night, order, restarted, rows_of
+from tests.support import configured, csv_body, frame, night, order, restarted, rows_of
 
 ORDERS = [
     order("007", customer_name='Per "P", Jr', customer_phone="N/A", customer_email=""),
@@ -43,14 +47,34 @@ def test_csv_values_survive_exactly(spark, tmp_path):
     assert rows_of(read_extract(spark, str(path))) == AS_SENT
 
 
-def test_crlf_files_with_a_byte_order_mark_are_read(spark, tmp_path):
-    path = saved(tmp_path / "a.csv", "\ufeff" + csv_body(ORDERS, ending="\r\n"))
-    (tmp_path / "b.csv").write_bytes(csv_body(ORDERS).encode("latin-1"))
-    files = read_whole_files(spark, [str(tmp_path)], night(0))
-    assert rows_of(downloads.read_extract_files(files), *ORDER_COLUMNS) == AS_SENT
-    assert rows_of(downloads.refused_files(files), "right(url, 5)") == [("b.csv",)]
-    with_lf = [tuple(value.replace("\r\n", "\n") for value in row) for row in AS_SENT]
-    assert rows_of(read_extract(spark, str(path))) == with_lf
+def test_each_file_is_read_by_its_own_header_and_line_ends(spark, tmp_path):
+    saved(tmp_path / "a b+%.csv", "\ufeff" + csv_body(ORDERS, ending="\r\n"))
+    reordered = csv_body(ORDERS, ORDER_COLUMNS[::-1])
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(reordered.encode()))
+    assert rows_of(read_extract(spark, str(tmp_path))) == sorted(AS_SENT * 2)
+
+
+def test_a_file_without_line_breaks_in_fields_is_split_among_tasks(spark, tmp_path):
+    body = "\ufeff" + csv_body(ORDERS[::2] * 50, ORDER_COLUMNS[::-1], "\r\n")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = read_extract(spark, str(saved(tmp_path / "a b.csv", body)), multiline=False)
+        assert rows_of(rows) == sorted(AS_SENT[1:3] * 50)
+        assert len(set(rows_of(rows, "spark_partition_id()"))) > 1
+
+
+@settings(deadline=None, database=None)
+@given(st.text('a,"\r\n'), st.integers(1, 6))
+def test_records_do_not_depend_on_where_blocks_end(text, block_bytes):
+    def records(size):
+        return [each for some in split_records(io.BytesIO(text.encode()), size) for each in some]
+
+    assert records(block_bytes) == records(1000)
+
+
+def test_a_large_file_is_never_held_whole():
+    stream = io.BytesIO(csv_body(ORDERS * 1000).encode())
+    assert len(next(split_records(stream, block_bytes=1000))) > 1
+    assert stream.tell() < 2000
 
 
 def test_written_extract_reads_back_the_same(spark, tmp_path):
@@ -65,19 +89,20 @@ def test_a_lost_column_is_refused_by_name(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "second",
+    "ending",
     [
-        csv_body(ORDERS) + "too,short\n",
-        csv_body(ORDERS) + "1,2,3,4,5,6,7,[],9\n",
-        csv_body(ORDERS, ORDER_COLUMNS[::-1]),
+        b"too,short\n",
+        b"1,2,3,4,5,6,7,[],9\n",
+        b'1,2,3,4,5,6,7,"[]\n1,2,3,4,5,6,7,[]\n',
+        b'1,"x" ,3,4,5,6,7,[]\n',
+        b"1,Zo\xeb,3,4,5,6,7,[]\n",
     ],
-    ids=["short record", "long record", "other header"],
+    ids=["short record", "long record", "unclosed quote", "text after quote", "not UTF-8"],
 )
-def test_an_unfit_file_fails_the_read_instead_of_shifting_values(spark, tmp_path, second):
-    saved(tmp_path / "a.csv", csv_body(ORDERS))
-    saved(tmp_path / "b.csv", second)
-    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
-        read_extract(spark, str(tmp_path)).collect()
+def test_an_unfit_file_fails_the_read_instead_of_changing_values(spark, tmp_path, ending):
+    (tmp_path / "a.csv").write_bytes(csv_body(ORDERS).encode() + ending)
+    with pytest.raises(SparkRuntimeException, match="broken record in .*a.csv"):
+        read_extract(spark, str(tmp_path)).count()
 
 
 def test_a_file_of_zero_bytes_is_not_passed_over(spark, tmp_path):
@@ -85,8 +110,6 @@ def test_a_file_of_zero_bytes_is_not_passed_over(spark, tmp_path):
     saved(tmp_path / "b.csv", "")
     with pytest.raises(UnfitExtractError, match="1 of"):
         read_extract(spark, str(tmp_path))
-    with pytest.raises(UnfitExtractError, match="1 of"):
-        read_whole_files(spark, [str(tmp_path)], night(0))
 
 
 def test_http_requests_have_timeouts_and_leave_error_bodies_unread(monkeypatch):
@@ -135,13 +158,13 @@ def test_a_landing_folder_is_loaded_once_across_restarts(spark, warehouse, tmp_p
         return job
 
     saved(tmp_path / "day 1" / "orders_a+b%.csv", csv_body(ORDERS[:2]) + "too,short\n")
-    saved(tmp_path / "day 1" / "notes.csv", csv_body(ORDERS))
+    saved(tmp_path / "day 1" / "notes.gz", "Reading this would fail, since it is no archive.")
     catch_up()
     late = saved(tmp_path / "day 2" / "orders_c.csv", csv_body(ORDERS[2:], ending="\r\n"))
     os.utime(late, (0, late.stat().st_mtime - 60 * 86400))
     job = catch_up()
-    assert rows_of(job.table.read(), "file_path", "status", "rows_loaded", "rows_rejected") == [
-        ("day 1/notes.csv", "ignored", 0, 0),
+    assert rows_of(job.history.read(), "file_path", "status", "rows_loaded", "rows_rejected") == [
+        ("day 1/notes.gz", "ignored", 0, 0),
         ("day 1/orders_a+b%.csv", "partial", 2, 1),
         ("day 2/orders_c.csv", "loaded", 2, 0),
     ]

@@ -58,14 +58,18 @@ def test_a_log_passes_over_replayed_batches(warehouse, pairs):
     assert rows_of(log.read()) == [("a", 1), ("b", 2)]
 
 
-@pytest.mark.parametrize("buckets", [None, 3])
-@pytest.mark.parametrize("compact_after", [2, 32])
-def test_an_upsert_replaces_all_rows_of_its_keys(warehouse, pairs, compact_after, buckets):
-    warehouse.buckets = buckets
+@pytest.mark.parametrize("listed_keys", [0, 1000], ids=["joined", "listed"])
+@pytest.mark.parametrize("compacted", [True, False])
+def test_an_upsert_replaces_all_rows_of_its_keys(
+    warehouse, pairs, monkeypatch, compacted, listed_keys
+):
+    monkeypatch.setattr("ordermill.storage.keyed.MAX_LISTED_KEYS", listed_keys)
+    warehouse.buckets = 3
     table = warehouse.keyed("live", "lines", ["key"])
-    table.compact_after = compact_after
     table.upsert(pairs(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)), None)
     table.upsert(pairs(("a", 6), (None, 7)), 0, cleared=pairs(("b", 0), ("a", 0)))
+    if compacted:
+        table.compact()
     table.upsert(pairs(("a", 99)), 0)
     table.upsert(pairs(("d", 8)), 1)
     table.upsert(pairs(("d", 9), ("d", 10)), 2)
@@ -76,8 +80,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys(warehouse, pairs, compact_after
     warehouse.buckets = 5
     table = restarted(warehouse).keyed("live", "lines", ["key"])
     wanted = pairs((None, 1), ("b", 8), ("d", 6), ("d", 6))
-    assert rows_of(table.read_matching(wanted, ["key"])) == [(None, 7), ("d", 9), ("d", 10)]
-    assert rows_of(table.read_matching(wanted, ["value"])) == [("a", 6)]
+    assert rows_of(table.read_matching(wanted)) == [(None, 7), ("d", 9), ("d", 10)]
     assert rows_of(table.read()) == expected
 
 

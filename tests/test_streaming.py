@@ -9,13 +9,21 @@ from pyspark.errors import StreamingQueryException
 from ordermill.models.catalog import RAW
 from ordermill.operators.orders import count_items
 from ordermill.plans.dataset import extract_relations
-from ordermill.sources.dataset import DECLARED_SCHEMAS
+from ordermill.sources.dataset import (
+    DECLARED_SCHEMAS,
+    EXTRACT_LOADED_AT,
+    read_order_extract,
+    read_table,
+)
+from ordermill.storage.folders import checkpoint
 from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming.alerts import AlertStream
 from ordermill.streaming.customers import CustomerStream
+from ordermill.streaming.deliveries import DeliveryStream
 from ordermill.streaming.landing import DailySalesStream, LandingStream
 from ordermill.streaming.orders import OrderFactStream, OrderVersionStream, WeeklySalesStream
 from tests.support import (
+    Stopped,
     assert_same_rows,
     restarted,
     rows_of,
@@ -44,10 +52,10 @@ CASES = {
 
 
 def thirds(folder, source):
-    """Feed rows come in no order of runs. Files come as they arrived."""
+    """Feed rows come in no order of runs. Files come latest first, the worst order for them."""
     rows = pq.read_table(f"{folder}/{source}.parquet")
     if source == "landing_files":
-        rows = rows.sort_by([("arrived_at", "ascending"), ("file_id", "ascending")])
+        rows = rows.sort_by([("arrived_at", "descending"), ("file_id", "descending")])
     size = len(rows) // 3 + 1
     return [rows.slice(part * size, size) for part in range(3)]
 
@@ -103,8 +111,11 @@ def test_a_stream_that_is_stopped_mid_batch_loses_and_repeats_nothing(finished,
     assert_same_rows(rows.select(*expected.column_names).toArrow(), expected)
 
     if isinstance(job, LandingStream):
-        history = job.table.read().drop("arrived_at").toArrow()
-        assert_same_rows(history, stated(datasets["awkward"], "file_load_history"))
+        assert not job.displaced.read().isEmpty()
+        logs = {"file_load_history": job.history, "rejected_records": job.rejected}
+        for statement, log in logs.items():
+            logged = log.read().drop("arrived_at").toArrow()
+            assert_same_rows(logged, stated(datasets["awkward"], statement))
     elif isinstance(job, OrderVersionStream):
         key = ("order_id", "_source_row_hash")
         assert rows_of(job.versions.read(), *key) == rows_of(rows, *key)
@@ -113,13 +124,9 @@ def test_a_stream_that_is_stopped_mid_batch_loses_and_repeats_nothing(finished,
         assert job.rejected.read().count() == sum(not (text or "").strip(" ") for text in ids)
 
 
-def test_a_running_stream_keeps_its_report_right_across_compactions(
-    spark, warehouse, datasets, tmp_path
-):
+def test_a_running_stream_keeps_its_report_right(spark, warehouse, datasets, tmp_path):
     warehouse.buckets = 2
     job = WeeklySalesStream(warehouse)
-    for table in (job.table, job.report, job.followers[0].shares):
-        table.compact_after = 1
     source = spark.readStream.schema(DECLARED_SCHEMAS["order_feed"]).parquet(str(tmp_path))
     query = job.start(source, processingTime="100 milliseconds")
     try:
@@ -133,3 +140,35 @@ def test_a_running_stream_keeps_its_report_right_across_compactions(
         query.stop()
     expected = stated(datasets["awkward"], "stream_weekly_product_sales")
     assert_same_rows(spark.table(job.report.name).toArrow(), expected)
+    assert job.table.unused_folders() == []
+
+
+def test_deliveries_in_any_order_and_with_a_stop_equal_a_full_build(spark, warehouse, datasets):
+    folder, warehouse.buckets = datasets["awkward"], 2
+    DeliveryStream(warehouse).start_from(read_order_extract(spark, folder), EXTRACT_LOADED_AT)
+    feed, files = (read_table(spark, folder, name) for name in ("order_feed", "landing_files"))
+    # Half of every run comes late, and so does the first arrival of each path that has several.
+    latest_first = "(PARTITION BY file_path ORDER BY arrived_at DESC, file_id DESC)"
+    files = files.selectExpr("*", f"row_number() OVER {latest_first} = 1 AS is_early")
+    feed = feed.selectExpr("*", "hash(order_id, order_items) > 0 AS is_early")
+    deliveries = checkpoint(feed.unionByName(files, allowMissingColumns=True))
+
+    job = DeliveryStream(restarted(warehouse))
+    job.process(deliveries.where("is_early"), 0)
+    stop_before_commit(job.raw)
+    with pytest.raises(Stopped):
+        job.process(deliveries.where("NOT is_early"), 1)
+    job = DeliveryStream(restarted(warehouse))
+    job.process(deliveries.where("NOT is_early"), 1)
+
+    assert not job.displaced.read().isEmpty()
+    for name, rows in job.relations().items():
+        if name != RAW:
+            rows = count_items(rows) if "order_items" in rows.columns else rows
+            assert_same_rows(rows.toArrow(), stated(folder, name, on="delivered_rows"))
+    # What a displaced file brought was received all the same, and stays on record.
+    ids = stated(folder, "extract_and_feed_rows")["order_id"].to_pylist()
+    ids += [text for (text,) in rows_of(job.orders.log.read(), "order_id")]
+    n_rejected = sum(not (text or "").strip(" ") for text in ids)
+    counts = rows_of(job.run_counts.read(), "sum(rows_received)", "sum(rows_rejected)")
+    assert (counts, job.rejected_rows.read().count()) == ([(len(ids), n_rejected)], n_rejected)
