@@ -24,7 +24,7 @@ from ordermill.llm.blocks import BLOCK_SCHEMA, reduce_shards, scatter
 from ordermill.llm.frames import Batches, map_chunks
 from ordermill.llm.hash_arrays import HashArrays
 from ordermill.llm.words import hash_words
-from ordermill.storage.folders import Folder, arrow_location, checkpoint, scratch_folder
+from ordermill.storage.folders import Folder, arrow_location, scratch_folder
 
 # The ids of a word that training never saw, of the padding before a text, and of its end.
 UNKNOWN, START, END = range(3)
@@ -34,8 +34,11 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # What the unigram baseline adds to every count.
 BASELINE_PSEUDO_COUNT = 0.1
 # The longest n-grams have only a count. Shorter ones have their number of different predecessors,
-# then as a context: the total count of what follows, and how many words follow once, twice or more.
+# and four tallies as a context: the total count of the words that follow, the part of it from words
+# that follow repeatedly, and how many words follow twice and more often.
 TALLIES = 5
+# A chunk of prose brings about one different word for so many bytes.
+BYTES_PER_NEW_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -88,8 +91,11 @@ def train_language_model(
         raise FileExistsError(f"{home.path} is not empty")
 
     texts = documents.select(F.col(text_col).alias("text"))
-    n_texts = texts.count()
-    vocabulary, n_words, n_distinct = _store_vocabulary(texts, (home / "words").path, shard_size)
+    n_texts, n_bytes = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
+    n_shards = max(1, math.ceil(n_bytes / BYTES_PER_NEW_WORD / shard_size))
+    vocabulary = HashArrays((home / "words").path, n_shards, width=2)
+    n_words, n_distinct = _store_vocabulary(texts, vocabulary)
+
     n_shards = max(1, math.ceil((n_words + n_texts) / shard_size))
     grams = [
         HashArrays((home / f"{n}-grams").path, n_shards, 1 if n == order else TALLIES)
@@ -99,7 +105,7 @@ def train_language_model(
     for n in range(order, 0, -1):
         store = partial(_store_and_shorten, grams[:n])
         blocks = reduce_shards(blocks, n_shards, n + grams[n - 1].width, store)
-    _run(blocks)
+    blocks.write.format("noop").mode("append").save()
 
     spectrum = _counts_of_counts(spark, grams)
     total, once, twice, *more = spectrum[0]
@@ -107,7 +113,7 @@ def train_language_model(
         vocabulary=vocabulary,
         grams=grams,
         discounts=[estimate_discounts(*counts[1:5]) for counts in spectrum],
-        empty_context=[total, once, twice, sum(more)],
+        empty_context=[total, total - once, twice, sum(more)],
         n_texts=n_texts,
         n_tokens=n_words + n_texts,
         n_distinct_tokens=n_distinct + min(n_texts, 1),
@@ -142,43 +148,29 @@ def estimate_discounts(*seen: int) -> list[float]:
     return list(FALLBACK_DISCOUNTS)
 
 
-def _store_vocabulary(
-    texts: DataFrame, folder: str, shard_size: int
-) -> tuple[HashArrays, int, int]:
-    """Count and number the words. Return their map, their total, and how many are different."""
-    counted = map_chunks(texts, _count_words, "word long, n long")
-    words = checkpoint(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct = words.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-    vocabulary = HashArrays(folder, max(1, math.ceil(distinct / shard_size)), width=2)
+def _store_vocabulary(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, int]:
+    """Count and number the words. Return their total, and how many are different."""
 
-    def address(batches: Batches) -> Batches:
-        for batch in batches:
-            hashes, counts = (column.to_numpy().view(np.uint64) for column in batch.columns)
-            yield scatter(vocabulary.shard_of(hashes), [hashes, counts])
+    def count(chunks: Batches) -> Batches:
+        for chunk in chunks:
+            words = hash_words(chunk["text"])
+            order = np.argsort(words.distinct)
+            hashes = words.distinct[order]
+            yield scatter(vocabulary.shard_of(hashes), [hashes, np.bincount(words.codes)[order]])
 
-    def store(shard: int, records: np.ndarray) -> list[pa.RecordBatch]:
+    def store(shard: int, records: np.ndarray) -> Batches:
         hashes, counts = records.take(np.argsort(records[0]), axis=1)
+        starts = group_starts(hashes)
+        counts = np.add.reduceat(counts, starts)
         # Frequent words get small ids, which take the fewest bytes in the shuffles.
         ranks = np.argsort(np.argsort(counts, kind="stable")[::-1])
         ids = FIRST_WORD_ID + ranks * vocabulary.n_shards + shard
-        vocabulary.write_shard(shard, hashes, np.array([counts, ids], np.uint64))
-        return []
-
-    blocks = words.mapInArrow(address, BLOCK_SCHEMA)
-    _run(reduce_shards(blocks, vocabulary.n_shards, 2, store))
-    return vocabulary, total, distinct
-
-
-def _run(tasks: DataFrame) -> None:
-    """Compute a plan for the shards that its tasks store."""
-    tasks.write.format("noop").mode("append").save()
+        vocabulary.write_shard(shard, hashes[starts], np.array([counts, ids], np.uint64))
+        yield pa.record_batch({"total": [int(counts.sum())], "different": [len(counts)]})
 
-
-def _count_words(chunks: Batches) -> Batches:
-    for chunk in chunks:
-        words = hash_words(chunk["text"])
-        counts = np.bincount(words.codes)
-        yield pa.record_batch({"word": words.distinct.view(np.int64), "n": counts})
+    blocks = map_chunks(texts, count, BLOCK_SCHEMA)
+    sizes = reduce_shards(blocks, vocabulary.n_shards, 2, store, "total long, different long")
+    return tuple(sizes.groupBy().sum().first())
 
 
 def _token_stream(
@@ -201,8 +193,7 @@ def _count_longest(
         _, ids = vocabulary.look_up(words.distinct)
         stream, at = _token_stream(ids[words.codes], words.per_text, order)
         grams = np.array([stream[at - back] for back in reversed(range(order))])
-        _, grams, counts = _sum_equal(grams, [np.ones(len(at), np.uint64)])
-        yield _send(tables[-1], grams, counts)
+        yield _send(tables[-1], grams, [np.ones(len(at), bool)])
 
 
 def _store_and_shorten(
@@ -214,11 +205,16 @@ def _store_and_shorten(
     tables[-1].write_shard(shard, hashes, tallies)
     if n == 1:
         return
-    count = tallies[0]
-    _, ends, predecessors = _sum_equal(grams[1:], [count > 0])
-    yield _send(tables[-2], ends, [*predecessors, *np.zeros((TALLIES - 1, ends.shape[1]), bool)])
-    _, contexts, followers = _sum_equal(grams[:-1], [count, count == 1, count == 2, count > 2])
-    yield _send(tables[-2], contexts, [np.zeros(contexts.shape[1], bool), *followers])
+    count, nothing = tallies[0], np.zeros(len(hashes), bool)
+    # Words occur as often at the end of the longest n-grams as at their start, padding aside. So
+    # that total travels with the ends, and the many n-grams seen once need not send their context.
+    is_longest = len(tallies) == 1
+    with_end = count if is_longest else nothing
+    with_context = count * (grams[-2] == START) if is_longest else count
+    yield _send(tables[-2], grams[1:], [count > 0, with_end, nothing, nothing, nothing])
+    followers = [nothing, with_context, count * (count > 1), count == 2, count > 2]
+    sent = (with_context > 0) | (count > 1)
+    yield _send(tables[-2], grams[:-1, sent], [tally[sent] for tally in followers])
 
 
 def _sum_equal(
@@ -233,10 +229,10 @@ def _sum_equal(
 
 
 def _send(table: HashArrays, grams: np.ndarray, tallies: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """Address n-grams to their shards, sorted by their first words so that they pack well."""
+    """Sum equal n-grams and address them, sorted by their first words so that they pack well."""
+    hashes, grams, tallies = _sum_equal(grams, tallies)
     order = np.argsort(grams[0] << 32 | grams[:2][-1])
-    shards = table.shard_of(hash_rows(grams))
-    return scatter(shards[order], [column[order] for column in (*grams, *tallies)])
+    return scatter(table.shard_of(hashes[order]), [column[order] for column in (*grams, *tallies)])
 
 
 def _counts_of_counts(spark: SparkSession, tables: Sequence[HashArrays]) -> list[list[int]]:
@@ -282,9 +278,9 @@ def _probabilities(model: KneserNeyModel, stream: np.ndarray, at: np.ndarray) ->
     context = np.array(model.empty_context)
     for n, (table, discounts) in enumerate(zip(model.grams, model.discounts), start=1):
         tallies = table.look_up(hash_rows(np.roll(stream, back) for back in reversed(range(n))))
-        count, total = tallies[0, at], context[0]
+        count, (total, repeated, *others) = tallies[0, at], context
         kept = count - np.array([0, *discounts])[np.minimum(count, 3)]
-        freed = sum(discount * followers for discount, followers in zip(discounts, context[1:]))
+        freed = sum(map(np.multiply, discounts, (total - repeated, *others)))
         np.divide(kept + freed * probability, total, out=probability, where=total > 0)
         context = tallies[1:].take(at - 1, axis=1)
     return probability
