@@ -11,36 +11,47 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import splittable_join
+from ordermill.functions.sql import named
 from ordermill.session import shuffle_partitions
 from ordermill.storage.folders import checkpoint
 
 # A join gets one task for so many pairs of headers, from one to this many per shuffle partition.
 PAIRS_PER_TASK = 100_000
 MAX_TASKS_PER_PARTITION = 4
+# The largest hash table of repeated ids that is broadcast, and what an entry takes beside its id.
+MAX_BROADCAST_BYTES = 256 << 20
+BYTES_PER_ENTRY = 96
 
 
 @dataclass(frozen=True)
 class RepeatedIds:
-    """Each id that is on several headers with ``n_headers``, and the sum of their squares."""
+    """Each id that is on several headers with ``n_headers``, their pairs, and the ids' size."""
 
     counts: DataFrame
     n_pairs: float
+    n_bytes: int
 
     @classmethod
     def among(cls, orders: DataFrame) -> "RepeatedIds":
-        """Count the ids alone, and store the counts so that Spark knows their true size."""
+        """Count the ids, which shuffles nothing else of the orders."""
         counts = orders.groupBy("order_id").agg(F.count("*").alias("n_headers"))
         repeated, seen = counts.where("n_headers > 1 AND order_id IS NOT NULL"), Observation()
-        stored = checkpoint(repeated.observe(seen, F.expr("sum(pow(n_headers, 2)) AS n_pairs")))
-        return cls(stored, seen.get["n_pairs"] or 0)
+        sizes = {
+            "n_pairs": "coalesce(sum(pow(n_headers, 2)), 0)",
+            "n_bytes": f"coalesce(sum(octet_length(order_id) + {BYTES_PER_ENTRY}), 0)",
+        }
+        return cls(checkpoint(repeated.observe(seen, *named(sizes))), **seen.get)
 
     def split(self, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The orders that have their id to themselves or have none, and those that share it."""
-        return (
-            splittable_join(orders, self.counts, ["order_id"], "left_anti"),
-            splittable_join(orders, self.counts, ["order_id"], "left_semi"),
-        )
+        """The orders that are known to share no id, and the others. Neither are shuffled.
+
+        If the ids are too many to broadcast, every order with an id is among the others: setting
+        some apart would then cost more than joining them all.
+        """
+        if self.n_bytes > MAX_BROADCAST_BYTES:
+            return orders.where("order_id IS NULL"), orders.where("order_id IS NOT NULL")
+        ids = F.broadcast(self.counts.select("order_id"))
+        return orders.join(ids, "order_id", "left_anti"), orders.join(ids, "order_id", "left_semi")
 
     def join(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
         """An inner join on ``order_id`` in which all tasks make about equally many rows.
@@ -51,11 +62,14 @@ class RepeatedIds:
         fewest = shuffle_partitions(lines.sparkSession)
         per_task = max(PAIRS_PER_TASK, math.ceil(self.n_pairs / (MAX_TASKS_PER_PARTITION * fewest)))
         n_tasks = max(fewest, math.ceil(self.n_pairs / per_task))
+        slices = self.counts.selectExpr("order_id", f"ceil(pow(n_headers, 2) / {per_task}) slices")
+        # Each of these ids fills more than a task, so they are fewer than the tasks.
+        hot = F.broadcast(slices.where("slices > 1"))
 
         def deal(rows: DataFrame, to_slices: str) -> DataFrame:
             return (
-                splittable_join(rows, self.counts, ["order_id"], "left")
-                .withColumn("slices", F.expr(f"ceil(pow(coalesce(n_headers, 1), 2) / {per_task})"))
+                rows.join(hot, "order_id", "left")
+                .fillna(1, "slices")
                 .withColumn("slice", F.expr(to_slices))
                 .withColumn("task", F.expr(f"int(pmod(hash(order_id) + slice, {n_tasks}))"))
                 .select(*rows.columns, "task")

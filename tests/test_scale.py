@@ -20,7 +20,7 @@ from ordermill.reports.sales import sales_rollup
 from ordermill.sources import landing
 from ordermill.sources.dataset import read_table
 from ordermill.streaming.landing import LandingStream
-from tests.support import configured, frame, models_of, order, rows_of
+from tests.support import assert_same_rows, configured, frame, models_of, order, rows_of, stated
 
 # Makes a few megabytes behave as terabytes would.
 NOTHING_IS_SMALL = {
@@ -121,14 +121,24 @@ def test_landed_bodies_are_never_shuffled(spark, warehouse, datasets, monkeypatc
 
 
 def test_only_ids_and_the_orders_that_share_one_are_shuffled(spark, datasets):
-    extract = spark.read.parquet(f"{datasets['sf0.01']}/order_extract.parquet")
+    extract = spark.read.parquet(f"{datasets['sf0.001']}/order_extract.parquet")
     models = Relations({RAW: orders_raw(extract)})
     for rows in (models["fct_order"], models["fct_order_item"], models.lines("product_id")):
-        above_the_single_orders, _, _ = final_plan(rows).partition("FileScan")
+        with configured(spark, NOTHING_IS_SMALL):
+            above_the_single_orders, _, _ = final_plan(rows).partition("FileScan")
         assert "LeftAnti" in above_the_single_orders
         assert "Exchange" not in above_the_single_orders
 
 
+def test_too_many_repeated_ids_are_joined_instead_of_broadcast(spark, datasets, monkeypatch):
+    monkeypatch.setattr("ordermill.operators.repeats.MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr("ordermill.operators.repeats.PAIRS_PER_TASK", 1)
+    models = extract_relations(spark, datasets["awkward"])
+    for name in ("fct_order", "fct_order_item"):
+        assert "LeftAnti" not in final_plan(models[name])
+        assert_same_rows(models[name].toArrow(), stated(datasets["awkward"], name))
+
+
 def test_only_the_finest_groups_are_expanded_into_a_rollup(shop):
     above, below = final_plan(sales_rollup(shop.relations["fct_order_item"])).split("Expand")
     assert "Window" in below and "Window" not in above
