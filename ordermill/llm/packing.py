@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ordermill.llm.frames import Batches, map_chunks
 from ordermill.llm.tokens import ID_BYTES, pack_ids, text_encoder
 from ordermill.llm.words import utf8_values
-from ordermill.storage.folders import COMPRESSION, scratch_folder
+from ordermill.storage.folders import checkpoint
 
 # One task merges the leftovers of so many partitions.
 MERGED_PARTITIONS = 16
@@ -124,12 +124,10 @@ def pack_documents(
         numbers = count((2 * key[0].as_py() + 1) << (PARTITION_SHIFT - 1))
         return pa.Table.from_batches(_sequences(windows, numbers, is_leftover=False))
 
-    # Stored, so that texts are tokenized once and a lost executor cannot change any placement.
-    schema, path = from_arrow_schema(_SEQUENCE).toDDL(), (scratch_folder(spark) / "windows").path
+    schema = from_arrow_schema(_SEQUENCE).toDDL()
     texts = documents.select(F.col(id_col).cast("long"), text_col).toDF("doc_id", "text")
-    packed = map_chunks(texts, pack_partition, schema)
-    packed.write.parquet(path, partitionBy="is_leftover", compression=COMPRESSION)
-    stored = spark.read.schema(schema).parquet(path)
+    # Stored, so that texts are tokenized once and a lost executor cannot change any placement.
+    stored = checkpoint(map_chunks(texts, pack_partition, schema), partition_by="is_leftover")
 
     neighbourhood = F.expr(f"shiftright(sequence_id, {PARTITION_SHIFT}) div {MERGED_PARTITIONS}")
     leftovers = pieces_of(stored.where("is_leftover")).groupBy(neighbourhood)

@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.frames import let, with_fields, working_name
+from ordermill.operators.joins import filter_by_ids
+from ordermill.session import shuffle_partitions
+from ordermill.storage.folders import checkpoint
 
 
 def shuffle_into_shards(
@@ -33,30 +36,35 @@ def shuffle_into_shards(
     holds on average at most ``bucket_rows`` rows and ``bucket_bytes`` of text. The order depends
     only on these, the seed, and the ids and texts: not on partitions or on the cluster.
 
-    Every row stays, whatever is null or repeated in it. Equal texts scatter like any others. Rows
-    that agree in both id and text share a bucket, and get different slots. The input is read three
-    times and must not change meanwhile.
+    Every row stays, whatever is null or repeated in it, and equal texts scatter like any others.
+    Only where more rows than fit a bucket agree in both id and text are they told apart by their
+    place in the input. No rows give no rows. The input must not change while it is read.
     """
     if min(n_shards, bucket_rows, bucket_bytes) < 1:
         raise ValueError("n_shards, bucket_rows and bucket_bytes must be at least 1")
-    n_rows, n_bytes = documents.agg(F.count("*"), F.sum(F.octet_length(text_col))).first()
-    n_buckets = max(1, math.ceil(n_rows / bucket_rows), math.ceil((n_bytes or 0) / bucket_bytes))
-    n_tasks = min(n_buckets, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
     draw, bucket, task, first, place, size = (working_name() for _ in range(6))
-    scattered = (
-        documents.withColumn(draw, F.xxhash64(F.lit(seed).cast("long"), id_col, text_col))
-        .withColumn(bucket, F.pmod(draw, F.lit(n_buckets)))
-        .withColumn(task, F.expr(f"int({bucket} * {n_tasks} div {n_buckets})"))
-    )
+    drawn = documents.withColumn(draw, F.xxhash64(F.lit(seed).cast("long"), id_col, text_col))
+    draws = checkpoint(drawn.select(draw, F.octet_length(text_col).alias("bytes")))
+    n_rows, n_bytes = draws.selectExpr("count(*)", "coalesce(sum(bytes), 0)").first()
+    crowded = draws.groupBy(draw).count().where(F.col("count") > bucket_rows).select(draw)
+    if not crowded.isEmpty():
+        draws = drawn = _draw_anew(drawn, checkpoint(crowded))
+
+    n_buckets = max(1, math.ceil(n_rows / bucket_rows), math.ceil(n_bytes / bucket_bytes))
+    n_tasks = min(n_buckets, shuffle_partitions(documents.sparkSession))
+    addresses = {
+        bucket: F.pmod(draw, F.lit(n_buckets)),
+        task: F.expr(f"int(pmod({draw}, {n_buckets}) * {n_tasks} div {n_buckets})"),
+    }
     # A task takes consecutive buckets, so one count for each task places all of its rows.
-    counts = dict(scattered.groupBy(task).count().collect())
+    counts = dict(draws.groupBy(addresses[task]).count().collect())
     starts = list(accumulate((counts.get(number, 0) for number in range(n_tasks)), initial=0))
     task_start = F.from_json(F.lit(json.dumps(starts)), "array<long>")[F.col(task)]
 
     in_bucket = Window.partitionBy(task, bucket)
     arranged = (
-        scattered.repartitionById(n_tasks, task)
+        drawn.withColumns(addresses)
+        .repartitionById(n_tasks, task)
         .withColumn(place, F.row_number().over(in_bucket.orderBy(draw)) - 1)
         .withColumn(size, F.count("*").over(in_bucket))
         .withColumn(first, F.rank().over(Window.partitionBy(task).orderBy(bucket)) - 1)
@@ -91,6 +99,14 @@ def fisher_yates(place: Column, size: Column, stream: Column) -> Column:
     return F.aggregate(F.sequence(place.cast("long"), size - 1), place.cast("long"), swap)
 
 
+def _draw_anew(drawn: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Salt the crowded draws. Those rows are stored, so that a retried task sees the same salts."""
+    (draw,) = crowded.columns
+    salted = F.xxhash64(draw, F.monotonically_increasing_id())
+    copies = checkpoint(filter_by_ids(drawn, crowded).withColumn(draw, salted))
+    return filter_by_ids(drawn, crowded, "left_anti").union(copies)
+
+
 def _shard_and_slot(position: Column, n_rows: int, n_shards: int) -> Column:
     shard = F.call_function("div", position * n_shards, F.lit(max(n_rows, 1)))
     start = F.call_function("div", shard * n_rows + (n_shards - 1), F.lit(n_shards))

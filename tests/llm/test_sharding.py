@@ -66,6 +66,14 @@ def test_files_hold_every_odd_row_in_the_order_of_slots(spark, tmp_path):
         assert slots == list(range(len(slots)))
 
 
+def test_a_crowd_of_identical_rows_is_spread_over_all_tasks(spark):
+    documents = spark.range(30_000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "'a' AS text")
+    shuffled = shuffle_into_shards(documents, 5)
+    assert_even_and_gapless(shuffled, 30_000, 5)
+    tasks = Counter(task for task, _ in rows_of(shuffled, "spark_partition_id()", "slot"))
+    assert max(tasks.values()) < 1.2 * 30_000 / 8
+
+
 def test_rows_are_shuffled_once_and_without_python(spark):
     shuffled = shuffle_into_shards(corpus(spark, ["a", "b", "c"]), 2, bucket_rows=1)
     plan = shuffled._jdf.queryExecution().executedPlan().toString()
