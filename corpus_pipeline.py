@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 All but the last return whole rows of their input, extra columns included. No rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from ordermill.llm.jaccard_join import drop_near_duplicates
 from ordermill.llm.language_id import identify_languages, train_profiles
 from ordermill.llm.quality_classifier import score_quality, train_quality_model
 from ordermill.llm.queries import pack_with_checksums, read_input
+from ordermill.session import get_session
 from ordermill.storage.folders import checkpoint
 
 # Text in a known language scores well above this, and text in another script near 0.
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _beside_text(docs: DataFrame) -> DataFrame:
     """Set the whole row aside, where the columns that an operator adds cannot replace its own."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("dataset", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(get_session(), options.dataset).write.parquet(options.output)
