@@ -4,6 +4,7 @@ A corpus has about as many different n-grams as words. As Spark rows they take s
 size of the text, so a task packs all records that are bound for one shard into a single value.
 """
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
@@ -13,16 +14,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ordermill.llm.arrays import group_spans, group_starts, offsets_of, order_by_shard
+from ordermill.llm.arrays import group_spans, group_starts, mix, offsets_of, order_by_shard
 
 BLOCK_SCHEMA = "shard int, block binary"
+# With more shards than this, a task would have only a handful of records for each.
+MAX_DIRECT_SHARDS = 16_384
+# Beyond so many shards, a task takes several in turn.
+MAX_TASKS = 200_000
 
+type Reducer = Callable[[int, np.ndarray], Iterable[pa.RecordBatch]]
 
-def scatter(shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """Pack records, given as columns of 64-bit integers, into one block for each shard.
 
-    The first column is stored as differences, so records pack best in its order. Bytes of the same
-    significance lie together, and those that are zero throughout are left out.
+class BlockShuffle:
+    """Brings records, given as columns of 64-bit integers, to the task of their shard.
+
+    Very many shards are reached in two steps, so that blocks stay large at any scale: all records
+    for a range of shards go to any one of its tasks, which passes them on.
+    """
+
+    def __init__(self, n_shards: int) -> None:
+        self.n_shards = n_shards
+        self._span = math.isqrt(n_shards) if n_shards > MAX_DIRECT_SHARDS else 1
+
+    def scatter(self, shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+        """Pack records into rows of ``BLOCK_SCHEMA``. Best sort them by the first column."""
+        if self._span == 1:
+            return pack(shards, columns)
+        firsts = (shards // self._span * self._span).astype(np.uint64)
+        # Drawn from the records, so that a retried task chooses the same relays.
+        draws = mix(firsts + mix(columns[0]).sum())
+        relays = firsts + draws % np.minimum(self._span, self.n_shards - firsts)
+        return pack(relays, [*columns, shards])
+
+    def reduce(
+        self, blocks: DataFrame, n_columns: int, reducer: Reducer, schema: str = BLOCK_SCHEMA
+    ) -> DataFrame:
+        """Shuffle blocks, and call ``reducer`` with each shard's number and records, even none."""
+        if self._span > 1:
+            blocks = self._by_shard(blocks, n_columns + 1, _pass_on, BLOCK_SCHEMA)
+        return self._by_shard(blocks, n_columns, reducer, schema)
+
+    def _by_shard(
+        self, blocks: DataFrame, n_columns: int, reducer: Reducer, schema: str
+    ) -> DataFrame:
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+        def reduce_shard(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
+            records = unpack(received["block"].drop_null().to_pylist(), n_columns)
+            return pa.Table.from_batches(reducer(key[0].as_py(), records), arrow_schema)
+
+        every_shard = blocks.sparkSession.range(self.n_shards, numPartitions=1)
+        addressed = blocks.union(every_shard.selectExpr("int(id)", "NULL"))
+        # Blocks are small for the work that they hold, so adaptive execution must not merge tasks.
+        placed = addressed.repartitionById(min(self.n_shards, MAX_TASKS), "shard")
+        return placed.groupBy("shard").applyInArrow(reduce_shard, schema)
+
+
+def pack(shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """One block for each shard, with the first column stored as differences.
+
+    Bytes of the same significance lie together, and those that are zero throughout are left out.
     """
     order = order_by_shard(shards)
     shards, starts = shards[order], group_starts(shards[order])
@@ -38,8 +89,8 @@ def scatter(shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch
     )
 
 
-def gather(blocks: Iterable[bytes], n_columns: int) -> np.ndarray:
-    """Unpack blocks into a matrix of unsigned integers that has one row for each column."""
+def unpack(blocks: Iterable[bytes], n_columns: int) -> np.ndarray:
+    """The records of blocks, as a matrix of unsigned integers that has one row for each column."""
     decompress = zstandard.ZstdDecompressor().decompress
     opened = [(block[:n_columns], decompress(block[n_columns:])) for block in blocks]
     offsets = offsets_of(np.array([len(data) // sum(widths) for widths, data in opened], int))
@@ -54,25 +105,9 @@ def gather(blocks: Iterable[bytes], n_columns: int) -> np.ndarray:
     return columns
 
 
-def reduce_shards(
-    blocks: DataFrame,
-    n_shards: int,
-    n_columns: int,
-    reduce: Callable[[int, np.ndarray], Iterable[pa.RecordBatch]],
-    schema: str = BLOCK_SCHEMA,
-) -> DataFrame:
-    """Shuffle blocks, and call ``reduce`` with the number and records of every shard, even none."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def reduce_shard(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
-        records = gather(received["block"].drop_null().to_pylist(), n_columns)
-        return pa.Table.from_batches(reduce(key[0].as_py(), records), arrow_schema)
-
-    every_shard = blocks.sparkSession.range(n_shards, numPartitions=1)
-    addressed = blocks.union(every_shard.selectExpr("int(id)", "NULL"))
-    # Blocks are small for the work that they hold, so adaptive execution must not merge tasks.
-    placed = addressed.repartitionById(n_shards, "shard")
-    return placed.groupBy("shard").applyInArrow(reduce_shard, schema)
+def _pass_on(_relay: int, records: np.ndarray) -> list[pa.RecordBatch]:
+    *columns, shards = records.take(np.argsort(records[0]), axis=1)
+    return [pack(shards, columns)]
 
 
 def _byte_planes(column: np.ndarray) -> np.ndarray:

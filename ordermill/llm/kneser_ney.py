@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import group_starts, hash_rows, offsets_of, positions_within
-from ordermill.llm.blocks import BLOCK_SCHEMA, reduce_shards, scatter
+from ordermill.llm.blocks import BLOCK_SCHEMA, BlockShuffle
 from ordermill.llm.frames import Batches, map_chunks
 from ordermill.llm.hash_arrays import HashArrays
 from ordermill.llm.words import hash_words
@@ -96,15 +96,15 @@ def train_language_model(
     vocabulary = HashArrays((home / "words").path, n_shards, width=2)
     n_words, n_distinct = _store_vocabulary(texts, vocabulary)
 
-    n_shards = max(1, math.ceil((n_words + n_texts) / shard_size))
+    shuffle = BlockShuffle(max(1, math.ceil((n_words + n_texts) / shard_size)))
     grams = [
-        HashArrays((home / f"{n}-grams").path, n_shards, 1 if n == order else TALLIES)
+        HashArrays((home / f"{n}-grams").path, shuffle.n_shards, 1 if n == order else TALLIES)
         for n in range(1, order + 1)
     ]
-    blocks = map_chunks(texts, partial(_count_longest, vocabulary, grams), BLOCK_SCHEMA)
+    blocks = map_chunks(texts, partial(_count_longest, shuffle, vocabulary, grams), BLOCK_SCHEMA)
     for n in range(order, 0, -1):
-        store = partial(_store_and_shorten, grams[:n])
-        blocks = reduce_shards(blocks, n_shards, n + grams[n - 1].width, store)
+        store = partial(_store_and_shorten, shuffle, grams[:n])
+        blocks = shuffle.reduce(blocks, n + grams[n - 1].width, store)
     blocks.write.format("noop").mode("append").save()
 
     spectrum = _counts_of_counts(spark, grams)
@@ -150,13 +150,14 @@ def estimate_discounts(*seen: int) -> list[float]:
 
 def _store_vocabulary(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, int]:
     """Count and number the words. Return their total, and how many are different."""
+    shuffle = BlockShuffle(vocabulary.n_shards)
 
     def count(chunks: Batches) -> Batches:
         for chunk in chunks:
             words = hash_words(chunk["text"])
             order = np.argsort(words.distinct)
-            hashes = words.distinct[order]
-            yield scatter(vocabulary.shard_of(hashes), [hashes, np.bincount(words.codes)[order]])
+            hashes, counts = words.distinct[order], np.bincount(words.codes)[order]
+            yield shuffle.scatter(vocabulary.shard_of(hashes), [hashes, counts])
 
     def store(shard: int, records: np.ndarray) -> Batches:
         hashes, counts = records.take(np.argsort(records[0]), axis=1)
@@ -169,7 +170,7 @@ def _store_vocabulary(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, in
         yield pa.record_batch({"total": [int(counts.sum())], "different": [len(counts)]})
 
     blocks = map_chunks(texts, count, BLOCK_SCHEMA)
-    sizes = reduce_shards(blocks, vocabulary.n_shards, 2, store, "total long, different long")
+    sizes = shuffle.reduce(blocks, 2, store, "total long, different long")
     return tuple(sizes.groupBy().sum().first())
 
 
@@ -185,7 +186,7 @@ def _token_stream(
 
 
 def _count_longest(
-    vocabulary: HashArrays, tables: Sequence[HashArrays], chunks: Batches
+    shuffle: BlockShuffle, vocabulary: HashArrays, tables: Sequence[HashArrays], chunks: Batches
 ) -> Batches:
     order = len(tables)
     for chunk in chunks:
@@ -193,11 +194,11 @@ def _count_longest(
         _, ids = vocabulary.look_up(words.distinct)
         stream, at = _token_stream(ids[words.codes], words.per_text, order)
         grams = np.array([stream[at - back] for back in reversed(range(order))])
-        yield _send(tables[-1], grams, [np.ones(len(at), bool)])
+        yield _send(shuffle, tables[-1], grams, [np.ones(len(at), bool)])
 
 
 def _store_and_shorten(
-    tables: Sequence[HashArrays], shard: int, records: np.ndarray
+    shuffle: BlockShuffle, tables: Sequence[HashArrays], shard: int, records: np.ndarray
 ) -> Batches:
     """Store a shard of the last table, and tally its n-grams' ends and contexts for the next."""
     n = len(tables)
@@ -211,10 +212,10 @@ def _store_and_shorten(
     is_longest = len(tallies) == 1
     with_end = count if is_longest else nothing
     with_context = count * (grams[-2] == START) if is_longest else count
-    yield _send(tables[-2], grams[1:], [count > 0, with_end, nothing, nothing, nothing])
+    yield _send(shuffle, tables[-2], grams[1:], [count > 0, with_end, nothing, nothing, nothing])
     followers = [nothing, with_context, count * (count > 1), count == 2, count > 2]
     sent = (with_context > 0) | (count > 1)
-    yield _send(tables[-2], grams[:-1, sent], [tally[sent] for tally in followers])
+    yield _send(shuffle, tables[-2], grams[:-1, sent], [tally[sent] for tally in followers])
 
 
 def _sum_equal(
@@ -228,11 +229,14 @@ def _sum_equal(
     return hashes[order[starts]], grams.take(order[starts], axis=1), sums
 
 
-def _send(table: HashArrays, grams: np.ndarray, tallies: Sequence[np.ndarray]) -> pa.RecordBatch:
+def _send(
+    shuffle: BlockShuffle, table: HashArrays, grams: np.ndarray, tallies: Sequence[np.ndarray]
+) -> pa.RecordBatch:
     """Sum equal n-grams and address them, sorted by their first words so that they pack well."""
     hashes, grams, tallies = _sum_equal(grams, tallies)
     order = np.argsort(grams[0] << 32 | grams[:2][-1])
-    return scatter(table.shard_of(hashes[order]), [column[order] for column in (*grams, *tallies)])
+    columns = [column[order] for column in (*grams, *tallies)]
+    return shuffle.scatter(table.shard_of(hashes[order]), columns)
 
 
 def _counts_of_counts(spark: SparkSession, tables: Sequence[HashArrays]) -> list[list[int]]:

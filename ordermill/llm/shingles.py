@@ -26,7 +26,7 @@ from ordermill.llm.arrays import (
     offsets_of,
     positions_within,
 )
-from ordermill.llm.blocks import BLOCK_SCHEMA, reduce_shards, scatter
+from ordermill.llm.blocks import BLOCK_SCHEMA, BlockShuffle
 from ordermill.llm.frames import Batches, map_chunks
 from ordermill.llm.words import hash_words
 from ordermill.storage.folders import checkpoint
@@ -67,13 +67,13 @@ def rare_first_sets(
     schema = "doc_id long, n_shingles long, fingerprint binary, frequent map<long, long>"
     described = checkpoint(map_chunks(texts, partial(_describe, n_words), schema))
     total = described.selectExpr("coalesce(sum(n_shingles), 0)").first()[0]
-    n_shards = max(1, math.ceil(total / shard_size))
+    shuffle = BlockShuffle(max(1, math.ceil(total / shard_size)))
     hot = texts.sparkSession.sparkContext.broadcast(_hot_shingles(described, hot_holders))
 
-    by_shingle = map_chunks(texts, partial(_post, n_words, n_shards, hot), BLOCK_SCHEMA)
-    by_document = reduce_shards(by_shingle, n_shards, 2, partial(_find_runs, n_shards, hot))
+    by_shingle = map_chunks(texts, partial(_post, n_words, shuffle, hot), BLOCK_SCHEMA)
+    by_document = shuffle.reduce(by_shingle, 2, partial(_find_runs, shuffle, hot))
     schema = "doc_id long, runs array<long>, weights array<long>"
-    shared = reduce_shards(by_document, n_shards, 4, _order_runs, schema)
+    shared = shuffle.reduce(by_document, 4, _order_runs, schema)
     return ShingleSets(described.drop("frequent"), shared)
 
 
@@ -129,7 +129,7 @@ def _hot_shingles(described: DataFrame, hot_holders: int) -> _HotShingles:
 
 
 def _post(
-    n_words: int, n_shards: int, hot: Broadcast[_HotShingles], chunks: Batches
+    n_words: int, shuffle: BlockShuffle, hot: Broadcast[_HotShingles], chunks: Batches
 ) -> Batches:
     """Address each pair of a document and one of its shingles to the shard that counts it."""
     for chunk in chunks:
@@ -138,11 +138,11 @@ def _post(
         addresses = mix(shingles)
         salted, _ = hot.value.find(shingles)
         addresses[salted] = mix(documents[salted])
-        yield scatter(addresses % n_shards, [documents, shingles])
+        yield shuffle.scatter(addresses % shuffle.n_shards, [documents, shingles])
 
 
 def _find_runs(
-    n_shards: int, hot: Broadcast[_HotShingles], _shard: int, records: np.ndarray
+    shuffle: BlockShuffle, hot: Broadcast[_HotShingles], _shard: int, records: np.ndarray
 ) -> Batches:
     """Name each shared shingle's run by a hash of its holders, and report it to all of them."""
     documents, shingles = records.take(np.argsort(records[1]), axis=1)
@@ -156,7 +156,7 @@ def _find_runs(
     shared = holders > 1
     entries = [documents[shared], holders[shared], runs[shared], np.ones(shared.sum(), np.uint64)]
     merged = _merge_runs(np.array(entries))
-    yield scatter(mix(merged[0]) % n_shards, merged)
+    yield shuffle.scatter(mix(merged[0]) % shuffle.n_shards, merged)
 
 
 def _order_runs(_shard: int, records: np.ndarray) -> Batches:

@@ -1,5 +1,7 @@
 """Blocks and hash arrays give back exactly what was put in."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,7 +10,7 @@ from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from ordermill.llm import hash_arrays
 from ordermill.llm.arrays import mix
-from ordermill.llm.blocks import gather, scatter
+from ordermill.llm.blocks import BlockShuffle, pack, unpack
 from ordermill.llm.hash_arrays import HashArrays
 
 LONGS = st.integers(-(2**63), 2**63 - 1)
@@ -16,15 +18,25 @@ LONGS = st.integers(-(2**63), 2**63 - 1)
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(0, 3), LONGS, st.integers(0, 300))))
-def test_scattered_records_are_gathered_by_shard(records):
+def test_packed_records_are_unpacked_by_shard(records):
     shards, *columns = np.array(records, np.int64).reshape(-1, 3).T
-    blocks = scatter(shards, columns).to_pylist()
+    blocks = pack(shards, columns).to_pylist()
     for shard in range(4):
         own = [row["block"] for row in blocks if row["shard"] == shard]
-        gathered = gather(own * 2, 2).view(np.int64).T.tolist()
+        gathered = unpack(own * 2, 2).view(np.int64).T.tolist()
         assert gathered == [[a, b] for to, a, b in records if to == shard] * 2
 
 
+def test_blocks_stay_large_and_relays_even_among_very_many_shards():
+    shuffle, received = BlockShuffle(20_000), Counter()
+    for sender in range(300):
+        records = mix(np.arange(3000) + 3000 * sender)
+        blocks = shuffle.scatter(records % 20_000, [records])
+        assert len(blocks) < 150
+        received.update(blocks["shard"].to_pylist())
+    assert max(received) < 20_000 and max(received.values()) < 15
+
+
 def filled(folder, size):
     table = HashArrays(str(folder), n_shards=3, width=2)
     hashes = np.sort(mix(np.arange(size)))

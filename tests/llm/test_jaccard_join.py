@@ -40,8 +40,9 @@ def families(seed):
 
 @pytest.fixture
 def small_limits(monkeypatch):
-    """Make a few hundred documents need several shards, hot shingles and sliced joins."""
-    in_shards = partial(rare_first_sets, shard_size=5000, hot_holders=30)
+    """Make a few hundred documents need relayed shards, hot shingles and sliced joins."""
+    monkeypatch.setattr("ordermill.llm.blocks.MAX_DIRECT_SHARDS", 3)
+    in_shards = partial(rare_first_sets, shard_size=3500, hot_holders=30)
     monkeypatch.setattr(jaccard_join, "rare_first_sets", in_shards)
     monkeypatch.setattr(jaccard_join, "SLICE_ENTRIES", 4)
 

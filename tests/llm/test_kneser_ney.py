@@ -53,7 +53,9 @@ def test_discounts_follow_the_counts_of_counts():
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 5])
-def test_scores_match_a_textbook_model(spark, order):
+def test_scores_match_a_textbook_model(spark, monkeypatch, order):
+    if order == 2:
+        monkeypatch.setattr("ordermill.llm.blocks.MAX_DIRECT_SHARDS", 3)
     training = [*ODD_TEXTS, *(prose(n % 50, 100) for n in range(60))]
     documents = with_clashes(corpus(spark, training), "word", "n", "shard")
     model = train_language_model(documents, order, shard_size=1000)
