@@ -29,7 +29,7 @@ def fit_log_ratios(
     trusted: DataFrame,
     raw: DataFrame,
     *,
-    n_buckets: int = 10_000,
+    n_buckets: int = 1 << 16,
     pseudo_count: float = 20.0,
     text_col: str = "text",
 ) -> list[int]:
