@@ -58,24 +58,20 @@ def with_computed_fields(
 
 
 def map_chunks(
-    rows: DataFrame,
-    task: Callable[[Batches], Batches],
-    schema: str,
-    column: str = "text",
-    chunk_size: int = CHUNK_BYTES,
+    rows: DataFrame, task: Callable[[Batches], Batches], schema: str, column: str = "text"
 ) -> DataFrame:
-    """Run ``task`` on each partition, fed in chunks of about ``chunk_size`` bytes of ``column``.
+    """Run ``task`` on each partition, fed in chunks that hold a few megabytes of ``column``.
 
     A column of arrays is measured in elements. No value is ever cut: a long one makes a long chunk.
     """
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: task(_chunks(batches, column, chunk_size)), schema)
+    return rows.mapInArrow(lambda batches: task(_chunks(batches, column)), schema)
 
 
-def _chunks(batches: Batches, column: str, chunk_size: int) -> Batches:
+def _chunks(batches: Batches, column: str) -> Batches:
     for batch in batches:
         values = batch[column]
         length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         sizes = length(values).fill_null(0).to_numpy()
-        for start, end in group_spans(offsets_of(sizes)[:-1] // chunk_size):
+        for start, end in group_spans(offsets_of(sizes)[:-1] // CHUNK_BYTES):
             yield batch.slice(start, end - start)

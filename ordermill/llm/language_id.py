@@ -6,7 +6,7 @@ sum of how far each of the document's n-grams is out of place in the language's
 """
 
 from collections.abc import Mapping, Sequence
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,13 @@ UNDETERMINED = "und"
 # A code point fits in so many bits, so an n-gram of up to three fits in a long exactly.
 CODE_POINT_BITS = 21
 BOUNDARY = ord(" ")
+# A long text is counted in segments of so many characters, which bounds the memory that it takes.
+SEGMENT_CHARS = 100_000
 # More labels than there are written languages mean that the wrong column was given.
 MAX_LANGUAGES = 2_000
 
 type Profiles = Mapping[str, Sequence[int]]
+type Counts = tuple[np.ndarray, np.ndarray]
 
 
 def train_profiles(
@@ -41,8 +44,7 @@ def train_profiles(
     N-grams that are equally frequent are ranked by their code points.
     """
     texts = documents.select(F.col(lang_col).cast("string"), text_col).toDF("lang", "text").dropna()
-    schema = "lang string, gram long, n long"
-    counted = map_chunks(texts, _count_by_language, schema, chunk_size=1 << 20)
+    counted = map_chunks(texts, _count_by_language, "lang string, gram long, n long")
     counts = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     # Spark applies this limit within every task first, so a large language is no large group.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
@@ -75,23 +77,37 @@ def identify_languages(
     return with_computed_fields(documents, text_col, compute, "lang_pred string, lang_score double")
 
 
-def count_grams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def count_grams(text: bytes) -> Counts:
     """The different n-grams of a UTF-8 text in ascending order, and their counts.
 
     Words are runs of letters, in lower case. An n-gram lies within one word and its two boundaries.
     """
-    wide = f" {text.decode(errors='replace').lower()} ".encode("utf-32-le")
-    points = np.frombuffer(wide, "<u4").astype(np.int64)
+    padded = f" {text.decode(errors='replace').lower()}  "
+    starts = range(0, len(padded) - 2, SEGMENT_CHARS)
+    segments = (padded[start : start + SEGMENT_CHARS + 2] for start in starts)
+    return reduce(_add_counts, map(_count_segment, segments))
+
+
+def _count_segment(segment: str) -> Counts:
+    """Count what ends at or surrounds each character but the first and last, which are context."""
+    points = np.frombuffer(segment.encode("utf-32-le"), "<u4").astype(np.int64)
     is_letter = _letters()[points]
     points[~is_letter] = BOUNDARY
-    pairs = points[:-1] << CODE_POINT_BITS | points[1:]
-    triples = pairs[:-1] << CODE_POINT_BITS | points[2:]
-    in_word = is_letter[:-1] | is_letter[1:]
-    grams = np.sort(np.concatenate([points[is_letter], pairs[in_word], triples[is_letter[1:-1]]]))
+    singles, in_word = points[1:-1], is_letter[1:-1]
+    pairs = points[:-2] << CODE_POINT_BITS | singles
+    triples = pairs << CODE_POINT_BITS | points[2:]
+    grams = np.concatenate([singles[in_word], pairs[in_word | is_letter[:-2]], triples[in_word]])
+    grams.sort()
     starts = group_starts(grams)
     return grams[starts], np.diff(starts, append=len(grams))
 
 
+def _add_counts(*parts: Counts) -> Counts:
+    grams, counts = map(np.concatenate, zip(*parts))
+    different, codes = np.unique(grams, return_inverse=True)
+    return different, np.bincount(codes, counts).astype(np.int64)
+
+
 class _Matcher:
     """All profiles as one list of entries in n-gram order, each with its language and rank."""
 
