@@ -48,9 +48,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def ship_library(spark: SparkSession) -> None:
     """Let Python workers import this library where it is not installed. It is sent only once."""
     package = Path(__file__).parent
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", package.name)
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-library")
     with _SHIPPING:
-        if not archive.with_suffix(".zip").exists():
+        # A package that is no folder came as an archive, which ``--py-files`` has sent already.
+        if package.is_dir() and not archive.with_suffix(".zip").exists():
             zipped = shutil.make_archive(str(archive), "zip", package.parent, package.name)
             spark.sparkContext.addPyFile(zipped)
 
