@@ -66,15 +66,18 @@ class HashArrays:
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """A column of counts for each hash; zeros where the map does not hold it."""
-        shards = self.shard_of(hashes)
-        order = order_by_shard(shards)
-        counts = np.zeros((self.width, len(hashes)), np.int64)
-        for start, end in group_spans(shards[order]):
-            asked = order[start:end]
-            shard = self._open(shards[asked[0]])
-            found, entries = _search(shard, hashes[asked])
-            counts[:, asked[found]] = shard.rows.reshape(self.width, -1)[:, shard.codes[entries]]
-        return counts
+        # Each different hash is sought once, and each shard is walked from its start to its end.
+        different, codes = np.unique(hashes, return_inverse=True)
+        order = order_by_shard(self.shard_of(different))
+        sought, places = different[order], np.empty_like(order)
+        places[order] = np.arange(len(order))
+        shards, counts = self.shard_of(sought), np.zeros((self.width, len(sought)), np.int64)
+        for start, end in group_spans(shards):
+            shard = self._open(shards[start])
+            found, entries = _search(shard, sought[start:end])
+            rows = shard.rows.reshape(self.width, -1)
+            counts[:, start + found] = rows.take(shard.codes[entries], axis=1)
+        return counts.take(places[codes], axis=1)
 
     def first_counts(self, shard: int) -> np.ndarray:
         """The first count of every entry in a shard."""

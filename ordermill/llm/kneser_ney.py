@@ -13,6 +13,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,9 @@ BASELINE_PSEUDO_COUNT = 0.1
 # and four tallies as a context: the total count of the words that follow, the part of it from words
 # that follow repeatedly, and how many words follow twice and more often.
 TALLIES = 5
-# A chunk of prose brings about one different word for so many bytes.
-BYTES_PER_NEW_WORD = 32
+# Words are summed over so many chunks before they are sent, which leaves one for some 50 bytes.
+CHUNKS_SUMMED = 8
+BYTES_PER_NEW_WORD = 50
 
 
 @dataclass(frozen=True)
@@ -153,20 +155,18 @@ def _store_vocabulary(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, in
     shuffle = BlockShuffle(vocabulary.n_shards)
 
     def count(chunks: Batches) -> Batches:
-        for chunk in chunks:
-            words = hash_words(chunk["text"])
-            order = np.argsort(words.distinct)
-            hashes, counts = words.distinct[order], np.bincount(words.codes)[order]
+        hashed = (hash_words(chunk["text"]) for chunk in chunks)
+        counted = (np.array([each.distinct, np.bincount(each.codes)], np.uint64) for each in hashed)
+        for some in batched(counted, CHUNKS_SUMMED):
+            hashes, counts = _sum_words(np.hstack(some))
             yield shuffle.scatter(vocabulary.shard_of(hashes), [hashes, counts])
 
     def store(shard: int, records: np.ndarray) -> Batches:
-        hashes, counts = records.take(np.argsort(records[0]), axis=1)
-        starts = group_starts(hashes)
-        counts = np.add.reduceat(counts, starts)
+        hashes, counts = _sum_words(records)
         # Frequent words get small ids, which take the fewest bytes in the shuffles.
         ranks = np.argsort(np.argsort(counts, kind="stable")[::-1])
         ids = FIRST_WORD_ID + ranks * vocabulary.n_shards + shard
-        vocabulary.write_shard(shard, hashes[starts], np.array([counts, ids], np.uint64))
+        vocabulary.write_shard(shard, hashes, np.array([counts, ids], np.uint64))
         yield pa.record_batch({"total": [int(counts.sum())], "different": [len(counts)]})
 
     blocks = map_chunks(texts, count, BLOCK_SCHEMA)
@@ -174,6 +174,12 @@ def _store_vocabulary(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, in
     return tuple(sizes.groupBy().sum().first())
 
 
+def _sum_words(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    hashes, counts = records.take(np.argsort(records[0]), axis=1)
+    starts = group_starts(hashes)
+    return hashes[starts], np.add.reduceat(counts, starts)
+
+
 def _token_stream(
     ids: np.ndarray, n_words: np.ndarray, order: int
 ) -> tuple[np.ndarray, np.ndarray]:
