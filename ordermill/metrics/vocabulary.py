@@ -37,7 +37,10 @@ _WORDING = {
     "until": "until, till, through, up to",
     "onwards": "onwards, onward, to date, so far, until now, until today",
     **{word: word for word in "after and before between by from last since to".split()},
-    "reachable:true": "reachable, contactable, reach, reached, contact, contacted, get hold of",
+    "reachable:true": "reachable, contactable",
+    "can": "can, could",
+    "reach": "reach, reached, contact, contacted, get hold of",
+    "unknown:prices": "how much is, how much are",
     "reachable:false": "unreachable, uncontactable",
     "metric:total_revenue": "income, takings",
     "metric:total_quantity": "quantity, pieces, sales volume, unit sales",
@@ -72,10 +75,9 @@ _WORDING = {
 
 # Words that carry no meaning for a metric query.
 _FILLER = """
-    a all altogether an are be been bring brought came can come could did do does generate generated
-    get give got had has have i is it list made make me our overall place placed please receive
-    received show still take tell than that the their there took total us was we were what which
-    with""".split()
+    a all altogether an are be been bring brought came come did do does generate generated get give
+    got had has have i is it list made make me our overall place placed please receive received show
+    still take tell than that the their there took total us was we were what which with""".split()
 
 
 def tag_words(question: str, model: MetricModel) -> list[str]:

@@ -21,7 +21,13 @@ _SPAN = r"(recent:\S+ |(?:last )?months:\S+ (?:(?:in )?year:\d+ )?|year:\d+ )"
 _LISTED = r"(?:rank:|(?:reachable:\S+ )?many:)"
 _DIMENSION = r"(?:one|many):\S+ "
 _METRIC = r"(?:count )?metric:\S+ "
+_FILTER = r"(?:product|reachable):\S+ "
 _CUSTOMERS = "many:customer_id "
+_DOUBTFUL_RANKINGS = (
+    r"rank:\S+ metric:\w+_count ",  # "the biggest orders" are not the most orders
+    r"metric:\S+ each one:(?:customer|product)_",  # "revenue per customer" may be a mean
+    r"rank:.* \w+:customer_id hint:total_quantity ",  # "what top customers buy" asks for products
+)
 _YES_OR_NO = r"(?i)\W*(is|are|was|were|do|does|did|has|have)\b"
 
 
@@ -49,9 +55,10 @@ def interpret(question: str | None, model: MetricModel, today: date) -> MetricQu
     unknown = tags.take(r"unknown:(\S+) ")
     _refuse_if(unknown, f"the model does not cover: {', '.join(unknown)}")
     where = _take_period(tags, today)
+    tags.rewrite("(?:can |(not ))reach ", r"\1reachable:true ")
     is_comparison = bool(tags.find("compare "))
-    tags.rewrite(r"(product:\S+ |reachable:\S+ )(?:and |compare |to )+(?=product:|reach)", r"\1")
-    tags.rewrite(r"in |onwards |compare |(?:from |to )(?=reachable:|product:|each )", "")
+    tags.rewrite(rf"({_FILTER})(?:and |compare |to )+(?={_FILTER})", r"\1")
+    tags.rewrite(rf"in |can |onwards |compare |(?:from |to )(?={_FILTER}|each )", "")
     products = [product.upper() for product in tags.take(r"product:(\S+) ")]
     where += [Filter("product_id", "in", tuple(products))] if products else []
     where += _take_reachability(tags, is_comparison)
@@ -75,9 +82,7 @@ def _ranking(tags: _Tags, where: list[Filter]) -> MetricQuery:
     _refuse_if(len(numbers) > 1, "a number has no clear use")
     tags.rewrite(rf"(rank:\S+ )number:\d+ |number:\d+ (?={_LISTED})", r"\1")
     tags.rewrite(rf"(count |by ){_CUSTOMERS}", r"\1metric:customer_count ")
-    # "The biggest orders" are not the most orders, and "revenue per customer" may be a mean.
-    doubtful = r"rank:\S+ metric:\w+_count |metric:\S+ each one:(?:customer|product)_"
-    _refuse_if(tags.find(doubtful), "it is unclear what to rank by")
+    _refuse_if(tags.find("|".join(_DOUBTFUL_RANKINGS)), "it is unclear what to rank by")
     metrics = tags.find(r"(?:rank:\S+ |by )(?:count )?metric:(\S+) ")
     _refuse_if(len(metrics) > 1, "rank by one metric at a time")
     tags.rewrite(rf"(?:(rank:\S+ )|by ){_METRIC}", r"\1")
@@ -111,16 +116,20 @@ def _breakdown(
     groups = _take_groups(tags)
     hints = tags.take(r"hint:(\S+) ")
     _refuse_if(tags.find(rf"count metric:\S+ {_METRIC}(?!and )"), "it is unclear what to count")
-    metrics = tags.take(rf"metric:(\S+) (?:and (?={_METRIC}))?") or hints[:1]
-    tags.take("count ")
-    _refuse_if(not metrics, "no metric is named")
+    metrics = tags.take(rf"metric:(\S+) (?:and (?={_METRIC}))?")
+    # "What did we sell" asks for products, and only "how many did we sell" for units.
+    is_counted = tags.take("count ") or groups or is_comparison or hints[:1] != ["total_quantity"]
+    metrics = metrics or (hints[:1] if is_counted else [])
     _refuse_if(tags.find(_DIMENSION), "only metrics can be counted, and groups need 'each' or 'by'")
+    _refuse_if(not metrics, "no metric is named")
     if has_several_products and "product_id" not in groups:
         # "Orders with A1 and B1" may mean those with both.
         is_count = any(name.endswith("_count") for name in metrics)
         _refuse_if(is_count and not is_comparison, "ask about one product, or about each")
         groups.append("product_id")
-    _refuse_if(is_comparison and not groups, "it is unclear what is to be compared")
+    has_rivals = has_several_products or "has_valid_contact" in groups or len(metrics) > 1
+    is_vague = not has_rivals and (where or not groups)
+    _refuse_if(is_comparison and is_vague, "it is unclear what is to be compared")
     if is_comparison and "has_valid_contact" in groups and "customer_count" not in metrics:
         # The totals of two kinds of customer compare only beside their numbers.
         metrics.append("customer_count")
@@ -160,7 +169,7 @@ def _take_period(tags: _Tags, today: date) -> list[Filter]:
         first, (_, end) = "".join(firsts), _span(last, today)
         seen_from = end - timedelta(1) if first.startswith("months") else today
         ranges.append((_span(first, seen_from)[0], end))
-    for spans in tags.take(rf"(?:from |since ){_SPAN}onwards |since {_SPAN}"):
+    for spans in tags.take(rf"(?:from |since )?{_SPAN}onwards |since {_SPAN}"):
         ranges.append((_span("".join(spans), today)[0], None))
     for word, span in tags.take(rf"(before |after |until |from |){_SPAN}"):
         _refuse_if(word == "from ", "say 'in' or 'since' a period")

@@ -53,6 +53,7 @@ COMMANDS = {
     "What was our busiest month?": "order_count --by month --where month known true --top 1",
     "Total revenue to date": "revenue",
     "Sales from 2024 to date": "revenue --where order_date '>=' 2024-01-01",
+    "Units in 2024 onwards": "quantity --where order_date '>=' 2024-01-01",
     "Orders before March 2025": "order_count --where order_date '<' 2025-03-01",
     "Units since last month": "quantity --where order_date '>=' 2026-05-01",
     "Sales from November to February 2025": "revenue --where order_date '>=' 2024-11-01"
@@ -79,14 +80,19 @@ REFUSALS = {
     "Was A1 the top seller in 2025?": "not whether",
     "Did we sell more in 2025?": "what is to be compared",
     "How many customers bought A1 and B1?": "one product",
-    "How many customers placed more than 5 orders?": "compared",
+    "How many customers placed more than 5 orders?": "number",
     "How many orders have lines?": "what to count",
     "How many sales did we make?": "orders, units or revenue",
     "Which customers bought A1?": "only metrics can be counted",
     "Revenue in the last 3 months": "only metrics can be counted",
     "Revenue > 2025": "does not cover: >",
     "Revenue on 2025-03-05": "number",
-    "What did K1 buy?": "K1 is no product",
+    "How many units did K1 buy?": "K1 is no product",
+    "What do our biggest customers buy?": "what to rank by",
+    "What did we sell in May?": "no metric",
+    "How much is A1?": "does not cover: prices",
+    "How many customers did we contact?": "no known phrasing",
+    "Compare revenue per month with last year": "what is to be compared",
     "Sales from 2024": "'in' or 'since'",
     "Sales from 2025 to 2024": "ends before",
     "The 2000 biggest buyers": "may be a year",
