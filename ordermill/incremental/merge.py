@@ -6,6 +6,7 @@ with the same hash leaves it untouched, load instant included. Nothing is delete
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -132,15 +133,15 @@ class OrderMerge:
         typed = type_orders(usable)
         with cached(plan_merge(one_per_run(typed), self.orders.read_matching(typed))) as planned:
             counts = count_merge(batch, planned, self._order_count())
-            run_together(
+            changes = parse_items(planned.where("is_last_change"))
+            commit_orders, *_ = run_together(
                 self.orders.spark,
+                lambda: self.orders.prepare(changes.select(*RAW_COLUMNS), position),
                 lambda: self.rejected.append(rejected.select(*UNPARSED_COLUMNS), position),
                 lambda: self.run_counts.append(counts, position),
+                *(partial(follower.apply, changes, position) for follower in self.followers),
             )
-            changes = parse_items(planned.where("is_last_change"))
-            for follower in self.followers:
-                follower.apply(changes, position)
-            self.orders.upsert(changes.select(*RAW_COLUMNS), position)
+            commit_orders()
 
     def _refuse_stale_followers(self) -> None:
         """A follower that was left out of earlier merges would miss their changes for good."""

@@ -1,7 +1,7 @@
 """Which models there are, what each reads, and how each is stored."""
 
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Mapping
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -55,17 +55,23 @@ class Relations(dict[str, DataFrame]):
     With ``strict`` set, an unreadable quantity or price fails the line fact.
     """
 
-    has_unique_order_ids = False
-    strict = False
+    def __init__(self, given: Mapping[str, DataFrame] | None = None, **named: DataFrame) -> None:
+        super().__init__(given or {}, **named)
+        self.has_unique_order_ids = False
+        self.strict = False
+        self._repeats: RepeatedIds | None = None
+        self._counting = Lock()
 
     def __missing__(self, name: str) -> DataFrame:
         self[name] = self.derive(name)
         return self[name]
 
-    @cached_property
+    @property
     def repeats(self) -> RepeatedIds:
-        """The ids that several staged orders share."""
-        return RepeatedIds.among(self["stg_orders"])
+        """The ids that several staged orders share. They are counted once, whoever asks first."""
+        with self._counting:
+            self._repeats = self._repeats or RepeatedIds.among(self["stg_orders"])
+        return self._repeats
 
     def derive(self, name: str) -> DataFrame:
         """A model computed afresh, whatever is held under its own name."""
@@ -78,7 +84,7 @@ class Relations(dict[str, DataFrame]):
 
     def line_fact(self) -> DataFrame:
         """The line fact, in which only the orders that share an id go through the join."""
-        if self.has_unique_order_ids:
+        if self.has_unique_order_ids or not self.repeats.n_pairs:
             return marts.line_fact_of_unique_orders(self["stg_orders"], self.strict)
         single, shared = self.repeats.split(self["stg_orders"])
         lines = staging.stg_order_items(shared, self.strict)
@@ -87,7 +93,7 @@ class Relations(dict[str, DataFrame]):
 
     def order_fact(self) -> DataFrame:
         """The order fact, without forming the line fact."""
-        if self.has_unique_order_ids:
+        if self.has_unique_order_ids or not self.repeats.n_pairs:
             return marts.order_fact_of_unique_orders(self["stg_orders"])
         single, shared = self.repeats.split(self["stg_orders"])
         joined = marts.fct_order(shared, multiplied_lines(shared))

@@ -59,6 +59,8 @@ class RepeatedIds:
         An id gets slices in proportion to its pairs. Its headers are dealt over them, copies of one
         header in turn, and its lines go to each.
         """
+        if self.n_pairs <= PAIRS_PER_TASK:
+            return lines.join(headers, "order_id")
         fewest = shuffle_partitions(lines.sparkSession)
         per_task = max(PAIRS_PER_TASK, math.ceil(self.n_pairs / (MAX_TASKS_PER_PARTITION * fewest)))
         n_tasks = max(fewest, math.ceil(self.n_pairs / per_task))

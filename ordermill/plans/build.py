@@ -22,6 +22,8 @@ BUILD_STEPS = (
     ("dim_customer", "fct_order_item"),
     ("fct_order", "agg_weekly_product_sales"),
 )
+# Both facts are derived from the staged orders, so only checks in between keep them apart.
+_UNCHECKED_STEPS = (*BUILD_STEPS[:2], MART_TABLES, ("agg_weekly_product_sales",))
 SUMMARY_SCHEMA = (
     "relation string, status string, row_count bigint, error_checks bigint, warn_checks bigint"
 )
@@ -88,16 +90,14 @@ def open_models(warehouse: Warehouse) -> Relations:
 def build_models(warehouse: Warehouse, options: BuildOptions = DEFAULT_OPTIONS) -> Relations:
     """Build and store the models. After a stop, running it again completes the build."""
     relations = Relations({RAW: warehouse.table("raw", RAW).read()})
-    for step in BUILD_STEPS:
+    for step in BUILD_STEPS if options.strict else _UNCHECKED_STEPS:
         _build_step(warehouse, relations, step, options)
     return relations
 
 
 def build_mart_tables(warehouse: Warehouse, relations: Relations) -> Relations:
     """Store just the three tables of the star schema, from relations that need not be stored."""
-    for step in BUILD_STEPS:
-        tables = [name for name in step if name in MART_TABLES]
-        _build_step(warehouse, relations, tables, DEFAULT_OPTIONS)
+    _build_step(warehouse, relations, MART_TABLES, DEFAULT_OPTIONS)
     return relations
 
 

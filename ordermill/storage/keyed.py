@@ -1,6 +1,6 @@
 """Upserts on plain Parquet, which has no MERGE: a bucketed log, and a view of its latest rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -39,11 +39,17 @@ class KeyedTable(LogTable):
         self, rows: DataFrame, position: int | None, cleared: DataFrame | None = None
     ) -> None:
         """Apply one batch, once. The keys in ``cleared`` lose their rows even if they get none."""
+        self.prepare(rows, position, cleared)()
+
+    def prepare(
+        self, rows: DataFrame, position: int | None, cleared: DataFrame | None = None
+    ) -> Callable[[], None]:
+        """Write the batch of an :meth:`upsert`, and return what commits it."""
         batch = rows.selectExpr("*", "false AS _cleared", self._key)
         if cleared is not None and self.exists():
             keys = cleared.selectExpr("true AS _cleared", self._key)
             batch = batch.unionByName(keys, allowMissingColumns=True)
-        self.append(batch, position)
+        return super().prepare(batch, position)
 
     def read_matching(self, batch: DataFrame) -> DataFrame | None:
         """The rows whose key is in the batch, or ``None`` before the first write."""

@@ -10,6 +10,8 @@ A table has one writer at a time.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
@@ -169,8 +171,13 @@ class LogTable(Table):
 
     def append(self, rows: DataFrame, position: int | None) -> None:
         """Add the rows of one batch, unless that was done before."""
-        if not self.has_reached(position):
-            self._commit(self.write(rows), False, position)
+        self.prepare(rows, position)()
+
+    def prepare(self, rows: DataFrame, position: int | None) -> Callable[[], None]:
+        """Write a batch and return what commits it, so that a job's last commit can start early."""
+        if self.has_reached(position):
+            return lambda: None
+        return partial(self._commit, self.write(rows), False, position)
 
     def read_last_batch(self) -> DataFrame:
         """The rows that were appended last."""

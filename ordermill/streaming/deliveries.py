@@ -97,17 +97,18 @@ class DeliveryStream(LandingStream):
         with cached(self._changes(versions)) as changes:
             typed, is_left = type_orders(changes), F.col("_source_row_hash").isNotNull()
             facts = marts.order_fact_of_unique_orders(typed.where(is_left))
-            self.order_fact.upsert(facts, position, cleared=typed.where(~is_left))
-            run_together(
+            winners = changes.where(is_left).select(*RAW_COLUMNS, KEY)
+            commit_raw, *_ = run_together(
                 self.table.spark,
+                lambda: self.raw.prepare(winners, position, cleared=changes.where(~is_left)),
+                lambda: self.order_fact.upsert(facts, position, cleared=typed.where(~is_left)),
                 lambda: self.rejected_rows.append(rejected, position),
                 lambda: self.run_counts.append(_count_runs(delivered), position),
                 lambda: self.line_fact.apply(typed, position),
                 lambda: self.weekly.apply(typed, position),
-                lambda: self._refresh_customers(changes, changes.where(is_left), position),
+                lambda: self._refresh_customers(changes, winners, position),
             )
-            winners = changes.where(is_left).select(*RAW_COLUMNS, KEY)
-            self.raw.upsert(winners, position, cleared=changes.where(~is_left))
+            commit_raw()
 
     def _changes(self, versions: DataFrame) -> DataFrame:
         """Each order's winning version if that is new, with the typed one that it ``replaced``."""

@@ -90,9 +90,10 @@ class LandingStream(StreamJob):
         with cached(landing.landed_records(files)) as records:
             accepted = landing.accepted_records(records)
             history = landing.file_load_history(arrivals, chosen, records, self.pattern)
-            self.orders.log.append(accepted, batch_id)
-            run_together(
+            commit_loaded, *_ = run_together(
                 self.table.spark,
+                lambda: self.table.prepare(chosen.drop("displaced_id"), batch_id),
+                lambda: self.orders.log.append(accepted, batch_id),
                 lambda: self.rejected.log.append(landing.rejected_records(records), batch_id),
                 lambda: self.history.log.append(history, batch_id),
             )
@@ -100,7 +101,7 @@ class LandingStream(StreamJob):
             for each in (self.orders, self.rejected, self.history):
                 each.read()
             yield Landed(accepted, withdrawn)
-        self.table.upsert(chosen.drop("displaced_id"), batch_id)
+        commit_loaded()
 
     def _displace(self, chosen: DataFrame) -> DataFrame | None:
         ids = chosen.selectExpr("displaced_id AS file_id").dropna()

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,7 @@ from ordermill.operators.audit import add_row_hash, audit, parse_items
 from ordermill.operators.joins import splittable_join
 from ordermill.operators.orders import TYPED_HEADER, split_by_usable_id, type_orders
 from ordermill.operators.versions import latest_per_key, newer_than
-from ordermill.session import cached
+from ordermill.session import cached, run_together
 from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming.job import LIVE, StreamJob
 
@@ -34,15 +35,18 @@ class OrderFactStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int | None) -> None:
         usable, rejected = split_by_usable_id(audit(batch))
-        self.rejected.append(rejected, batch_id)
         typed = type_orders(usable).select(*TYPED_HEADER, *VERSION_ORDER, "order_items_raw")
         newest = latest_per_key(typed, ["order_id"], VERSION_ORDER)
         stored = self.table.read_matching(typed)
         changes = parse_items(newer_than(newest, stored, ["order_id"], VERSION_ORDER))
         with cached(changes) if self.followers else nullcontext():
-            for follower in self.followers:
-                follower.apply(changes, batch_id)
-            self.table.upsert(order_fact_of_unique_orders(changes), batch_id)
+            commit_fact, *_ = run_together(
+                self.table.spark,
+                lambda: self.table.prepare(order_fact_of_unique_orders(changes), batch_id),
+                lambda: self.rejected.append(rejected, batch_id),
+                *(partial(follower.apply, changes, batch_id) for follower in self.followers),
+            )
+            commit_fact()
 
 
 class WeeklySalesStream(OrderFactStream):
