@@ -69,7 +69,7 @@ def train_from_preferences(
 ) -> QualityModel:
     """:func:`train_quality_model` for judgements that come as pairs (``winner_id``, ``loser_id``).
 
-    A repeated pair counts again. One that names a null, absent or wordless document is ignored.
+    A repeated pair counts once. One that names a null, absent or wordless document is ignored.
     """
     features = _measured(documents)
     by_id = features.groupBy("doc_id").agg(F.max("features"))
