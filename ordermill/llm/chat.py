@@ -9,8 +9,12 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.session import shuffle_partitions
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
+# A conversation's examples grow with the square of its turns, so one task cuts only so many.
+EXAMPLES_PER_TASK = 256
 
 
 def escape(text: Column) -> Column:
@@ -37,8 +41,8 @@ def expand_replies(
     turns. A null role or text is empty, and rows without ``conv_id`` are one conversation. Other
     columns are not read, and no rows give no rows.
 
-    Each turn is shuffled once, and the examples are cut from the transcript afterwards. The last
-    example holds the whole conversation, so a conversation must fit in one value.
+    Each turn is shuffled once, and the examples are cut from the transcript afterwards, those of a
+    long one by many tasks. The last example holds the whole transcript, which must fit in a value.
     """
     filled = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
@@ -60,6 +64,9 @@ def expand_replies(
     conversations = placed.groupBy("conv_id").agg(
         F.concat_ws("", in_order).alias("transcript"), F.collect_list(cut).alias("cuts")
     )
+    replies = filled.where(is_reply).groupBy("conv_id").count()
+    if not replies.where(F.col("count") > EXAMPLES_PER_TASK).isEmpty():
+        conversations = _deal_long_ones(conversations)
     loss_end = F.col("end") - len(TURN_END)
     return conversations.select("conv_id", "transcript", F.inline("cuts")).select(
         "conv_id",
@@ -86,3 +93,15 @@ def trained_text() -> Column:
     """The original text of the reply that an example of :func:`expand_replies` trains on."""
     start, end = F.col("loss_start"), F.col("loss_end")
     return unescape(F.substring("text", start + 1, end - start))
+
+
+def _deal_long_ones(conversations: DataFrame) -> DataFrame:
+    """Send a transcript with many ``cuts`` to several tasks, each with a share of them."""
+    is_long = F.size("cuts") > EXAMPLES_PER_TASK
+    shares = (
+        conversations.where(is_long)
+        .withColumn("first", F.expr(f"explode(sequence(1, size(cuts), {EXAMPLES_PER_TASK}))"))
+        .withColumn("cuts", F.slice("cuts", "first", EXAMPLES_PER_TASK))
+        .repartition(shuffle_partitions(conversations.sparkSession), "conv_id", "first")
+    )
+    return conversations.where(~is_long).union(shares.drop("first"))

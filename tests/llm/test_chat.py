@@ -1,6 +1,7 @@
 """Every reply becomes one example, and no text can forge a turn. All chats are made up."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -50,5 +51,13 @@ def test_nulls_ties_and_repeated_rows_have_a_fixed_order(spark):
     assert read_back(spark, [(None, *row) for row in rows]) == [(None, turns, "")]
 
 
+def test_the_examples_of_a_long_conversation_are_cut_by_many_tasks(spark):
+    rows = [(1, turn, "assistant", str(turn)) for turn in range(3000)] + [(2, 0, "assistant", "0")]
+    examples = expand_replies(local_frame(spark, rows, TURNS))
+    cut = examples.select("conv_id", "n_turns", trained_text(), F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in cut) == [(n, turn + 1, text) for n, turn, _, text in rows]
+    assert max(Counter(row[3] for row in cut).values()) < len(rows) / 2
+
+
 def test_no_turns_give_no_examples(spark):
     assert read_back(spark, [], keep_unanswered=True) == []
