@@ -69,6 +69,8 @@ def map_chunks(
 
 
 def _chunks(batches: Batches, column: str) -> Batches:
+    # Workers are reused, and Arrow would hold on to the memory of an earlier job's tasks.
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         values = batch[column]
         length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill.llm.frames import Batches, map_chunks
-from ordermill.llm.tokens import ID_BYTES, pack_ids, text_encoder
+from ordermill.llm.tokens import ID_BYTES, PerWorker, pack_ids, text_encoder
 from ordermill.llm.words import utf8_values
 from ordermill.storage.folders import checkpoint
 
@@ -106,12 +106,12 @@ def pack_documents(
     """
     if capacity < 1 or open_windows < 1:
         raise ValueError("capacity and open_windows must be at least 1")
-    spark = documents.sparkSession
-    tokenizer = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = documents.sparkSession.sparkContext.broadcast(PerWorker(text_encoder, definition))
 
     def pack_partition(chunks: Batches) -> Batches:
         packer = BestFitPacker(capacity, open_windows)
-        pieces = _cut(chunks, text_encoder(tokenizer.value), pack_ids([end_id]), capacity)
+        pieces = _cut(chunks, encoder.value.own, pack_ids([end_id]), capacity)
         numbers = count(TaskContext.get().partitionId() << PARTITION_SHIFT)
         yield from _sequences(packer.pack(pieces), numbers, is_leftover=False)
         yield from _sequences(packer.open, numbers, is_leftover=True)

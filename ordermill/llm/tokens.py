@@ -3,7 +3,8 @@
 import os
 import struct
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from functools import cached_property
+from itertools import islice
 from pathlib import Path
 
 from tokenizers import Tokenizer
@@ -41,14 +42,28 @@ class PieceCache[T: (str, bytes)](dict[T, bytes]):
     def __missing__(self, piece: T) -> bytes:
         ids = pack_ids(self._encode(piece))
         if len(self) >= MAX_CACHED_PIECES:
-            for _ in range(MAX_CACHED_PIECES // 4):
-                self.popitem()
+            # Refilled, because removing entries would make the table grow once more.
+            oldest = list(islice(self, MAX_CACHED_PIECES * 7 // 8))
+            their_ids = list(islice(self.values(), len(oldest)))
+            self.clear()
+            self.update(zip(oldest, their_ids))
         if len(piece) <= MAX_CACHED_LENGTH:
             self[piece] = ids
         return ids
 
 
-@lru_cache(maxsize=1)
+class PerWorker[T]:
+    """Broadcast this to have each worker ``make`` a value, keep it for the job and then free it."""
+
+    def __init__(self, make: Callable[..., T], *arguments: object) -> None:
+        self._make, self._arguments = make, arguments
+
+    @cached_property
+    def own(self) -> T:
+        """This worker's value."""
+        return self._make(*self._arguments)
+
+
 def text_encoder(definition: str) -> Callable[[bytes], bytes]:
     """From the JSON of a tokenizer, a function from UTF-8 text to packed ids, with none added.
 
