@@ -1,7 +1,9 @@
 """Token ids as packed bytes, and encoding texts with a tokenizer of the ``tokenizers`` library."""
 
 import os
+import re
 import struct
+import weakref
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import islice
@@ -15,6 +17,9 @@ ID_BYTES = 4
 # These hold a worker's cache to about 200 MB.
 MAX_CACHED_PIECES = 1_200_000
 MAX_CACHED_LENGTH = 32
+# Latin letters with any punctuation after them, and words that show how a tokenizer treats those.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)")
+_PLAIN_SAMPLES = ("tokenizing", "Tokenizing,", "ÉCOLE.!!", "größer;:?", "Ñu#$%&*")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -68,7 +73,8 @@ def text_encoder(definition: str) -> Callable[[bytes], bytes]:
     """From the JSON of a tokenizer, a function from UTF-8 text to packed ids, with none added.
 
     A tokenizer that drops white space treats every word on its own, so a word is encoded only the
-    first time that it occurs. Any other tokenizer gets the whole text.
+    first time that it occurs. If it also ignores case and splits off punctuation, the spellings of
+    a word share that work. Any other tokenizer gets the whole text.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -80,5 +86,21 @@ def text_encoder(definition: str) -> Callable[[bytes], bytes]:
     probe = b" It's  one,\ttwo\r\n3\x0b4\x0c(five) "
     if encode(probe) != [token for word in probe.split() for token in encode(word)]:
         return lambda text: pack_ids(encode(text))
-    cache = PieceCache(encode)
+
+    def encode_plain(word: bytes) -> Sequence[int]:
+        """Skip the tokenizer's normalizing and splitting, which cost more than its model."""
+        if not (plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace"))):
+            return encode(word)
+        letters = plain[1].lower()
+        if letters == plain[0]:
+            return [token.id for token in tokenize(letters)] if word.isascii() else encode(word)
+        return memoryview(known[letters.encode()] + known[plain[2].encode()]).cast("I")
+
+    tokenize, cache = tokenizer.model.tokenize, PieceCache(encode_plain)
+    # Without a cycle of references, the cache is freed as soon as its job ends.
+    known = weakref.proxy(cache)
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    samples = [word.encode() for word in (*_PLAIN_SAMPLES, *added)]
+    if any(list(encode_plain(word)) != encode(word) for word in samples):
+        cache = PieceCache(encode)
     return lambda text: b"".join(map(cache.__getitem__, text.split()))

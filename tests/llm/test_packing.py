@@ -17,7 +17,7 @@ from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes
 from tests.support import rows_of
 
 WORD_BPE = "word_bpe_49k.json"
-AWKWARD_PARTS = [*" \n\x0b\u0301Σ", "'s", *ODD_TEXTS[1:]]
+AWKWARD_PARTS = [*" \n\x0b\u0301ΣÀÿß.,!&", "'s", " Word", *ODD_TEXTS[1:]]
 
 
 def lengths_in(windows):
