@@ -2,7 +2,8 @@
 
 However many row and key checks there are, each relation is scanned once for all of them, and all
 relations share a single shuffle. Keys are counted rather than joined, so a hot key shrinks to one
-row per task before that shuffle.
+row per task before that shuffle. Checks on the same key share one grouping, to which each relation
+sends its keys only once.
 """
 
 from collections import defaultdict
@@ -19,15 +20,47 @@ from ordermill.session import local_frame, union_all
 CHECK_SCHEMA = "relation string, check_type string, column_name string, severity string"
 REPORT_SCHEMA = f"{CHECK_SCHEMA}, failures bigint, status string"
 
-# Stands for the check number of a key that lists the numbers of the row checks that a row fails.
+# The grouping whose keys list the numbers of the row checks that a row fails.
 _ROW_CHECKS = -1
 
 
+class _Side(NamedTuple):
+    """The rows of a relation that are counted for each key."""
+
+    relation: str
+    condition: str = "true"
+
+
 class _Entry(NamedTuple):
     number: int
     relation: str
     check: Check
 
+    @property
+    def sides(self) -> list[_Side]:
+        """The rows that a key check counts: its own, and then those of its parent if it has one."""
+        own, parent = _Side(self.relation), _Side(self.check.parent, self.check.parent_condition)
+        return [own, parent] if parent.relation else [own]
+
+
+class _Grouping(NamedTuple):
+    """The key checks that group by the same ``key``."""
+
+    key: str
+    entries: list[_Entry]
+
+    @property
+    def sides(self) -> list[_Side]:
+        return list(dict.fromkeys(side for entry in self.entries for side in entry.sides))
+
+    def counts_by_check(self) -> str:
+        """SQL that hands each check the counts of its sides."""
+        records = []
+        for entry in self.entries:
+            counts = (f"n{self.sides.index(side)}" for side in entry.sides)
+            records.append(_counts_for(entry.number, *counts))
+        return f"array({', '.join(records)})"
+
 
 def quality_report(relations: Mapping[str, DataFrame], suite: Suite = ALL_CHECKS) -> DataFrame:
     """One row per check, with its ``failures`` and a ``status`` of pass, warn or error."""
@@ -37,7 +70,8 @@ def quality_report(relations: Mapping[str, DataFrame], suite: Suite = ALL_CHECKS
     entries = [_Entry(number, *pair) for number, pair in enumerate(declared)]
     counts = [_run_query(relations, each) for each in entries if isinstance(each.check, QueryCheck)]
     if len(counts) < len(entries):
-        counts.append(_count_failures(_keys(relations, entries), entries))
+        groupings = _groupings(entries)
+        counts.append(_count_failures(_keys(relations, entries, groupings), groupings))
     labels = [
         (number, relation, check.check_type, check.column_name, check.severity)
         for number, relation, check in entries
@@ -57,39 +91,52 @@ def has_errors(report: DataFrame) -> bool:
     return not report.where("status = 'error'").isEmpty()
 
 
-def _keys(relations: Mapping[str, DataFrame], entries: Sequence[_Entry]) -> DataFrame:
-    """The key of every row for each key check, and one more for a row that fails row checks."""
+def _groupings(entries: Sequence[_Entry]) -> list[_Grouping]:
+    by_key = defaultdict(list)
+    for entry in entries:
+        if isinstance(entry.check, KeyCheck):
+            by_key[entry.check.key].append(entry)
+    return [_Grouping(*pair) for pair in by_key.items()]
+
+
+def _keys(
+    relations: Mapping[str, DataFrame], entries: Sequence[_Entry], groupings: Sequence[_Grouping]
+) -> DataFrame:
+    """The key of every row for each grouping, and one more for a row that fails row checks."""
     emitted, verdicts = defaultdict(list), defaultdict(list)
+    for number, grouping in enumerate(groupings):
+        for side, (relation, condition) in enumerate(grouping.sides):
+            emitted[relation].append(f"{number}, if({condition}, {grouping.key}, NULL), {side}")
     for number, relation, check in entries:
         if isinstance(check, RowCheck):
             verdicts[relation].append(f"if({check.fails}, '{number}', NULL)")
-        elif isinstance(check, KeyCheck):
-            emitted[relation].append(f"{number}, {check.key}, false")
-            if check.parent:
-                key = f"if({check.parent_condition}, {check.key}, NULL)"
-                emitted[check.parent].append(f"{number}, {key}, true")
     for relation, failed in verdicts.items():
-        emitted[relation].append(f"{_ROW_CHECKS}, concat_ws(',', {', '.join(failed)}), false")
+        emitted[relation].append(f"{_ROW_CHECKS}, concat_ws(',', {', '.join(failed)}), 0")
     keys = union_all(
         relations[relation].selectExpr(
-            f"stack({len(rows)}, {', '.join(rows)}) AS (check_number, key, is_parent)"
+            f"stack({len(rows)}, {', '.join(rows)}) AS (grouping_number, key, side)"
         )
         for relation, rows in emitted.items()
     )
-    return keys.where(f"key IS NOT NULL AND (check_number != {_ROW_CHECKS} OR key != '')")
+    return keys.where(f"key IS NOT NULL AND (grouping_number != {_ROW_CHECKS} OR key != '')")
 
 
-def _count_failures(keys: DataFrame, entries: Sequence[_Entry]) -> DataFrame:
+def _count_failures(keys: DataFrame, groupings: Sequence[_Grouping]) -> DataFrame:
+    n_sides = max((len(grouping.sides) for grouping in groupings), default=1)
+    counts = {_ROW_CHECKS: f"array({_counts_for(_ROW_CHECKS, 'n0')})"}
+    counts |= {number: grouping.counts_by_check() for number, grouping in enumerate(groupings)}
     rules = {_ROW_CHECKS: "n"}
-    rules |= {number: check.failures for number, _, check in entries if isinstance(check, KeyCheck)}
-    failures = " ".join(f"WHEN {number} THEN {rule}" for number, rule in rules.items())
+    rules |= {entry.number: entry.check.failures for each in groupings for entry in each.entries}
     numbers = f"""
         CASE check_number WHEN {_ROW_CHECKS} THEN cast(split(key, ',') AS array<int>)
                           ELSE array(check_number) END"""
     return (
-        keys.groupBy("check_number", "key")
-        .agg(F.expr("count_if(NOT is_parent) AS n"), F.expr("count_if(is_parent) AS parents"))
-        .withColumn("failures", F.expr(f"CASE check_number {failures} END"))
+        keys.groupBy("grouping_number", "key")
+        .agg(*(F.expr(f"count_if(side = {side}) AS n{side}") for side in range(n_sides)))
+        .selectExpr("key", f"inline({_case('grouping_number', counts)})")
+        # A key that only the other checks of its grouping have seen is none of this one's.
+        .where("n + parents > 0")
+        .withColumn("failures", F.expr(_case("check_number", rules)))
         .where("failures > 0")
         .selectExpr(f"explode({numbers}) AS check_number", "failures")
         .groupBy("check_number")
@@ -97,6 +144,15 @@ def _count_failures(keys: DataFrame, entries: Sequence[_Entry]) -> DataFrame:
     )
 
 
+def _counts_for(check_number: int, n: str, parents: str = "0L") -> str:
+    return f"struct({check_number} AS check_number, {n} AS n, {parents} AS parents)"
+
+
+def _case(column: str, results: Mapping[int, str]) -> str:
+    branches = " ".join(f"WHEN {value} THEN {result}" for value, result in results.items())
+    return f"CASE {column} {branches} END"
+
+
 def _run_query(relations: Mapping[str, DataFrame], entry: _Entry) -> DataFrame:
     violations = entry.check.query(*(relations[n] for n in (entry.relation, *entry.check.others)))
     return violations.selectExpr(f"{entry.number} AS check_number", "count(*) AS failures")

@@ -83,6 +83,27 @@ def test_the_report_counts_what_the_drill_downs_return(spark):
     assert {check.check_type: found.count() for check, found, _ in cases} == expected
 
 
+def test_checks_that_share_a_key_count_as_each_does_alone(spark):
+    values = {"top": "aab", "middle": "bccd", "bottom": "addde"}
+    relations = {name: local_frame(spark, zip(keys), "key string") for name, keys in values.items()}
+    own = [checks.unique("key"), checks.accepted_values("key", ["a"])]
+    suite = {
+        "top": own,
+        "middle": [*own, checks.relationship("key", "top")],
+        "bottom": [*own, checks.relationship("key", "middle")],
+    }
+    assert rows_of(quality_report(relations, suite), "relation", "check_type", "failures") == [
+        ("bottom", "accepted_values", 2),
+        ("bottom", "relationships", 2),
+        ("bottom", "unique", 1),
+        ("middle", "accepted_values", 3),
+        ("middle", "relationships", 3),
+        ("middle", "unique", 1),
+        ("top", "accepted_values", 1),
+        ("top", "unique", 1),
+    ]
+
+
 def test_a_week_without_a_top_seller_is_found_but_a_tie_is_not(spark):
     rows = [(1, True), (1, True), (2, False), (2, None), (None, False)]
     weekly = local_frame(spark, rows, "week_start int, is_top_seller boolean")
