@@ -8,7 +8,7 @@ however large the map. Equal rows of counts are stored once, which leaves six by
 import shutil
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -38,6 +38,10 @@ class HashArrays:
     n_shards: int
     width: int
 
+    def moved_into(self, parent: str) -> "HashArrays":
+        """The same map, after its folder has been put into another one."""
+        return replace(self, folder=f"{parent}/{self.folder.rpartition('/')[2]}")
+
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         """The shard of each hash."""
         return hashes % self.n_shards

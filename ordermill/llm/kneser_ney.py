@@ -10,6 +10,7 @@ add to the next shorter ones. Nothing is pruned. Scoring maps those arrays and s
 
 import json
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -57,12 +58,14 @@ class KneserNeyModel:
 
     @classmethod
     def load(cls, folder: str) -> "KneserNeyModel":
-        """Open the model that :func:`train_language_model` left at a URI or absolute path."""
-        files, path = arrow_location(folder)
+        """Open the trained model at a URI or absolute path, to which it may have been moved."""
+        home = (f"file:{folder}" if folder.startswith("/") else folder).rstrip("/")
+        files, path = arrow_location(home)
         with files.open_input_stream(f"{path}/model.json") as file:
             saved = json.loads(file.read())
-        grams = [HashArrays(**table) for table in saved.pop("grams")]
-        return cls(HashArrays(**saved.pop("vocabulary")), grams, **saved)
+        tables = saved.pop("vocabulary"), *saved.pop("grams")
+        vocabulary, *grams = (HashArrays(**table).moved_into(home) for table in tables)
+        return cls(vocabulary, grams, **saved)
 
     def _save(self, folder: str) -> None:
         files, path = arrow_location(folder)
@@ -91,17 +94,19 @@ def train_language_model(
     home = Folder(spark, folder).qualified() if folder else scratch_folder(spark)
     if home.count():
         raise FileExistsError(f"{home.path} is not empty")
+    # Workers keep shards mapped by path, so no two trainings may ever use the same one.
+    training = uuid.uuid4().hex
 
     texts = documents.select(F.col(text_col).alias("text"))
     n_texts, n_bytes = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
     n_shards = max(1, math.ceil(n_bytes / BYTES_PER_NEW_WORD / shard_size))
-    vocabulary = HashArrays((home / "words").path, n_shards, width=2)
+    vocabulary = HashArrays((home / f"words-{training}").path, n_shards, width=2)
     n_words, n_distinct = _store_vocabulary(texts, vocabulary)
 
     shuffle = BlockShuffle(max(1, math.ceil((n_words + n_texts) / shard_size)))
     grams = [
-        HashArrays((home / f"{n}-grams").path, shuffle.n_shards, 1 if n == order else TALLIES)
-        for n in range(1, order + 1)
+        HashArrays((home / f"{n}-grams-{training}").path, shuffle.n_shards, width)
+        for n, width in enumerate([TALLIES] * (order - 1) + [1], start=1)
     ]
     blocks = map_chunks(texts, partial(_count_longest, shuffle, vocabulary, grams), BLOCK_SCHEMA)
     for n in range(order, 0, -1):

@@ -94,6 +94,24 @@ def test_a_stored_model_is_loaded_again_and_never_overwritten(spark, tmp_path):
         train_language_model(documents, folder=folder)
 
 
+def test_a_moved_model_scores_as_before(spark, tmp_path):
+    texts, folder = [prose(1), prose(2)], tmp_path / "current"
+    train_language_model(corpus(spark, texts), folder=str(folder))
+    model = KneserNeyModel.load(str(folder.rename(tmp_path / "archived")))
+    assert scores(spark, model, texts) == pytest.approx(list(map(textbook_model(texts, 3), texts)))
+
+
+def test_workers_do_not_mistake_a_new_model_for_the_last_one_in_its_folder(spark, tmp_path):
+    folder = tmp_path / "current"
+    for version in range(2):
+        texts = [prose(version)] * 32
+        model = train_language_model(corpus(spark, texts), folder=str(folder))
+        scored = score_documents(corpus(spark, texts).repartition(16), model).collect()
+        expected = textbook_model(texts, 3)(texts[0])
+        assert [row.score for row in scored] == pytest.approx([expected] * len(texts))
+        folder.rename(tmp_path / f"version {version}")
+
+
 def test_a_model_of_nothing_scores_every_row(spark):
     model = train_language_model(corpus(spark, []))
     rows = local_frame(spark, [(None, "a b"), (1, None), (1, None)], "doc_id int, text string")
