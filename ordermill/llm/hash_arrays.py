@@ -5,16 +5,18 @@ the next 32 bits are stored, in order. So about three in a billion lookups find
 however large the map. Equal rows of counts are stored once, which leaves six bytes to an entry.
 """
 
+import fcntl
 import shutil
-import tempfile
 import uuid
 from dataclasses import dataclass, replace
 from functools import lru_cache
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import LocalFileSystem
+from pyspark import SparkFiles
 
 from ordermill.llm.arrays import group_spans, hash_rows, list_array, offsets_of, order_by_shard
 from ordermill.storage.folders import arrow_location
@@ -92,6 +94,26 @@ class HashArrays:
         return _map_shard(f"{self.folder}/{shard}.arrow")
 
 
+def mappable_path(uri: str) -> str:
+    """Where a file lies if its storage is mounted, or else where this executor's copy does.
+
+    The copy joins the files that Spark itself fetches for a job. All workers of an executor share
+    it, and with it their pages of memory. A new executor fetches it again.
+    """
+    files, path = arrow_location(uri)
+    if isinstance(files, LocalFileSystem):
+        return path
+    copy = Path(SparkFiles.getRootDirectory(), uuid.uuid5(uuid.NAMESPACE_URL, uri).hex)
+    with copy.with_suffix(".lock").open("w") as lock:
+        fcntl.flock(lock, fcntl.LOCK_EX)
+        if not copy.exists():
+            draft = copy.with_suffix(".draft")
+            with files.open_input_stream(path) as remote, draft.open("wb") as file:
+                shutil.copyfileobj(remote, file)
+            draft.rename(copy)
+    return str(copy)
+
+
 def _split(hashes: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
     leading = hashes >> (32 - slot_bits)
     return (leading >> 32).astype(np.int64), leading.astype(np.uint32)
@@ -112,17 +134,6 @@ def _search(shard: _Shard, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @lru_cache(MAX_MAPPED_SHARDS)
 def _map_shard(uri: str) -> _Shard:
-    """Map a shard where it lies if it is mounted, or else a copy that ends with this process."""
-    files, path = arrow_location(uri)
-    if isinstance(files, LocalFileSystem):
-        return _map_file(path)
-    with files.open_input_stream(path) as remote, tempfile.NamedTemporaryFile() as copy:
-        shutil.copyfileobj(remote, copy)
-        copy.flush()
-        return _map_file(copy.name)
-
-
-def _map_file(path: str) -> _Shard:
-    with pa.memory_map(path) as file:
+    with pa.memory_map(mappable_path(uri)) as file:
         batch = pa.ipc.open_file(file).get_batch(0)
     return _Shard(*(column.values.to_numpy() for column in batch.columns))

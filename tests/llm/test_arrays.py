@@ -1,6 +1,9 @@
 """Blocks and hash arrays give back exactly what was put in."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -11,7 +14,7 @@ from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from ordermill.llm import hash_arrays
 from ordermill.llm.arrays import mix
 from ordermill.llm.blocks import BlockShuffle, pack, unpack
-from ordermill.llm.hash_arrays import HashArrays
+from ordermill.llm.hash_arrays import HashArrays, mappable_path
 
 LONGS = st.integers(-(2**63), 2**63 - 1)
 
@@ -54,13 +57,27 @@ def test_stored_hashes_are_found_and_others_are_not(tmp_path, size):
     assert not table.look_up(mix(np.arange(size, size + 100_000))).any()
 
 
-def test_shards_in_a_store_that_is_not_mounted_are_copied_and_mapped(tmp_path, monkeypatch):
-    store = SubTreeFileSystem("/", LocalFileSystem())
+@pytest.fixture
+def unmounted_store(spark, monkeypatch):
+    store = Mock(wraps=SubTreeFileSystem("/", LocalFileSystem()))
     monkeypatch.setattr(hash_arrays, "arrow_location", lambda path: (store, path.lstrip("/")))
+    return store
+
+
+def test_shards_in_a_store_that_is_not_mounted_are_copied_and_mapped(tmp_path, unmounted_store):
     table, hashes, counts = filled(tmp_path, 500)
     assert np.array_equal(table.look_up(hashes), counts)
 
 
+def test_workers_that_ask_at_once_share_one_download(tmp_path, unmounted_store):
+    shard, content = tmp_path / "shard", bytes(range(256)) * 20_000
+    shard.write_bytes(content)
+    with ThreadPoolExecutor(8) as workers:
+        (copy,) = set(workers.map(mappable_path, [str(shard)] * 8))
+    assert copy != str(shard) and Path(copy).read_bytes() == content
+    assert unmounted_store.open_input_stream.call_count == 1
+
+
 def test_a_missing_shard_is_an_error_and_not_a_miss(tmp_path):
     with pytest.raises(FileNotFoundError):
         HashArrays(str(tmp_path), 1, 1).look_up(mix(np.arange(3)))
