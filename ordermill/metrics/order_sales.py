@@ -59,6 +59,7 @@ ORDER_SALES = MetricModel(
     ),
     groupings=(
         Attribute("month_start", "items", "trunc(order_date, 'month')", synonyms=("month",)),
+        Attribute("quarter_start", "items", "trunc(order_date, 'quarter')", synonyms=("quarter",)),
         Attribute("year_start", "items", "trunc(order_date, 'year')", synonyms=("year",)),
         Attribute("customer_id", "customers", label="customer_name", synonyms=("customer",)),
     ),

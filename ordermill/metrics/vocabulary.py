@@ -9,6 +9,8 @@ from ordermill.metrics.model import MetricModel, spellings
 PRODUCT_ID_PATTERN = "[a-z][0-9]+"
 
 _NUMBERS = "one two three four five six seven eight nine ten eleven twelve".split()
+_QUARTERS = "first second third fourth".split()
+_PERIODS = "week month quarter year".split()
 _MONTHS = """
     january february march april may june july august september october november december""".split()
 
@@ -30,13 +32,15 @@ _WORDING = {
     "each one:order_date": "daily",
     "each one:week_start": "weekly",
     "each one:month_start": "monthly",
+    "each one:quarter_start": "quarterly",
     "each one:year_start": "yearly, annual",
     "compare": "compare, compared, versus, vs, less, more, fewer",
     "not": "not, cannot, cant, no longer",
     "in": "in, during, of, for, on",
     "until": "until, till, through, up to",
     "onwards": "onwards, onward, to date, so far, until now, until today",
-    **{word: word for word in "after and before between by from last since to".split()},
+    "by": "by, broken down by, grouped by, split by",
+    **{word: word for word in "after and before between from last since to".split()},
     "reachable:true": "reachable, contactable",
     "can": "can, could",
     "reach": "reach, reached, contact, contacted, get hold of",
@@ -45,15 +49,17 @@ _WORDING = {
     "metric:total_revenue": "income, takings",
     "metric:total_quantity": "quantity, pieces, sales volume, unit sales",
     "metric:line_count": "line items",
-    "metric:order_count": "purchases",
-    "hint:total_revenue": "how much, spend, spends, spent, earn, earns, earned, selling",
-    "hint:total_quantity": "sell, sells, sold, move, moves, moved, buy, bought",
+    "metric:order_count": "purchases, distinct orders, unique orders",
+    "hint:total_revenue": "how much, spend, spends, spent, earn, earns, earned, selling, grossing",
+    "hint:total_quantity": "sell, sells, sold, move, moves, moved, buy, bought, ordered",
     "one:product_id hint:total_revenue": "seller",
     "many:product_id hint:total_revenue": "sellers",
+    "rank:high one:product_id hint:total_revenue": "bestseller",
+    "rank:high many:product_id hint:total_revenue": "bestsellers",
     "one:product_id": "item, article",
     "many:product_id": "articles",
     "one:customer_id": "client, buyer, who",
-    "many:customer_id": "clients, buyers",
+    "many:customer_id": "clients, buyers, distinct customers, unique customers",
     "one:order_date": "day",
     "many:order_date": "days",
     "one:has_valid_contact": "reachability",
@@ -65,11 +71,13 @@ _WORDING = {
     "months:6:3": "summer",
     "months:9:3": "autumn",
     "months:12:3": "winter",
-    **{f"months:{3 * quarter - 2}:3": f"q{quarter}" for quarter in range(1, 5)},
+    **{f"months:{3 * n - 2}:3": f"q{n}, {nth} quarter" for n, nth in enumerate(_QUARTERS, 1)},
     **{f"months:{number}:1": month for number, month in enumerate(_MONTHS, 1)},
     **{f"number:{number}": word for number, word in enumerate(_NUMBERS, 1)},
-    **{f"recent:{unit}:0": f"this {unit}" for unit in ("week", "month", "quarter", "year")},
-    **{f"recent:{unit}:1": f"last {unit}" for unit in ("week", "month", "quarter", "year")},
+    "recent:day:1": "yesterday",
+    **{f"recent:{unit}:0": f"this {unit}" for unit in _PERIODS},
+    **{f"recent:{unit}:1": f"last {unit}" for unit in _PERIODS},
+    **{f"recent:{unit}:0 onwards": f"{unit} to date" for unit in _PERIODS},
     "": "all time, may i, may we",
 }
 

@@ -162,6 +162,8 @@ def _take_period(tags: _Tags, today: date) -> list[Filter]:
     tags.rewrite(rf"((?:in|from|since|until|to|after|before|months:\S+) ){_YEAR}", r"\1year:\2 ")
     _refuse_if(tags.find(rf"(?<!high )(?<!low ){_YEAR}{_LISTED}"), "a number may be a year or not")
     tags.rewrite(rf"(?<!high )(?<!low ){_YEAR}", r"year:\1 ")
+    for back in (0, 1):
+        tags.rewrite(rf"(months:\S+ (?:in )?)recent:year:{back} ", rf"\1year:{today.year - back} ")
 
     ranges = []
     for *firsts, last in tags.take(rf"(?:from {_SPAN}(?:to |until )|between {_SPAN}and ){_SPAN}"):
@@ -191,9 +193,9 @@ def _span(span: str, today: date) -> tuple[date, date]:
     now = 12 * today.year + today.month - 1
     if "recent" in parts:
         unit, back = parts["recent"]
-        if unit == "week":
-            monday = today - timedelta(today.weekday() + 7 * int(back))
-            return monday, monday + timedelta(7)
+        if days := {"day": 1, "week": 7}.get(unit):
+            start = today - timedelta(today.weekday() % days + days * int(back))
+            return start, start + timedelta(days)
         length = {"month": 1, "quarter": 3, "year": 12}[unit]
         first = (now // length - int(back)) * length
     else:

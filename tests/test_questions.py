@@ -31,6 +31,9 @@ ANSWERS = {
     "Weekly turnover last year": {("total_revenue", "2025-03-03", 90)},
     "Revenue and units this quarter": {("total_revenue", None, 50), ("total_quantity", None, 1)},
     "How many units of A1 did we sell?": {("total_quantity", None, 9)},
+    "Quarterly sales": {("total_revenue", "2025-01-01", 90), ("total_revenue", "2026-04-01", 50)},
+    "How many distinct orders in the first quarter of 2025?": {("order_count", None, 2)},
+    "How many unique customers ordered in March last year?": {("customer_count", None, 2)},
     "Revenue per week in 1999": {(None, None, None)},
     "Who bought the most B1?": {("total_quantity", "K1", 1)},
     "Compare sales of A1 and B1": {("total_revenue", "A1", 90), ("total_revenue", "B1", 50)},
@@ -51,6 +54,12 @@ COMMANDS = {
     "What are our best products?": "revenue --by product --top 10",
     "Which product has the most customers?": "customer_count --by product --top 1",
     "What was our busiest month?": "order_count --by month --where month known true --top 1",
+    "Bestsellers per week": "revenue --by week --by product --top 1",
+    "Highest grossing product per quarter": "revenue --by quarter --by product --top 1",
+    "Revenue broken down by product and year": "revenue --by product --by year",
+    "What are sales year to date?": "revenue --where order_date '>=' 2026-01-01",
+    "How many orders did we have yesterday?": "order_count --where order_date '>=' 2026-05-31"
+    " --where order_date '<' 2026-06-01",
     "Total revenue to date": "revenue",
     "Sales from 2024 to date": "revenue --where order_date '>=' 2024-01-01",
     "Units in 2024 onwards": "quantity --where order_date '>=' 2024-01-01",
@@ -97,6 +106,7 @@ REFUSALS = {
     "Sales from 2025 to 2024": "ends before",
     "The 2000 biggest buyers": "may be a year",
     "Sales in 2024 and 2025": "one period",
+    "How many unique products did we sell?": "does not cover: unique",
     "Revenue not in 2025": "negation",
     "Top 0 products": "number",
     "'; DROP TABLE orders; --": "does not cover",
