@@ -69,8 +69,9 @@ def map_chunks(
 
 
 def _chunks(batches: Batches, column: str) -> Batches:
-    # Workers are reused, and Arrow would hold on to the memory of an earlier job's tasks.
+    # Workers are reused. Arrow's allocator and that of C would keep what earlier tasks have freed.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
     for batch in batches:
         values = batch[column]
         length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
