@@ -2,6 +2,7 @@
 
 The changes are one typed row per new or changed order. Their column ``replaced`` is null for a new
 order, and otherwise a struct with the ``order_date`` of the version that is going away.
+Changes that are ``arranged_in`` the buckets of their order ids are followed without a shuffle.
 """
 
 from datetime import date
@@ -22,7 +23,7 @@ from ordermill.operators.joins import side_by_side
 from ordermill.operators.lines import own_lines
 from ordermill.operators.orders import add_week_start
 from ordermill.session import cached, local_frame
-from ordermill.storage.keyed import KeyedTable
+from ordermill.storage.keyed import BUCKET_KEY, KeyedTable
 from ordermill.storage.warehouse import Warehouse
 
 
@@ -31,7 +32,9 @@ class Follower(Protocol):
 
     table: KeyedTable
 
-    def apply(self, changes: DataFrame, position: int | None) -> None:
+    def apply(
+        self, changes: DataFrame, position: int | None, arranged_in: int | None = None
+    ) -> None:
         """Take in a batch of changes. The first call, which creates the table, gets all orders."""
 
 
@@ -41,10 +44,12 @@ class LineFact:
     def __init__(self, warehouse: Warehouse, layer: str) -> None:
         self.table = warehouse.keyed(layer, "fct_order_item", ["order_id"])
 
-    def apply(self, changes: DataFrame, position: int | None) -> None:
+    def apply(
+        self, changes: DataFrame, position: int | None, arranged_in: int | None = None
+    ) -> None:
         """Derive the changed orders' lines."""
         lines = line_fact_of_unique_orders(changes)
-        self.table.upsert(lines, position, cleared=_replaced_orders(changes, self.table))
+        self.table.upsert(lines, position, _replaced_orders(changes, self.table), arranged_in)
 
 
 class WeeklyReport:
@@ -63,11 +68,13 @@ class WeeklyReport:
         self.ledger = warehouse.log(layer, "weekly_sales_ledger", partition_by="quarter")
         self.table = warehouse.keyed(layer, "agg_weekly_product_sales", ["week_start"])
 
-    def apply(self, changes: DataFrame, position: int | None) -> None:
+    def apply(
+        self, changes: DataFrame, position: int | None, arranged_in: int | None = None
+    ) -> None:
         """Recompute the weeks that orders entered or left; whole, since their ranks may change."""
         with cached(order_shares(changes)) as shares:
             self.ledger.append(self._entries(shares, self.shares.read_matching(changes)), position)
-            self.shares.upsert(shares, position, _replaced_orders(changes, self.table))
+            self.shares.upsert(shares, position, _replaced_orders(changes, self.table), arranged_in)
         weeks, cleared = None, None
         if self.table.exists():
             # The calendar bounds this list, which is collected so that it reaches the scan.
@@ -85,15 +92,17 @@ class WeeklyReport:
     def _entries(self, shares: DataFrame, replaced: DataFrame | None) -> DataFrame:
         # A move of nothing, so that no batch of the ledger is empty.
         nothing = local_frame(self.table.spark, [(1,)], "sign int")
-        moves = signed(shares, replaced).unionByName(nothing, allowMissingColumns=True)
+        moves = signed(shares.drop(BUCKET_KEY), replaced)
+        moves = moves.unionByName(nothing, allowMissingColumns=True)
         dated = moves.selectExpr("*", f"{_quarter('week_start')} AS quarter")
         return add_up(as_tallies(dated, self._ACCOUNT, self._MEASURES), self._ACCOUNT)
 
 
 def order_shares(orders: DataFrame) -> DataFrame:
-    """The weekly totals of each order alone."""
+    """The weekly totals of each order alone. Arranged orders are summed where they lie."""
     totals = named(WEEKLY_TOTALS | {"order_count": "1L"})
-    return own_lines(add_week_start(orders)).groupBy(*WEEKLY_KEY, "order_id").agg(*totals)
+    bucket = [BUCKET_KEY] if BUCKET_KEY in orders.columns else []
+    return own_lines(add_week_start(orders)).groupBy(*bucket, *WEEKLY_KEY, "order_id").agg(*totals)
 
 
 def touched_weeks(changes: DataFrame) -> DataFrame:

@@ -70,11 +70,12 @@ def stg_customers(raw: DataFrame) -> DataFrame:
 def stg_customers_view(raw: str) -> str:
     """:func:`stg_customers` over the relation named ``raw``."""
     details = "customer_name, customer_phone, customer_email"
+    recency = ", ".join(RECENCY).replace("_source_row_hash", "unhex(_source_row_hash)")
     return f"""
         WITH typed AS (
             SELECT {select_list(TYPED_HEADER)}, {details}, {", ".join(AUDIT_COLUMNS)} FROM {raw}
         ), latest AS (
-            SELECT customer_id, max_by(struct({details}), struct({", ".join(RECENCY)})) AS winner
+            SELECT customer_id, max_by(struct({details}), struct({recency})) AS winner
             FROM typed GROUP BY customer_id
         ), cleaned AS (
             SELECT {select_list(CLEANED_CONTACTS)} FROM (SELECT customer_id, winner.* FROM latest)

@@ -19,18 +19,33 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return rows.groupBy(*keys).agg(F.expr(winner)).select(*keys, "winner.*")
 
 
+def latest_audited(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """:func:`latest_per_key` that shuffles the row hash as bytes, which sort as its digits do."""
+    packed = rows.withColumn("_source_row_hash", F.unhex("_source_row_hash"))
+    latest = latest_per_key(packed, keys, order_by)
+    return latest.withColumn("_source_row_hash", F.lower(F.hex("_source_row_hash")))
+
+
 def newer_than(
-    candidates: DataFrame, stored: DataFrame | None, keys: Sequence[str], order_by: Sequence[str]
+    candidates: DataFrame,
+    stored: DataFrame | None,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    in_place: bool = False,
 ) -> DataFrame:
     """Keep the candidates whose key is new, or that beat its stored row by ``order_by``.
 
-    The stored row comes along as the struct ``replaced``, which is null for a new key.
+    The stored row comes along as the struct ``replaced``, which is null for a new key. Keys that
+    are unique and never null can be matched ``in_place``, which keeps their partitioning.
     """
     stored = candidates.where("false") if stored is None else stored
     rivals = stored.selectExpr(*keys, "struct(*) AS replaced")
     ours = ", ".join(order_by)
     theirs = ", ".join(f"replaced.{name}" for name in order_by)
-    matched = splittable_join(candidates, rivals, keys, "left", nulls_match=True)
+    if in_place:
+        matched = candidates.join(rivals, list(keys), "left")
+    else:
+        matched = splittable_join(candidates, rivals, keys, "left", nulls_match=True)
     return matched.where(f"replaced IS NULL OR struct({ours}) > struct({theirs})")
 
 

@@ -77,6 +77,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_in_place(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`cached`, filled at once: only then does Spark plan with the rows' partitioning."""
+    with cached(rows) as kept:
+        kept.count()
+        yield kept
+
+
 def map_concurrently[T, R](
     spark: SparkSession, job: Callable[[T], R], arguments: Iterable[T]
 ) -> list[R]:

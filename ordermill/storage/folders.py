@@ -3,14 +3,16 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-COMPRESSION = "snappy"
+SCRATCH_OPTIONS = {"compression": "snappy"}
+# Hex hashes are much of every table. Zstandard halves them, and Snappy leaves them as they are.
+TABLE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 class Folder:
@@ -102,9 +104,14 @@ def scratch_folder(spark: SparkSession) -> NewFolder:
     return folder
 
 
-def write_parquet(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> DataFrame:
+def write_parquet(
+    rows: DataFrame,
+    folder: Folder,
+    partition_by: str | None = None,
+    options: Mapping[str, str] = TABLE_OPTIONS,
+) -> DataFrame:
     """Write rows to a folder that does not exist yet, and return them as stored."""
-    rows.write.parquet(folder.path, partitionBy=partition_by, compression=COMPRESSION)
+    rows.write.options(**options).parquet(folder.path, partitionBy=partition_by)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -114,4 +121,5 @@ def checkpoint(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     Parquet serves better than ``DataFrame.checkpoint``: each later step reads only the columns it
     needs, and Spark plans joins by the true size of the files.
     """
-    return write_parquet(rows, scratch_folder(rows.sparkSession) / "rows", partition_by)
+    folder = scratch_folder(rows.sparkSession) / "rows"
+    return write_parquet(rows, folder, partition_by, SCRATCH_OPTIONS)

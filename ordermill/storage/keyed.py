@@ -8,11 +8,13 @@ from pyspark.sql.types import StructType
 from ordermill.functions.keys import key_text
 from ordermill.functions.sql import one_of
 from ordermill.storage.catalog import create_view
-from ordermill.storage.folders import COMPRESSION, Folder, NewFolder
+from ordermill.storage.folders import TABLE_OPTIONS, Folder, NewFolder
 from ordermill.storage.tables import Commit, LogTable
 
 # The keys of a batch up to this size become a filter, which prunes buckets and row groups.
 MAX_LISTED_KEYS = 1_000
+# The column that the files are bucketed by. Arranged rows are joined and grouped on it in place.
+BUCKET_KEY = "_key"
 
 
 class KeyedTable(LogTable):
@@ -35,23 +37,49 @@ class KeyedTable(LogTable):
         """Whether a folder belongs to such a table."""
         return (folder / "_buckets").count() > 0
 
+    def with_key(self, rows: DataFrame) -> DataFrame:
+        """Add ``BUCKET_KEY``."""
+        return rows.drop(BUCKET_KEY).selectExpr("*", self._key)
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Give each bucket one partition. Rows grouped by ``BUCKET_KEY`` may lie so already."""
+        return rows.repartition(self.buckets, BUCKET_KEY)
+
     def upsert(
-        self, rows: DataFrame, position: int | None, cleared: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        position: int | None,
+        cleared: DataFrame | None = None,
+        arranged_in: int | None = None,
     ) -> None:
-        """Apply one batch, once. The keys in ``cleared`` lose their rows even if they get none."""
-        self.prepare(rows, position, cleared)()
+        """Apply one batch, once. The keys in ``cleared`` lose their rows even if they get none.
+
+        A batch that is ``arranged_in`` as many buckets as the table has is written where it lies.
+        A wrong claim makes more files, but no wrong ones.
+        """
+        self.prepare(rows, position, cleared, arranged_in)()
 
     def prepare(
-        self, rows: DataFrame, position: int | None, cleared: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        position: int | None,
+        cleared: DataFrame | None = None,
+        arranged_in: int | None = None,
     ) -> Callable[[], None]:
         """Write the batch of an :meth:`upsert`, and return what commits it."""
-        batch = rows.selectExpr("*", "false AS _cleared", self._key)
+        batch = self.with_key(rows.selectExpr("*", "false AS _cleared"))
         if cleared is not None and self.exists():
             keys = cleared.selectExpr("true AS _cleared", self._key)
             batch = batch.unionByName(keys, allowMissingColumns=True)
+        if arranged_in != self.buckets:
+            batch = self.arrange(batch)
         return super().prepare(batch, position)
 
-    def read_matching(self, batch: DataFrame) -> DataFrame | None:
+    def read_arranged(self) -> DataFrame:
+        """The rows as of now, with ``BUCKET_KEY``."""
+        return self._latest().drop("_cleared")
+
+    def read_matching(self, batch: DataFrame, with_key: bool = False) -> DataFrame | None:
         """The rows whose key is in the batch, or ``None`` before the first write."""
         if not self.exists():
             return None
@@ -60,13 +88,12 @@ class KeyedTable(LogTable):
             matched = self._latest().where(one_of("_key", {key for (key,) in listed}))
         else:
             # Spark would otherwise shuffle the side that has fewer partitions, even the table.
-            keys = keys.distinct().repartition(self.buckets, "_key")
-            matched = self._latest().join(keys, "_key", "left_semi")
-        return matched.drop("_cleared", "_key")
+            matched = self._latest().join(self.arrange(keys.distinct()), "_key", "left_semi")
+        return matched.drop("_cleared") if with_key else matched.drop("_cleared", "_key")
 
     def compact(self) -> None:
         """Rewrite the table as a single batch. No job does so by itself."""
-        self._commit(self.write(self._latest()), True, self.position())
+        self._commit(self.write(self.arrange(self._latest())), True, self.position())
 
     def _latest(self) -> DataFrame:
         self.register()
@@ -85,7 +112,7 @@ class KeyedTable(LogTable):
     def _write_files(self, rows: DataFrame, folder: NewFolder) -> DataFrame:
         # Spark writes buckets only into a table. Dropping an external one leaves its files.
         draft = f"{self.name}_{folder.name}"
-        writer = rows.repartition(self.buckets, "_key").write.option("compression", COMPRESSION)
+        writer = rows.write.options(**TABLE_OPTIONS)
         bucketed = writer.bucketBy(self.buckets, "_key").sortBy("_key")
         bucketed.saveAsTable(draft, format="parquet", path=folder.path)
         self.spark.sql(f"DROP TABLE {draft}")

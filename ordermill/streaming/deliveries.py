@@ -18,15 +18,17 @@ from ordermill.models.catalog import MODELS, RAW, Relations
 from ordermill.models.raw import RAW_COLUMNS
 from ordermill.models.staging import stg_customers
 from ordermill.operators.audit import add_loaded_at, audit, parse_items, require_columns
+from ordermill.operators.contacts import RECENCY
 from ordermill.operators.joins import splittable_join
 from ordermill.operators.orders import TYPED_HEADER, split_by_usable_id, type_orders
-from ordermill.operators.versions import latest_per_key, newer_than
+from ordermill.operators.versions import latest_audited, newer_than
 from ordermill.quality.checks import Suite
 from ordermill.quality.report import quality_report
 from ordermill.quality.suites import ALL_CHECKS
-from ordermill.session import cached, run_together
+from ordermill.session import cached_in_place, run_together, union_all
 from ordermill.sources.landing import ORDER_FILE_PATTERN
 from ordermill.storage.folders import checkpoint
+from ordermill.storage.keyed import BUCKET_KEY
 from ordermill.storage.warehouse import Warehouse
 from ordermill.streaming.landing import Landed, LandingStream
 
@@ -94,28 +96,35 @@ class DeliveryStream(LandingStream):
         if landed and landed.withdrawn is not None:
             versions = _together(versions, self._remaining_versions(landed.withdrawn))
 
-        with cached(self._changes(versions)) as changes:
+        with cached_in_place(self._changes(versions)) as changes:
             typed, is_left = type_orders(changes), F.col("_source_row_hash").isNotNull()
             facts = marts.order_fact_of_unique_orders(typed.where(is_left))
-            winners = changes.where(is_left).select(*RAW_COLUMNS, KEY)
+            winners = changes.where(is_left).select(*RAW_COLUMNS, KEY, BUCKET_KEY)
+            gone, buckets = typed.where(~is_left), self.raw.buckets
             commit_raw, *_ = run_together(
                 self.table.spark,
-                lambda: self.raw.prepare(winners, position, cleared=changes.where(~is_left)),
-                lambda: self.order_fact.upsert(facts, position, cleared=typed.where(~is_left)),
+                lambda: self.raw.prepare(winners, position, gone, buckets),
+                lambda: self.order_fact.upsert(facts, position, gone, buckets),
                 lambda: self.rejected_rows.append(rejected, position),
                 lambda: self.run_counts.append(_count_runs(delivered), position),
-                lambda: self.line_fact.apply(typed, position),
-                lambda: self.weekly.apply(typed, position),
+                lambda: self.line_fact.apply(typed, position, buckets),
+                lambda: self.weekly.apply(typed, position, buckets),
                 lambda: self._refresh_customers(changes, winners, position),
             )
             commit_raw()
 
     def _changes(self, versions: DataFrame) -> DataFrame:
-        """Each order's winning version if that is new, with the typed one that it ``replaced``."""
-        stored = self.raw.read_matching(versions)
-        stored = _keyed(versions.where("false") if stored is None else stored, is_restored=False)
-        rivals = type_orders(stored).select(KEY, "customer_id", "order_date", *_PRECEDENCE)
-        return newer_than(latest_per_key(versions, [KEY], _PRECEDENCE), rivals, [KEY], _PRECEDENCE)
+        """Each order's winning version if that is new, with the typed one that it ``replaced``.
+
+        This is the only shuffle of whole orders. It leaves them in the buckets of the raw table.
+        """
+        key = [BUCKET_KEY]
+        newest = self.raw.arrange(latest_audited(self.raw.with_key(versions), key, _PRECEDENCE))
+        stored = self.raw.read_matching(versions, with_key=True)
+        stored = self.raw.with_key(versions.where("false")) if stored is None else stored
+        rivals = type_orders(stored).withColumn("is_restored", F.lit(False))
+        rivals = rivals.select(*key, "customer_id", "order_date", *_PRECEDENCE)
+        return newer_than(newest, rivals, key, _PRECEDENCE, in_place=True)
 
     def _remaining_versions(self, withdrawn: DataFrame) -> DataFrame:
         """What else was delivered of withdrawn orders, and an empty version in case nothing was."""
@@ -128,14 +137,34 @@ class DeliveryStream(LandingStream):
         self, changes: DataFrame, orders: DataFrame, position: int | None
     ) -> None:
         """Redo the customers who gained or lost an order. An older one may now be their latest."""
-        touched = None
+        current = [orders]
+        candidates = [_recency(orders, is_touched=True)]
         if self.raw.exists():
-            losers = changes.where("replaced IS NOT NULL").select("replaced.customer_id")
-            touched = checkpoint(type_orders(orders).select("customer_id").union(losers).distinct())
-            stored = self.raw.read().withColumn("customer_id", F.expr(TYPED_HEADER["customer_id"]))
-            own = splittable_join(stored, touched, ["customer_id"], "left_semi", nulls_match=True)
-            orders = _together(orders, own.join(changes.select(KEY), KEY, "left_anti"))
-        self.customers.upsert(marts.dim_customer(stg_customers(orders)), position, cleared=touched)
+            kept = self.raw.read_arranged().join(changes.select(BUCKET_KEY), BUCKET_KEY, "anti")
+            losers = changes.where("replaced IS NOT NULL").selectExpr(
+                "replaced.customer_id", "NULL AS recency", "true AS is_touched"
+            )
+            current.append(kept)
+            candidates += [_recency(kept, is_touched=False), losers]
+        touched = checkpoint(_latest_order_ids(union_all(candidates)))
+        wanted = self.raw.arrange(self.raw.with_key(touched).select(BUCKET_KEY))
+        latest = union_all(rows.join(wanted, BUCKET_KEY, "left_semi") for rows in current)
+        self.customers.upsert(marts.dim_customer(stg_customers(latest)), position, cleared=touched)
+
+
+def _recency(orders: DataFrame, is_touched: bool) -> DataFrame:
+    """What it takes to find a customer's latest order. Ids are unique, so no hash ever decides."""
+    deciding = ", ".join(name for name in RECENCY if name != "_source_row_hash")
+    return type_orders(orders).selectExpr(
+        "customer_id", f"struct({deciding}) AS recency", f"{is_touched} AS is_touched"
+    )
+
+
+def _latest_order_ids(candidates: DataFrame) -> DataFrame:
+    """Each touched customer with the key of their latest order, which is null if none is left."""
+    found = {KEY: "max(recency).order_id", "is_touched": "any(is_touched)"}
+    customers = candidates.groupBy("customer_id").agg(*named(found))
+    return customers.where("is_touched").drop("is_touched")
 
 
 def _keyed(rows: DataFrame, is_restored: bool) -> DataFrame:
