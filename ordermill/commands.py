@@ -35,7 +35,7 @@ from ordermill.plans.load import RunOutcome, Runs, load_extract, load_runs
 from ordermill.plans.pipeline import build_trusted, run_pipeline
 from ordermill.quality.monitoring import load_drift, source_freshness
 from ordermill.quality.reconcile import check_lineage
-from ordermill.quality.report import has_errors, quality_report
+from ordermill.quality.report import has_errors, run_checks
 from ordermill.schemas import FEED_SCHEMA
 from ordermill.session import local_frame
 from ordermill.sources.csv_files import TAKE_OLD_FILES, file_records, stream_landing_folder
@@ -90,7 +90,7 @@ def build(spark: SparkSession, options: Namespace) -> bool:
 def check(spark: SparkSession, options: Namespace) -> bool:
     """Run all checks on the built models. Errors fail the command; warnings do not."""
     warehouse = _warehouse(spark, options)
-    report = store_report(warehouse, quality_report(open_models(warehouse)))
+    report = store_report(warehouse, run_checks(open_models(warehouse)))
     _show_findings(report)
     return not has_errors(report)
 

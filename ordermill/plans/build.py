@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from ordermill.models.catalog import LAYERS, MART_TABLES, MODELS, RAW, Relations
 from ordermill.operators.partitions import cluster_by
 from ordermill.quality.checks import RowCheck, Suite
-from ordermill.quality.report import REPORT_SCHEMA, quality_report
+from ordermill.quality.report import REPORT_SCHEMA, run_checks
 from ordermill.quality.suites import ALL_CHECKS
 from ordermill.session import local_frame, map_concurrently, union_all
 from ordermill.storage.warehouse import Warehouse
@@ -169,7 +169,7 @@ def _check_step(
         name: [_ROW_COUNT, *(c for c in suite.get(name, ()) if skipped.isdisjoint(c.also_reads))]
         for name in names
     }
-    return quality_report(relations, runnable).collect()
+    return run_checks(relations, runnable).collect()
 
 
 def _prove_unique_order_ids(results: list[Row]) -> bool:

@@ -19,7 +19,7 @@ from ordermill.plans.build import (
 from ordermill.plans.load import RunOutcome, Runs, load_runs
 from ordermill.quality.checks import Suite
 from ordermill.quality.defects import add_quarantine_reason
-from ordermill.quality.report import has_errors, quality_report
+from ordermill.quality.report import has_errors, run_checks
 from ordermill.quality.suites import ALL_CHECKS
 from ordermill.session import map_concurrently
 from ordermill.storage.warehouse import Warehouse
@@ -46,7 +46,7 @@ def run_pipeline(
     """
     outcomes = load_runs(warehouse, runs)
     relations = build_models(warehouse, options)
-    report = store_report(warehouse, quality_report(relations, suite))
+    report = store_report(warehouse, run_checks(relations, suite))
     return PipelineRun(outcomes, relations, report)
 
 
@@ -87,7 +87,7 @@ def build_trusted(
         relations[name] = drafts[name].rows
 
     map_concurrently(warehouse.spark, write_draft, MART_TABLES)
-    if has_errors(store_report(warehouse, quality_report(relations, suite))):
+    if has_errors(store_report(warehouse, run_checks(relations, suite))):
         for draft in drafts.values():
             draft.folder.remove()
         raise FailedChecksError(f"see {warehouse.name('quality', 'quality_report')}")

@@ -33,18 +33,18 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The checks on the raw table, which catch defects before they reach any model."""
-    return report.quality_report(extract_relations(spark, sf_dir), suites.SOURCE_CHECKS)
+    return report.run_checks(extract_relations(spark, sf_dir), suites.SOURCE_CHECKS)
 
 
 def staging_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The checks on the three staging models."""
-    return report.quality_report(extract_relations(spark, sf_dir), suites.STAGING_CHECKS)
+    return report.run_checks(extract_relations(spark, sf_dir), suites.STAGING_CHECKS)
 
 
 def mart_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The declared checks on the star schema and the weekly report."""
     marts = build_mart_tables(Warehouse.scratch(spark), extract_relations(spark, sf_dir))
-    return report.quality_report(marts, suites.MART_CHECKS)
+    return report.run_checks(marts, suites.MART_CHECKS)
 
 
 def check_week_has_top_seller(spark: SparkSession, sf_dir: str) -> DataFrame:

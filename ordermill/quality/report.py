@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermill.quality.checks import Check, KeyCheck, QueryCheck, RowCheck, Suite
 from ordermill.quality.suites import ALL_CHECKS
-from ordermill.session import local_frame, union_all
+from ordermill.session import local_frame, small_tasks, union_all
 
 CHECK_SCHEMA = "relation string, check_type string, column_name string, severity string"
 REPORT_SCHEMA = f"{CHECK_SCHEMA}, failures bigint, status string"
@@ -86,6 +86,16 @@ def quality_report(relations: Mapping[str, DataFrame], suite: Suite = ALL_CHECKS
     )
 
 
+def run_checks(relations: Mapping[str, DataFrame], suite: Suite = ALL_CHECKS) -> DataFrame:
+    """Compute :func:`quality_report` now, in tasks that get more numerous rather than larger.
+
+    Most keys are unique, so a task holds nearly all that it reads. One row per check is collected.
+    """
+    report = quality_report(relations, suite)
+    with small_tasks(report.sparkSession):
+        return report.sparkSession.createDataFrame(report.toArrow(), report.schema)
+
+
 def has_errors(report: DataFrame) -> bool:
     """The verdict on a report: errors fail it, warnings do not."""
     return not report.where("status = 'error'").isEmpty()

@@ -1,6 +1,8 @@
 """The Spark session of the command line, and helpers that work on any session."""
 
+import re
 import shutil
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,7 +28,16 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
+# Counted in a hash table, keys take some twenty times the bytes that they take on disk.
+SMALL_TASK_BYTES = 4 << 20
+TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
 _SHIPPING = Lock()
+_RESIZING = Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_usual_sizes: dict[SparkSession, dict[str, str | None]] = {}
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -85,6 +96,33 @@ def cached_in_place(rows: DataFrame) -> Iterator[DataFrame]:
         yield kept
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within a block, let the session's tasks read about ``SMALL_TASK_BYTES`` at most.
+
+    Blocks may overlap. The last to end restores the session's own sizes.
+    """
+    with _RESIZING:
+        if not _open_blocks[spark]:
+            _usual_sizes[spark] = {name: spark.conf.get(name, None) for name in TASK_SIZES}
+            for name, size in _usual_sizes[spark].items():
+                if size is None or _in_bytes(size) > SMALL_TASK_BYTES:
+                    spark.conf.set(name, SMALL_TASK_BYTES)
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _RESIZING:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                for name, size in _usual_sizes.pop(spark).items():
+                    if size is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, size)
+
+
 def map_concurrently[T, R](
     spark: SparkSession, job: Callable[[T], R], arguments: Iterable[T]
 ) -> list[R]:
@@ -97,3 +135,8 @@ def map_concurrently[T, R](
 def run_together[R](spark: SparkSession, *jobs: Callable[[], R]) -> list[R]:
     """:func:`map_concurrently` for jobs that differ. All have ended when it returns or raises."""
     return map_concurrently(spark, call, jobs)
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.fullmatch("([0-9]+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -11,8 +11,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_OPTIONS = {"compression": "snappy"}
-# Hex hashes are much of every table. Zstandard halves them, and Snappy leaves them as they are.
-TABLE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+TABLE_OPTIONS = {
+    # Hex hashes are much of every table. Zstandard halves them, and Snappy leaves them as they are.
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # No task can read less than one row group.
+    "parquet.block.size": str(4 << 20),
+}
 
 
 class Folder:

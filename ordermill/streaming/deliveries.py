@@ -23,7 +23,7 @@ from ordermill.operators.joins import splittable_join
 from ordermill.operators.orders import TYPED_HEADER, split_by_usable_id, type_orders
 from ordermill.operators.versions import latest_audited, newer_than
 from ordermill.quality.checks import Suite
-from ordermill.quality.report import quality_report
+from ordermill.quality.report import run_checks
 from ordermill.quality.suites import ALL_CHECKS
 from ordermill.session import cached_in_place, run_together, union_all
 from ordermill.sources.landing import ORDER_FILE_PATTERN
@@ -67,7 +67,7 @@ class DeliveryStream(LandingStream):
         """Apply what is new in both streams, then store a report of checks. It stops nothing."""
         self.catch_up(feed.unionByName(arrivals, allowMissingColumns=True))
         relations = self.relations()
-        self.report.replace(quality_report(relations, suite).hint("rebalance"))
+        self.report.replace(run_checks(relations, suite).hint("rebalance"))
         return relations
 
     def relations(self) -> Relations:

@@ -8,6 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ordermill.quality.checks import KeyCheck, unique
+from ordermill.quality.report import run_checks
+from ordermill.session import TASK_SIZES, small_tasks
 from ordermill.streaming.deliveries import DeliveryStream
 from tests.support import configured, frame, night, order, rows_of
 
@@ -58,3 +61,26 @@ def test_a_stored_hash_takes_little_more_than_its_bytes(spark, warehouse):
     hashes = spark.range(0, 10_000, 1, 1).selectExpr("sha2(string(id), 256) AS hash")
     (group,) = row_groups(warehouse.table("raw", "hashes").replace(hashes))
     assert group.column(0).total_compressed_size < 40 * group.num_rows
+
+
+def test_the_keys_of_a_large_file_are_counted_by_several_tasks(spark, warehouse):
+    ids = spark.range(0, 400_000, 1, 1).selectExpr("sha2(string(id % 399999), 256) AS id")
+    relations = {"ids": warehouse.table("marts", "ids").replace(ids)}
+    crowded = KeyCheck("crowded_task", "", "string(task)", "if(n > 200000, 1, 0)")
+    relations["ids"] = relations["ids"].selectExpr("id", "spark_partition_id() AS task")
+    with configured(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+        report = run_checks(relations, {"ids": [unique("id"), crowded]})
+        assert rows_of(report, "check_type", "failures") == [("crowded_task", 0), ("unique", 1)]
+
+
+def test_small_tasks_keep_smaller_sizes_and_restore_the_others(spark):
+    def sizes():
+        return [spark.conf.get(name) for name in TASK_SIZES]
+
+    with configured(spark, dict(zip(TASK_SIZES, ["1g", "16k"]))):
+        with pytest.raises(LookupError), small_tasks(spark):
+            with small_tasks(spark):
+                pass
+            assert sizes() == ["4194304", "16k"]
+            raise LookupError
+        assert sizes() == ["1g", "16k"]
