@@ -22,7 +22,8 @@ from ordermill.operators.joins import side_by_side
 from ordermill.operators.orders import split_by_usable_id, type_orders
 from ordermill.operators.versions import latest_per_key
 from ordermill.schemas import UNPARSED_COLUMNS
-from ordermill.session import cached, run_together
+from ordermill.session import cached_in_place, run_together, shuffle_partitions
+from ordermill.storage.keyed import BUCKET_KEY
 from ordermill.storage.warehouse import Warehouse
 
 # Which of two rows of an order is the newer version.
@@ -39,23 +40,23 @@ def one_per_run(orders: DataFrame) -> DataFrame:
     return latest_per_key(orders, ["order_id", "_loaded_at"], ["_source_row_hash"])
 
 
-def plan_merge(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+def plan_merge(arrivals: DataFrame, stored: DataFrame, key: str = "order_id") -> DataFrame:
     """Add to each order's row of each run its ``action``, and the stored order as ``replaced``.
 
     ``is_last_change`` marks the rows to write. With one row per order and run no key is hot, so the
-    join and both windows share one shuffle.
+    join and both windows share one shuffle by ``key``, the column that tells orders apart.
     """
-    replaced = stored.selectExpr("order_id", "struct(_source_row_hash, order_date) AS replaced")
-    before = """
-        coalesce(lag(_source_row_hash) OVER (PARTITION BY order_id ORDER BY _loaded_at),
+    replaced = stored.selectExpr(key, "struct(_source_row_hash, order_date) AS replaced")
+    before = f"""
+        coalesce(lag(_source_row_hash) OVER (PARTITION BY {key} ORDER BY _loaded_at),
                  replaced._source_row_hash)"""
     action = """
         CASE WHEN hash_before IS NULL THEN 'inserted'
              WHEN hash_before != _source_row_hash THEN 'updated'
              ELSE 'unchanged' END"""
-    last_change = "max(if(action = 'unchanged', NULL, _loaded_at)) OVER (PARTITION BY order_id)"
+    last_change = f"max(if(action = 'unchanged', NULL, _loaded_at)) OVER (PARTITION BY {key})"
     return (
-        arrivals.join(replaced, "order_id", "left")
+        arrivals.join(replaced, key, "left")
         .withColumn("hash_before", F.expr(before))
         .withColumn("action", F.expr(action))
         .withColumn("is_last_change", F.expr(f"_loaded_at <=> {last_change}"))
@@ -109,15 +110,19 @@ class OrderMerge:
     def start_from(self, extract: DataFrame, loaded_at: datetime) -> None:
         """Fill whichever tables do not exist yet, beginning with a full extract."""
         usable, rejected = split_by_usable_id(audit(add_loaded_at(extract, loaded_at)))
-        orders = parse_items(one_per_run(type_orders(usable))).select(*RAW_COLUMNS)
+        # An extract is a single run, so the shuffle that settles rivals also fills the buckets.
+        keyed = self.orders.with_key(type_orders(usable))
+        settled = latest_per_key(keyed, [BUCKET_KEY], ["_source_row_hash"])
+        orders = parse_items(settled).select(*RAW_COLUMNS)
+        partitions, buckets = shuffle_partitions(self.orders.spark), self.orders.buckets
         run_together(
             self.orders.spark,
             lambda: self.rejected.append(rejected.select(*UNPARSED_COLUMNS), None),
-            lambda: self.orders.upsert(orders, None),
+            lambda: self.orders.upsert(orders, None, arranged_in=partitions),
         )
         for follower in self.followers:
             if not follower.table.exists():
-                follower.apply(self.orders.read(), self.orders.position())
+                follower.apply(self.orders.read_arranged(), self.orders.position(), buckets)
 
     def apply(self, feed: DataFrame, runs_per_batch: int = RUNS_PER_BATCH) -> None:
         """Merge the runs that are not merged yet. Only inserted and changed orders are written."""
@@ -130,16 +135,18 @@ class OrderMerge:
 
     def _merge(self, batch: DataFrame, position: int | None) -> None:
         usable, rejected = split_by_usable_id(audit(batch))
-        typed = type_orders(usable)
-        with cached(plan_merge(one_per_run(typed), self.orders.read_matching(typed))) as planned:
+        typed, buckets = type_orders(usable), self.orders.buckets
+        arrivals = self.orders.arrange(self.orders.with_key(one_per_run(typed)))
+        stored = self.orders.read_matching(typed, with_key=True)
+        with cached_in_place(plan_merge(arrivals, stored, BUCKET_KEY)) as planned:
             counts = count_merge(batch, planned, self._order_count())
             changes = parse_items(planned.where("is_last_change"))
             commit_orders, *_ = run_together(
                 self.orders.spark,
-                lambda: self.orders.prepare(changes.select(*RAW_COLUMNS), position),
+                lambda: self.orders.prepare(changes.select(*RAW_COLUMNS), position, None, buckets),
                 lambda: self.rejected.append(rejected.select(*UNPARSED_COLUMNS), position),
                 lambda: self.run_counts.append(counts, position),
-                *(partial(follower.apply, changes, position) for follower in self.followers),
+                *(partial(each.apply, changes, position, buckets) for each in self.followers),
             )
             commit_orders()
 

@@ -8,11 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ordermill.incremental.merge import OrderMerge
+from ordermill.incremental.refresh import LineFact
 from ordermill.quality.checks import KeyCheck, unique
 from ordermill.quality.report import run_checks
 from ordermill.session import TASK_SIZES, small_tasks
 from ordermill.streaming.deliveries import DeliveryStream
-from tests.support import configured, frame, night, order, rows_of
+from tests.support import configured, frame, line, night, order, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -84,3 +86,20 @@ def test_small_tasks_keep_smaller_sizes_and_restore_the_others(spark):
             assert sizes() == ["4194304", "16k"]
             raise LookupError
         assert sizes() == ["1g", "16k"]
+
+
+def test_a_merge_shuffles_the_extract_once_and_its_lines_never(spark, warehouse, shuffles):
+    lines = LineFact(warehouse, OrderMerge.LAYER)
+    merge = OrderMerge(warehouse, [lines])
+    merge.start_from(frame(spark, "order_extract", [order("S1", [line(), line()])]), night(0))
+    merge.apply(run_of(spark, 1, order("S1", [line("B1")]), order("S2")))
+    assert (shuffles["orders"], shuffles["fct_order_item"]) == ([1, 0], [0, 0])
+    assert rows_of(lines.table.read(), "order_id", "product_id") == [("S1", "B1"), ("S2", "A1")]
+
+
+def test_a_follower_with_other_buckets_is_still_arranged(spark, warehouse, shuffles):
+    lines = LineFact(warehouse, OrderMerge.LAYER)
+    warehouse.buckets = 3
+    extract = frame(spark, "order_extract", [order("S1")])
+    OrderMerge(warehouse, [lines]).start_from(extract, night(0))
+    assert shuffles["fct_order_item"] == [1]
