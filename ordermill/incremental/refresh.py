@@ -22,7 +22,7 @@ from ordermill.models.marts import (
 from ordermill.operators.joins import side_by_side
 from ordermill.operators.lines import own_lines
 from ordermill.operators.orders import add_week_start
-from ordermill.session import cached, local_frame
+from ordermill.session import local_frame
 from ordermill.storage.keyed import BUCKET_KEY, KeyedTable
 from ordermill.storage.warehouse import Warehouse
 
@@ -72,9 +72,9 @@ class WeeklyReport:
         self, changes: DataFrame, position: int | None, arranged_in: int | None = None
     ) -> None:
         """Recompute the weeks that orders entered or left; whole, since their ranks may change."""
-        with cached(order_shares(changes)) as shares:
-            self.ledger.append(self._entries(shares, self.shares.read_matching(changes)), position)
-            self.shares.upsert(shares, position, _replaced_orders(changes, self.table), arranged_in)
+        replaced = _replaced_orders(changes, self.table)
+        with self.shares.upserting(order_shares(changes), position, replaced, arranged_in) as new:
+            self.ledger.append(self._entries(new, self.shares.read_matching(changes)), position)
         weeks, cleared = None, None
         if self.table.exists():
             # The calendar bounds this list, which is collected so that it reaches the scan.
@@ -92,8 +92,7 @@ class WeeklyReport:
     def _entries(self, shares: DataFrame, replaced: DataFrame | None) -> DataFrame:
         # A move of nothing, so that no batch of the ledger is empty.
         nothing = local_frame(self.table.spark, [(1,)], "sign int")
-        moves = signed(shares.drop(BUCKET_KEY), replaced)
-        moves = moves.unionByName(nothing, allowMissingColumns=True)
+        moves = signed(shares, replaced).unionByName(nothing, allowMissingColumns=True)
         dated = moves.selectExpr("*", f"{_quarter('week_start')} AS quarter")
         return add_up(as_tallies(dated, self._ACCOUNT, self._MEASURES), self._ACCOUNT)
 

@@ -1,6 +1,7 @@
 """Upserts on plain Parquet, which has no MERGE: a bucketed log, and a view of its latest rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -67,13 +68,23 @@ class KeyedTable(LogTable):
         arranged_in: int | None = None,
     ) -> Callable[[], None]:
         """Write the batch of an :meth:`upsert`, and return what commits it."""
-        batch = self.with_key(rows.selectExpr("*", "false AS _cleared"))
-        if cleared is not None and self.exists():
-            keys = cleared.selectExpr("true AS _cleared", self._key)
-            batch = batch.unionByName(keys, allowMissingColumns=True)
-        if arranged_in != self.buckets:
-            batch = self.arrange(batch)
-        return super().prepare(batch, position)
+        return super().prepare(self._as_batch(rows, cleared, arranged_in), position)
+
+    @contextmanager
+    def upserting(
+        self,
+        rows: DataFrame,
+        position: int | None,
+        cleared: DataFrame | None = None,
+        arranged_in: int | None = None,
+    ) -> Iterator[DataFrame]:
+        """An :meth:`upsert` that hands a block its rows as written, and commits after that."""
+        if self.has_reached(position):
+            yield rows.drop(BUCKET_KEY)
+            return
+        draft = self.write(self._as_batch(rows, cleared, arranged_in))
+        yield draft.rows.where("NOT _cleared").drop("_cleared", BUCKET_KEY)
+        self._commit(draft, False, position)
 
     def read_arranged(self) -> DataFrame:
         """The rows as of now, with ``BUCKET_KEY``."""
@@ -95,6 +106,15 @@ class KeyedTable(LogTable):
         """Rewrite the table as a single batch. No job does so by itself."""
         self._commit(self.write(self.arrange(self._latest())), True, self.position())
 
+    def _as_batch(
+        self, rows: DataFrame, cleared: DataFrame | None, arranged_in: int | None
+    ) -> DataFrame:
+        batch = self.with_key(rows.selectExpr("*", "false AS _cleared"))
+        if cleared is not None and self.exists():
+            keys = cleared.selectExpr("true AS _cleared", self._key)
+            batch = batch.unionByName(keys, allowMissingColumns=True)
+        return batch if arranged_in == self.buckets else self.arrange(batch)
+
     def _latest(self) -> DataFrame:
         self.register()
         return self.spark.sql(self._select_latest(self._commits()))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ordermill.incremental.merge import OrderMerge
-from ordermill.incremental.refresh import LineFact
+from ordermill.incremental.refresh import LineFact, WeeklyReport
 from ordermill.quality.checks import KeyCheck, unique
 from ordermill.quality.report import run_checks
 from ordermill.session import TASK_SIZES, small_tasks
@@ -103,3 +103,17 @@ def test_a_follower_with_other_buckets_is_still_arranged(spark, warehouse, shuff
     extract = frame(spark, "order_extract", [order("S1")])
     OrderMerge(warehouse, [lines]).start_from(extract, night(0))
     assert shuffles["fct_order_item"] == [1]
+
+
+def test_weekly_shares_are_neither_shuffled_nor_cached(spark, warehouse, shuffles, monkeypatch):
+    report = WeeklyReport(warehouse, OrderMerge.LAYER)
+    plans, write = [], report.ledger.write
+    monkeypatch.setattr(
+        report.ledger, "write", lambda rows: plans.append(plan_of(rows)) or write(rows)
+    )
+    merge = OrderMerge(warehouse, [report])
+    merge.start_from(frame(spark, "order_extract", [order("S1"), order("S2")]), night(0))
+    merge.apply(run_of(spark, 1, order("S1", [line(), line()])))
+    assert shuffles["order_product_sales"] == [0, 0]
+    assert ["Generate" in plan for plan in plans] == [False, False]
+    assert rows_of(report.table.read(), "total_revenue", "order_count") == [(30, 2)]
