@@ -1,7 +1,7 @@
 """Which models there are, what each reads, and how each is stored."""
 
 from collections.abc import Callable, Mapping
-from threading import Lock
+from threading import RLock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -60,7 +60,8 @@ class Relations(dict[str, DataFrame]):
         self.has_unique_order_ids = False
         self.strict = False
         self._repeats: RepeatedIds | None = None
-        self._counting = Lock()
+        self._parts: tuple[DataFrame, DataFrame] | None = None
+        self._counting = RLock()
 
     def __missing__(self, name: str) -> DataFrame:
         self[name] = self.derive(name)
@@ -86,7 +87,7 @@ class Relations(dict[str, DataFrame]):
         """The line fact, in which only the orders that share an id go through the join."""
         if self.has_unique_order_ids or not self.repeats.n_pairs:
             return marts.line_fact_of_unique_orders(self["stg_orders"], self.strict)
-        single, shared = self.repeats.split(self["stg_orders"])
+        single, shared = self._single_and_shared()
         lines = staging.stg_order_items(shared, self.strict)
         joined = marts.fct_order_item(lines, shared, self.repeats)
         return marts.line_fact_of_unique_orders(single, self.strict).union(joined)
@@ -95,7 +96,7 @@ class Relations(dict[str, DataFrame]):
         """The order fact, without forming the line fact."""
         if self.has_unique_order_ids or not self.repeats.n_pairs:
             return marts.order_fact_of_unique_orders(self["stg_orders"])
-        single, shared = self.repeats.split(self["stg_orders"])
+        single, shared = self._single_and_shared()
         joined = marts.fct_order(shared, multiplied_lines(shared))
         return marts.order_fact_of_unique_orders(single).union(joined)
 
@@ -111,3 +112,9 @@ class Relations(dict[str, DataFrame]):
     def weekly_report(self) -> DataFrame:
         """The weekly sales report, without forming the line fact."""
         return marts.agg_weekly_product_sales(self.lines(*marts.WEEKLY_KEY, "product_name"))
+
+    def _single_and_shared(self) -> tuple[DataFrame, DataFrame]:
+        """The two facts read the orders that share an id five times, so those are found once."""
+        with self._counting:
+            self._parts = self._parts or self.repeats.split(self["stg_orders"], set_aside=True)
+        return self._parts

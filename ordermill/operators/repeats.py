@@ -42,16 +42,18 @@ class RepeatedIds:
         }
         return cls(checkpoint(repeated.observe(seen, *named(sizes))), **seen.get)
 
-    def split(self, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def split(self, orders: DataFrame, set_aside: bool = False) -> tuple[DataFrame, DataFrame]:
         """The orders that are known to share no id, and the others. Neither are shuffled.
 
         If the ids are too many to broadcast, every order with an id is among the others: setting
-        some apart would then cost more than joining them all.
+        some apart would then cost more than joining them all. Otherwise ``set_aside`` stores the
+        others, for steps that would each search all orders for them.
         """
         if self.n_bytes > MAX_BROADCAST_BYTES:
             return orders.where("order_id IS NULL"), orders.where("order_id IS NOT NULL")
         ids = F.broadcast(self.counts.select("order_id"))
-        return orders.join(ids, "order_id", "left_anti"), orders.join(ids, "order_id", "left_semi")
+        single, shared = (orders.join(ids, "order_id", how) for how in ("left_anti", "left_semi"))
+        return single, checkpoint(shared) if set_aside else shared
 
     def join(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
         """An inner join on ``order_id`` in which all tasks make about equally many rows.

@@ -28,7 +28,7 @@ DELIVERY_COLUMNS = {
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All checks on the raw table, the staging models and the marts, as the stored report."""
     warehouse = extract_warehouse(spark, sf_dir)
-    return store_report(warehouse, report.quality_report(build_models(warehouse)))
+    return store_report(warehouse, report.run_checks(build_models(warehouse)))
 
 
 def source_checks(spark: SparkSession, sf_dir: str) -> DataFrame:

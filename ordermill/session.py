@@ -28,8 +28,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
-# Counted in a hash table, keys take some twenty times the bytes that they take on disk.
-SMALL_TASK_BYTES = 4 << 20
+# Counted in a hash table, keys take over ten times the bytes that they take on disk.
+SMALL_TASK_BYTES = 16 << 20
 TASK_SIZES = (
     "spark.sql.files.maxPartitionBytes",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",

@@ -11,12 +11,25 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_OPTIONS = {"compression": "snappy"}
+# Parquet would build a dictionary of these in each row group, only to find it of no use.
+_SELDOM_REPEATED = (
+    "_key",
+    "_order_key",
+    "_source_row_hash",
+    "order_id",
+    "order_item_id",
+    "customer_id",
+    "customer_name",
+    "customer_phone",
+    "customer_email",
+)
 TABLE_OPTIONS = {
     # Hex hashes are much of every table. Zstandard halves them, and Snappy leaves them as they are.
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     # No task can read less than one row group.
     "parquet.block.size": str(4 << 20),
+    **{f"parquet.enable.dictionary#{column}": "false" for column in _SELDOM_REPEATED},
 }
 
 

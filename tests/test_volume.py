@@ -10,11 +10,12 @@ from pyspark.sql import DataFrameWriter
 
 from ordermill.incremental.merge import OrderMerge
 from ordermill.incremental.refresh import LineFact, WeeklyReport
+from ordermill.models.catalog import RAW, Relations
 from ordermill.quality.checks import KeyCheck, unique
 from ordermill.quality.report import run_checks
 from ordermill.session import TASK_SIZES, small_tasks
 from ordermill.streaming.deliveries import DeliveryStream
-from tests.support import configured, frame, line, night, order, rows_of
+from tests.support import configured, frame, line, models_of, night, order, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -66,9 +67,9 @@ def test_a_stored_hash_takes_little_more_than_its_bytes(spark, warehouse):
 
 
 def test_the_keys_of_a_large_file_are_counted_by_several_tasks(spark, warehouse):
-    ids = spark.range(0, 400_000, 1, 1).selectExpr("sha2(string(id % 399999), 256) AS id")
+    ids = spark.range(0, 1_600_000, 1, 1).selectExpr("sha2(string(id % 1599999), 256) AS id")
     relations = {"ids": warehouse.table("marts", "ids").replace(ids)}
-    crowded = KeyCheck("crowded_task", "", "string(task)", "if(n > 200000, 1, 0)")
+    crowded = KeyCheck("crowded_task", "", "string(task)", "if(n > 800000, 1, 0)")
     relations["ids"] = relations["ids"].selectExpr("id", "spark_partition_id() AS task")
     with configured(spark, {"spark.sql.files.openCostInBytes": "128m"}):
         report = run_checks(relations, {"ids": [unique("id"), crowded]})
@@ -83,7 +84,7 @@ def test_small_tasks_keep_smaller_sizes_and_restore_the_others(spark):
         with pytest.raises(LookupError), small_tasks(spark):
             with small_tasks(spark):
                 pass
-            assert sizes() == ["4194304", "16k"]
+            assert sizes() == ["16777216", "16k"]
             raise LookupError
         assert sizes() == ["1g", "16k"]
 
@@ -117,3 +118,18 @@ def test_weekly_shares_are_neither_shuffled_nor_cached(spark, warehouse, shuffle
     assert shuffles["order_product_sales"] == [0, 0]
     assert ["Generate" in plan for plan in plans] == [False, False]
     assert rows_of(report.table.read(), "total_revenue", "order_count") == [(30, 2)]
+
+
+def test_each_fact_scans_the_raw_table_once_though_ids_repeat(spark, warehouse):
+    rows = models_of(spark, [order("S1"), order("S1"), order("S2")])[RAW]
+    raw = warehouse.table("raw", RAW)
+    models = Relations({RAW: raw.replace(rows)})
+    for name, size in {"fct_order": 3, "fct_order_item": 5}.items():
+        assert plan_of(models[name]).count(f"{raw.name}[") == 1
+        assert models[name].count() == size
+
+
+def test_only_columns_that_repeat_get_a_dictionary(spark, warehouse):
+    rows = spark.range(0, 100, 1, 1).selectExpr("'S1' AS order_id", "'A1' AS product_id")
+    (group,) = row_groups(warehouse.table("marts", "lines").replace(rows))
+    assert [group.column(index).has_dictionary_page for index in (0, 1)] == [False, True]
