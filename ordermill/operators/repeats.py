@@ -85,3 +85,11 @@ class RepeatedIds:
         dealt = deal(numbered, f"pmod(hash({', '.join(headers.columns)}) + copy, slices)")
         copied = deal(lines, "explode(sequence(0, slices - 1))")
         return copied.join(dealt.hint("merge"), ["task", "order_id"]).drop("task", "copy")
+
+
+def broadcast_if_few(rows: DataFrame, column: str) -> DataFrame:
+    """Store one small row for each id in ``column``, and have them broadcast if they fit."""
+    seen = Observation()
+    size = F.expr(f"coalesce(sum(octet_length({column}) + {BYTES_PER_ENTRY}), 0) AS n_bytes")
+    stored = checkpoint(rows.observe(seen, size))
+    return F.broadcast(stored) if seen.get["n_bytes"] <= MAX_BROADCAST_BYTES else stored

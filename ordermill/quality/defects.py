@@ -10,6 +10,7 @@ from ordermill.operators.audit import audit, parse_items
 from ordermill.operators.joins import splittable_join
 from ordermill.operators.lines import add_own_totals, add_typed_lines
 from ordermill.operators.orders import TYPED_HEADER, flag_total_mismatch, type_orders
+from ordermill.operators.repeats import broadcast_if_few
 from ordermill.quality.suites import KNOWN_PRODUCTS
 from ordermill.quality.violations import check_unique
 from ordermill.schemas import ORDER_COLUMNS
@@ -41,7 +42,8 @@ WARNING_ALERTS = {
 def add_quarantine_reason(extract: DataFrame) -> DataFrame:
     """The extract's rows as sent, each with its first defect as ``reason``; null if sound."""
     keyed = extract.withColumn("order_key", F.expr(TYPED_HEADER["order_id"]))
-    counted = splittable_join(keyed, check_unique(keyed, "order_key"), ["order_key"], "left")
+    repeated = broadcast_if_few(check_unique(keyed, "order_key"), "order_key")
+    counted = splittable_join(keyed, repeated, ["order_key"], "left")
     orders = type_orders(audit(counted.withColumn("sent", F.struct(*ORDER_COLUMNS))))
     reason = " ".join(f"WHEN {rule} THEN '{name}'" for name, rule in QUARANTINE_REASONS.items())
     return add_typed_lines(parse_items(orders)).selectExpr("sent.*", f"CASE {reason} END AS reason")

@@ -12,6 +12,7 @@ from ordermill.incremental.merge import OrderMerge
 from ordermill.incremental.refresh import LineFact, WeeklyReport
 from ordermill.models.catalog import RAW, Relations
 from ordermill.quality.checks import KeyCheck, unique
+from ordermill.quality.defects import add_quarantine_reason
 from ordermill.quality.report import run_checks
 from ordermill.session import TASK_SIZES, small_tasks
 from ordermill.streaming.deliveries import DeliveryStream
@@ -133,3 +134,14 @@ def test_only_columns_that_repeat_get_a_dictionary(spark, warehouse):
     rows = spark.range(0, 100, 1, 1).selectExpr("'S1' AS order_id", "'A1' AS product_id")
     (group,) = row_groups(warehouse.table("marts", "lines").replace(rows))
     assert [group.column(index).has_dictionary_page for index in (0, 1)] == [False, True]
+
+
+@pytest.mark.parametrize(("bound", "is_shuffled"), [(1000, False), (1, True)])
+def test_quarantine_shuffles_orders_only_if_many_ids_repeat(spark, monkeypatch, bound, is_shuffled):
+    monkeypatch.setattr("ordermill.operators.repeats.MAX_BROADCAST_BYTES", bound)
+    extract = frame(spark, "order_extract", [order("S1"), order(" S1"), order("S2"), order(None)])
+    with configured(spark, NO_BROADCASTS):
+        judged = add_quarantine_reason(extract)
+        assert ("Exchange hashpartitioning" in plan_of(judged)) == is_shuffled
+        reasons = [reason for (reason,) in rows_of(judged, "reason")]
+    assert reasons == [None, "duplicate_order_id", "duplicate_order_id", "null_field"]
